@@ -72,32 +72,17 @@ def season_and_game_week(
     ``pairs`` counts the distinct seasons and weeks that the calendar gives for the instant. The
     status is ``ok`` or a key of ``GAME_WEEK_PROBLEMS``; season and week are null unless it is ok.
     """
-    weeks = (
-        calendar.where(F.col("type") == competition)
-        .groupBy(F.col("match_time_utc").alias("ko_timestamp"))
-        .agg(F.collect_set(F.struct("season", "game_week")).alias("weeks"))
-    )
-    pairs, week = or_zero(F.array_size("weeks")).cast("long"), F.get("weeks", 0)
-    status = (
-        F.when(pairs == 0, "none")
-        .when(pairs > 1, "several")
-        .when(week["game_week"].isNull(), "no_week")
-        .otherwise(OK)
-    )
-    return kickoffs.join(weeks, "ko_timestamp", "left").select(
-        *kickoffs.columns,
-        pairs.alias("pairs"),
-        status.alias("status"),
-        F.when(status == OK, week["season"]).alias("season"),
-        F.when(status == OK, week["game_week"]).alias("game_week"),
+    return (
+        kickoffs.join(_resolve_calendar(calendar, competition), "ko_timestamp", "left")
+        .fillna({"pairs": 0, "status": "none"})
+        .select(*kickoffs.columns, "pairs", "status", "season", "game_week")
     )
 
 
 def game_weeks(calendar: DataFrame, competition: str = LEAGUE) -> DataFrame:
     """``season`` and ``game_week`` of every ``ko_timestamp`` that has exactly one game week."""
-    kickoffs = calendar.select(F.col("match_time_utc").alias("ko_timestamp")).distinct()
-    resolved = season_and_game_week(kickoffs, calendar, competition)
-    return resolved.where(F.col("status") == OK).select("ko_timestamp", "season", "game_week")
+    resolved = _resolve_calendar(calendar, competition)
+    return resolved.where(F.col("status") == OK).drop("pairs", "status")
 
 
 def game_week_violations(resolved: DataFrame) -> DataFrame:
@@ -116,3 +101,19 @@ def require_game_weeks(resolved: DataFrame) -> DataFrame:
         names = ", ".join(kickoff.isoformat() for kickoff in rejected)
         raise GameWeekError(f"Kick-offs without exactly one game week: {names}")
     return resolved
+
+
+def _resolve_calendar(calendar: DataFrame, competition: str) -> DataFrame:
+    weeks = F.collect_set(F.struct("season", "game_week"))
+    pairs, week = F.size(weeks).cast("long"), F.get(weeks, 0)
+    status = F.when(pairs > 1, "several").when(week["game_week"].isNull(), "no_week").otherwise(OK)
+    return (
+        calendar.where(F.col("type") == competition)
+        .groupBy(F.col("match_time_utc").alias("ko_timestamp"))
+        .agg(
+            pairs.alias("pairs"),
+            status.alias("status"),
+            F.when(status == OK, week["season"]).alias("season"),
+            F.when(status == OK, week["game_week"]).alias("game_week"),
+        )
+    )

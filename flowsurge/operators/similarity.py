@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions.addresses import is_dotted, subnet_of
@@ -49,13 +49,16 @@ def compare_in_tiles(
 
     blocks = block_count(left, "left").join(block_count(right, "right"), list(group))
 
-    def tiles(side: DataFrame, own: str, other: str):
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        # Naming the columns anew keeps the two sides apart when they come from the same frame.
+        columns = [*group, "left", "right", "ip", "vector"]
         return (
             side.select(*group, "ip", "vector")
             .join(blocks, list(group))
             .withColumn(own, F.pmod(F.xxhash64("ip"), F.col(f"{own}_blocks")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-            .select(*group, "left", "right", "ip", "vector")
+            .select(*columns)
+            .toDF(*columns)
             .groupBy(*group, "left", "right")
         )
 

@@ -3,9 +3,10 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,8 @@ class FileStore:
     """The few file operations that the jobs need, through the session's Hadoop client."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
 
@@ -56,6 +57,22 @@ class FileStore:
         """What lies directly in a folder; nothing if the folder does not exist."""
         return self.glob(f"{literal_pattern(folder)}/*")
 
+    def parquet_columns(self, path: str) -> list[str] | None:
+        """The columns of the first Parquet file under ``path``; ``None`` if there is none.
+
+        Partition folders on the way count as columns. Unlike schema inference, this starts no Spark
+        job and does not list the whole table.
+        """
+        if self._system(path).getFileStatus(self._path(path)).isFile():
+            reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+            with closing(reader.open(self._conf, self._path(path))) as footer:
+                fields = footer.getFileMetaData().getSchema()
+                return [fields.getFieldName(index) for index in range(fields.getFieldCount())]
+        for entry in self.children(path):
+            if columns := self.parquet_columns(entry.path):
+                return columns if entry.is_file else [*columns, entry.name.partition("=")[0]]
+        return None
+
     def move(self, source: str, target: str) -> None:
         """Move a file or folder, creating the target's parent.
 
@@ -73,9 +90,11 @@ class FileStore:
             # A published file may be edited by hand, so its local checksum file stays behind.
             self._rename(system.getRawFileSystem(), source, target)
             return
-        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(system.getUri(), self._conf)
         context.rename(self._path(source), self._path(target), options)
 
     @contextmanager

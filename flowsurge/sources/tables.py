@@ -28,10 +28,20 @@ def require_columns(found: Collection[str], schema: StructType, source: str) ->
         raise SchemaError(f"{source} lacks the columns {', '.join(missing)}")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns. A missing one is an error, where Spark would read it as nulls."""
-    require_columns(spark.read.parquet(path).columns, schema, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str] = ()
+) -> DataFrame:
+    """Read the declared columns of a table, or of only some of its partition folders.
+
+    Raises:
+        SchemaError: If the table lacks a column, which Spark would silently read as nulls.
+    """
+    reader = spark.read.schema(schema)
+    if partitions:
+        reader = reader.option("basePath", path)
+    rows = reader.parquet(*map(literal_pattern, partitions or [path]))
+    require_columns(FileStore(spark).parquet_columns(path) or schema.names, schema, path)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 class PartitionedTable:
@@ -61,10 +71,7 @@ class PartitionedTable:
         stored = self.keys() if keys is None else self._stored(keys)
         if not stored:
             return control_frame(self.spark, [], self.schema)
-        folders = [literal_pattern(self._folder(key)) for key in stored]
-        reader = self.spark.read.option("basePath", self.path)
-        require_columns(reader.parquet(folders[0]).columns, self.schema, self.path)
-        return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
+        return read_parquet(self.spark, self.path, self.schema, [self._folder(key) for key in stored])
 
     def read_days(self, days: DayRange) -> DataFrame:
         """The rows whose key falls on the given days."""
