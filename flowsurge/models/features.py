@@ -1,10 +1,13 @@
 """What the classifiers know about an address at a kick-off."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsurge.functions.clock import slot_of
-from flowsurge.functions.vectors import count_above, minmax_normalise, segment, vector_sum, zeros
+from flowsurge.functions.vectors import count_above, segment, vector_sum, zeros
+from flowsurge.functions.volumes import or_zero
 from flowsurge.operators.detection import count_rising_slots, slots_in_match_window
 from flowsurge.operators.fixtures import kickoffs_by_date
 from flowsurge.operators.joins import prefilter
@@ -22,9 +25,6 @@ FIRST_HALF = (0, MATCH[1] // 2)
 SECOND_HALF = (MATCH[1] // 2, MATCH[1])
 AFTERMATH = (MATCH[1] + 3, MATCH[1] + 15)
 
-# Training data is cut into partitions of about this many examples.
-EXAMPLES_PER_PARTITION = 200_000
-
 
 def surge_features(examined: DataFrame) -> DataFrame:
     """The detector's four measures, each in [0, 1], as ``features`` per kick-off and address.
@@ -32,9 +32,8 @@ def surge_features(examined: DataFrame) -> DataFrame:
     They are the share of rising slots in the window, and the mean of the normalised series during
     the match, during the baseline and over the whole day.
     """
-    return examined.withColumn("normalised", minmax_normalise(F.col("gbps"))).select(
-        "ko_timestamp", "ip", F.array(*_surge_measures()).alias("features")
-    )
+    features = F.array(*_surge_measures()).alias("features")
+    return _with_day_figures(examined).select("ko_timestamp", "ip", features)
 
 
 def shape_features(cases: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -46,15 +45,14 @@ def shape_features(cases: DataFrame, traffic: DataFrame) -> DataFrame:
     dated = kickoffs_by_date(cases)
     day_key = F.xxhash64(*IP_DAY)
     vectors = densify(ip_series(prefilter(traffic, day_key, dated.select(day_key))))
-    normalised = F.col("normalised")
     measures = [
         *_surge_measures(),
         *[_mean_during(period) for period in (LEAD_IN, FIRST_HALF, SECOND_HALF, AFTERMATH)],
         _mean_during(MATCH) - _mean_during(BASELINE),
         _mean_during(MATCH) - _mean_during(AFTERMATH),
-        F.try_divide(vector_sum(_during(MATCH)), vector_sum(normalised)),
+        F.try_divide(vector_sum(_during(MATCH)), "day_sum"),
         count_above(_during(MATCH), 0.0),
-        count_above(normalised, 0.0),
+        count_above(F.col("gbps"), 0.0),
         F.array_max("rises"),
         F.col("peak_gbps"),
     ]
@@ -67,7 +65,7 @@ def shape_features(cases: DataFrame, traffic: DataFrame) -> DataFrame:
         .withColumn("gbps", F.coalesce("gbps", zeros(F.lit(SLOTS_PER_DAY))))
         .transform(slots_in_match_window)
         .transform(count_rising_slots)
-        .withColumn("normalised", minmax_normalise(F.col("gbps")))
+        .transform(_with_day_figures)
         .select(*cases.columns, features.alias("features"))
     )
 
@@ -86,27 +84,42 @@ def training_set(examples: DataFrame) -> DataFrame | None:
     total, positive = decided.agg(F.count("*"), F.count_if("is_restream")).first()
     if positive in (0, total):
         return None
+    # Training makes many short passes, so partitions grow in size as well as in number.
     return (
-        decided.repartition(total // EXAMPLES_PER_PARTITION + 1, "verdict_id")
+        decided.repartition(math.isqrt(total) // 20 + 1, "verdict_id")
         .sortWithinPartitions("verdict_id")
         .select("verdict_id", "features", F.col("is_restream").cast("double").alias("label"))
     )
 
 
+def _with_day_figures(vectors: DataFrame) -> DataFrame:
+    gbps = F.col("gbps")
+    return vectors.withColumns(
+        {"day_low": F.array_min(gbps), "day_high": F.array_max(gbps), "day_sum": vector_sum(gbps)}
+    )
+
+
 def _surge_measures() -> list[Column]:
     return [
         F.col("rising_slots") / DEFAULT_RULE.window_slots,
         _mean_during(MATCH),
         _mean_during(BASELINE),
-        vector_sum(F.col("normalised")) / SLOTS_PER_DAY,
+        _normalised(F.col("day_sum"), F.lit(SLOTS_PER_DAY)) / SLOTS_PER_DAY,
     ]
 
 
 def _during(period: tuple[int, int]) -> Column:
     kickoff = slot_of("ko_timestamp")
-    return segment(F.col("normalised"), kickoff + period[0], kickoff + period[1])
+    return segment(F.col("gbps"), kickoff + period[0], kickoff + period[1])
 
 
 def _mean_during(period: tuple[int, int]) -> Column:
-    """Slots outside the day count as 0."""
-    return vector_sum(_during(period)) / (period[1] - period[0])
+    """The mean of the normalised series in a period; slots outside the day count as 0."""
+    rates = _during(period)
+    return _normalised(vector_sum(rates), F.size(rates)) / (period[1] - period[0])
+
+
+def _normalised(total: Column, slots: Column) -> Column:
+    """A sum of rates as the sum of their normalised values, without normalising each of them."""
+    low, high = F.col("day_low"), F.col("day_high")
+    return or_zero(F.try_divide(total - slots * low, high - low))

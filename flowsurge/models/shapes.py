@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsurge.functions.vectors import dot, once, segment, squared_distance, vector_sum
@@ -19,7 +19,7 @@ SLOTS_PER_HOUR = SLOTS_PER_DAY // HOURS
 def hourly_profiles(vectors: DataFrame) -> DataFrame:
     """Each ``normalised`` day vector as a ``profile`` of its 24 hourly means."""
 
-    def hourly_means(day):
+    def hourly_means(day: Column) -> Column:
         starts = F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1), F.lit(SLOTS_PER_HOUR))
         return F.transform(
             starts, lambda at: vector_sum(segment(day, at, at + SLOTS_PER_HOUR)) / SLOTS_PER_HOUR
@@ -30,11 +30,14 @@ def hourly_profiles(vectors: DataFrame) -> DataFrame:
 
 def day_shape_clusters(vectors: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
     """Each day's k-means ``cluster`` and its ``distance`` to the mean of that cluster's members."""
-    profiles = materialise(hourly_profiles(vectors)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    profiles = materialise(hourly_profiles(vectors))
+    # Spark's k-means fails unless there are two different points.
+    least, greatest = profiles.agg(F.min("profile"), F.max("profile")).first()
+    if least == greatest:
         return profiles.select(*IP_DAY, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
-    members = k_means.fit(profiles).transform(profiles)
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    members = k_means.fit(points).transform(points)
     # Fitting may stop short of convergence, so its centres are not quite the members' means.
     means = members.groupBy("cluster").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")

@@ -17,6 +17,9 @@ def fill_missing_asn(flows: DataFrame) -> DataFrame:
 
     The donor is the latest flow at or before it (``filled_from`` is ``earlier``), or else the first
     one after it (``later``). Of simultaneous donors the greatest network wins.
+
+    Donors are found once per address and instant, not per flow. Should one such pair have very many
+    flows, Spark splits them across tasks in the final join.
     """
     flows = flows.withColumn("ip", source_ip())
     earlier, later = F.col("earlier"), F.col("later")

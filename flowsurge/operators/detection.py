@@ -24,6 +24,7 @@ from flowsurge.operators.fixtures import kickoffs_by_date, on_match_days
 from flowsurge.operators.ranking import number_rows
 from flowsurge.operators.rollup import heavy_hitters
 from flowsurge.operators.series import IP_DAY, RATE_DECIMALS, day_vectors, top_talkers
+from flowsurge.session import materialise
 from flowsurge.settings import DEFAULT_RULE, SurgeRule
 
 # "dense" judges a day on its 288 clock slots. "observed" uses only the times at which any
@@ -115,11 +116,9 @@ def detect_ips(
     traffic: DataFrame, kickoffs: DataFrame, rule: SurgeRule = DEFAULT_RULE, grid: Grid = "dense"
 ) -> DataFrame:
     """The flagged addresses of every kick-off, with their ``rising_slots`` and ``rank``."""
-    return rank_detections(
-        examine(traffic, kickoffs, rule, grid)
-        .where(is_flagged(F.col("rising_slots"), rule))
-        .select("ko_timestamp", "ip", "rising_slots")
-    )
+    flagged = examine(traffic, kickoffs, rule, grid).where(is_flagged(F.col("rising_slots"), rule))
+    # A sort reads its input twice, once to sample it, so the few flagged rows are stored first.
+    return rank_detections(materialise(flagged.select("ko_timestamp", "ip", "rising_slots")))
 
 
 def window_scores(examined: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:

@@ -4,19 +4,20 @@ Members of a group are never paired with each other. They are linked to the grou
 members, so a group with millions of addresses costs no more than as many edges.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions.addresses import is_dotted, is_ipv4, subnet_of
 from flowsurge.operators.joins import mark_matches
+from flowsurge.operators.salting import salted, totals_per_salt, with_group_totals
 from flowsurge.session import materialise
 
-# Plans are cut after this many passes, which keeps both planning and recovery short.
-PASSES_PER_CHECKPOINT = 2
+# The plan is cut after this many passes, which keeps both planning and recovery short.
+PASSES_PER_CHECKPOINT = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each node of the two-column ``edges`` with its ``root``, the least node of its component.
+    """Each ``node`` of the two-column ``edges`` with its ``root``, the least of its component.
 
     Roots themselves get no row. This is the alternating star algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014): long chains take a logarithmic number of
@@ -34,23 +35,23 @@ def restream_rings(listed: DataFrame, vpn_ips: DataFrame) -> DataFrame:
     Addresses are linked if one kick-off lists both and they share a /24 or a VPN service.
     """
     listings = materialise(listed.where(is_ipv4(F.col("ip"))).select("ko_timestamp", "ip"))
-    services = vpn_ips.where("is_vpn_datacenter").select("ip", "vpn_service_name").dropna().distinct()
-    by_subnet = listings.withColumn("shared", F.concat(F.lit("subnet "), subnet_of(F.col("ip"))))
-    by_service = listings.join(services, "ip").select(
-        "ko_timestamp", "ip", F.concat(F.lit("vpn "), "vpn_service_name").alias("shared")
+    services = (
+        vpn_ips.where("is_vpn_datacenter")
+        .select("ip", F.concat(F.lit("vpn "), "vpn_service_name").alias("shared"))
+        .dropna()
+        .distinct()
     )
-    members = by_subnet.unionByName(by_service)
-    hubs = members.groupBy("ko_timestamp", "shared").agg(F.min("ip").alias("hub"))
-    roots = connected_components(members.join(hubs, ["ko_timestamp", "shared"]).select("ip", "hub"))
-    sizes = roots.groupBy(F.col("root").alias("ring")).agg((F.count("*") + 1).alias("ring_size"))
-    return (
+    members = listings.withColumn("shared", _subnet()).unionByName(listings.join(services, "ip"))
+    spokes = with_group_totals(members, ["ko_timestamp", "shared"], "ip", F.min, hub="ip")
+    roots = connected_components(spokes.select("ip", "hub")).toDF("ip", "root")
+    rings = (
         listings.select("ip")
         .distinct()
-        .join(roots.toDF("ip", "root"), "ip", "left")
-        .withColumn("ring", F.coalesce("root", "ip"))
-        .join(sizes, "ring", "left")
-        .select("ip", "ring", F.coalesce("ring_size", F.lit(1)).alias("ring_size"))
+        .join(roots, "ip", "left")
+        .select("ip", F.coalesce("root", "ip").alias("ring"))
     )
+    sized = with_group_totals(rings, ["ring"], "ip", F.sum, ring_size=F.lit(1))
+    return sized.select("ip", "ring", "ring_size")
 
 
 def suspicion_spread(
@@ -67,36 +68,40 @@ def suspicion_spread(
         addresses.groupBy("cohort", "listed", "groups")
         .agg(F.count("*").alias("size"))
         .select("cohort", "size", "listed", F.explode("groups").alias("group"))
+        .transform(salted, "cohort")
     )
-    prior = F.col("listed").cast("double")
-    neighbourhood = F.avg("level").over(Window.partitionBy("cohort"))
+    prior, size = F.col("listed").cast("double"), F.col("size")
+    surroundings = F.avg(F.col("mass") / F.col("weight")).over(Window.partitionBy("cohort"))
+    score = prior_weight * prior + (1 - prior_weight) * surroundings
+
     scored = members.withColumn("score", prior)
     for done in range(1, passes + 1):
-        mean_score = F.sum(F.col("score") * F.col("size")) / F.sum("size")
-        levels = scored.groupBy("group").agg(mean_score.alias("level"))
+        groups = totals_per_salt(scored, ["group"], F.sum, mass=F.col("score") * size, weight=size)
         if done % PASSES_PER_CHECKPOINT == 0:
-            levels = materialise(levels)
-        scored = members.join(levels, "group").withColumn(
-            "score", prior_weight * prior + (1 - prior_weight) * neighbourhood
-        )
+            groups = materialise(groups)
+        scored = members.join(groups, ["group", "salt"]).withColumn("score", score)
     scores = scored.groupBy("cohort").agg(F.max("score").alias("score"))
     return addresses.join(scores, "cohort").select("ip", "listed", "score")
 
 
+def _subnet() -> Column:
+    return F.concat(F.lit("subnet "), subnet_of(F.col("ip")))
+
+
 def _suspects(flows: DataFrame, listed: DataFrame) -> DataFrame:
     """Each IPv4 source with its ``groups``, whether it is ``listed``, and its ``cohort``."""
     ip = F.col("ip")
-    subnet = F.concat(F.lit("subnet "), subnet_of(ip))
     networks = F.sort_array(F.collect_set("src_asn")).cast("array<string>")
+    signature = F.concat_ws(" ", F.col("listed").cast("string"), "groups")
     return (
         flows.where(F.col("ipv6_src_addr") == "::")
         .select(F.col("ipv4_src_addr").alias("ip"), "src_asn")
         .where(is_dotted(ip))
         .distinct()
         .groupBy("ip")
-        .agg(F.array_append(networks, subnet).alias("groups"))
+        .agg(F.array_append(networks, _subnet()).alias("groups"))
         .transform(mark_matches, ip, listed.select("ip"), "listed")
-        .withColumn("cohort", F.concat_ws(" ", F.col("listed").cast("string"), "groups"))
+        .withColumn("cohort", F.unhex(F.sha2(signature, 256)))
     )
 
 
@@ -110,28 +115,33 @@ def _downward(edges: DataFrame) -> DataFrame:
     )
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each edge as seen from either ``node``, with the ``other`` end."""
+    other = F.when(F.col("node") == F.col("high"), F.col("low")).otherwise(F.col("high"))
+    ends = links.withColumn("node", F.explode(F.array("high", "low")))
+    return ends.select("node", other.alias("other"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Reconnect each node's greater neighbours to its least neighbour."""
-    shortcuts = _least_neighbours(links).toDF("low", "least")
-    return _downward(links.join(shortcuts, "low", "left").select("high", F.coalesce("least", "low")))
+    """Reconnect each node's greater neighbours to the least of itself and its neighbours."""
+    around = with_group_totals(_both_ways(links), ["node"], "other", F.min, least="other")
+    greater = around.where(F.col("other") > F.col("node"))
+    return _downward(greater.select("other", F.least("least", "node")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Reconnect each node and its lesser neighbours to the least of them."""
+    below = with_group_totals(links, ["high"], "low", F.min, least="low")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _downward(links.join(_least_neighbours(links), "high").select(moved, "least"))
+    return _downward(below.select(moved, "least"))
 
 
 def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node that points to another has no further edge."""
+    """Whether every node that has a lesser neighbour has no other neighbour."""
     return (
-        links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
+        _both_ways(links)
         .groupBy("node")
-        .agg(F.count("*").alias("edges"), F.bool_or(F.col("end") == 0).alias("points"))
-        .where(F.col("points") & (F.col("edges") > 1))
+        .agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+        .where((F.col("least") < F.col("node")) & (F.col("degree") > 1))
         .isEmpty()
     )

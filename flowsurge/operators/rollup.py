@@ -52,14 +52,15 @@ def source_rates(flows: DataFrame, lookups: Lookups, days: DayRange = ALL_DAYS)
 def attach_day_total(rates: DataFrame) -> DataFrame:
     """Add ``gbps_day``, the source's summed rates of that day.
 
-    They are added in time order, so the total is the same to the last bit in every run.
+    They are added in time order, so the total is the same to the last bit in every run. The shuffle
+    is by date and address, so that the detector can follow without another one.
     """
     whole_day = (
         Window.partitionBy(*SOURCE_DAY)
         .orderBy("bf_time")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return rates.withColumn("gbps_day", F.sum("gbps").over(whole_day))
+    return rates.repartition("bf_date", "ip").withColumn("gbps_day", F.sum("gbps").over(whole_day))
 
 
 def heavy_hitters(traffic: DataFrame, min_gbps_day: float = MIN_GBPS_DAY) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Pairs of vectors never become rows. Spark cuts the vectors that are worth comparing into tiles of
 bounded size, a task compares a tile in one matrix product, and only the matches leave the task.
-The functions that run in tasks are closures, so executors need only NumPy and Arrow.
+The functions that run in tasks are closures, so executors need only NumPy and pandas.
 """
 
 import math
@@ -10,13 +10,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions.addresses import is_dotted, subnet_of
+from flowsurge.functions.volumes import or_zero
 from flowsurge.operators.series import IP_DAY, RATE_DECIMALS
+from flowsurge.schemas import DOUBLE, STRING, schema
 from flowsurge.session import materialise
 
 # Vectors per side of a tile; comparing two such sides takes a matrix of 32 MB.
@@ -43,37 +44,46 @@ def compare_in_tiles(
     Returns:
         The group columns, ``left_ip``, ``right_ip`` and ``measure`` of every match.
     """
-
-    def block_count(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*group).agg(F.ceil(F.count("*") / tile_size).alias(f"{name}_blocks"))
-
-    blocks = block_count(left, "left").join(block_count(right, "right"), list(group))
-
-    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
-        # Naming the columns anew keeps the two sides apart when they come from the same frame.
-        columns = [*group, "left", "right", "ip", "vector"]
-        return (
-            side.select(*group, "ip", "vector")
-            .join(blocks, list(group))
-            .withColumn(own, F.pmod(F.xxhash64("ip"), F.col(f"{own}_blocks")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-            .select(*columns)
-            .toDF(*columns)
-            .groupBy(*group, "left", "right")
-        )
-
-    def compare_tile(lefts: pa.Table, rights: pa.Table) -> pa.Table:
-        lefts, rights = lefts.sort_by("ip"), rights.sort_by("ip")
-        matrices = [np.stack(side["vector"].to_numpy()) for side in (lefts, rights)]
-        left_rows, right_rows, measures = compare(*matrices)
-        matches = lefts.select([*group, "ip"]).take(left_rows).columns
-        matches += [rights["ip"].take(right_rows), pa.array(measures, pa.float64())]
-        return pa.table(matches, names=[*group, "left_ip", "right_ip", "measure"])
-
-    fields = [f"{name} {left.schema[name].dataType.simpleString()}" for name in group]
-    schema = ", ".join([*fields, "left_ip string", "right_ip string", "measure double"])
-    paired = tiles(left, "left", "right").cogroup(tiles(right, "right", "left"))
-    return paired.applyInArrow(compare_tile, schema)
+    tile = [*group, "left", "right"]
+    sides = [side.select(*group, "ip", "vector") for side in (left, right)]
+    rows = sides[0].withColumn("is_left", F.lit(True)).union(sides[1].select("*", F.lit(False)))
+    is_left = F.col("is_left")
+    sizes = materialise(
+        rows.groupBy(*group)
+        .agg(F.count_if(is_left).alias("lefts"), F.count_if(~is_left).alias("rights"))
+        .where((F.col("lefts") > 0) & (F.col("rights") > 0))
+    )
+    left_blocks, right_blocks = (F.ceil(F.col(size) / tile_size) for size in ("lefts", "rights"))
+    copies = F.col("lefts") * right_blocks + F.col("rights") * left_blocks
+    (tiled_rows,) = sizes.agg(or_zero(F.sum(copies))).first()
+
+    def blocks(count: Column, is_own_side: Column) -> Column:
+        own_block = F.array(F.pmod(F.xxhash64("ip"), count))
+        return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    def compare_bundle(bundle: pd.DataFrame) -> pd.DataFrame:
+        bundle = bundle.sort_values("ip", ignore_index=True)
+        vectors, on_left = np.stack(bundle["vector"]), bundle["is_left"].to_numpy()
+        matches = []
+        for members in bundle.groupby(tile).indices.values():
+            lefts, rights = members[on_left[members]], members[~on_left[members]]
+            in_lefts, in_rights, measures = compare(vectors[lefts], vectors[rights])
+            matches.append((lefts[in_lefts], rights[in_rights], measures))
+        lefts, rights, measures = map(np.concatenate, zip(*matches, strict=True))
+        found = bundle.loc[lefts, [*group, "ip"]].rename(columns={"ip": "left_ip"})
+        return found.assign(right_ip=bundle["ip"].to_numpy()[rights], measure=measures)
+
+    # Most tiles are tiny, so they travel to Python in bundles of about one full tile.
+    bundle = F.pmod(F.xxhash64(*tile), tiled_rows // tile_size + 1)
+    matches = schema(left.select(*group).schema, left_ip=STRING, right_ip=STRING, measure=DOUBLE)
+    return (
+        rows.join(sizes, list(group))
+        .withColumn("left", blocks(left_blocks, is_left))
+        .withColumn("right", blocks(right_blocks, ~is_left))
+        .select(*tile, "is_left", "ip", "vector", bundle.alias("bundle"))
+        .groupBy("bundle")
+        .applyInPandas(compare_bundle, matches)
+    )
 
 
 def mirrored_server_pairs(

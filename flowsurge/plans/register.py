@@ -1,11 +1,11 @@
 """A stored register of listed addresses that follows new uploads and corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from flowsurge import schemas
 from flowsurge.operators import lists
 from flowsurge.operators.list_history import repeat_offenders
-from flowsurge.session import control_frame, control_rows, control_values
+from flowsurge.session import control_frame, control_rows
 from flowsurge.sources.tables import Journal, PartitionedTable
 
 
@@ -26,14 +26,16 @@ class OffenderRegister:
         two known ones can end the streak of any address, including those it does not list.
         """
         arrived = control_rows(lists.valid_uploads(lines))
-        new = control_frame(self.spark, arrived, schemas.UPLOADS)
-        known = self.uploads.read().unionByName(new).distinct()
-        effective = lists.current_uploads(known).join(new, lists.UPLOAD, "left_semi")
-        kickoffs = control_values(effective, "ko_timestamp")
-        self.listed.replace(lists.addresses_of(lines, effective), kickoffs)
+        known = self._as_frame({*control_rows(self.uploads.read()), *arrived})
+        effective = set(control_rows(lists.current_uploads(known))).intersection(arrived)
+        kickoffs = [upload.ko_timestamp for upload in effective]
+        self.listed.replace(lists.addresses_of(lines, self._as_frame(effective)), kickoffs)
         repeat_offenders(self.listed.read(), known).write.mode("overwrite").parquet(self.path)
         self.uploads.append(arrived)
 
     def read(self) -> DataFrame:
         """One row per address that some current list names."""
         return self.spark.read.parquet(self.path)
+
+    def _as_frame(self, uploads: set[Row]) -> DataFrame:
+        return control_frame(self.spark, uploads, schemas.UPLOADS)

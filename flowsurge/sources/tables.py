@@ -49,13 +49,19 @@ class PartitionedTable:
 
     A job replaces whole partitions, which makes it safe to rerun and leaves all others untouched.
     One job at a time may write a partition. A table that was never written reads as empty.
+
+    Writes are rebalanced, which merges a small partition into one file and splits a large one across
+    tasks. Turn that shuffle off for rows that already arrive grouped by key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: str, rebalance: bool = True
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
+        self.rebalance = rebalance
         self._store = FileStore(spark)
         # Spark names timestamp folders in the session's zone, so kick-offs get a UTC stamp instead.
         self._stamped = schema[key].dataType == schemas.TIMESTAMP
@@ -114,8 +120,9 @@ class PartitionedTable:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self._stamped:
             rows = rows.withColumn(self._folder_columns[0], stamp_of(self.key))
-        # Rebalancing merges small partitions into few files and splits large ones across tasks.
-        return rows.hint("rebalance", self._folder_columns[0]).write.partitionBy(*self._folder_columns)
+        if self.rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            rows = rows.hint("rebalance", self._folder_columns[0])
+        return rows.write.partitionBy(*self._folder_columns)
 
     def _stored(self, keys: Collection[Key]) -> list[Key]:
         wanted = {as_utc(key) if self._stamped else key for key in keys}
@@ -150,8 +157,8 @@ class Journal:
 
 
 def flow_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Flow records by ingestion day."""
-    return PartitionedTable(spark, path, schemas.FLOWS, "partition_date")
+    """Flow records by ingestion day, which is also how they arrive."""
+    return PartitionedTable(spark, path, schemas.FLOWS, "partition_date", rebalance=False)
 
 
 def traffic_table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -20,10 +20,8 @@ ANY_FILE_AGE = "36500d"
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under ``path``, as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE
-    )
+    """The Parquet files that appear in a folder, pattern or partitioned table, oldest first."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
