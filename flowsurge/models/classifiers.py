@@ -25,11 +25,12 @@ def boosted_restream_scores(
     verdicts: DataFrame,
     cutoff: datetime,
     model_path: str,
-    trees: int = 15,
-    depth: int = 3,
+    trees: int = 12,
+    depth: int = 2,
 ) -> DataFrame:
     """Train boosted trees on the verdicts before ``cutoff`` and score those from then on.
 
+    Verdicts are few and some are wrong, so the trees are small and each sees only some features.
     The model is saved at ``model_path``, which must be new, and scoring loads it from there.
     """
     cases = materialise(shape_features(verdicts, traffic))
@@ -40,7 +41,12 @@ def boosted_restream_scores(
         scored = later.withColumn("score", F.lit(EVEN_ODDS))
     else:
         booster = GBTClassifier(
-            maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=SEED
+            maxIter=trees,
+            maxDepth=depth,
+            stepSize=0.3,
+            minInstancesPerNode=10,
+            featureSubsetStrategy="sqrt",
+            seed=SEED,
         )
         booster.fit(_as_vectors(training)).save(model_path)
         scored = score_with_boosted_model(later, model_path)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flowsurge.functions.clock import utc_date
 from flowsurge.functions.kickoffs import fixture_kickoff
-from flowsurge.functions.volumes import or_zero
 from flowsurge.operators.joins import keep_matches
 from flowsurge.operators.ranking import number_rows
 from flowsurge.periods import ALL_DAYS, DayRange

@@ -1,41 +1,57 @@
 """A stored register of listed addresses that follows new uploads and corrections."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from flowsurge import schemas
+from flowsurge.functions.clock import utc_date
 from flowsurge.operators import lists
 from flowsurge.operators.list_history import repeat_offenders
+from flowsurge.schemas import BOOLEAN, DATE, LISTED, LONG, STRING, TIMESTAMP, UPLOADS, schema
 from flowsurge.session import control_frame, control_rows
 from flowsurge.sources.tables import Journal, PartitionedTable
 
+REGISTER = schema(
+    ip=STRING,
+    kickoffs=LONG,
+    match_days=LONG,
+    first_ko=TIMESTAMP,
+    last_ko=TIMESTAMP,
+    longest_streak=LONG,
+    is_repeat=BOOLEAN,
+    first_month=DATE,
+)
+
 
 class OffenderRegister:
     """The register in a folder, with the current lists and the journal of uploads it rests on."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.path = f"{folder}/register"
-        self.listed = PartitionedTable(spark, f"{folder}/lists", schemas.LISTED, "ko_timestamp")
-        self.uploads = Journal(spark, f"{folder}/uploads", schemas.UPLOADS)
+        self.table = PartitionedTable(spark, f"{folder}/register", REGISTER, "first_month")
+        self.listed = PartitionedTable(spark, f"{folder}/lists", LISTED, "ko_timestamp")
+        self.uploads = Journal(spark, f"{folder}/uploads", UPLOADS)
 
     def apply(self, lines: DataFrame) -> None:
         """Take in the lines of some whole uploads. Loads may be repeated or come in any order.
 
-        Only the lists that these uploads supersede are replaced. The register is then derived anew
-        from the stored lists, which inserts, updates and deletes rows: a kick-off that falls between
-        two known ones can end the streak of any address, including those it does not list.
+        Only the lists that these uploads supersede are replaced. The register is then derived
+        anew from the stored lists, which inserts, updates and deletes rows: a kick-off that falls
+        between two known ones can end the streak of any address, even one that it does not list.
         """
         arrived = control_rows(lists.valid_uploads(lines))
         known = self._as_frame({*control_rows(self.uploads.read()), *arrived})
         effective = set(control_rows(lists.current_uploads(known))).intersection(arrived)
         kickoffs = [upload.ko_timestamp for upload in effective]
         self.listed.replace(lists.addresses_of(lines, self._as_frame(effective)), kickoffs)
-        repeat_offenders(self.listed.read(), known).write.mode("overwrite").parquet(self.path)
+
+        register = repeat_offenders(self.listed.read(), known)
+        first_month = F.trunc(utc_date("first_ko"), "month")
+        self.table.replace(register.withColumn("first_month", first_month), self.table.keys())
         self.uploads.append(arrived)
 
     def read(self) -> DataFrame:
         """One row per address that some current list names."""
-        return self.spark.read.parquet(self.path)
+        return self.table.read().drop("first_month")
 
     def _as_frame(self, uploads: set[Row]) -> DataFrame:
-        return control_frame(self.spark, uploads, schemas.UPLOADS)
+        return control_frame(self.spark, uploads, UPLOADS)

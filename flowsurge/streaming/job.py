@@ -1,8 +1,7 @@
 """What all streaming jobs share: a file source, a life cycle and an exactly-once log."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from flowsurge import schemas
+from flowsurge.session import apply_defaults
 from flowsurge.sources.files import literal_pattern
 from flowsurge.sources.tables import Key, PartitionedTable
 
 # By default a file stream ignores files a week older than the newest. A late file must not be lost.
 ANY_FILE_AGE = "36500d"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_arrivals(
@@ -62,8 +63,13 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _defaults(self.spark, self.settings()):
+        # A stream copies the session's settings as it starts, so they can be taken back at once.
+        borrowed = apply_defaults(self.spark, self.settings())
+        try:
             return writer.start()
+        finally:
+            for name in borrowed:
+                self.spark.conf.unset(name)
 
     def run(self, *streams: DataFrame) -> None:
         """Handle everything that has arrived since the last run, then return."""
@@ -74,6 +80,8 @@ class StreamJob(ABC):
         return {
             # The first run fixes the number of state partitions for good, and nothing merges them.
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            # Two days of keys may not fit on the executors' heaps.
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
             # No output waits for the watermark, so old state may as well go with the next batch.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
@@ -110,16 +118,3 @@ class BatchLog(PartitionedTable):
         values = [name for name in columns if name not in (self.key, *identity)]
         newest = [F.max_by(name, "batch_id").alias(name) for name in values]
         return rows.groupBy(self.key, *identity).agg(*newest).select(*columns)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for as long as it takes a stream to copy them."""
-    lacking = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in lacking:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)

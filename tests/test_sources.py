@@ -161,7 +161,7 @@ def test_bad_traffic_lines_are_set_aside_with_their_file(spark, tmp_path):
 
     assert rows_of(rows) == [(DAY, *values) for values in good.values()]
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
-    assert rows_of(rejects) == sorted((export.name, line) for line in bad)
+    assert rows_of(rejects, "file_name", "line") == sorted((export.name, line) for line in bad)
 
 
 def test_fixture_columns_are_taken_by_name(spark, tmp_path):
