@@ -88,7 +88,8 @@ def trailing_sum(vector: Column, last: Column, size: int) -> Column:
 def rolling_mean(vector: Column, size: int) -> Column:
     """Each element averaged with the ``size - 1`` before it; null until that many exist."""
     return once(
-        vector, lambda values: F.transform(values, lambda _, i: trailing_sum(values, i, size) / size)
+        vector,
+        lambda values: F.transform(values, lambda _, i: trailing_sum(values, i, size) / size),
     )
 
 

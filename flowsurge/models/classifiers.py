@@ -54,7 +54,7 @@ def boosted_restream_scores(
 
 
 def score_with_boosted_model(cases: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``score`` to rows of :func:`flowsurge.models.features.shape_features`."""
+    """Add the saved model's ``score`` to rows that ``shape_features`` has described."""
     scored = GBTClassificationModel.load(model_path).transform(_as_vectors(cases))
     return scored.select(*cases.columns, _chance_of_restream().alias("score"))
 
@@ -89,9 +89,9 @@ def minimal_learning_scores(
     """The ``score`` of a Minimal Learning Machine (MLM) for every examined pair.
 
     The method (de Souza Júnior et al., 2015) picks some examples as anchors and learns a linear map
-    from a case's distances to the anchors to its label's distances to theirs. With two labels all of
-    the latter follow from the distance to "no", so one ridge regression predicts that as the score.
-    Unlike the logistic model it can draw curved borders, and it trains in a single pass.
+    from a case's distances to the anchors to its label's distances to theirs. With two labels all
+    of the latter follow from the distance to "no", so one ridge regression predicts that as the
+    score. Unlike the logistic model it can draw curved borders, and it trains in a single pass.
     """
     features = materialise(surge_features(examined))
     training = training_set(labelled(features, verdicts))
@@ -99,7 +99,8 @@ def minimal_learning_scores(
         return _with_prediction(features.select(*LISTING, F.lit(EVEN_ODDS).alias("score")))
     drawn = training.orderBy(F.xxhash64(F.lit(SEED), "verdict_id")).take(anchors)
     points = F.lit([example.features for example in drawn])
-    distances = F.transform(points, lambda point: F.sqrt(squared_distance(F.col("features"), point)))
+    own = F.col("features")
+    distances = F.transform(points, lambda anchor: F.sqrt(squared_distance(own, anchor)))
 
     def as_distances(cases: DataFrame) -> DataFrame:
         return cases.withColumn("features", array_to_vector(distances))

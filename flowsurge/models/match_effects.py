@@ -60,7 +60,8 @@ def match_uplift_fit(
         (on_slots / slots).alias("on_share"),
         (F.sum("squares") / slots + F.var_pop(day_mean)).alias("variance"),
     )
-    uplift, on_share, variance = F.col("on_mean") - F.col("off_mean"), F.col("on_share"), F.col("variance")
+    uplift = F.col("on_mean") - F.col("off_mean")
+    on_share, variance = F.col("on_share"), F.col("variance")
     varies = variance > (F.col("off_mean") * FLAT_SPREAD) ** 2
     explained = F.when(varies, on_share * (1 - on_share) * uplift**2 / variance).otherwise(0.0)
     return per_address.dropna(subset=["off_mean", "on_mean"]).select(

@@ -66,7 +66,8 @@ def unusual_day_scores(vectors: DataFrame, components: int = 3) -> DataFrame:
     explained = F.col("deviation")
     if count > components + 1:
         scored = scored.withColumn("features", array_to_vector("centred"))
-        scored = PCA(k=components, inputCol="features", outputCol="scores").fit(scored).transform(scored)
+        analysis = PCA(k=components, inputCol="features", outputCol="scores")
+        scored = analysis.fit(scored).transform(scored)
         explained = once(vector_to_array("scores"), lambda scores: dot(scores, scores))
     residual = F.greatest(F.col("deviation") - explained, F.lit(0.0))
     return scored.select(

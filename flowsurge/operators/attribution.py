@@ -23,7 +23,9 @@ def fill_missing_asn(flows: DataFrame) -> DataFrame:
     """
     flows = flows.withColumn("ip", source_ip())
     earlier, later = F.col("earlier"), F.col("later")
-    origin = F.when(earlier.isNotNull(), "earlier").when(later.isNotNull(), "later").otherwise("none")
+    origin = (
+        F.when(earlier.isNotNull(), "earlier").when(later.isNotNull(), "later").otherwise("none")
+    )
     return (
         flows.where(F.col("src_asn").isNull())
         .join(_nearest_donors(flows), ["ip", "first_switched"], "left")

@@ -47,7 +47,8 @@ def same_time_baseline(
     A date is idle if it has flows but no fixture of any season.
     """
     flow_days = flows.select(utc_date("first_switched").alias("day"))
-    idle_days = control_values(drop_matches(flow_days, F.col("day"), fixtures.select("date")), "day")
+    without_fixture = drop_matches(flow_days, F.col("day"), fixtures.select("date"))
+    idle_days = control_values(without_fixture, "day")
     volumes = materialise(bucket_volumes(likely_listed(flows, listed), lookups, F.col("ip")))
     usual = (
         volumes.where(utc_date("timestamp").isin(idle_days))

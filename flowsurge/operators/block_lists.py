@@ -41,12 +41,13 @@ def block_list_ranges(listed: DataFrame) -> DataFrame:
     def fits(start: Column, length: Column) -> Column:
         return (start >= low) & (start + length <= end)
 
-    sizes = F.lit([1 << bits for bits in range(ADDRESS_BITS + 1)])
+    powers_of_two = F.lit([1 << bits for bits in range(ADDRESS_BITS + 1)])
+    sizes = F.filter(powers_of_two, lambda length: length <= end - low)
     outermost = F.array_distinct(F.array(align(low + size - 1, size), align(end, size) - size))
     cidr = F.concat_ws("/", ipv4_text(first), (ADDRESS_BITS - F.col("bits")).cast("string"))
     return (
         address_ranges(listed)
-        .select("*", F.posexplode(F.filter(sizes, lambda n: n <= end - low)).alias("bits", "addresses"))
+        .select("*", F.posexplode(sizes).alias("bits", "addresses"))
         .withColumn("first", F.explode(outermost))
         .where(fits(first, size) & ~fits(align(first, size * 2), size * 2))
         .select("ko_timestamp", cidr.alias("cidr"), size)

@@ -70,7 +70,7 @@ def list_churn(listed: DataFrame, kickoffs: DataFrame) -> DataFrame:
         .join(previous, "previous_ko", "left")
         .fillna(0)
         .withColumn("dropped", F.col("listed_before") - F.col("kept"))
-        .select("ko_timestamp", "previous_ko", "listed", "kept", "first_time", "returned", "dropped")
+        .select("ko_timestamp", "previous_ko", *counts.columns[1:], "dropped")
     )
 
 
@@ -80,6 +80,7 @@ def activity_after_listing(
     """What each address sent before and after the end of the first match it was listed for.
 
     ``later_matches`` counts the kick-offs from then on during whose match it sent anything.
+    Flows are summed per minute, and each minute is looked up in the table of running matches.
     """
     first_listings = listed.groupBy("ip").agg(F.min("ko_timestamp").alias("first_ko"))
     cutoff = period_number("first_ko", 60) + window.match_end
@@ -97,6 +98,7 @@ def activity_after_listing(
     )
     before = F.col("minute") < cutoff
     matches = F.array_distinct(F.flatten(F.collect_set("starts")))
+    later = F.filter("matches", lambda kickoff: kickoff >= cutoff)
     return (
         first_listings.join(minutes.join(running, "minute", "left"), "ip", "left")
         .groupBy("ip", "first_ko")
@@ -106,6 +108,6 @@ def activity_after_listing(
             F.max("last_seen").alias("last_seen"),
             matches.alias("matches"),
         )
-        .withColumn("later_matches", F.size(F.filter("matches", lambda m: m >= cutoff)).cast("long"))
+        .withColumn("later_matches", F.size(later).cast("long"))
         .drop("matches")
     )

@@ -16,9 +16,9 @@ def live_surge_alerts(
 ) -> DataFrame:
     """When each address has shown enough rising slots around a kick-off, and its peak by then.
 
-    ``series`` is a result of :func:`flowsurge.operators.series.ip_series`. The moving average trails
-    instead of being centred, so the window lies later, and each slot is scaled by the range seen up
-    to it. An alert therefore depends only on the traffic before ``alert_at``.
+    ``series`` is a result of :func:`flowsurge.operators.series.ip_series`. The moving average
+    trails instead of being centred, so the window lies later, and each slot is scaled by the range
+    seen up to it. An alert therefore depends only on the traffic before ``alert_at``.
     """
     gbps = F.col("gbps")
     opens = slot_of("ko_timestamp") - rule.slots_before + rule.look_ahead

@@ -41,7 +41,8 @@ def flows_of_kickoff_days(
 
 def likely_listed(flows: DataFrame, listed: DataFrame) -> DataFrame:
     """All flows of listed addresses and few others, with the IPv4 field as ``ip``."""
-    return prefilter(flows.withColumn("ip", F.col("ipv4_src_addr")), F.col("ip"), listed.select("ip"))
+    addressed = flows.withColumn("ip", F.col("ipv4_src_addr"))
+    return prefilter(addressed, F.col("ip"), listed.select("ip"))
 
 
 def listed_ips_only(flows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -165,7 +166,8 @@ def _flow_hour() -> Column:
 
 
 def _window_hours(window: MatchWindow) -> Column:
-    hours = [period_number(bound, HOUR_SECONDS) for bound in analysis_bounds("ko_timestamp", window)]
+    bounds = analysis_bounds("ko_timestamp", window)
+    hours = [period_number(bound, HOUR_SECONDS) for bound in bounds]
     return F.explode(F.sequence(*hours))
 
 

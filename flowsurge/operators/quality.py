@@ -27,8 +27,9 @@ from flowsurge.settings import (
 
 
 def flow_filter_funnel(flows: DataFrame, lookups: Lookups) -> DataFrame:
-    """Flows and bytes per ingestion day and ``outcome``: the first rollup rule they fail, or kept."""
-    exporter, bucket = F.col("exporter_ipv4_address"), floor_to_bucket("first_switched")
+    """Flows and bytes per ingestion day and ``outcome``: the first rule they fail, or ``kept``."""
+    exporter, network = F.col("exporter_ipv4_address"), F.col("src_asn")
+    bucket = floor_to_bucket("first_switched")
     outcome = (
         F.when(F.col("first_switched").isNull(), "no_time")
         .when(ingestion_lag() < 0, "early")
@@ -41,7 +42,7 @@ def flow_filter_funnel(flows: DataFrame, lookups: Lookups) -> DataFrame:
     )
     return (
         flows.transform(mark_matches, exporter, flagged_routers(lookups.routers), "flagged")
-        .transform(mark_matches, F.col("src_asn"), analysed_networks(lookups.suspect_asn), "analysed")
+        .transform(mark_matches, network, analysed_networks(lookups.suspect_asn), "analysed")
         .transform(mark_matches, bucket, lookups.bucket_scale.select("time"), "scaled")
         .groupBy("partition_date", outcome.alias("outcome"))
         .agg(*flow_totals())
@@ -54,7 +55,7 @@ def first_deliveries(flows: DataFrame) -> DataFrame:
 
 
 def ingestion_lateness(flows: DataFrame) -> DataFrame:
-    """Per exporter and ``lag_days``: its flows, their ``share``, and how many are ``redelivered``."""
+    """Per exporter and ``lag_days``: the flows, their ``share``, and how many are redeliveries."""
     keys = [F.col("exporter_ipv4_address").alias("exporter"), ingestion_lag().alias("lag_days")]
     deliveries = flows.select(*keys, "in_bytes", F.lit(False).alias("original"))
     originals = first_deliveries(flows).select(*keys, F.lit(True).alias("original"))
@@ -74,7 +75,7 @@ def ingestion_lateness(flows: DataFrame) -> DataFrame:
 
 
 def scale_gaps(flows: DataFrame, bucket_scale: DataFrame) -> DataFrame:
-    """The buckets with flows whose scale factor is ``missing``, ``repeated`` or a ``null_factor``."""
+    """The buckets with flows whose scale is ``missing``, ``repeated`` or a ``null_factor``."""
     scale_rows = or_zero("scale_rows")
     problem = (
         F.when(scale_rows == 0, "missing")
@@ -93,7 +94,7 @@ def scale_gaps(flows: DataFrame, bucket_scale: DataFrame) -> DataFrame:
 
 
 def repeated_lookup_keys(flows: DataFrame, lookups: Lookups) -> DataFrame:
-    """The network and VPN keys with several rows, which multiply traffic, and the flows at stake."""
+    """Network and VPN keys with several rows, which multiply traffic, and the flows at stake."""
     networks = _repeated_keys(flows, "src_asn", lookups.suspect_asn, "asn", "suspect_asn")
     addresses = _repeated_keys(flows, "ipv4_src_addr", lookups.vpn_ips, "ip", "vpn_ips")
     return networks.unionByName(addresses)
@@ -106,7 +107,7 @@ def exporter_silences(
     min_buckets: int = 6,
     window: MatchWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Stretches in which a flagged router reported nothing, and how many report windows each hits."""
+    """Stretches in which a flagged router reported nothing, and the report windows they hit."""
     in_time = Window.partitionBy("exporter").orderBy("resumed_at")
     seconds = F.unix_seconds("resumed_at") - F.unix_seconds("silent_from")
     silences = (

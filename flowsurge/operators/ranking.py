@@ -27,7 +27,7 @@ def number_pieces(
     ``piece`` names stretches of consecutive rows inside one partition, such as file splits, and
     sorts as the stretches follow each other.
     """
-    # Row ids depend on how the data happens to be split, so they are stored before being used twice.
+    # Row ids depend on how the data happens to be split, so they are stored before their two uses.
     rows = materialise(
         frame.withColumns(
             {

@@ -43,16 +43,17 @@ def split_phases(buckets: DataFrame, window: MatchWindow = DEFAULT_WINDOW) -> Da
 def attach_noise(
     buckets: DataFrame, source: str = "ip", window: MatchWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The in-match buckets, with their source's ``noise_gigabits`` and ``piracy_gigabits`` above it.
+    """The in-match buckets with their source's noise, and ``piracy_gigabits`` above that.
 
     Noise is the mean over all buckets of the baseline, so those without traffic count as 0.
     """
     baseline = _baseline_gigabits().over(Window.partitionBy("ko_timestamp", source))
+    excess = excess_over_noise(F.col("gigabits"), F.col("noise_gigabits"))
     return (
         split_phases(buckets, window)
         .withColumn("noise_gigabits", or_zero(baseline) / window.baseline_buckets)
         .where(F.col("phase") == MATCH)
-        .withColumn("piracy_gigabits", excess_over_noise(F.col("gigabits"), F.col("noise_gigabits")))
+        .withColumn("piracy_gigabits", excess)
         .drop("phase")
     )
 
@@ -70,7 +71,7 @@ def assemble_report(measures: DataFrame, weeks: DataFrame) -> DataFrame:
 def excess_traffic_report(
     match_traffic: DataFrame, calendar: DataFrame, window: MatchWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """One row per listing and observed in-match bucket, for kick-offs with exactly one game week."""
+    """One row per listing and observed in-match bucket, for kick-offs with one game week."""
     return (
         merge_split_buckets(match_traffic)
         .transform(best_ip_attributes)

@@ -18,7 +18,6 @@ from flowsurge.settings import MIN_GBPS_DAY
 
 # A source has at most 288 rates a day, which bounds every window over these columns.
 SOURCE_DAY = ["bf_date", "asn", "ip"]
-TRAFFIC_ORDER = ["bf_date", "ip", "bf_time", "asn"]
 
 
 def admit_flows(flows: DataFrame, lookups: Lookups, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -78,6 +77,11 @@ def daily_ip_traffic(
     return heavy_hitters(attach_day_total(source_rates(flows, lookups, days)), min_gbps_day)
 
 
+def order_traffic(traffic: DataFrame, day: str = "bf_date") -> DataFrame:
+    """The rates by date, address as text, time and network."""
+    return traffic.orderBy(day, "ip", "bf_time", "asn")
+
+
 def day_total(rates: DataFrame, min_gbps_day: float = MIN_GBPS_DAY) -> DataFrame:
     """One row per source and day: its buckets, total and peak, and whether it is ``heavy``."""
     return (

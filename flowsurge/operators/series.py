@@ -81,8 +81,8 @@ def traffic_matrix(
 ) -> DataFrame:
     """A time-by-address matrix: 288 rows per date and the columns ``gbps_1``, ``gbps_2`` and so on.
 
-    The columns stand for ``ips``, or else for each date's ``busiest`` addresses by peak; the ``ips``
-    column names them. A silent address has rate 0, and a column without an address is null.
+    The columns stand for ``ips``, or else for each date's ``busiest`` addresses by peak; the
+    ``ips`` column names them. A silent address has rate 0, and a column without an address is null.
     """
     width = busiest if ips is None else len(ips)
     if width < 1:
@@ -104,7 +104,8 @@ def traffic_matrix(
 
 def _busiest_columns(vectors: DataFrame, count: int) -> DataFrame:
     # Spark applies a limit on row_number in every task before it shuffles by date.
-    by_peak = Window.partitionBy("bf_date").orderBy(F.round("peak_gbps", RATE_DECIMALS).desc(), "ip")
+    peak = F.round("peak_gbps", RATE_DECIMALS)
+    by_peak = Window.partitionBy("bf_date").orderBy(peak.desc(), "ip")
     return vectors.withColumn("place", F.row_number().over(by_peak)).where(F.col("place") <= count)
 
 

@@ -1,89 +1,23 @@
-"""Addresses whose days of traffic resemble each other.
-
-Pairs of vectors never become rows. Spark cuts the vectors that are worth comparing into tiles of
-bounded size, a task compares a tile in one matrix product, and only the matches leave the task.
-The functions that run in tasks are closures, so executors need only NumPy and pandas.
-"""
+"""Addresses whose days of traffic resemble each other."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions.addresses import is_dotted, subnet_of
-from flowsurge.functions.volumes import or_zero
 from flowsurge.operators.series import IP_DAY, RATE_DECIMALS
-from flowsurge.schemas import DOUBLE, STRING, schema
+from flowsurge.operators.tiles import TILE_SIZE, Matches, compare_in_tiles
 from flowsurge.session import materialise
 
-# Vectors per side of a tile; comparing two such sides takes a matrix of 32 MB.
-TILE_SIZE = 2_048
 # The pivots of all dates together, which bounds their broadcast at about 75 MB.
 MAX_PIVOTS = 32_768
-
-# Takes two matrices whose rows are vectors; returns the rows that match in each and their measure.
-Comparison = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-def compare_in_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    group: Sequence[str],
-    compare: Comparison,
-    tile_size: int = TILE_SIZE,
-) -> DataFrame:
-    """Apply ``compare`` to the ``vector`` rows of ``left`` and ``right`` that share a group.
-
-    A side with more than ``tile_size`` rows is split into blocks, and each pair of blocks is a task's
-    unit of work, so a large group spreads over the cluster. Rows reach ``compare`` ordered by ``ip``.
-
-    Returns:
-        The group columns, ``left_ip``, ``right_ip`` and ``measure`` of every match.
-    """
-    tile = [*group, "left", "right"]
-    sides = [side.select(*group, "ip", "vector") for side in (left, right)]
-    rows = sides[0].withColumn("is_left", F.lit(True)).union(sides[1].select("*", F.lit(False)))
-    is_left = F.col("is_left")
-    sizes = materialise(
-        rows.groupBy(*group)
-        .agg(F.count_if(is_left).alias("lefts"), F.count_if(~is_left).alias("rights"))
-        .where((F.col("lefts") > 0) & (F.col("rights") > 0))
-    )
-    left_blocks, right_blocks = (F.ceil(F.col(size) / tile_size) for size in ("lefts", "rights"))
-    copies = F.col("lefts") * right_blocks + F.col("rights") * left_blocks
-    (tiled_rows,) = sizes.agg(or_zero(F.sum(copies))).first()
-
-    def blocks(count: Column, is_own_side: Column) -> Column:
-        own_block = F.array(F.pmod(F.xxhash64("ip"), count))
-        return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), count - 1)))
-
-    def compare_bundle(bundle: pd.DataFrame) -> pd.DataFrame:
-        bundle = bundle.sort_values("ip", ignore_index=True)
-        vectors, on_left = np.stack(bundle["vector"]), bundle["is_left"].to_numpy()
-        matches = []
-        for members in bundle.groupby(tile).indices.values():
-            lefts, rights = members[on_left[members]], members[~on_left[members]]
-            in_lefts, in_rights, measures = compare(vectors[lefts], vectors[rights])
-            matches.append((lefts[in_lefts], rights[in_rights], measures))
-        lefts, rights, measures = map(np.concatenate, zip(*matches, strict=True))
-        found = bundle.loc[lefts, [*group, "ip"]].rename(columns={"ip": "left_ip"})
-        return found.assign(right_ip=bundle["ip"].to_numpy()[rights], measure=measures)
-
-    # Most tiles are tiny, so they travel to Python in bundles of about one full tile.
-    bundle = F.pmod(F.xxhash64(*tile), tiled_rows // tile_size + 1)
-    matches = schema(left.select(*group).schema, left_ip=STRING, right_ip=STRING, measure=DOUBLE)
-    return (
-        rows.join(sizes, list(group))
-        .withColumn("left", blocks(left_blocks, is_left))
-        .withColumn("right", blocks(right_blocks, ~is_left))
-        .select(*tile, "is_left", "ip", "vector", bundle.alias("bundle"))
-        .groupBy("bundle")
-        .applyInPandas(compare_bundle, matches)
-    )
+# This many vectors are measured against their date's pivots at a time.
+ROUTING_BATCH = 512
 
 
 def mirrored_server_pairs(
@@ -91,21 +25,20 @@ def mirrored_server_pairs(
 ) -> DataFrame:
     """Pairs of addresses in one subnet whose ``gbps`` vectors of a day are strongly correlated."""
 
-    def correlated(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    def correlated(left: np.ndarray, right: np.ndarray) -> Matches:
         centred = [side - side.mean(axis=1, keepdims=True) for side in (left, right)]
         left, right = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in centred)
         correlations = np.minimum(left @ right.T, 1.0)
         rows, columns = np.nonzero(correlations >= min_correlation)
         return rows, columns, correlations[rows, columns]
 
-    group = ["bf_date", "subnet"]
-    varying = materialise(
-        vectors.where(is_dotted(F.col("ip"))).select(
-            *IP_DAY, subnet_of(F.col("ip")).alias("subnet"), F.col("gbps").alias("vector")
-        )
-    ).where(F.array_max("vector") > F.array_min("vector"))
+    group, subnet = ["bf_date", "subnet"], subnet_of(F.col("ip")).alias("subnet")
+    dotted = materialise(
+        vectors.where(is_dotted(F.col("ip"))).select(*IP_DAY, subnet, F.col("gbps").alias("vector"))
+    )
+    varying = dotted.where(F.array_max("vector") > F.array_min("vector"))
     shared = varying.groupBy(*group).count().where(F.col("count") > 1)
-    members = varying.join(shared, group, "left_semi")
+    members = varying.join(materialise(shared), group, "left_semi")
     return (
         compare_in_tiles(members, members, group, correlated, tile_size)
         .toDF(*group, "ip_a", "ip_b", "correlation")
@@ -124,9 +57,9 @@ def lookalike_series(
 ) -> DataFrame:
     """For each probe, the ``count`` other addresses of its date with the nearest vectors.
 
-    A date's vectors are divided into cells around pivots. A probe first searches its own cell, which
-    tells how far away its neighbours can be at most, and then every cell that begins within that
-    radius.
+    A date's vectors are divided into cells around pivots. A probe first searches its own cell,
+    which tells how far away its neighbours can be at most, and then every cell that begins within
+    that radius, however many those are.
 
     Args:
         vectors: Rows of ``bf_date``, ``ip`` and the vector ``normalised``.
@@ -135,13 +68,13 @@ def lookalike_series(
         reach: The share of the radius that is searched. At 1 the result is exact. Neighbours rarely
             lie straight across a border, so 0.5 finds nearly all with about half the work.
         cell_size: The number of vectors per cell to aim for.
-        tile_size: See :func:`compare_in_tiles`.
+        tile_size: The number of vectors per side that a task compares at once.
     """
 
-    def nearest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    def nearest(left: np.ndarray, right: np.ndarray) -> Matches:
         # One more than wanted, because a probe may meet itself. Rounding lets addresses break ties.
-        closeness = np.round((right**2).sum(axis=1) - 2 * left @ right.T, 12)
-        columns = np.argsort(closeness, axis=1, kind="stable")[:, : count + 1]
+        remoteness = np.round((right**2).sum(axis=1) - 2 * left @ right.T, 12)
+        columns = np.argsort(remoteness, axis=1, kind="stable")[:, : count + 1]
         rows, columns = np.repeat(np.arange(len(left)), columns.shape[1]), columns.ravel()
         return rows, columns, np.linalg.norm(left[rows] - right[columns], axis=1)
 
@@ -164,8 +97,9 @@ def lookalike_series(
         .where(F.col("rank") == count)
         .select(*IP_DAY, (F.col("distance") * reach).alias("radius"))
     )
-    abroad = at_home.join(radii, IP_DAY, "left").fillna({"radius": math.inf})
-    return _rank_neighbours(found.union(search(materialise(_route(abroad, pivots)))), count)
+    with_radius = at_home.join(radii, IP_DAY, "left").fillna({"radius": math.inf})
+    abroad = materialise(_route(with_radius, pivots, to_home=False))
+    return _rank_neighbours(found.union(search(abroad)), count)
 
 
 def _rank_neighbours(found: DataFrame, count: int) -> DataFrame:
@@ -175,7 +109,10 @@ def _rank_neighbours(found: DataFrame, count: int) -> DataFrame:
 
 
 def _without_surplus_copies(vectors: DataFrame, needed: int) -> DataFrame:
-    """Of identical vectors only the first few addresses can ever be chosen, since ties go to them."""
+    """Of identical vectors only the first few addresses can be chosen, since ties go to them.
+
+    Spark applies the limit in every task before it shuffles, so many copies overload none.
+    """
     copies = Window.partitionBy("bf_date", F.xxhash64("vector"), "vector").orderBy("ip")
     return vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= needed)
 
@@ -185,42 +122,38 @@ def _choose_pivots(vectors: DataFrame, cell_size: int) -> Broadcast:
     dates, largest = vectors.groupBy("bf_date").count().agg(F.count("*"), F.max("count")).first()
     if dates > MAX_PIVOTS:
         raise ValueError(f"Cannot search more than {MAX_PIVOTS} dates at once")
-    quota = min(math.ceil(largest / cell_size), MAX_PIVOTS // dates) if dates else 0
+    quota = min(math.ceil(largest / cell_size), MAX_PIVOTS // dates) if dates else 1
     # One draw per hash class is an aggregate, so no task has to sort a whole date.
     draw = F.xxhash64("ip")
-    drawn = (
-        vectors.groupBy("bf_date", F.pmod(draw, max(quota, 1)))
-        .agg(F.min_by("vector", draw).alias("vector"))
-        .select("bf_date", "vector")
-        .toArrow()
-        .to_pandas()
+    drawn = vectors.groupBy("bf_date", F.pmod(draw, quota)).agg(
+        F.min_by("vector", draw).alias("vector")
     )
-    pivots = {day: np.unique(np.stack(rows), axis=0) for day, rows in drawn.groupby("bf_date").vector}
+    by_date = drawn.toArrow().to_pandas().groupby("bf_date")["vector"]
+    pivots = {day: np.unique(np.stack(rows), axis=0) for day, rows in by_date}
     return vectors.sparkSession.sparkContext.broadcast(pivots)
 
 
-def _route(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
-    """Each vector with its own ``cell``; or, if rows have a ``radius``, with each other one in it."""
-    own_cell = "radius" not in vectors.columns
+def _route(vectors: DataFrame, pivots: Broadcast, to_home: bool = True) -> DataFrame:
+    """Each vector with its home ``cell``, or else once for each other cell in its ``radius``."""
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-
-        def cells(rows: pd.DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            squared = squared_distances(np.stack(rows["vector"]), centres)
-            everyone, home = np.arange(len(rows)), squared.argmin(axis=1)
-            if own_cell:
-                return everyone, home
-            # Another cell lies wholly beyond the plane halfway between its pivot and the home pivot.
-            apart = np.sqrt(np.maximum(squared_distances(centres[home], centres), 1e-18))
-            to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart)
-            in_reach = to_border <= rows["radius"].to_numpy()[:, None] + 1e-9
-            in_reach[everyone, home] = False
-            return np.nonzero(in_reach)
+    def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
 
+    def cells(rows: pd.DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squared = squared_distances(np.stack(rows["vector"]), centres)
+        everyone, home = np.arange(len(rows)), squared.argmin(axis=1)
+        if to_home:
+            return everyone, home
+        # Another cell lies wholly beyond the plane halfway between its pivot and the home pivot.
+        apart = np.sqrt(np.maximum(squared_distances(centres[home], centres), 1e-18))
+        to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart)
+        in_reach = to_border <= rows["radius"].to_numpy()[:, None] + 1e-9
+        in_reach[everyone, home] = False
+        return np.nonzero(in_reach)
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (day, _), rows in batch.groupby(["bf_date", batch.index // 512]):
+            for (day, _), rows in batch.groupby(["bf_date", batch.index // ROUTING_BATCH]):
                 positions, cell = cells(rows, pivots.value[day])
                 yield rows.iloc[positions][["bf_date", "ip", "vector"]].assign(cell=cell)
 

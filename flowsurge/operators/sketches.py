@@ -26,7 +26,8 @@ def approx_distinct_sources(flows: DataFrame) -> DataFrame:
 
 def daily_source_sketches(flows: DataFrame) -> DataFrame:
     """A mergeable ``sketch`` of the distinct sources of each exporter and day."""
-    exported = flows.withColumnRenamed("exporter_ipv4_address", "exporter").dropna(subset="exporter")
+    renamed = flows.withColumnRenamed("exporter_ipv4_address", "exporter")
+    exported = renamed.dropna(subset="exporter")
     return _sketch_sources(exported, "exporter").select("exporter", "bf_date", "sketch")
 
 
@@ -67,7 +68,8 @@ def heavy_sources(flows: DataFrame, one_in: int = 1_000) -> DataFrame:
     task handles all addresses, and ``estimated_bytes`` turns out exact.
     """
     counter = F.pmod(F.xxhash64("ip"), COUNTERS_PER_DAY).alias("counter")
-    sent = with_source_ip(flows.dropna(subset="first_switched").where(F.col("in_bytes") > 0)).select(
+    counted = with_source_ip(flows.dropna(subset="first_switched").where(F.col("in_bytes") > 0))
+    sent = counted.select(
         utc_date("first_switched").alias("bf_date"), counter, "ip", "in_bytes"
     )
     is_heavy = F.col("bytes") >= F.col("day_bytes") / one_in
@@ -105,5 +107,8 @@ def _sketch_sources(flows: DataFrame, key: str) -> DataFrame:
         with_source_ip(flows.dropna(subset="first_switched"))
         .select(utc_date("first_switched").alias("bf_date"), key, F.xxhash64("ip").alias("source"))
         .groupBy("bf_date", key)
-        .agg(F.count("*").alias("flow_count"), F.hll_sketch_agg("source", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("flow_count"),
+            F.hll_sketch_agg("source", SKETCH_BITS).alias("sketch"),
+        )
     )

@@ -33,6 +33,7 @@ def excess_totals(report: DataFrame) -> DataFrame:
 
 def excess_by_network(report: DataFrame) -> DataFrame:
     """Each game week's networks, ranked by excess, with their ``share`` of the week's total."""
+    # The windows see one row per network, and the whole internet has about 100,000 of those.
     week = Window.partitionBy(*WEEK)
     by_excess = week.orderBy(_rounded_excess().desc(), F.asc_nulls_last("asn"))
     return (

@@ -104,9 +104,10 @@ def surge_episodes(
     That is the kick-off whose window shares the most slots with the run, the earliest on a tie.
     """
     first, last = F.col("start_slot"), F.col("end_slot")
+    runs = _runs_above(rise(F.col("normalised"), rule), rule.min_rise)
     episodes = (
         day_vectors(traffic, rule)
-        .select(*IP_DAY, "gbps", F.inline(_runs_above(rise(F.col("normalised"), rule), rule.min_rise)))
+        .select(*IP_DAY, "gbps", F.inline(runs))
         .where(is_flagged(last - first + 1, rule))
         .withColumn("peak_gbps", F.array_max(segment(F.col("gbps"), first, last + 1)))
     )

@@ -23,17 +23,19 @@ def ingestion_days(flows: DataFrame) -> DayRange | None:
     return DayRange(first, last) if first else None
 
 
-def close_range(days: DayRange, flows: DataFrame) -> DayRange | None:
-    """Narrow the open ends of ``days`` to what the flows can cover; ``None`` if nothing is left.
+def close_range(days: DayRange, flows: DataFrame, table: PartitionedTable) -> DayRange | None:
+    """Narrow the open ends of ``days`` to what the flows cover; ``None`` if nothing is left.
 
-    This keeps a run over "all days" from emptying stored days whose flows have since expired.
+    This keeps a run over "all days" from emptying days of ``table`` whose flows have since expired.
+    Of the day before the first ingestion day only late flows remain, so it is not redone either.
     """
     if days.first and days.last:
         return days
     ingested = ingestion_days(flows)
     if ingested is None:
         return None
-    first = days.first or ingested.first - timedelta(LATE_DAYS)
+    partial = DayRange(ingested.first - timedelta(LATE_DAYS), ingested.first - timedelta(1))
+    first = days.first or (ingested.first if table.keys_on(partial) else partial.first)
     last = days.last or ingested.last
     return DayRange(first, last) if first <= last else None
 
@@ -48,9 +50,10 @@ def load_flows(flows: DataFrame, path: str) -> PartitionedTable:
 def run_rollup(warehouse: Warehouse, path: str, days: DayRange = ALL_DAYS) -> PartitionedTable:
     """Store the five-minute rates of high-volume sources, replacing only the given days."""
     table = traffic_table(warehouse.spark, path)
-    own_days = close_range(days, warehouse.flows) if table.keys_on(days) else None
-    stored = table.keys_on(own_days) if own_days else []
-    table.replace(daily_ip_traffic(warehouse.flows, warehouse, days), stored)
+    if not table.keys_on(days):
+        table.overwrite(daily_ip_traffic(warehouse.flows, warehouse, days))
+    elif span := close_range(days, warehouse.flows, table):
+        table.replace(daily_ip_traffic(warehouse.flows, warehouse, span), table.keys_on(span))
     return table
 
 

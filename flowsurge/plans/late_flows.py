@@ -34,7 +34,8 @@ def merge_ingestion_days(
     """Merge the flows ingested on ``days``. Only those dates and their eves are rewritten."""
     days = sorted(days)
     affected = {*days, *(day - timedelta(1) for day in days)}
-    kept = _stored_contributions(table.read(affected)).where(~F.date_add("bf_date", "lag").isin(days))
+    stored = _stored_contributions(table.read(affected))
+    kept = stored.where(~F.date_add("bf_date", "lag").isin(days))
     loaded = _contributions(flows.where(F.col("partition_date").isin(days)), lookups)
     late = F.col("lag") > 0
     change = F.when(F.bool_and(late), INSERTED).when(F.bool_or(late), UPDATED).otherwise(UNCHANGED)

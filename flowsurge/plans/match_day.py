@@ -51,7 +51,8 @@ def traffic_of_days(warehouse: Warehouse, days: set[date], rule: SurgeRule) -> D
     """The rollup of scattered days. Ingestion days that none of them needs are not read."""
     ingested = {day + timedelta(lag) for day in days for lag in range(LATE_DAYS + 1)}
     flows = warehouse.flows.where(
-        F.col("partition_date").isin(sorted(ingested)) & utc_date("first_switched").isin(sorted(days))
+        F.col("partition_date").isin(sorted(ingested))
+        & utc_date("first_switched").isin(sorted(days))
     )
     return daily_ip_traffic(flows, warehouse, min_gbps_day=rule.min_gbps_day)
 
@@ -71,7 +72,8 @@ def run_match_days(
     An open range reaches as far as the flows do. Dates without a fixture are skipped. Every
     kick-off with one game week has its stored rows replaced, also if no address surged.
     """
-    span = close_range(days, warehouse.flows)
+    table = report_table(warehouse.spark, report_path)
+    span = close_range(days, warehouse.flows, table)
     in_span = span.covers(F.col("date")) if span else F.lit(False)
     kickoffs = season_kickoffs(warehouse.season_fixtures.where(in_span), season)
     resolved = control_rows(season_and_game_week(kickoffs, warehouse.match_calendar))
@@ -83,6 +85,5 @@ def run_match_days(
     traffic = traffic_of_days(warehouse, {kickoff.date() for kickoff in problems}, rule)
     detections = detect_ips(traffic, kickoffs, rule)
     names = write_ip_lists(detections, kickoffs, lists_folder)
-    table = report_table(warehouse.spark, report_path)
     missing = store_report(warehouse, detections, problems.keys() - rejected.keys(), table, window)
     return MatchDayRun(names, rejected, table, missing)

@@ -1,4 +1,4 @@
-"""The detector on the archived rates, the series it works on, and ways to judge it."""
+"""The detector on the archived rates, the series it works on, and ways to assess it."""
 
 from collections.abc import Sequence
 
@@ -85,7 +85,7 @@ def idle_day_false_alarms(
 
 
 def mirrored_server_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbouring addresses whose traffic moves together, as when one operator spreads a stream."""
+    """Neighbouring addresses whose traffic moves together, as when they share one stream."""
     vectors = series.top_talkers(Warehouse(spark, data_dir).traffic_export)
     return similarity.mirrored_server_pairs(vectors)
 

@@ -173,7 +173,8 @@ WITH grid AS (
 SELECT *, true_pos / nullif(true_pos + false_pos, 0) AS "precision",
        true_pos / nullif(true_pos + false_neg, 0) AS recall
 FROM (
-    SELECT *, (SELECT count(*) FROM ip_verdicts WHERE is_restream) - true_pos AS false_neg FROM counts
+    SELECT *, (SELECT count(*) FROM ip_verdicts WHERE is_restream) - true_pos AS false_neg
+    FROM counts
 )
 """
 

@@ -30,7 +30,7 @@ def list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored register of listed addresses, fed first the original lists, then the corrections."""
+    """The stored register of listed addresses, fed the original lists and then the corrections."""
     lines = Warehouse(spark, data_dir).ip_list_lines
     register = OffenderRegister(spark, new_work_folder(spark, "offenders"))
     uploads = materialise(lists.number_versions(lists.valid_uploads(lines)))
@@ -46,7 +46,7 @@ def block_list_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_after_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether listed servers go quiet or keep sending after the first match they were listed for."""
+    """Whether servers go quiet or keep sending after the first match they were listed for."""
     tables = Warehouse(spark, data_dir)
     kickoffs = lists.listed_kickoffs(tables.ip_list_lines)
     return list_history.activity_after_listing(tables.flows, listings(tables), kickoffs)
@@ -86,17 +86,17 @@ def lists_against_detector(
 
 
 def restream_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed addresses grouped into likely operators by chains of shared subnets and VPN services."""
+    """Listed addresses grouped into likely operators through shared subnets and VPN services."""
     tables = Warehouse(spark, data_dir)
     return graphs.restream_rings(lists.current_lists(tables.ip_list_lines), tables.vpn_ips)
 
 
 def suspicion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspicion spread from listed addresses through subnets and networks, to suggest whom to watch."""
+    """Which servers to watch, by spreading suspicion through shared subnets and networks."""
     tables = Warehouse(spark, data_dir)
     return graphs.suspicion_spread(tables.flows, lists.current_lists(tables.ip_list_lines))
 
 
 def listings(tables: Warehouse) -> DataFrame:
-    """The currently listed kick-off and address pairs, stored for plans that use them repeatedly."""
+    """The currently listed kick-off and address pairs, stored for repeated use."""
     return materialise(lists.current_lists(tables.ip_list_lines).drop("file_name"))

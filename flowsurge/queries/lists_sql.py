@@ -26,7 +26,8 @@ WITH named AS (
 )
 SELECT file_name, uploaded_at,
        CASE WHEN abs(hhmm) <= 1800
-            THEN try_strptime(parts.clock, '%Y%m%d_%H%M') - to_minutes(hhmm // 100 * 60 + hhmm % 100)
+            THEN try_strptime(parts.clock, '%Y%m%d_%H%M')
+                 - to_minutes(hhmm // 100 * 60 + hhmm % 100)
        END AS ko_timestamp
 FROM zoned
 """
@@ -46,7 +47,8 @@ SELECT ko_timestamp, ip, file_name FROM ({VERSIONED_ADDRESSES}) WHERE version =
 """
 
 LISTED_KICKOFFS = f"""
-SELECT ko_timestamp, row_number() OVER in_time AS place, lag(ko_timestamp) OVER in_time AS previous_ko
+SELECT ko_timestamp, row_number() OVER in_time AS place,
+       lag(ko_timestamp) OVER in_time AS previous_ko
 FROM ({VERSIONS}) WHERE version = 1 WINDOW in_time AS (ORDER BY ko_timestamp)
 """
 

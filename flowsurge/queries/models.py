@@ -22,10 +22,13 @@ def boosted_restream_classifier(
 ) -> DataFrame:
     """The verdicts from ``cutoff`` on, scored by boosted trees trained on the earlier ones."""
     tables, path = Warehouse(spark, data_dir), new_work_folder(spark, "boosted-model")
-    return classifiers.boosted_restream_scores(tables.traffic_export, tables.ip_verdicts, cutoff, path)
+    traffic, verdicts = tables.traffic_export, tables.ip_verdicts
+    return classifiers.boosted_restream_scores(traffic, verdicts, cutoff, path)
 
 
-def logistic_surge_model(spark: SparkSession, data_dir: str, season: str = DEFAULT_SEASON) -> DataFrame:
+def logistic_surge_model(
+    spark: SparkSession, data_dir: str, season: str = DEFAULT_SEASON
+) -> DataFrame:
     """The detector's measures as a probability of re-streaming, for every examined pair."""
     tables = Warehouse(spark, data_dir)
     examined = examined_archive(tables, season)
@@ -45,12 +48,12 @@ def mlm_restream_model(
 
 
 def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily traffic shapes in clusters, which tell match-time servers from steady or bursty ones."""
+    """Clusters of daily shapes, which tell match-time servers from steady or bursty ones."""
     return shapes.day_shape_clusters(ip_day_vectors(spark, data_dir))
 
 
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How badly each address's day fits the common shapes, to surface what the fixed rule ignores."""
+    """How badly each address's day fits the common shapes, to show what the fixed rule ignores."""
     return shapes.unusual_day_scores(ip_day_vectors(spark, data_dir))
 
 

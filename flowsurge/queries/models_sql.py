@@ -4,7 +4,8 @@ from flowsurge.queries.common_sql import SEASON_KICKOFFS, SLOT_OF_BF_TIME, withi
 
 MATCH_UPLIFT_FIT = f"""
 WITH rates AS (
-    SELECT bf_date, ip, {SLOT_OF_BF_TIME} AS slot, sum(gbps) AS gbps FROM traffic_export GROUP BY ALL
+    SELECT bf_date, ip, {SLOT_OF_BF_TIME} AS slot, sum(gbps) AS gbps
+    FROM traffic_export GROUP BY ALL
 ), slots AS (
     SELECT *, EXISTS (FROM (SELECT ko_timestamp FROM ({SEASON_KICKOFFS}))
                       WHERE {within("bf_date + to_minutes(5 * slot)", 0, 110)})::INT AS m

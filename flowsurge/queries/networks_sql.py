@@ -31,7 +31,8 @@ WITH RECURSIVE sums AS (
     UNION ALL
     SELECT asn, [gbps FOR gbps IN kept IF gbps <= bound]
     FROM (
-        SELECT *, list_avg(kept) + 3 * list_aggregate(kept, 'stddev_pop') + 1e-9 AS bound FROM passes
+        SELECT *, list_avg(kept) + 3 * list_aggregate(kept, 'stddev_pop') + 1e-9 AS bound
+        FROM passes
     )
     WHERE list_max(kept) > bound
 ), outcomes AS (

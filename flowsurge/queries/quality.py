@@ -31,7 +31,9 @@ def repeated_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_lookup_keys(tables.flows, tables)
 
 
-def exporter_silences(spark: SparkSession, data_dir: str, season: str = DEFAULT_SEASON) -> DataFrame:
+def exporter_silences(
+    spark: SparkSession, data_dir: str, season: str = DEFAULT_SEASON
+) -> DataFrame:
     """Stretches in which a router reported nothing; its return can look like a surge."""
     tables = Warehouse(spark, data_dir)
     kickoffs = season_kickoffs(tables.season_fixtures, season)

@@ -27,7 +27,8 @@ GROUP BY ALL
 
 INGESTION_LATENESS = f"""
 WITH deliveries AS (
-    SELECT exporter_ipv4_address AS exporter, (partition_date - flow_date)::INT AS lag_days, in_bytes,
+    SELECT exporter_ipv4_address AS exporter, in_bytes,
+           (partition_date - flow_date)::INT AS lag_days,
            row_number() OVER (PARTITION BY first_switched, ipv4_src_addr, ipv6_src_addr, src_asn,
                                            in_bytes, exporter_ipv4_address
                               ORDER BY partition_date) AS delivery
@@ -42,7 +43,8 @@ GROUP BY exporter, lag_days
 
 SCALE_GAPS = f"""
 SELECT bucket AS bucket_start,
-       CASE WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'repeated' ELSE 'null_factor' END AS problem,
+       CASE WHEN n IS NULL THEN 'missing' WHEN n > 1 THEN 'repeated'
+            ELSE 'null_factor' END AS problem,
        coalesce(n, 0) AS scale_rows, flow_count, sampled_bytes
 FROM (SELECT bucket, {FLOW_TOTALS} FROM ({FLOWS}) WHERE bucket IS NOT NULL GROUP BY ALL)
 LEFT JOIN (

@@ -42,14 +42,15 @@ def replace_report_by_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
         return report_on(tables, listed).withColumn("load_no", F.lit(number))
 
     table.append(load(1, originals))
-    corrected, kickoffs = materialise(load(2, corrections)), control_values(corrections, "ko_timestamp")
+    corrected = materialise(load(2, corrections))
+    kickoffs = control_values(corrections, "ko_timestamp")
     for _ in range(2):
         table.replace(corrected, kickoffs)
     return table.read()
 
 
 def match_ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute volumes of listed addresses around each kick-off, with network and VPN details."""
+    """Five-minute volumes of listed addresses around each kick-off, with network and VPN."""
     return match_traffic.order_match_traffic(listed_traffic(Warehouse(spark, data_dir)))
 
 
@@ -67,14 +68,15 @@ def missing_listed_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listed_ip_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's pre-match level and data coverage, to judge how far its excess can be trusted."""
+    """Each listing's pre-match level and data coverage: how far its excess can be trusted."""
     return report.noise_baseline(listed_traffic(Warehouse(spark, data_dir)))
 
 
 def same_time_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match volumes against the same hours of idle days, so that evening peaks are not blamed."""
     tables = Warehouse(spark, data_dir)
-    return baselines.same_time_baseline(tables.flows, listings(tables), tables.season_fixtures, tables)
+    listed = listings(tables)
+    return baselines.same_time_baseline(tables.flows, listed, tables.season_fixtures, tables)
 
 
 def excess_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def excess_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excess_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Networks ranked by the excess they carry in each game week, to decide whom to notify first."""
+    """Networks ranked by their excess in each game week, to decide whom to notify first."""
     return summaries.excess_by_network(current_report(spark, data_dir))
 
 

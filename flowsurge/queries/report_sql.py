@@ -89,7 +89,8 @@ WHERE version = 1
 PHASE = f"CASE WHEN {IN_BASELINE} THEN 'baseline' WHEN {IN_MATCH} THEN 'match' ELSE 'neither' END"
 
 FLOWS_AROUND_KICKOFFS = f"""
-SELECT ko_timestamp, {PHASE} AS phase, {FLOW_COLUMNS} FROM ({flows_in_windows(FLOWS, CURRENT_LISTS)})
+SELECT ko_timestamp, {PHASE} AS phase, {FLOW_COLUMNS}
+FROM ({flows_in_windows(FLOWS, CURRENT_LISTS)})
 """
 
 MISSING_LISTED_IPS = f"""
@@ -180,7 +181,8 @@ QUALIFY rank <= 20
 
 MATCH_CURVES = f"""
 WITH report AS ({CURRENT_REPORT}), grid AS (
-    SELECT ko_timestamp, ko_timestamp + to_minutes("minute") AS "timestamp", "minute"::INT AS "minute"
+    SELECT ko_timestamp, ko_timestamp + to_minutes("minute") AS "timestamp",
+           "minute"::INT AS "minute"
     FROM (SELECT *, unnest(range(110)) AS "minute" FROM (SELECT DISTINCT ko_timestamp FROM report))
     WHERE minute("timestamp") % 5 = 0
 )

@@ -15,7 +15,7 @@ from flowsurge.sources.warehouse import Warehouse
 
 
 def daily_ip_traffic(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Run the daily rollup and return its stored table of high-volume sources' five-minute rates."""
+    """Run the daily rollup and return its stored five-minute rates of high-volume sources."""
     path = new_work_folder(spark, "ip-traffic")
     return daily.run_rollup(Warehouse(spark, data_dir), path, days).read()
 

@@ -66,7 +66,8 @@ def floor_to_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows whose bucket has a scale factor, with the gigabits that each one stands for."""
-    scaled = flows.join_scale(floor_to_bucket(spark, data_dir), Warehouse(spark, data_dir).bucket_scale)
+    bucket_scale = Warehouse(spark, data_dir).bucket_scale
+    scaled = flows.join_scale(floor_to_bucket(spark, data_dir), bucket_scale)
     gigabits = volumes.sampled_gigabits(F.col("in_bytes"), F.col("scale"))
     return scaled.select(*schemas.FLOWS.names, "scale", gigabits.alias("gigabits"))
 
@@ -78,7 +79,7 @@ def bucket_gbps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_day_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those rates with their source's daily total, before the high-volume cut."""
+    """All sources' rates with their daily total, before the high-volume cut."""
     return rollup.attach_day_total(bucket_gbps(spark, data_dir))
 
 
@@ -100,7 +101,7 @@ def ip_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def densify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those series with every silent slot filled with 0, before the cut on the peak."""
+    """High-volume series with every silent slot filled with 0, before the cut on the peak."""
     return _by_slot(series.densify(ip_series(spark, data_dir)), F.col("gbps"))
 
 
@@ -116,7 +117,7 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That average moved earlier, so that it is centred."""
+    """The trailing average moved earlier, so that it is centred."""
     return _by_slot(ip_day_vectors(spark, data_dir), detection.smooth(F.col("normalised")))
 
 
@@ -174,13 +175,13 @@ def bucket_gigabits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_asn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those volumes with only the network's name and analysis code added."""
+    """Listings' volumes with only the network's name and analysis code added."""
     suspect_asn = Warehouse(spark, data_dir).suspect_asn
     return match_traffic.enrich_asn(bucket_gigabits(spark, data_dir), suspect_asn)
 
 
 def enrich_vpn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those volumes with only the VPN flag and service added."""
+    """Listings' volumes with only the VPN flag and service added."""
     vpn_ips = Warehouse(spark, data_dir).vpn_ips
     return match_traffic.enrich_vpn(bucket_gigabits(spark, data_dir), vpn_ips)
 

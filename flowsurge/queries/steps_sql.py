@@ -21,7 +21,8 @@ SUSPECT_ASNS_ONLY = f"SELECT {FLOW_COLUMNS} FROM ({FLOWS}) WHERE {FROM_ANALYSED_
 FLAGGED_ROUTERS_ONLY = f"SELECT {FLOW_COLUMNS} FROM ({FLOWS}) WHERE {FROM_FLAGGED_ROUTER}"
 
 FLOOR_TO_BUCKET = f"""
-SELECT {FLOW_COLUMNS}, bucket AS bucket_start, flow_date AS bf_date, bucket::TIME::VARCHAR AS bf_time
+SELECT {FLOW_COLUMNS}, bucket AS bucket_start, flow_date AS bf_date,
+       bucket::TIME::VARCHAR AS bf_time
 FROM ({FLOWS})
 """
 

@@ -21,6 +21,7 @@ class Entry:
     path: str
     name: str
     is_file: bool
+    size: int
     modified: datetime
 
 
@@ -50,7 +51,7 @@ class FileStore:
             name = path.rpartition("/")[2]
             if not name.startswith(("_", ".")):
                 modified = EPOCH + timedelta(milliseconds=status.getModificationTime())
-                entries.append(Entry(path, name, status.isFile(), modified))
+                entries.append(Entry(path, name, status.isFile(), status.getLen(), modified))
         return sorted(entries, key=lambda entry: entry.path)
 
     def children(self, folder: str) -> list[Entry]:

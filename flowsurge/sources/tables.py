@@ -50,8 +50,8 @@ class PartitionedTable:
     A job replaces whole partitions, which makes it safe to rerun and leaves all others untouched.
     One job at a time may write a partition. A table that was never written reads as empty.
 
-    Writes are rebalanced, which merges a small partition into one file and splits a large one across
-    tasks. Turn that shuffle off for rows that already arrive grouped by key.
+    Writes are rebalanced, which merges a small partition into one file and splits a large one
+    across tasks. Turn that shuffle off for rows that already arrive grouped by key.
     """
 
     def __init__(
@@ -77,7 +77,8 @@ class PartitionedTable:
         stored = self.keys() if keys is None else self._stored(keys)
         if not stored:
             return control_frame(self.spark, [], self.schema)
-        return read_parquet(self.spark, self.path, self.schema, [self._folder(key) for key in stored])
+        folders = [self._folder(key) for key in stored]
+        return read_parquet(self.spark, self.path, self.schema, folders)
 
     def read_days(self, days: DayRange) -> DataFrame:
         """The rows whose key falls on the given days."""

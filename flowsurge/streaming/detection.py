@@ -11,7 +11,17 @@ from flowsurge.operators.fixtures import kickoffs_by_date, on_match_days
 from flowsurge.operators.live import live_surge_alerts
 from flowsurge.operators.rollup import heavy_hitters
 from flowsurge.operators.series import IP_DAY, ip_series
-from flowsurge.schemas import DATE, DOUBLE, INTEGER, IP_TRAFFIC, LISTED, LONG, STRING, TIMESTAMP, schema
+from flowsurge.schemas import (
+    DATE,
+    DOUBLE,
+    INTEGER,
+    IP_TRAFFIC,
+    LISTED,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    schema,
+)
 from flowsurge.session import control_frame, control_rows
 from flowsurge.settings import BUCKET_MINUTES, DEFAULT_RULE, SurgeRule
 from flowsurge.sources.files import FileStore
@@ -92,7 +102,7 @@ class LiveSurgeAlerts(StreamJob):
         self.table.overwrite(alerts.where(F.col("alert_at") <= F.lit(_newest_bucket(series))))
 
     def close_day(self) -> None:
-        """Declare the day in progress over, as when the feed ends, and raise its remaining alerts."""
+        """Declare the day in progress over, as when the feed ends, and raise its last alerts."""
         (last_batch,) = self._read_state(self._state_path).agg(F.max("batch_id")).first()
         if last_batch is not None:
             series = self.series_after(last_batch)

@@ -21,8 +21,8 @@ class ReportInbox(StreamJob):
     """Keeps the report table current with the lists that appear in an inbox.
 
     A file stream skips paths that it has seen, yet a correction may reuse a name. So the stream
-    watches stamped sub-folders of the inbox, and :meth:`sweep` moves loose files into those. It only
-    announces files; their lines are read as splittable text, so no list has to fit in one row.
+    watches stamped sub-folders of the inbox, and :meth:`sweep` moves loose files into those. It
+    only announces files; their lines are read as splittable text, so no list has to fit in one row.
 
     The journal ``handled`` records every upload with its outcome and the reason for a rejection. It
     also keeps an upload that turns up late from undoing a newer one.
@@ -57,14 +57,7 @@ class ReportInbox(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.handled.read().select(*UPLOADS.names)
-        new = ip_lists.as_uploads(batch).join(earlier, UPLOAD, "left_anti")
-        known = new.unionByName(earlier, allowMissingColumns=True)
-        uploads = triage_uploads(known, self.warehouse.match_calendar)
-        report_on_uploads(self.warehouse, uploads, self.table, self.window)
-        self.handled.append(
-            [[getattr(upload, name) for name in HANDLED_UPLOADS.names] for upload in uploads]
-        )
+        self._handle(ip_lists.as_uploads(batch))
 
     def sweep(self, files_per_batch: int = 100) -> None:
         """Handle all that is in the inbox and move it to the archive.
@@ -76,13 +69,28 @@ class ReportInbox(StreamJob):
             if entry.is_file:
                 ip_lists.file_away(self._store, entry.path, entry.modified, self.inbox)
         self.run(self.arrivals(files_per_batch))
-        waiting = ip_lists.describe_uploads(self.spark, self._store.glob(self._waiting_pattern))
+
+        files = [entry for entry in self._store.glob(self._waiting_pattern) if entry.is_file]
+        # A file stream passes over files of no bytes, but they are lists too: empty ones.
+        if unannounced := [entry for entry in files if entry.size == 0]:
+            self._handle(ip_lists.describe_uploads(self.spark, unannounced))
+        waiting = ip_lists.describe_uploads(self.spark, files)
         for upload in control_rows(waiting.join(self.handled.read(), UPLOAD, "left_semi")):
             ip_lists.file_away(self._store, upload.path, upload.uploaded_at, self.archive)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _handle(self, arrived: DataFrame) -> None:
+        earlier = self.handled.read().select(*UPLOADS.names)
+        new = arrived.join(earlier, UPLOAD, "left_anti")
+        known = new.unionByName(earlier, allowMissingColumns=True)
+        uploads = triage_uploads(known, self.warehouse.match_calendar)
+        report_on_uploads(self.warehouse, uploads, self.table, self.window)
+        self.handled.append(
+            [[getattr(upload, name) for name in HANDLED_UPLOADS.names] for upload in uploads]
+        )
+
     @property
     def _waiting_pattern(self) -> str:
         return f"{literal_pattern(self.inbox)}/*/*"

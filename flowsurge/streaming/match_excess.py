@@ -13,7 +13,9 @@ from flowsurge.sources.tables import PartitionedTable
 from flowsurge.streaming.job import BatchLog, StreamJob
 
 VOLUMES = schema(LISTED, timestamp=TIMESTAMP, gigabits=DOUBLE)
-EXCESS = schema(LISTED, buckets=LONG, gigabits=DOUBLE, noise_gigabits=DOUBLE, piracy_gigabits=DOUBLE)
+EXCESS = schema(
+    LISTED, buckets=LONG, gigabits=DOUBLE, noise_gigabits=DOUBLE, piracy_gigabits=DOUBLE
+)
 
 
 class MatchExcess(StreamJob):

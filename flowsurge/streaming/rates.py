@@ -25,7 +25,9 @@ ALERTS = schema(bf_date=DATE, asn=LONG, ip=STRING, crossed_at=TIMESTAMP, gbps_so
 SIDE_TOTALS = schema(
     bf_date=DATE, bucket_start=TIMESTAMP, is_factor=BOOLEAN, asn=LONG, rows=LONG, total=DOUBLE
 )
-NETWORK_TRAFFIC = schema(bf_date=DATE, bucket_start=TIMESTAMP, asn=LONG, pairs=LONG, gigabits=DOUBLE)
+NETWORK_TRAFFIC = schema(
+    bf_date=DATE, bucket_start=TIMESTAMP, asn=LONG, pairs=LONG, gigabits=DOUBLE
+)
 
 
 class BucketRates(StreamJob):

@@ -38,7 +38,8 @@ class SourceSessions(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         fragments = materialise(self._fragments(batch))
-        (reach,) = fragments.agg(utc_date(add_minutes(F.min("first_seen"), -self.gap_minutes))).first()
+        earliest_end = add_minutes(F.min("first_seen"), -self.gap_minutes)
+        (reach,) = fragments.agg(utc_date(earliest_end)).first()
         if reach is not None:
             stored = self._sessions(self.log.keys_on(DayRange(first=reach)), before_batch=batch_id)
             self.log.add(self._changes(stored, fragments), batch_id)

@@ -32,7 +32,9 @@ def test_each_job_hands_its_output_to_the_next(spark, run, tmp_path, capsys):
     assert capsys.readouterr().out.split() == [list_name(KICKOFF)]
 
     (tmp_path / "inbox" / "notes.txt").write_text("ip\n")
-    code = run("report --data {data} --inbox {out}/inbox --processed {out}/done --table {out}/report")
+    code = run(
+        "report --data {data} --inbox {out}/inbox --processed {out}/done --table {out}/report"
+    )
     assert code == PARTLY_REJECTED
     assert rows_of(report.read(), "ip", "piracy_gbps") == [(A, 1.0)] * 22
 

@@ -69,7 +69,8 @@ def plain_rising_slots(values, kickoff, rule, wraps):
     scaled = [(value - low) / (high - low) for value in values]
     ahead = rule.smoothing_slots // 2
     behind = rule.smoothing_slots - ahead - 1
-    means = {i: fmean(scaled[i - behind : i + ahead + 1]) for i in range(behind, len(values) - ahead)}
+    centres = range(behind, len(values) - ahead)
+    means = {i: fmean(scaled[i - behind : i + ahead + 1]) for i in centres}
     k = 12 * kickoff.hour + kickoff.minute / 5
     start, end = int(k - rule.slots_before), int(k + rule.slots_after)
     window = range(len(values))[start if wraps else max(start, 0) : end]

@@ -15,7 +15,8 @@ def x():
 
 
 def test_buckets_are_floored_also_before_the_epoch(x):
-    instants = [at("00:04:59.999999"), at("00:05"), datetime(1969, 12, 31, 23, 59, tzinfo=UTC), None]
+    before_epoch = datetime(1969, 12, 31, 23, 59, tzinfo=UTC)
+    instants = [at("00:04:59.999999"), at("00:05"), before_epoch, None]
     expected = [at("00:00"), at("00:05"), datetime(1969, 12, 31, 23, 55, tzinfo=UTC), None]
     assert evaluate(clock.floor_to_bucket(x), "x timestamp", *instants) == expected
 

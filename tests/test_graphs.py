@@ -13,7 +13,8 @@ def test_components_of_chains_stars_and_loops(as_if_large):
     nodes = list(range(400))
     random.Random(4).shuffle(nodes)
     chain, star, pair = nodes[:150], nodes[150:398], nodes[398:]
-    edges = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), pair, pair[::-1], (500, 500)]
+    spokes = [(max(star), leaf) for leaf in star]
+    edges = [*zip(chain, chain[1:]), *spokes, pair, pair[::-1], (500, 500)]
     expected = [(n, min(group)) for group in (chain, star, pair) for n in group if n != min(group)]
     assert rows_of(graphs.connected_components(frame(edges, "a int, b int"))) == sorted(expected)
 
@@ -37,7 +38,8 @@ def test_rings_need_a_shared_kickoff_for_every_link():
     ]
     ring = [(ip, "10.0.0.10", 3) for ip in ("10.0.0.10", "10.0.0.9", "10.0.1.1")]
     alone = [(ip, ip, 1) for ip in ("10.0.0.11", "10.0.2.1", "10.0.3.1", "10.0.4.1", "10.0.5.1")]
-    assert rows_of(graphs.restream_rings(listings, frame(services, VPN_IPS))) == sorted(ring + alone)
+    rings = graphs.restream_rings(listings, frame(services, VPN_IPS))
+    assert rows_of(rings) == sorted(ring + alone)
 
 
 def test_suspicion_agrees_with_plain_iteration():

@@ -24,7 +24,9 @@ FIRST, SECOND, THIRD = (at("08:00", offset) for offset in (7, 8, 9))
 
 
 def test_the_latest_upload_wins_and_then_the_greatest_name():
-    lines = list_lines((SAME_KICKOFF, FIRST, [A]), (NAME, SECOND, [B]), (SAME_KICKOFF, SECOND, [C, C]))
+    lines = list_lines(
+        (SAME_KICKOFF, FIRST, [A]), (NAME, SECOND, [B]), (SAME_KICKOFF, SECOND, [C, C])
+    )
     assert rows_of(lists.current_lists(lines)) == [(KICKOFF, C, SAME_KICKOFF)]
 
 
@@ -67,7 +69,8 @@ def test_churn_counts_an_empty_list_as_a_list():
 
 
 def test_activity_is_split_at_the_end_of_the_first_match():
-    sent = [flow(at("19:49:59.9"), size=1), flow(at("19:50"), size=10), flow(at("20:30"), size=None)]
+    sizes = {"19:49:59.9": 1, "19:50": 10, "20:30": None}
+    sent = [flow(at(clock), size=size) for clock, size in sizes.items()]
     matches = kickoffs(KICKOFF, at("19:49"), at("19:50"), at("20:00"), at("20:31"))
     listings = listed({KICKOFF: [A, B], at("20:00"): [A]})
     activity = list_history.activity_after_listing(flows([*sent, flow(None)]), listings, matches)

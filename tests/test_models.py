@@ -136,7 +136,8 @@ def test_unusual_days_agree_with_a_singular_value_decomposition(spark, data_dir)
     centred = profiles - profiles.mean(axis=0)
     minor = np.linalg.svd(centred, full_matrices=False).Vh[3:]
     assert found.deviation.to_numpy() == pytest.approx((centred**2).sum(axis=1), abs=1e-9)
-    assert found.residual.to_numpy() == pytest.approx(((centred @ minor.T) ** 2).sum(axis=1), abs=1e-9)
+    residuals = ((centred @ minor.T) ** 2).sum(axis=1)
+    assert found.residual.to_numpy() == pytest.approx(residuals, abs=1e-9)
 
 
 @pytest.mark.parametrize("count", [0, 1, 6])

@@ -86,7 +86,8 @@ def test_filled_networks_agree_with_a_plain_search(as_if_large):
     rows += [flow(NOON, None, 203, None), flow(NOON, None, 204, 9), flow(None, C, 205, 9)]
 
     def search(when, ip):
-        donors = [(t, asn) for t, other, _, asn, *_ in rows if when and ip and other == ip and t and asn]
+        own = [(t, asn) for t, other, _, asn, *_ in rows if when and ip and other == ip]
+        donors = [(t, asn) for t, asn in own if t and asn]
         if earlier := [donor for donor in donors if donor[0] <= when]:
             return max(earlier)[1], "earlier"
         return (min(donors, key=lambda d: (d[0], -d[1]))[1], "later") if donors else (None, "none")

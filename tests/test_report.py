@@ -56,7 +56,8 @@ def test_a_report_worked_out_by_hand():
         (C, "17:00", NETWORK, 12.0),
     )
     result = report.excess_traffic_report(traffic, warehouse().match_calendar)
-    assert rows_of(result, "ip", "timestamp", "asn", "gigabits", "piracy_gigabits", "piracy_gbps") == [
+    shown = ["ip", "timestamp", "asn", "gigabits", "piracy_gigabits", "piracy_gbps"]
+    assert rows_of(result, *shown) == [
         (A, at("18:00"), OTHER_NETWORK, 310, 300, 1.0),
         (A, at("18:05"), OTHER_NETWORK, 6, 0, 0.0),
         (A, at("19:45"), OTHER_NETWORK, 40, 30, 0.1),
@@ -93,7 +94,11 @@ def test_late_flows_count_only_if_the_window_touches_their_ingestion_day():
 def test_repeated_lookup_rows_multiply_traffic_and_the_greatest_row_names_it():
     tables = warehouse(
         [flow(KICKOFF)],
-        suspect_asn=[(NETWORK, "Zed", 1, True), (NETWORK, "Zed", 1, None), (NETWORK, "Abe", 1, False)],
+        suspect_asn=[
+            (NETWORK, "Zed", 1, True),
+            (NETWORK, "Zed", 1, None),
+            (NETWORK, "Abe", 1, False),
+        ],
         vpn_ips=[(A, None, "b"), (A, True, "a")],
     )
     traffic = match_traffic.match_ip_traffic(tables.flows, listed({KICKOFF: [A]}), tables)
@@ -108,7 +113,8 @@ def test_repeated_lookup_rows_multiply_traffic_and_the_greatest_row_names_it():
 
 
 def test_missing_addresses_get_the_first_reason_that_applies():
-    rows = [flow(at("17:00"), A, size=None), flow(at("12:00"), B), flow(KICKOFF, C, router=IDLE_ROUTER)]
+    rows = [flow(at("17:00"), A, size=None), flow(at("12:00"), B)]
+    rows += [flow(KICKOFF, C, router=IDLE_ROUTER)]
     tables, listings = warehouse(rows), listed({KICKOFF: [A, B, C, f" {A}"]})
     missing = match_traffic.explain_missing_ips(tables.flows, listings, tables)
     expected = [(f" {A}", "never_seen"), (B, "outside_window"), (C, "filtered")]
@@ -151,7 +157,8 @@ def test_overlapping_matches_share_buckets_across_midnight():
 def test_curves_have_every_bucket_of_the_match():
     kickoff = at("18:03")
     result = report_on(warehouse([flow(at("18:10"))], [kickoff]), {kickoff: [A]})
-    curve = rows_of(summaries.match_curves(result), "minute", "addresses", "running_piracy_gigabits")
+    curves = summaries.match_curves(result)
+    curve = rows_of(curves, "minute", "addresses", "running_piracy_gigabits")
     assert curve == [(2, 0, 0.0), (7, 1, 300.0), *[(m, 0, 300.0) for m in range(12, 110, 5)]]
 
 

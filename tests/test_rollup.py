@@ -56,7 +56,11 @@ def test_the_funnel_names_the_rule_that_drops_each_flow():
 def test_a_flow_counts_once_per_scale_row_but_not_per_router_row():
     tables = warehouse(
         [flow(NOON), flow(NOON, size=None), flow(at("12:05")), flow(at("12:10"), size=None)],
-        bucket_scale=[(NOON, 2.0), (NOON, 3.0), (NOON, None), (at("12:05"), None), (at("12:10"), 1.0)],
+        bucket_scale=[
+            *[(NOON, factor) for factor in (2.0, 3.0, None)],
+            (at("12:05"), None),
+            (at("12:10"), 1.0),
+        ],
         routers=[(ROUTER, True), (ROUTER, True), (ROUTER, False)],
     )
     expected = [("12:00:00", 5.0, 5.0), ("12:05:00", None, 5.0), ("12:10:00", None, 5.0)]
@@ -95,9 +99,11 @@ def test_a_rerun_replaces_only_its_own_days(tmp_path):
 
 
 def test_a_run_over_all_days_keeps_days_whose_flows_have_expired(tmp_path):
-    run_rollup(warehouse([flow(NOON, A, TWO_GBPS)]), str(tmp_path))
-    table = run_rollup(warehouse([flow(at("12:00", 5), B, TWO_GBPS)]), str(tmp_path))
-    assert rows_of(table.read(), "bf_date", "ip") == [(DAY, A), (day(5), B)]
+    expired = [flow(at("12:00", offset), A, TWO_GBPS) for offset in (0, 4)]
+    kept = [flow(at("12:00", 4), A, TWO_GBPS, late=1), flow(at("12:00", 5), A, TWO_GBPS)]
+    run_rollup(warehouse(expired + kept), str(tmp_path))
+    table = run_rollup(warehouse(kept), str(tmp_path))
+    assert rows_of(table.read(), "bf_date", "gbps") == [(DAY, 2.0), (day(4), 4.0), (day(5), 2.0)]
 
 
 def test_late_flows_merge_whatever_the_order_of_the_loads(spark, tmp_path):

@@ -35,12 +35,14 @@ def test_weekly_sources_are_close_to_the_exact_counts(spark, large_data_dir):
     exact = run_sql(
         large_data_dir,
         f"""WITH seen AS (
-                SELECT DISTINCT exporter_ipv4_address AS exporter, flow_date, source FROM ({SOURCES})
+                SELECT DISTINCT exporter_ipv4_address AS exporter, flow_date, source
+                FROM ({SOURCES})
             )
             SELECT exporter, bf_date, count(DISTINCT flow_date) AS days_seen,
                    count(DISTINCT source) FILTER (flow_date = bf_date) AS day_truth,
                    count(DISTINCT source) AS week_truth
-            FROM (SELECT DISTINCT exporter, flow_date AS bf_date FROM seen) JOIN seen USING (exporter)
+            FROM (SELECT DISTINCT exporter, flow_date AS bf_date FROM seen)
+            JOIN seen USING (exporter)
             WHERE bf_date - flow_date BETWEEN 0 AND 6 GROUP BY exporter, bf_date""",
     ).to_pandas()
     found = queries.approx_weekly_sources(spark, large_data_dir).toPandas()
@@ -70,7 +72,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 def test_heavy_sources_include_one_exactly_at_the_share():
     rows = [flow(KICKOFF, A, 2), flow(KICKOFF, B, 1), flow(KICKOFF, "big", 1_997)]
-    rows += [flow(KICKOFF, None), flow(KICKOFF, size=None), flow(at("12:00", 1), size=0), flow(None)]
+    rows += [flow(KICKOFF, None), flow(KICKOFF, size=None), flow(None)]
+    rows += [flow(at("12:00", 1), size=0)]
     expected = [(DAY, A, 2, 2_000), (DAY, "big", 1_997, 2_000)]
     assert rows_of(sketches.heavy_sources(flows(rows))) == expected
 

@@ -166,7 +166,8 @@ def test_bad_traffic_lines_are_set_aside_with_their_file(spark, tmp_path):
 
 def test_fixture_columns_are_taken_by_name(spark, tmp_path):
     path = tmp_path / "fixtures.csv"
-    records = [f"TBC,x,{DAY},{SEASON}", f'"",x,{DAY},{SEASON}', "18:00:00,x,,", f"19:00:00,x,{day(1)},y"]
+    records = [f"TBC,x,{DAY},{SEASON}", f'"",x,{DAY},{SEASON}']
+    records += ["18:00:00,x,,", f"19:00:00,x,{day(1)},y"]
     path.write_text("\n".join(["ko_time,venue,date,season", *records]))
     assert rows_of(order_fixtures(csv_files.read_fixtures_csv(spark, str(path)))) == [
         (1, "y", day(1), "19:00:00"),

@@ -181,7 +181,8 @@ def test_live_alerts_come_during_the_match_but_wait_for_complete_slots(spark, tm
 def test_the_inbox_follows_corrections_and_survives_a_crash(tmp_path):
     inbox, archive = tmp_path / "inbox", tmp_path / "archive"
     inbox.mkdir()
-    tables = warehouse([flow(ko, ip) for ko in (NOON, KICKOFF) for ip in (A, B, C)], [NOON, KICKOFF])
+    matches = [NOON, KICKOFF]
+    tables = warehouse([flow(kickoff, ip) for kickoff in matches for ip in (A, B, C)], matches)
     job = ReportInbox(tables, str(tmp_path), str(inbox), str(archive))
 
     def upload(name, offset, *ips):
@@ -206,3 +207,14 @@ def test_the_inbox_follows_corrections_and_survives_a_crash(tmp_path):
     outcomes = job.handled.read().groupBy("status").count()
     assert rows_of(outcomes) == [("current", 4), ("rejected", 1), ("superseded", 1)]
     assert len(list(archive.glob("*/*"))) == 6 and not list(inbox.glob("*/*"))
+
+
+def test_the_inbox_takes_a_file_of_no_bytes_and_the_same_upload_twice(tmp_path):
+    folder, name = tmp_path / "inbox" / "20210413T080000Z", list_name(KICKOFF)
+    folder.mkdir(parents=True)
+    job = ReportInbox(warehouse(), str(tmp_path), str(folder.parent), str(tmp_path / "archive"))
+    for _ in range(2):
+        (folder / name).touch()
+        job.sweep()
+    assert rows_of(job.handled.read()) == [(name, at("08:00", 1), KICKOFF, "current", None)]
+    assert {path.name for path in tmp_path.glob("archive/*/*")} == {name, f"{name}.1"}
