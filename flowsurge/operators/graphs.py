@@ -64,12 +64,12 @@ def suspicion_spread(
     """
     addresses = materialise(_suspects(flows, listed))
     # Addresses with the same groups and prior always score alike, so one cohort stands for them.
-    members = materialise(
-        addresses.groupBy("cohort", "listed", "groups")
+    cohorts = materialise(
+        addresses.groupBy("listed", "groups")
         .agg(F.count("*").alias("size"))
-        .select("cohort", "size", "listed", F.explode("groups").alias("group"))
-        .transform(salted, "cohort")
+        .withColumn("cohort", F.monotonically_increasing_id())
     )
+    members = salted(cohorts.withColumn("group", F.explode("groups")).drop("groups"), "cohort")
     prior, size = F.col("listed").cast("double"), F.col("size")
     surroundings = F.avg(F.col("mass") / F.col("weight")).over(Window.partitionBy("cohort"))
     score = prior_weight * prior + (1 - prior_weight) * surroundings
@@ -81,7 +81,8 @@ def suspicion_spread(
             groups = materialise(groups)
         scored = members.join(groups, ["group", "salt"]).withColumn("score", score)
     scores = scored.groupBy("cohort").agg(F.max("score").alias("score"))
-    return addresses.join(scores, "cohort").select("ip", "listed", "score")
+    scored_cohorts = cohorts.join(scores, "cohort")
+    return addresses.join(scored_cohorts, ["listed", "groups"]).select("ip", "listed", "score")
 
 
 def _subnet() -> Column:
@@ -89,10 +90,9 @@ def _subnet() -> Column:
 
 
 def _suspects(flows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each IPv4 source with its ``groups``, whether it is ``listed``, and its ``cohort``."""
+    """Each IPv4 source with its ``groups`` and whether it is ``listed``."""
     ip = F.col("ip")
-    networks = F.sort_array(F.collect_set("src_asn")).cast("array<string>")
-    signature = F.concat_ws(" ", F.col("listed").cast("string"), "groups")
+    networks = F.sort_array(F.collect_list("src_asn")).cast("array<string>")
     return (
         flows.where(F.col("ipv6_src_addr") == "::")
         .select(F.col("ipv4_src_addr").alias("ip"), "src_asn")
@@ -101,7 +101,6 @@ def _suspects(flows: DataFrame, listed: DataFrame) -> DataFrame:
         .groupBy("ip")
         .agg(F.array_append(networks, _subnet()).alias("groups"))
         .transform(mark_matches, ip, listed.select("ip"), "listed")
-        .withColumn("cohort", F.unhex(F.sha2(signature, 256)))
     )
 
 

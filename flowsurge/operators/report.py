@@ -1,7 +1,7 @@
 """The excess traffic report: what an address sends during a match beyond its pre-match level.
 
 That level is its *noise*. An address has at most 41 buckets around a kick-off, which bounds every
-window here.
+window here. All steps order their keys alike, so that they share one sort.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +20,13 @@ def merge_split_buckets(match_traffic: DataFrame) -> DataFrame:
 
     A bucket is split when only some of an address's flows carry its network, or lookups disagree.
     """
-    return match_traffic.groupBy(*LISTING, "timestamp").agg(
-        or_zero(F.sum("gigabits")).alias("gigabits"),
-        F.max(F.struct(*schemas.IP_ATTRIBUTES.names)).alias("attributes"),
+    return (
+        match_traffic.groupBy("ip", "ko_timestamp", "timestamp")
+        .agg(
+            or_zero(F.sum("gigabits")).alias("gigabits"),
+            F.max(F.struct(*schemas.IP_ATTRIBUTES.names)).alias("attributes"),
+        )
+        .select(*LISTING, "timestamp", "gigabits", "attributes")
     )
 
 
@@ -31,7 +35,7 @@ def best_ip_attributes(buckets: DataFrame) -> DataFrame:
 
     Nulls rank lowest, and the other attributes break ties in their column order.
     """
-    best = F.max("attributes").over(Window.partitionBy(*LISTING))
+    best = F.max("attributes").over(Window.partitionBy("ip", "ko_timestamp"))
     return buckets.withColumn("attributes", best).select("*", "attributes.*").drop("attributes")
 
 
@@ -47,7 +51,7 @@ def attach_noise(
 
     Noise is the mean over all buckets of the baseline, so those without traffic count as 0.
     """
-    baseline = _baseline_gigabits().over(Window.partitionBy("ko_timestamp", source))
+    baseline = _baseline_gigabits().over(Window.partitionBy(source, "ko_timestamp"))
     excess = excess_over_noise(F.col("gigabits"), F.col("noise_gigabits"))
     return (
         split_phases(buckets, window)
@@ -98,7 +102,7 @@ def excess_per_match(
 
 def noise_baseline(match_traffic: DataFrame, window: MatchWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each listing's noise and network, with counts that show how much data they rest on."""
-    in_bucket = Window.partitionBy(*LISTING, "timestamp").orderBy("asn")
+    in_bucket = Window.partitionBy("ip", "ko_timestamp", "timestamp").orderBy("asn")
     opens_bucket, splits_bucket = F.col("nth") == 1, F.col("nth") == 2
     return (
         split_phases(match_traffic, window)

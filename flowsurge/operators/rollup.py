@@ -1,6 +1,6 @@
 """The daily rollup: sampled flows become a five-minute rate per network and source address."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowsurge.functions.clock import bucket_date_time, floor_to_bucket, utc_date
@@ -16,7 +16,6 @@ from flowsurge.operators.flows import (
 from flowsurge.periods import ALL_DAYS, DayRange
 from flowsurge.settings import MIN_GBPS_DAY
 
-# A source has at most 288 rates a day, which bounds every window over these columns.
 SOURCE_DAY = ["bf_date", "asn", "ip"]
 
 
@@ -54,11 +53,8 @@ def attach_day_total(rates: DataFrame) -> DataFrame:
     They are added in time order, so the total is the same to the last bit in every run. The shuffle
     is by date and address, so that the detector can follow without another one.
     """
-    whole_day = (
-        Window.partitionBy(*SOURCE_DAY)
-        .orderBy("bf_time")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    in_time = _source_day().orderBy("bf_time")
+    whole_day = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rates.repartition("bf_date", "ip").withColumn("gbps_day", F.sum("gbps").over(whole_day))
 
 
@@ -100,7 +96,7 @@ def first_crossings(buckets: DataFrame, min_gbps_day: float = MIN_GBPS_DAY) -> D
 
     ``buckets`` is a result of :func:`bucket_gbps`.
     """
-    so_far = Window.partitionBy(*SOURCE_DAY).orderBy("bucket_start")
+    so_far = _source_day().orderBy("bucket_start")
     return (
         buckets.withColumn("bf_date", utc_date("bucket_start"))
         .withColumn("gbps_so_far", F.sum("gbps").over(so_far))
@@ -111,3 +107,8 @@ def first_crossings(buckets: DataFrame, min_gbps_day: float = MIN_GBPS_DAY) -> D
             F.min_by("gbps_so_far", "bucket_start").alias("gbps_so_far"),
         )
     )
+
+
+def _source_day() -> WindowSpec:
+    """One source's rates of one day, of which there are at most 288."""
+    return Window.partitionBy("ip", "bf_date", "asn")

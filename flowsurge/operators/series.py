@@ -36,7 +36,7 @@ def densify(series: DataFrame) -> DataFrame:
     """One row per date and address: the zero-filled vector ``gbps`` and the observed peak."""
     points = F.collect_list(F.struct("slot", F.col("gbps").alias("value")))
     return (
-        series.groupBy(*IP_DAY)
+        series.groupBy("ip", "bf_date")
         .agg(points.alias("points"), F.max("gbps").alias("peak_gbps"))
         .select(*IP_DAY, zero_filled(F.col("points")).alias("gbps"), "peak_gbps")
     )

@@ -51,7 +51,7 @@ class PartitionedTable:
     One job at a time may write a partition. A table that was never written reads as empty.
 
     Writes are rebalanced, which merges a small partition into one file and splits a large one
-    across tasks. Turn that shuffle off for rows that already arrive grouped by key.
+    across tasks. Turn that shuffle off for bulky rows of which each task holds only a few keys.
     """
 
     def __init__(

@@ -1,45 +1,50 @@
 """Remove redelivered flow records on arrival, so that they are not extrapolated twice."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsurge import schemas
 from flowsurge.operators.flows import flows_on_day
+from flowsurge.operators.joins import prefilter
+from flowsurge.session import control_values
+from flowsurge.settings import LATE_DAYS
 from flowsurge.streaming.job import BatchLog, StreamJob
-from flowsurge.streaming.rates import FLOW_DELAY
 
 
 class FlowDedup(StreamJob):
     """Each flow record once, under the first ingestion day on which it came in time.
 
-    This aggregates where ``dropDuplicates`` would seem to do. That operator keeps an arbitrary copy
-    when one batch spans two ingestion days, and sends every copy of a record to the same task.
-    A record is forgotten once a further copy of it would be too late to count.
+    ``dropDuplicates`` would hold two days of raw flows as state, send all copies of a record to one
+    task, and keep an arbitrary copy when a batch spans two ingestion days. Instead a batch is
+    checked against the table itself, on the few ingestion days that can hold its originals. Older
+    records can no longer be repeated: nothing is kept for them and they are never read again.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.log = BatchLog(spark, f"{folder}/flows", schemas.FLOWS, "partition_date")
+        path = f"{folder}/flows"
+        self.log = BatchLog(spark, path, schemas.FLOWS, "partition_date", rebalance=False)
 
     def prepare(self, flows: DataFrame) -> DataFrame:
-        # In a stream the current time is fixed per batch and is restored when a batch is repeated.
-        # A record whose copies all carry the same time is therefore new in this batch.
-        return (
-            flows_on_day(flows)
-            .withColumn("batch_time", F.current_timestamp())
-            .withWatermark("first_switched", FLOW_DELAY)
+        return flows_on_day(flows)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        days = control_values(batch, "partition_date")
+        in_reach = {day - timedelta(lag) for day in days for lag in range(LATE_DAYS + 1)}
+        stored = self.log.read(in_reach).where(F.col("batch_id") < batch_id)
+        suspects = prefilter(stored, F.col("first_switched"), batch.select("first_switched"))
+        new_records = (
+            suspects.unionByName(batch, allowMissingColumns=True)
             .groupBy(*schemas.FLOW_RECORD)
             .agg(
                 F.min("partition_date").alias("partition_date"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+                F.count("batch_id").alias("times_stored"),
             )
-            .where("is_new")
+            .where(F.col("times_stored") == 0)
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.add(batch, batch_id)
+        self.log.add(new_records, batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("batch_id")

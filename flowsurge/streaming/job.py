@@ -15,7 +15,6 @@ from flowsurge.sources.tables import Key, PartitionedTable
 
 # By default a file stream ignores files a week older than the newest. A late file must not be lost.
 ANY_FILE_AGE = "36500d"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_arrivals(
@@ -80,8 +79,6 @@ class StreamJob(ABC):
         return {
             # The first run fixes the number of state partitions for good, and nothing merges them.
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            # Two days of keys may not fit on the executors' heaps.
-            "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
             # No output waits for the watermark, so old state may as well go with the next batch.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
@@ -94,8 +91,10 @@ class BatchLog(PartitionedTable):
     a batch costs as much as its own rows rather than as much as the partitions it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
-        super().__init__(spark, path, schemas.schema(schema, batch_id=schemas.LONG), key)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: str, rebalance: bool = True
+    ) -> None:
+        super().__init__(spark, path, schemas.schema(schema, batch_id=schemas.LONG), key, rebalance)
         self._folder_columns.append("batch_id")
 
     def add(self, rows: DataFrame, batch_id: int) -> list[Key]:

@@ -209,6 +209,15 @@ def test_each_kickoff_gets_one_named_list_strongest_address_first(tmp_path):
         assert contents == dict(zip(names, [f"ip\n{B}\n{A}\n", "ip\n"]))
 
 
+def test_lists_are_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./out", tmp_path.as_uri())
+    folder = "viewfs://test/out/lists"
+    for ip in (A, B):
+        detections = frame([(KICKOFF, ip, 11, 1)], schemas.DETECTIONS)
+        ip_lists.write_ip_lists(detections, kickoffs(KICKOFF), folder)
+    assert rows_of(ip_lists.read_ip_lists(spark, folder)) == [(KICKOFF, B, list_name(KICKOFF))]
+
+
 def test_lists_are_read_from_the_folder_itself_and_the_newest_counts(spark, tmp_path, caplog):
     older = tmp_path / "ips_20210412_1900_+0100.csv"
     older.write_text(f"{C}\n")

@@ -115,7 +115,7 @@ def test_a_late_baseline_flow_revises_the_excess(spark, tmp_path):
     assert rows_of(job.result()) == [(KICKOFF, A, 2, 600.0, 25.0, 575.0)]
 
 
-def test_redelivered_records_are_stored_once_and_later_forgotten(spark, tmp_path):
+def test_redelivered_records_are_stored_once_and_later_forgotten(spark, tmp_path, monkeypatch):
     job = FlowDedup(spark, str(tmp_path))
     stream = Harness(job, schemas.FLOWS)
     midnight, nearly_same = flow(at("00:00"), asn=None), flow(at("00:00:00.000001"), asn=None)
@@ -125,8 +125,10 @@ def test_redelivered_records_are_stored_once_and_later_forgotten(spark, tmp_path
     assert rows_of(job.result()) == [midnight, nearly_same, flow(NOON), newest]
     assert job.log.keys() == [DAY, day(1)]
 
-    stream.deliver([flow(at("12:00", 5))])
-    assert stream.deliver([flow(at("12:00", 5))]) == 1
+    read, consulted = job.log.read, set()
+    monkeypatch.setattr(job.log, "read", lambda days: consulted.update(days) or read(days))
+    assert stream.deliver([flow(at("12:00", 5))]) == 0
+    assert consulted == {day(4), day(5)}
 
 
 def test_a_late_flow_joins_two_sessions_across_midnight(spark, tmp_path):
