@@ -21,9 +21,12 @@ def fixture_kickoff(day: Column, ko_time: Column) -> Column:
     return F.when(ko_time.rlike(CLOCK_TIME), clock.at_minute(day, clock.minute_of_clock(ko_time)))
 
 
-def kickoff_from_name(file_name: Column) -> Column:
-    """The kick-off that a list's file name carries; null without a real time and a zone."""
-    return clock.parse_instant(file_name, LIST_NAME, "$1-$2-$3T$4:$5:00$6")
+def kickoff_from_name(file_name: Column, pattern: str = LIST_NAME) -> Column:
+    """The kick-off that a list's file name carries; null without a real time and a zone.
+
+    The groups of ``pattern`` are the year, month, day, hour, minute and zone.
+    """
+    return clock.parse_instant(file_name, pattern, "$1-$2-$3T$4:$5:00$6")
 
 
 def ip_list_name(kickoff: Column | str) -> Column:

@@ -33,7 +33,7 @@ def boosted_restream_scores(
     Verdicts are few and some are wrong, so the trees are small and each sees only some features.
     The model is saved at ``model_path``, which must be new, and scoring loads it from there.
     """
-    cases = materialise(shape_features(verdicts, traffic))
+    cases = labelled(materialise(shape_features(verdicts, traffic)), verdicts)
     is_earlier = F.col("ko_timestamp") < as_utc(cutoff)
     later = cases.where(~is_earlier)
     training = training_set(cases.where(is_earlier))

@@ -12,18 +12,22 @@ from flowsurge.operators.detection import count_rising_slots, slots_in_match_win
 from flowsurge.operators.fixtures import kickoffs_by_date
 from flowsurge.operators.joins import prefilter
 from flowsurge.operators.series import IP_DAY, RATE_DECIMALS, densify, ip_series
+from flowsurge.session import materialise
 from flowsurge.settings import BUCKET_MINUTES, DEFAULT_RULE, DEFAULT_WINDOW, SLOTS_PER_DAY
 
+MATCH_SLOTS = DEFAULT_WINDOW.match_buckets
+BASELINE_START = DEFAULT_WINDOW.baseline_start // BUCKET_MINUTES
+BASELINE_END = DEFAULT_WINDOW.baseline_end // BUCKET_MINUTES
+
 # Periods of the day in slots from the kick-off's own; ends are exclusive.
-MATCH = (0, DEFAULT_WINDOW.match_buckets)
-BASELINE = (
-    DEFAULT_WINDOW.baseline_start // BUCKET_MINUTES,
-    DEFAULT_WINDOW.baseline_end // BUCKET_MINUTES,
-)
-LEAD_IN = (BASELINE[1], 0)
-FIRST_HALF = (0, MATCH[1] // 2)
-SECOND_HALF = (MATCH[1] // 2, MATCH[1])
-AFTERMATH = (MATCH[1] + 3, MATCH[1] + 15)
+PERIODS = {
+    "baseline": (BASELINE_START, BASELINE_END),
+    "lead_in": (BASELINE_END, 0),
+    "match": (0, MATCH_SLOTS),
+    "first_half": (0, MATCH_SLOTS // 2),
+    "second_half": (MATCH_SLOTS // 2, MATCH_SLOTS),
+    "aftermath": (MATCH_SLOTS + 3, MATCH_SLOTS + 15),
+}
 
 
 def surge_features(examined: DataFrame) -> DataFrame:
@@ -33,40 +37,39 @@ def surge_features(examined: DataFrame) -> DataFrame:
     the match, during the baseline and over the whole day.
     """
     features = F.array(*_surge_measures()).alias("features")
-    return _with_day_figures(examined).select("ko_timestamp", "ip", features)
+    return _with_means(examined).select("ko_timestamp", "ip", features)
 
 
 def shape_features(cases: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Add a richer array of ``features`` to rows that have a ``ko_timestamp`` and an ``ip``.
+    """A richer array of ``features`` for each distinct kick-off and address among the cases.
 
     Only the address's traffic on the kick-off's date is used, without any volume cut. An address
     without traffic has a silent day.
     """
-    dated = kickoffs_by_date(cases)
+    pairs = kickoffs_by_date(cases.select("ko_timestamp", "ip").distinct())
     day_key = F.xxhash64(*IP_DAY)
-    vectors = densify(ip_series(prefilter(traffic, day_key, dated.select(day_key))))
+    vectors = densify(ip_series(prefilter(traffic, day_key, pairs.select(day_key))))
+    in_match = F.col("match")
     measures = [
         *_surge_measures(),
-        *[_mean_during(period) for period in (LEAD_IN, FIRST_HALF, SECOND_HALF, AFTERMATH)],
-        _mean_during(MATCH) - _mean_during(BASELINE),
-        _mean_during(MATCH) - _mean_during(AFTERMATH),
-        F.try_divide(vector_sum(_during(MATCH)), "day_sum"),
-        count_above(_during(MATCH), 0.0),
+        *[F.col(period) for period in ("lead_in", "first_half", "second_half", "aftermath")],
+        in_match - F.col("baseline"),
+        in_match - F.col("aftermath"),
+        F.try_divide(vector_sum(_during("match")), "day_sum"),
+        count_above(_during("match"), 0.0),
         count_above(F.col("gbps"), 0.0),
         F.array_max("rises"),
-        F.col("peak_gbps"),
+        F.col("day_high"),
     ]
     # Rounded, the features no longer depend on the order in which rates happened to be summed.
-    features = F.transform(
-        F.array(*measures), lambda value: F.round(F.coalesce(value, F.lit(0.0)), RATE_DECIMALS)
-    )
+    features = F.transform(F.array(*measures), lambda value: F.round(or_zero(value), RATE_DECIMALS))
     return (
-        dated.join(vectors, IP_DAY, "left")
+        pairs.join(vectors, IP_DAY, "left")
         .withColumn("gbps", F.coalesce("gbps", zeros(F.lit(SLOTS_PER_DAY))))
         .transform(slots_in_match_window)
         .transform(count_rising_slots)
-        .transform(_with_day_figures)
-        .select(*cases.columns, features.alias("features"))
+        .transform(_with_means)
+        .select("ko_timestamp", "ip", features.alias("features"))
     )
 
 
@@ -85,41 +88,36 @@ def training_set(examples: DataFrame) -> DataFrame | None:
     if positive in (0, total):
         return None
     # Training makes many short passes, so partitions grow in size as well as in number.
-    return (
+    return materialise(
         decided.repartition(math.isqrt(total) // 20 + 1, "verdict_id")
         .sortWithinPartitions("verdict_id")
         .select("verdict_id", "features", F.col("is_restream").cast("double").alias("label"))
     )
 
 
-def _with_day_figures(vectors: DataFrame) -> DataFrame:
-    gbps = F.col("gbps")
-    return vectors.withColumns(
-        {"day_low": F.array_min(gbps), "day_high": F.array_max(gbps), "day_sum": vector_sum(gbps)}
-    )
-
-
 def _surge_measures() -> list[Column]:
-    return [
-        F.col("rising_slots") / DEFAULT_RULE.window_slots,
-        _mean_during(MATCH),
-        _mean_during(BASELINE),
-        _normalised(F.col("day_sum"), F.lit(SLOTS_PER_DAY)) / SLOTS_PER_DAY,
-    ]
+    rising_share = F.col("rising_slots") / DEFAULT_RULE.window_slots
+    return [rising_share, F.col("match"), F.col("baseline"), F.col("whole_day")]
 
 
-def _during(period: tuple[int, int]) -> Column:
-    kickoff = slot_of("ko_timestamp")
-    return segment(F.col("gbps"), kickoff + period[0], kickoff + period[1])
+def _with_means(vectors: DataFrame) -> DataFrame:
+    """Add the mean of the normalised series over each of the ``PERIODS`` and the ``whole_day``.
+
+    Slots outside the day count as 0. Sums are normalised instead of every single rate.
+    """
+    gbps, low, high = F.col("gbps"), F.col("day_low"), F.col("day_high")
 
+    def mean(total: Column, slots_in_day: Column, width: int) -> Column:
+        return or_zero(F.try_divide(total - slots_in_day * low, high - low)) / width
 
-def _mean_during(period: tuple[int, int]) -> Column:
-    """The mean of the normalised series in a period; slots outside the day count as 0."""
-    rates = _during(period)
-    return _normalised(vector_sum(rates), F.size(rates)) / (period[1] - period[0])
+    day = {"day_low": F.array_min(gbps), "day_high": F.array_max(gbps), "day_sum": vector_sum(gbps)}
+    means = {"whole_day": mean(F.col("day_sum"), F.size(gbps), SLOTS_PER_DAY)}
+    for period, (start, end) in PERIODS.items():
+        rates = _during(period)
+        means[period] = mean(vector_sum(rates), F.size(rates), end - start)
+    return vectors.withColumns(day).withColumns(means)
 
 
-def _normalised(total: Column, slots: Column) -> Column:
-    """A sum of rates as the sum of their normalised values, without normalising each of them."""
-    low, high = F.col("day_low"), F.col("day_high")
-    return or_zero(F.try_divide(total - slots * low, high - low))
+def _during(period: str) -> Column:
+    kickoff, (start, end) = slot_of("ko_timestamp"), PERIODS[period]
+    return segment(F.col("gbps"), kickoff + start, kickoff + end)

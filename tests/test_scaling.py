@@ -7,10 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowsurge import session
-from flowsurge.operators import joins
+from flowsurge.operators import joins, match_traffic
+from flowsurge.operators.attribution import fill_missing_asn
 from flowsurge.operators.detection import examine
 from flowsurge.operators.fixtures import season_kickoffs
-from flowsurge.operators.match_traffic import flows_of_kickoff_days
 from flowsurge.operators.ranking import number_rows
 from flowsurge.operators.rollup import daily_ip_traffic
 from flowsurge.operators.salting import with_group_totals
@@ -18,7 +18,7 @@ from flowsurge.periods import DayRange
 from flowsurge.plans.daily import load_flows
 from flowsurge.queries import report, report_sql
 from flowsurge.sources.warehouse import Warehouse
-from tests.builders import DAY, KICKOFF, flow, flows, warehouse
+from tests.builders import DAY, KICKOFF, A, B, flow, flows, listed, warehouse
 from tests.comparing import assert_matches_sql, assert_same_frame
 
 
@@ -63,6 +63,28 @@ def test_a_prefilter_keeps_every_wanted_row_even_when_full(skewed, monkeypatch,
     assert kept.where(wanted).count() == 200 and kept.count() <= most_kept
 
 
+@pytest.mark.parametrize(
+    "keep_raw_flows",
+    [
+        lambda rows: match_traffic.flows_around_kickoff(rows, listed({KICKOFF: [A, B]})),
+        lambda rows: match_traffic.listed_ips_only(rows, listed({KICKOFF: [A, B]})),
+        fill_missing_asn,
+    ],
+)
+def test_joins_of_raw_flows_split_a_huge_group_of_copies(settings, as_if_large, keep_raw_flows):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    copies = session.materialise(flows([flow(KICKOFF, asn=None)] * 20_000).repartition(8))
+    result = keep_raw_flows(copies)
+    assert result.count() == 20_000
+    assert largest_share(session.materialise(result)) < 0.4
+
+
 def test_too_many_control_rows_are_an_error_not_a_truncation(skewed, monkeypatch):
     monkeypatch.setattr(session, "MAX_CONTROL_ROWS", 25)
     assert session.control_values(skewed, "group") == list(range(1, 50, 2))
@@ -81,7 +103,7 @@ def test_jobs_read_only_the_ingestion_days_they_need(spark, tmp_path, capsys):
 
     rollup = plan_of(daily_ip_traffic(stored, warehouse(), DayRange.single(DAY)), capsys)
     assert re.search(r"PartitionFilters: .*>= 2021-04-12.*<= 2021-04-13", rollup)
-    around = plan_of(flows_of_kickoff_days(stored, [KICKOFF]), capsys)
+    around = plan_of(match_traffic.flows_of_kickoff_days(stored, [KICKOFF]), capsys)
     assert re.search(r"PartitionFilters: .* = 2021-04-12", around)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(first_switched", around)
 
