@@ -2,6 +2,8 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
+from fnmatch import fnmatch
+from itertools import chain
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ def read_parquet(
     if partitions:
         reader = reader.option("basePath", path)
     rows = reader.parquet(*map(literal_pattern, partitions or [path]))
-    require_columns(FileStore(spark).parquet_columns(path) or schema.names, schema, path)
+    _require_stored_columns(FileStore(spark), path, schema)
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
@@ -48,7 +50,8 @@ class PartitionedTable:
     """A Parquet table with one folder per value of ``key``, a date or a kick-off column.
 
     A job replaces whole partitions, which makes it safe to rerun and leaves all others untouched.
-    One job at a time may write a partition. A table that was never written reads as empty.
+    One job at a time may write a partition. A table that was never written reads as empty, and a
+    path that holds some other table is never written to.
 
     Writes are rebalanced, which merges a small partition into one file and splits a large one
     across tasks. Turn that shuffle off for bulky rows of which each task holds only a few keys.
@@ -112,12 +115,22 @@ class PartitionedTable:
         self.overwrite(rows)
 
     def delete(self, keys: Collection[Key]) -> None:
-        """Rewrite the partitions of these keys without rows. Unknown keys are no error."""
+        """Rewrite the partitions of these keys without rows. Unknown keys are no error.
+
+        Raises:
+            FileExistsError: If such a partition holds anything but the table's own files.
+        """
+        folders = [self._folder(key) for key in self._stored(keys)]
+        for entry in chain.from_iterable(map(self._store.children, folders)):
+            if not (entry.is_file and fnmatch(entry.name, "part-*.parquet")):
+                raise FileExistsError(f"{entry.path} is not part of the table; move it away first")
+        _require_stored_columns(self._store, self.path, self.schema)
         nothing = control_frame(self.spark, [], self.schema).drop(*self._folder_columns)
-        for key in self._stored(keys):
-            nothing.write.mode("overwrite").parquet(self._folder(key))
+        for folder in folders:
+            nothing.write.mode("overwrite").parquet(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        _require_stored_columns(self._store, self.path, self.schema)
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self._stamped:
             rows = rows.withColumn(self._folder_columns[0], stamp_of(self.key))
@@ -181,3 +194,8 @@ def report_table(spark: SparkSession, path: str) -> PartitionedTable:
 def scan_flows(spark: SparkSession, path: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """The stored flows of an inclusive range of ingestion days."""
     return flow_table(spark, path).read_days(days)
+
+
+def _require_stored_columns(store: FileStore, path: str, schema: StructType) -> None:
+    if store.exists(path) and (columns := store.parquet_columns(path)):
+        require_columns(columns, schema, path)

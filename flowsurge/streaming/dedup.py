@@ -33,7 +33,7 @@ class FlowDedup(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = control_values(batch, "partition_date")
         in_reach = {day - timedelta(lag) for day in days for lag in range(LATE_DAYS + 1)}
-        stored = self.log.read(in_reach).where(F.col("batch_id") < batch_id)
+        stored = self.log.read(in_reach, before_batch=batch_id)
         suspects = prefilter(stored, F.col("first_switched"), batch.select("first_switched"))
         new_records = (
             suspects.unionByName(batch, allowMissingColumns=True)

@@ -11,24 +11,14 @@ from flowsurge.operators.fixtures import kickoffs_by_date, on_match_days
 from flowsurge.operators.live import live_surge_alerts
 from flowsurge.operators.rollup import heavy_hitters
 from flowsurge.operators.series import IP_DAY, ip_series
-from flowsurge.schemas import (
-    DATE,
-    DOUBLE,
-    INTEGER,
-    IP_TRAFFIC,
-    LISTED,
-    LONG,
-    STRING,
-    TIMESTAMP,
-    schema,
-)
-from flowsurge.session import control_frame, control_rows
+from flowsurge.periods import ALL_DAYS, DayRange
+from flowsurge.schemas import DATE, DOUBLE, INTEGER, IP_TRAFFIC, LISTED, STRING, TIMESTAMP, schema
+from flowsurge.session import control_rows
 from flowsurge.settings import BUCKET_MINUTES, DEFAULT_RULE, SurgeRule
-from flowsurge.sources.files import FileStore
 from flowsurge.sources.tables import PartitionedTable, detection_table
 from flowsurge.streaming.job import BatchLog, StreamJob
 
-OPEN_SERIES = schema(bf_date=DATE, ip=STRING, slot=INTEGER, gbps=DOUBLE, batch_id=LONG)
+SLOT_TOTALS = schema(bf_date=DATE, ip=STRING, slot=INTEGER, gbps=DOUBLE)
 LIVE_ALERTS = schema(LISTED, alert_at=TIMESTAMP, peak_gbps=DOUBLE)
 
 
@@ -68,8 +58,8 @@ class LiveSurgeAlerts(StreamJob):
     A slot is complete once a later one has begun to arrive, and only complete slots raise alerts.
     Rows for a slot that is already complete are ignored, so an alert is never withdrawn.
 
-    The only state is the series of the day in progress. Batches write it to two folders in turn,
-    each reading its predecessor's: a repeated batch finds its input intact, and finished days go.
+    Nothing is held in memory between batches. Each logs its slot totals and reads back those of the
+    day in progress; a finished day is never opened again, so its log may be expired at any time.
     """
 
     def __init__(
@@ -78,53 +68,41 @@ class LiveSurgeAlerts(StreamJob):
         super().__init__(spark, folder)
         self.kickoffs = kickoffs
         self.rule = rule
+        self.log = BatchLog(spark, f"{folder}/series", SLOT_TOTALS, "bf_date")
         self.table = PartitionedTable(spark, f"{folder}/alerts", LIVE_ALERTS, "ko_timestamp")
-        self._state_path = f"{folder}/open_day"
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        series, kickoffs = ip_series(batch), self.kickoffs
-        carried = self.series_after(batch_id - 1)
-        resumes_at = _newest_bucket(carried)
-        if resumes_at:
-            series = (
-                series.where(_bucket() >= resumes_at)
-                .unionByName(carried.where(F.col("bf_date") == resumes_at.date()))
-                .groupBy(*IP_DAY, "slot")
-                .agg(F.sum("gbps").alias("gbps"))
-            )
-            window_minutes = (self.rule.slots_after + self.rule.look_ahead) * BUCKET_MINUTES
-            kickoffs = kickoffs.where(add_minutes("ko_timestamp", window_minutes) > resumes_at)
-        state = series.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        state.write.mode("overwrite").parquet(f"{self._state_path}/{batch_id % 2}")
-
-        series = self.series_after(batch_id)
-        alerts = live_surge_alerts(series, kickoffs, self.rule)
-        self.table.overwrite(alerts.where(F.col("alert_at") <= F.lit(_newest_bucket(series))))
+        resumes_at = self._newest_bucket(before_batch=batch_id)
+        series = ip_series(batch)
+        if self.log.add(series.where(_bucket() >= resumes_at) if resumes_at else series, batch_id):
+            alerts = self._alerts_since(resumes_at)
+            self.table.overwrite(alerts.where(F.col("alert_at") <= self._newest_bucket()))
 
     def close_day(self) -> None:
         """Declare the day in progress over, as when the feed ends, and raise its last alerts."""
-        (last_batch,) = self._read_state(self._state_path).agg(F.max("batch_id")).first()
-        if last_batch is not None:
-            series = self.series_after(last_batch)
-            self.table.overwrite(live_surge_alerts(series, self.kickoffs, self.rule))
-
-    def series_after(self, batch_id: int) -> DataFrame:
-        """The state that one of the last two batches left behind."""
-        return self._read_state(f"{self._state_path}/{batch_id % 2}").drop("batch_id")
+        self.table.overwrite(self._alerts_since(self._newest_bucket()))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _read_state(self, path: str) -> DataFrame:
-        if not FileStore(self.spark).exists(path):
-            return control_frame(self.spark, [], OPEN_SERIES)
-        return self.spark.read.schema(OPEN_SERIES).parquet(path, recursiveFileLookup=True)
+    def _alerts_since(self, instant: datetime | None) -> DataFrame:
+        """All alerts of the kick-offs whose window was not yet over, if silence were to follow."""
+        kickoffs, days = self.kickoffs, ALL_DAYS
+        if instant:
+            window_minutes = (self.rule.slots_after + self.rule.look_ahead) * BUCKET_MINUTES
+            kickoffs = kickoffs.where(add_minutes("ko_timestamp", window_minutes) > instant)
+            days = DayRange(first=instant.date())
+        pieces = self.log.read_days(days)
+        series = pieces.groupBy(*IP_DAY, "slot").agg(F.sum("gbps").alias("gbps"))
+        return live_surge_alerts(series, kickoffs, self.rule)
+
+    def _newest_bucket(self, before_batch: int | None = None) -> datetime | None:
+        for day in reversed(self.log.keys()):
+            ((newest,),) = control_rows(self.log.read([day], before_batch).agg(F.max(_bucket())))
+            if newest:
+                return newest
+        return None
 
 
 def _bucket() -> Column:
     return slot_start("bf_date", F.col("slot"))
-
-
-def _newest_bucket(series: DataFrame) -> datetime | None:
-    ((newest,),) = control_rows(series.agg(F.max(_bucket())))
-    return newest

@@ -36,6 +36,8 @@ class ReportInbox(StreamJob):
         archive: str,
         window: MatchWindow = DEFAULT_WINDOW,
     ) -> None:
+        if inbox.rstrip("/") == archive.rstrip("/"):
+            raise ValueError("The archive must not be the inbox itself")
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
         self.inbox = inbox

@@ -103,6 +103,13 @@ class BatchLog(PartitionedTable):
         pattern = f"{literal_pattern(self.path)}/{self._folder_columns[0]}=*/batch_id={batch_id}"
         return [self._key_of(folder.path.split("/")[-2]) for folder in self._store.glob(pattern)]
 
+    def read(
+        self, keys: Collection[Key] | None = None, before_batch: int | None = None
+    ) -> DataFrame:
+        """The rows of the given keys. ``before_batch`` hides from a batch its own earlier try."""
+        rows = super().read(keys)
+        return rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
+
     def latest(
         self,
         identity: Sequence[str],
@@ -110,10 +117,8 @@ class BatchLog(PartitionedTable):
         before_batch: int | None = None,
     ) -> DataFrame:
         """The newest version of each row, where ``identity`` tells rows of a partition apart."""
-        rows = self.read(keys)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        columns = self.schema.names[:-1]
+        columns = [name for name in self.schema.names if name != "batch_id"]
         values = [name for name in columns if name not in (self.key, *identity)]
         newest = [F.max_by(name, "batch_id").alias(name) for name in values]
-        return rows.groupBy(self.key, *identity).agg(*newest).select(*columns)
+        versions = self.read(keys, before_batch)
+        return versions.groupBy(self.key, *identity).agg(*newest).select(*columns)

@@ -9,7 +9,7 @@ from flowsurge.periods import DayRange
 from flowsurge.plans.daily import load_flows
 from flowsurge.sources import catalog, csv_files, ip_lists
 from flowsurge.sources.files import FileStore
-from flowsurge.sources.tables import PartitionedTable, SchemaError, scan_flows
+from flowsurge.sources.tables import PartitionedTable, SchemaError, report_table, scan_flows
 from flowsurge.sources.warehouse import Warehouse
 from tests.builders import (
     DAY,
@@ -76,6 +76,19 @@ def test_a_failed_delete_stops_the_load_before_it_adds_anything(table, monkeypat
     assert rows_of(table.read()) == [(KICKOFF, A)]
 
 
+def test_another_table_or_a_foreign_file_is_not_emptied(spark, table, tmp_path):
+    table.append(listed({KICKOFF: [A]}))
+    with pytest.raises(SchemaError):
+        report_table(spark, table.path).delete([KICKOFF])
+    assert rows_of(table.read()) == [(KICKOFF, A)]
+
+    note = tmp_path / "table" / "kickoff=20210412T180000Z" / "note.txt"
+    note.write_text("keep")
+    with pytest.raises(FileExistsError):
+        table.delete([KICKOFF])
+    assert note.exists()
+
+
 def test_rows_that_fail_to_compute_leave_the_table_as_it_was(table):
     table.append(listed({KICKOFF: [A], LATER: [B]}))
     failing = table.read([KICKOFF]).selectExpr("ko_timestamp", "string(raise_error(ip)) AS ip")
@@ -184,19 +197,20 @@ def test_an_export_is_in_order_across_its_files(spark, tmp_path, as_if_large):
     ips = [' 1.0,"x" ', *(f"10.0.0.{host}" for host in range(8, 12))]
     levels = {slot: slot / 7 if slot else None for slot in range(20)}
     rows = [row for offset in (1, 0) for ip in ips for row in rates(ip, levels, offset)]
-    csv_files.write_traffic_export(traffic(rows), str(tmp_path))
+    folder = tmp_path / "export"
+    csv_files.write_traffic_export(traffic(rows), str(folder))
 
     expected = sorted(rows, key=lambda row: (row[0], row[3], row[1]))
-    read_back = csv_files.read_traffic_export(spark, str(tmp_path)).orderBy("position").collect()
+    read_back = csv_files.read_traffic_export(spark, str(folder)).orderBy("position").collect()
     assert read_back == [(position, *row) for position, row in enumerate(expected, start=1)]
 
-    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/*.csv"))]
+    files = [path.read_text().splitlines() for path in sorted(folder.glob("*/*.csv"))]
     assert len(files) > 2
     assert {lines[0] for lines in files} == {"bf_date,bf_time,asn,ip,gbps,gbps_day"}
     assert all(len({line[:10] for line in lines[1:]}) == 1 for lines in files)
     written = [line[:19] for lines in files for line in lines[1:]]
     assert written == [f"{row[0]},{row[1]}" for row in expected]
-    assert rows_of(csv_files.read_traffic_csv(spark, str(tmp_path))) == rows_of(traffic(rows))
+    assert rows_of(csv_files.read_traffic_csv(spark, str(folder))) == rows_of(traffic(rows))
 
 
 def test_each_kickoff_gets_one_named_list_strongest_address_first(tmp_path):

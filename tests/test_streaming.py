@@ -69,6 +69,17 @@ def crash_after_storing(job, run):
             run()
 
 
+def days_read_from_now_on(log):
+    read, consulted = log.read, set()
+
+    def recording_read(keys, before_batch=None):
+        consulted.update(keys)
+        return read(keys, before_batch)
+
+    log.read = recording_read
+    return consulted
+
+
 def test_rates_accept_a_flow_almost_two_days_late_and_then_let_go(spark, tmp_path):
     job = BucketRates(spark, str(tmp_path), warehouse())
     stream = Harness(job, schemas.FLOWS)
@@ -115,7 +126,7 @@ def test_a_late_baseline_flow_revises_the_excess(spark, tmp_path):
     assert rows_of(job.result()) == [(KICKOFF, A, 2, 600.0, 25.0, 575.0)]
 
 
-def test_redelivered_records_are_stored_once_and_later_forgotten(spark, tmp_path, monkeypatch):
+def test_redelivered_records_are_stored_once_and_later_forgotten(spark, tmp_path):
     job = FlowDedup(spark, str(tmp_path))
     stream = Harness(job, schemas.FLOWS)
     midnight, nearly_same = flow(at("00:00"), asn=None), flow(at("00:00:00.000001"), asn=None)
@@ -125,8 +136,7 @@ def test_redelivered_records_are_stored_once_and_later_forgotten(spark, tmp_path
     assert rows_of(job.result()) == [midnight, nearly_same, flow(NOON), newest]
     assert job.log.keys() == [DAY, day(1)]
 
-    read, consulted = job.log.read, set()
-    monkeypatch.setattr(job.log, "read", lambda days: consulted.update(days) or read(days))
+    consulted = days_read_from_now_on(job.log)
     assert stream.deliver([flow(at("12:00", 5))]) == 0
     assert consulted == {day(4), day(5)}
 
@@ -171,10 +181,12 @@ def test_live_alerts_come_during_the_match_but_wait_for_complete_slots(spark, tm
     alert = (KICKOFF, A, at("18:55"), 1.5)
     assert rows_of(job.result()) == [alert]
 
-    stream.deliver(rates(A, {10: 99.0, 280: 99.0}) + rates(B, range(216, 220), offset=1))
+    stale_and_new = rates(A, {10: 99.0, 280: 99.0}) + rates(B, range(216, 220), offset=1)
+    stream.deliver_with_crash(stale_and_new)
+    consulted = days_read_from_now_on(job.log)
     stream.deliver(rates(B, range(220, 227), offset=1))
     assert rows_of(job.result()) == [alert]
-    assert rows_of(job.series_after(3).select("bf_date").distinct()) == [(day(1),)]
+    assert consulted == {day(1)}
 
     job.close_day()
     assert rows_of(job.result()) == [alert, (tomorrow, B, at("18:55", 1), 1.0)]
