@@ -1,8 +1,10 @@
 """The traffic of listed addresses around their kick-offs.
 
-``listed`` is always a frame of distinct ``ko_timestamp`` and ``ip`` pairs. Unlike the rollup, this
-stage matches the raw IPv4 field, accepts any network, and reads only the ingestion days that a
-kick-off's window touches.
+Unlike the rollup, this stage matches the raw IPv4 field, accepts any network, and reads only the
+ingestion days that a kick-off's window touches.
+
+``listed`` is always a frame of distinct ``ko_timestamp`` and ``ip`` pairs. It is read several
+times, so materialise it first if it is costly to compute.
 """
 
 from collections.abc import Collection
@@ -19,23 +21,32 @@ from flowsurge.functions.volumes import sampled_gigabits, summed_bytes
 from flowsurge.operators.flows import Lookups, flagged_routers, flagged_routers_only, join_scale
 from flowsurge.operators.joins import keep_matches, mark_matches, prefilter
 from flowsurge.periods import DayRange, as_utc
+from flowsurge.session import control_values
 from flowsurge.settings import DEFAULT_WINDOW, MatchWindow
 
 LISTING = ["ko_timestamp", "ip"]
 
 
-def flows_of_kickoff_days(
+def flows_near_kickoffs(
     flows: DataFrame, kickoffs: Collection[datetime], window: MatchWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Narrow the flows to known kick-offs with literal bounds, so that other days are not read."""
+    """The flows of the hours and ingestion days that the kick-offs' windows touch.
+
+    The bounds are literals, so other partitions and row groups are not read at all.
+    """
     if not kickoffs:
         return flows.where(F.lit(False))
     before, after = timedelta(minutes=window.baseline_start), timedelta(minutes=window.match_end)
     periods = sorted((as_utc(kickoff) + before, as_utc(kickoff) + after) for kickoff in kickoffs)
-    days = {day for start, end in periods for day in DayRange(start.date(), end.date()).days()}
+    days, hours = set(), set()
+    for start, end in periods:
+        days.update(DayRange(start.date(), end.date()).days())
+        first, last = (int(bound.timestamp() // HOUR_SECONDS) for bound in (start, end))
+        hours.update(range(first, last + 1))
     return flows.where(
         F.col("partition_date").isin(sorted(days))
         & F.col("first_switched").between(periods[0][0], periods[-1][1])
+        & _flow_hour().isin(sorted(hours))
     )
 
 
@@ -165,16 +176,10 @@ def _flow_hour() -> Column:
     return period_number("first_switched", HOUR_SECONDS)
 
 
-def _window_hours(window: MatchWindow) -> Column:
-    bounds = analysis_bounds("ko_timestamp", window)
-    hours = [period_number(bound, HOUR_SECONDS) for bound in bounds]
-    return F.explode(F.sequence(*hours))
-
-
 def _candidates(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:
     """Thin the flows by hour and address while they are being scanned."""
-    hours = listed.select("ko_timestamp").distinct().select(_window_hours(window))
-    return likely_listed(prefilter(flows, _flow_hour(), hours), listed)
+    kickoffs = control_values(listed, "ko_timestamp")
+    return likely_listed(flows_near_kickoffs(flows, kickoffs, window), listed)
 
 
 def _join_windows(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:
@@ -184,9 +189,10 @@ def _join_windows(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> D
     from being compared with the kick-offs of other days.
     """
     start, end = analysis_bounds("ko_timestamp", window)
+    hours = F.sequence(period_number(start, HOUR_SECONDS), period_number(end, HOUR_SECONDS))
     return (
         flows.withColumn("hour", _flow_hour())
-        .join(listed.select(*LISTING, _window_hours(window).alias("hour")), ["ip", "hour"])
+        .join(listed.select(*LISTING, F.explode(hours).alias("hour")), ["ip", "hour"])
         .where((F.col("first_switched") >= start) & (F.col("first_switched") < end))
         .where(F.col("partition_date").between(utc_date(start), utc_date(end)))
         .drop("hour")

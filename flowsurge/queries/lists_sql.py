@@ -199,3 +199,26 @@ reachable AS (
 )
 SELECT ip, min(other) AS ring, count(*) AS ring_size FROM reachable GROUP BY ip
 """
+
+SUSPICION_SPREAD = rf"""
+WITH RECURSIVE sent AS (
+    SELECT DISTINCT ipv4_src_addr AS ip, src_asn FROM flows
+    WHERE ipv6_src_addr = '::' AND contains(ipv4_src_addr, '.')
+), members AS (
+    SELECT ip, regexp_replace(ip, '\.[^.]*$', '.') AS shared FROM sent
+    UNION
+    SELECT ip, src_asn::VARCHAR FROM sent WHERE src_asn IS NOT NULL
+), scores AS (
+    SELECT DISTINCT ip, ip IN (SELECT ip FROM ({CURRENT_LISTS})) AS listed, 0 AS pass,
+           NULL::DOUBLE AS score
+    FROM sent
+    UNION ALL
+    SELECT ip, listed, pass + 1, (listed::DOUBLE + avg(level)) / 2
+    FROM (
+        SELECT *, avg(coalesce(score, listed::DOUBLE)) OVER (PARTITION BY shared) AS level
+        FROM scores JOIN members USING (ip) WHERE pass < 10
+    )
+    GROUP BY ip, listed, pass
+)
+SELECT ip, listed, score FROM scores WHERE pass = 10
+"""

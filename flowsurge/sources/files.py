@@ -70,6 +70,8 @@ class FileStore:
                 fields = footer.getFileMetaData().getSchema()
                 return [fields.getFieldName(index) for index in range(fields.getFieldCount())]
         for entry in self.children(path):
+            if entry.is_file and entry.size == 0:
+                continue
             if columns := self.parquet_columns(entry.path):
                 return columns if entry.is_file else [*columns, entry.name.partition("=")[0]]
         return None

@@ -1,7 +1,10 @@
+from collections import Counter
+
 from flowsurge.operators import quality, rollup
 from flowsurge.periods import DayRange
 from flowsurge.plans import late_flows
 from flowsurge.plans.daily import run_rollup
+from flowsurge.sources.warehouse import Warehouse
 from tests.builders import (
     DAY,
     IDLE_ROUTER,
@@ -86,6 +89,15 @@ def test_one_day_takes_its_late_flows_and_none_of_its_neighbours():
     ]
 
 
+def test_the_rollup_is_the_same_however_days_and_rows_are_split(spark, data_dir):
+    tables = Warehouse(spark, data_dir)
+    whole = rollup.daily_ip_traffic(tables.flows, tables)
+    shuffled = tables.flows.repartition(5, "in_bytes")
+    parts = [DayRange(last=day(-1)), DayRange.single(DAY), DayRange(first=day(1))]
+    pieces = [rollup.daily_ip_traffic(shuffled, tables, days).collect() for days in parts]
+    assert Counter(whole.collect()) == Counter(row for piece in pieces for row in piece)
+
+
 def test_a_rerun_replaces_only_its_own_days(tmp_path):
     three_days = [flow(at("12:00", offset), A, TWO_GBPS) for offset in range(3)]
     run_rollup(warehouse(three_days), str(tmp_path))

@@ -70,6 +70,7 @@ def test_a_prefilter_keeps_every_wanted_row_even_when_full(skewed, monkeypatch,
         lambda rows: match_traffic.listed_ips_only(rows, listed({KICKOFF: [A, B]})),
         fill_missing_asn,
     ],
+    ids=["evidence", "listed", "repair"],
 )
 def test_joins_of_raw_flows_split_a_huge_group_of_copies(settings, as_if_large, keep_raw_flows):
     settings(
@@ -103,7 +104,8 @@ def test_jobs_read_only_the_ingestion_days_they_need(spark, tmp_path, capsys):
 
     rollup = plan_of(daily_ip_traffic(stored, warehouse(), DayRange.single(DAY)), capsys)
     assert re.search(r"PartitionFilters: .*>= 2021-04-12.*<= 2021-04-13", rollup)
-    around = plan_of(match_traffic.flows_of_kickoff_days(stored, [KICKOFF]), capsys)
+    traffic = match_traffic.match_ip_traffic(stored, listed({KICKOFF: [A]}), warehouse())
+    around = plan_of(traffic, capsys)
     assert re.search(r"PartitionFilters: .* = 2021-04-12", around)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(first_switched", around)
 
