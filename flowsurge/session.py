@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowsurge.sources.files import FileStore, literal_pattern
+
 # Settings that cannot be changed once a session has started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,6 +31,9 @@ RUNTIME_DEFAULTS = {
     ),
 }
 
+# Once a work table is written, nothing reads the shuffles behind it again.
+WORK_TABLE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Days, kick-offs and list files steer the jobs. Decades of them stay far below this.
 MAX_CONTROL_ROWS = 100_000
 
@@ -50,6 +56,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`apply_defaults`, for the length of a ``with`` block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -66,8 +83,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is put there goes when the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/work-{uuid.uuid4().hex}"
+    FileStore(spark).make_temporary_folder(folder)
+    return f"{folder}/{label}"
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -78,6 +97,18 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def work_table(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialise`, but as Parquet, which suits large or wide intermediate results.
+
+    Readers then skip the columns that they do not need, and Spark plans joins by the true size.
+    """
+    spark = frame.sparkSession
+    path = new_work_folder(spark, label)
+    with defaults_applied(spark, WORK_TABLE_SETTINGS):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(literal_pattern(path))
+
+
 def control_rows(frame: DataFrame) -> list[Row]:
     """The rows of a frame that has one per day, kick-off or file. Timestamps come back in UTC.
 

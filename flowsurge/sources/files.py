@@ -100,6 +100,18 @@ class FileStore:
         context = contexts.getFileContext(system.getUri(), self._conf)
         context.rename(self._path(source), self._path(target), options)
 
+    def make_temporary_folder(self, folder: str) -> None:
+        """Make a new folder that is removed when the application ends.
+
+        Raises:
+            FileExistsError: If the path is taken. Only what was made here is ever removed.
+        """
+        if self.exists(folder):
+            raise FileExistsError(f"{folder} exists")
+        system = self._system(folder)
+        system.mkdirs(self._path(folder))
+        system.deleteOnExit(self._path(folder))
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in ``parent`` that lasts as long as the ``with`` block."""
