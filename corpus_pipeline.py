@@ -40,8 +40,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, their number, and the text that they decode to."""
-    codec = BpeCodec(spark, tokenizer_path(WORD_TOKENIZER))
-    return codec.decode(codec.encode(docs)).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = BpeCodec(spark, tokenizer_path(WORD_TOKENIZER)).round_trip(docs)
+    return encoded.drop("token_bytes").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

@@ -20,6 +20,8 @@ from flowsurge.llm.words import offsets_of
 # Each Python worker remembers the paths of this many words, of up to this many characters.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 1 << 19, 32
 
+ROUND_TRIP = "struct<token_ids: array<int>, token_bytes: binary, decoded: string>"
+
 
 class BpeCodec:
     """A ``tokenizer.json`` file of a byte-level BPE, compiled once and broadcast.
@@ -39,15 +41,12 @@ class BpeCodec:
         word_end = model["end_of_word_suffix"] or ""
         automaton = TokenAutomaton(model["vocab"], model["merges"], word_end)
         splitter = Splitter(tokenizer)
-        self._encoder = spark.sparkContext.broadcast(_Encoder(splitter, automaton))
-
         labels = {
             token: unspell(name) if decoder and name not in splitter.special_ids else name.encode()
             for name, token in tokenizer.get_vocab().items()
         }
-        by_id = pa.array(map(labels.get, range(max(labels) + 1)), pa.large_binary())
-        self._labels = spark.sparkContext.broadcast(by_id)
-        self._separator = b"" if decoder else b" "
+        self._encoder = spark.sparkContext.broadcast(_Encoder(splitter, automaton))
+        self._decoder = spark.sparkContext.broadcast(_Decoder(labels, b"" if decoder else b" "))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of each whole ``text``; null and empty texts have none.
@@ -55,14 +54,8 @@ class BpeCodec:
         Nothing is added, cut or padded. A special string in a text becomes its own token.
         """
         encoder = self._encoder
-
-        def encode(texts: pa.Array) -> pa.Array:
-            paths = [encoder.value.encode(text) for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(paths), np.intc)
-            offsets = offsets_of([len(path) // ids.itemsize for path in paths])
-            return pa.ListArray.from_arrays(offsets, ids)
-
-        return docs.withColumn("token_ids", batch_column(encode, "array<int>", whole_text()))
+        ids = batch_column(lambda texts: encoder.value.encode(texts), "array<int>", whole_text())
+        return docs.withColumn("token_ids", ids)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``: the labels of the arcs that the ``token_ids`` name.
@@ -71,18 +64,42 @@ class BpeCodec:
         spellings of the tokens with spaces between them. Special tokens are kept, null and unknown
         ids are skipped, and a null list gives the empty text.
         """
-        labels, separator = self._labels, pa.scalar(self._separator, pa.large_binary())
+        decoder = self._decoder
+        decoded = batch_column(lambda paths: decoder.value.decode(paths), "string", "token_ids")
+        return encoded.withColumn("decoded", decoded)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """:meth:`encode` and :meth:`decode` in one Python worker instead of two.
+
+        This also adds ``token_bytes``: the ids as little-endian 32-bit integers, as trainers read.
+        """
+        encoder, decoder = self._encoder, self._decoder
+        names = ["token_ids", "token_bytes", "decoded"]
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            paths = encoder.value.encode(texts)
+            packed = [path.values.to_numpy().astype("<u4").tobytes() for path in paths]
+            return pa.StructArray.from_arrays([paths, packed, decoder.value.decode(paths)], names)
+
+        trip = batch_column(both_ways, ROUND_TRIP, whole_text())
+        return docs.withColumns({name: trip[name] for name in names})
+
+
+class _Decoder:
+    """The label of every token id, and what to put between two labels."""
 
-        def decode(lists: pa.Array) -> list[str]:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            emitted = labels.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels.value))))
-            known_before = offsets_of(emitted.is_valid().to_numpy(zero_copy_only=False))
-            offsets = known_before[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-            paths = pa.ListArray.from_arrays(offsets, emitted.drop_null())
-            texts = pc.binary_join(paths, separator).to_pylist()
-            return [text.decode(errors="replace") for text in texts]
+    def __init__(self, labels: dict[int, bytes], separator: bytes) -> None:
+        self._labels = pa.array(map(labels.get, range(max(labels) + 1)), pa.large_binary())
+        self._separator = pa.scalar(separator, pa.large_binary())
 
-        return encoded.withColumn("decoded", batch_column(decode, "string", "token_ids"))
+    def decode(self, paths: pa.Array) -> list[str]:
+        ids = paths.flatten().fill_null(-1).to_numpy()
+        emitted = self._labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._labels))))
+        known_before = offsets_of(emitted.is_valid().to_numpy(zero_copy_only=False))
+        offsets = known_before[offsets_of(paths.value_lengths().fill_null(0).to_numpy())]
+        labels = pa.ListArray.from_arrays(offsets, emitted.drop_null())
+        texts = pc.binary_join(labels, self._separator).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
 
 
 class _Encoder(dict):
@@ -91,8 +108,11 @@ class _Encoder(dict):
     def __init__(self, splitter: Splitter, automaton: TokenAutomaton) -> None:
         self._splitter, self._automaton = splitter, automaton
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self._splitter.split(text)))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        split = map(self._splitter.split, texts.to_pylist())
+        paths = [b"".join(map(self.__getitem__, words)) for words in split]
+        ids = np.frombuffer(b"".join(paths), np.intc)
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, paths))) // ids.itemsize, ids)
 
     def __missing__(self, word: str) -> bytes:
         special = self._splitter.special_ids

@@ -3,14 +3,11 @@
 Tokenizer files are looked for in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsurge.llm.batches import batch_column
 from flowsurge.llm.bpe import BpeCodec
 from flowsurge.llm.credentials import STRONG_KINDS, find_credentials
 from flowsurge.llm.decontamination import find_leaks
@@ -93,14 +90,10 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the decoded text."""
     codec = BpeCodec(spark, tokenizer_path(WORD_TOKENIZER))
-
-    def digests(lists: pa.Array) -> list[str]:
-        return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-
-    return codec.decode(codec.encode(read_table(spark, sf_dir, "documents"))).select(
+    return codec.round_trip(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_column(digests, "string", "token_ids").alias("ids_sha256"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

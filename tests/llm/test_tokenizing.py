@@ -87,8 +87,10 @@ def test_encoding_and_decoding_equal_the_library(spark, name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     codec = BpeCodec(spark, tokenizer_path(name))
     texts = [*ODD_TEXTS, "twice", "twice", *jumbled_texts(3_000)]
-    rows = codec.decode(codec.encode(documents((None, text) for text in texts))).collect()
+    docs = documents((None, text) for text in texts)
+    rows = codec.decode(codec.encode(docs)).collect()
     assert [row.text for row in rows] == texts
+    assert codec.round_trip(docs).drop("token_bytes").collect() == rows
     for row in rows:
         assert row.token_ids == library_ids(tokenizer, row.text)
         assert row.decoded == tokenizer.decode(row.token_ids, skip_special_tokens=False)
@@ -101,11 +103,13 @@ def test_encoding_and_decoding_equal_the_library(spark, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "broadcast_size"), [(BYTE_TOKENIZER, 0), (BYTE_TOKENIZER, 200), (WORD_TOKENIZER, 10**6)]
+    ("name", "broadcast_size"),
+    [(BYTE_TOKENIZER, 0), (BYTE_TOKENIZER, 200), (WORD_TOKENIZER, 10**6)],
 )
 def test_counts_equal_the_library_however_much_is_broadcast(name, broadcast_size):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    rows = [*enumerate([*ODD_TEXTS, *jumbled_texts(500)]), (3, ODD_TEXTS[3]), (3, "x"), (None, "y z")]
+    rows = [*enumerate([*ODD_TEXTS, *jumbled_texts(500)])]
+    rows += [(3, ODD_TEXTS[3]), (3, "x"), (None, "y z")]
     counted = count_tokens(documents(rows), tokenizer_path(name), broadcast_size)
     assert bag(counted) == Counter(
         (doc_id, len((text or "").encode()), len(library_ids(tokenizer, text)))
