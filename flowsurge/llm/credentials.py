@@ -42,6 +42,7 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _BASE64 = "[A-Za-z0-9+/_-]"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{1,252}[A-Za-z0-9](?::[0-9]{2,5})?"
+_SERVICES = "amqps?|ftps?|ldaps?|mongodb|mysql|postgres(?:ql)?|rediss?|smtps?|ssh"
 _MIXED = "".join(f"(?={_BASE64}*?[{letters}])" for letters in ("A-Z", "a-z", "0-9"))
 
 # Reported wherever they occur.
@@ -72,7 +73,7 @@ WEAK_PARTS = (
         "endpoint",
         ENDPOINT,
         rf"(?i)(?:(?:host(?:name)?|server|endpoint){_IS}(?:[a-z]{{2,16}}://)?"
-        r"|(?:amqps?|ftps?|ldaps?|mongodb|mysql|postgres(?:ql)?|rediss?|smtps?|ssh)://(?![^\s/@]*+@)"
+        rf"|(?:{_SERVICES})://(?![^\s/@]*+@)"
         r"|https?://(?=api[.-])"
         rf"|@(?<=://[^\s/@]{{1,257}}@))({_HOST})",
         1,
@@ -144,7 +145,7 @@ def _reported(docs: DataFrame, reach: int) -> DataFrame:
     """The strong parts, and the weak ones that have a complement."""
     if reach < 1:
         raise ValueError("The reach must be at least one character")
-    found = _locate(keyed_texts(docs), [*STRONG_PARTS, *WEAK_PARTS, SCOPE_DIVIDER])
+    found = _locate(_search(keyed_texts(docs)))
     dividers = F.count_if(F.col("role") == DIVIDER).over(Window.partitionBy("row").orderBy("start"))
     parts = work_table(found.withColumn("scope", dividers).where(F.col("role") != DIVIDER), "parts")
     is_strong = F.col("kind").isin(STRONG_KINDS)
@@ -169,7 +170,24 @@ def _reported(docs: DataFrame, reach: int) -> DataFrame:
     return parts.where(is_strong).unionByName(linked.drop("stretch").distinct())
 
 
-def _locate(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
+def _search(texts: DataFrame) -> DataFrame:
+    """Each text once per kind of part that it holds, with the part's fields and its ``matches``.
+
+    What matters only beside a secret is looked for only in the texts that have one.
+    """
+    always = [*STRONG_PARTS, *(part for part in WEAK_PARTS if part.role == SECRET)]
+    context = [part for part in (*WEAK_PARTS, SCOPE_DIVIDER) if part not in always]
+    found = F.col("found")
+    secrets = [found[index].matches for index, part in enumerate(always) if part.role == SECRET]
+    with_context = F.when(sum(map(F.size, secrets)) > 0, F.concat(found, _matches(context)))
+    return (
+        texts.withColumn("found", _matches(always))
+        .select("row", "text", F.inline(with_context.otherwise(found)))
+        .where(F.size("matches") > 0)
+    )
+
+
+def _locate(searched: DataFrame) -> DataFrame:
     """One row per match, with its ``kind``, ``role``, ``start``, ``value_start`` and ``end``.
 
     Spark gives the matches and the gaps between them but no positions, so their lengths are summed.
@@ -182,9 +200,7 @@ def _locate(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     )
     in_order, end = Window.partitionBy("row", "kind").orderBy("pos"), F.col("end")
     return (
-        texts.select("row", "text", F.inline(F.array(*map(_search, parts))))
-        .where(F.size("matches") > 0)
-        .select("row", "kind", "role", "min_length", F.posexplode(lengths))
+        searched.select("row", "kind", "role", "min_length", F.posexplode(lengths))
         .select("row", "kind", "role", "min_length", "pos", "col.*")
         .distinct()
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_order))
@@ -194,10 +210,13 @@ def _locate(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     )
 
 
-def _search(part: Part) -> Column:
-    """A part's description together with its ``matches`` in the text."""
-    matches = F.regexp_extract_all("text", F.lit(part.pattern), 0).alias("matches")
-    return F.struct(*(F.lit(value).alias(name) for name, value in part._asdict().items()), matches)
+def _matches(parts: Sequence[Part]) -> Column:
+    def described(part: Part) -> Column:
+        fields = [F.lit(value).alias(name) for name, value in part._asdict().items()]
+        matches = F.regexp_extract_all("text", F.lit(part.pattern), 0)
+        return F.struct(*fields, matches.alias("matches"))
+
+    return F.array(*map(described, parts))
 
 
 def _lengths(texts: Column) -> Column:

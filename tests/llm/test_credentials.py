@@ -30,7 +30,10 @@ LINKS = {
     "ordinary link": (f"https://www.example.test/ {OPAQUE}", []),
     "other paragraph": ("user=ann\n \npwd=abcd", []),
     "other section": ("[a]\nuser=ann\n[b]\npwd=abcd", []),
-    "just in reach": (f"user=ann{' ' * 200}pwd=abcd", [("user", "user=ann"), ("password", "pwd=abcd")]),
+    "just in reach": (
+        f"user=ann{' ' * 200}pwd=abcd",
+        [("user", "user=ann"), ("password", "pwd=abcd")],
+    ),
     "just out of reach": (f"user=ann{' ' * 201}pwd=abcd", []),
     "strong secret": (
         "😀 login:bo token=zzzzzzzzzzzz",
@@ -40,7 +43,8 @@ LINKS = {
 
 
 def strong_spans(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = f"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     searches = [(f"(?ai){assignment}", 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     spans = [
         (kind, *match.span())
