@@ -16,8 +16,8 @@ from flowsurge.session import apply_defaults
 
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 CORPUS_DEFAULTS = {
-    # The arrays made from a batch of text are some fifty times its size.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    # The arrays made from a batch of text are some fifty times its size, and should stay in cache.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 LIBRARY_HOME = str(Path(__file__).parents[2])

@@ -154,7 +154,7 @@ def train_deobfuscator(docs: DataFrame) -> Deobfuscator:
         counts = np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in batches:
             codes, _ = code_points(lower_case(batch["text"]))
-            counts += np.bincount(_grams(_symbol_table()[codes]), minlength=len(counts))
+            np.add.at(counts, _grams(_symbol_table()[codes]), 1)
         yield {"gram": np.flatnonzero(counts), "count": counts[counts > 0]}
 
     texts = docs.select(whole_text().alias("text"))
