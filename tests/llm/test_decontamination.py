@@ -53,7 +53,8 @@ def test_exact_edited_and_partial_copies_are_found_and_chance_overlaps_are_not()
             (11, ""),
         ]
     )
-    items = benchmark((0, ITEM), (0, ITEM), (1, OTHER_ITEM), (None, SHORT_ITEM), (3, None), (4, [""]))
+    odd_items = [(0, ITEM), (None, SHORT_ITEM), (3, None), (4, [""])]
+    items = benchmark((0, ITEM), (1, OTHER_ITEM), *odd_items)
     leaks = {(row.doc_id, row.item_id): row for row in find_leaks(docs, items).collect()}
     assert {pair: row.score for pair, row in leaks.items()} == {
         (1, 0): 30,

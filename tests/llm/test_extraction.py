@@ -32,17 +32,21 @@ PAGES = {
         f"Flood\n{ARTICLE}",
     ),
     "references, inline tags and white space": (
-        "<P> Fish &amp;\n\t<b>chi</b>ps&#33; <a href='x>y'>See</a> &lt;p&gt; &amp;lt; 1 < 2 &#x1F600;",
+        "<P> Fish &amp;\n\t<b>chi</b>ps&#33; <a href='x>y'>See</a> &lt;p&gt; &amp;lt; 1 < 2 "
+        "&#x1F600;",
         "Fish & chips! See <p> &lt; 1 < 2 😀",
     ),
-    "unclosed and stray tags": ("<article><p><b>One.<br><p>Two.</span></p></p><p>Three.", "One.\nTwo.\nThree."),
+    "unclosed and stray tags": (
+        "<article><p><b>One.<br><p>Two.</span></p></p><p>Three.",
+        "One.\nTwo.\nThree.",
+    ),
     "scripts, comments and hidden text": (
         '<script>a="</p><p>x"</script><!-- <p>y</p> --><p hidden>z</p>'
         f'<p style="display: none">z</p>{BODY}<script>never closed',
         ARTICLE,
     ),
     "wrapper named after its sidebar": (f'<div class="has-sidebar">{BODY}</div>', ARTICLE),
-    "equal paths": ("<div class=a>Same, here.</div><div class=b>Same, here.</div>", "Same, here.\nSame, here."),
+    "equal paths": ("<div class=a>Same.</div><div class=b>Same.</div>", "Same.\nSame."),
     "only furniture": (f'<nav>{MENU}</nav><div class="ad">Buy, now.</div>{MENU}', ""),
     "very long": (BODY * 20_000, "\n".join([ARTICLE] * 20_000)),
     "very deep": ("<div><span>" * 30_000 + FIRST + "</i></table>" * 30_000, FIRST),

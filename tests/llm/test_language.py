@@ -72,7 +72,8 @@ def test_only_accepted_documents_stay_with_their_columns(model):
 
 def test_empty_tables(model):
     assert identify_languages(pages([]), model).isEmpty()
-    found = identify_languages(pages([(1, ENGLISH, None, None)]), train_language_model(examples([])))
+    untrained = train_language_model(examples([]))
+    found = identify_languages(pages([(1, ENGLISH, None, None)]), untrained)
     assert found.first() == (1, "und", 1, False)
 
 

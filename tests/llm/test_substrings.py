@@ -73,7 +73,8 @@ def test_a_passage_needs_a_whole_window_and_the_rest_keeps_its_spacing():
         (4, ""),
     ]
     results = remove_repeated_passages(documents(rows)).orderBy("doc_id").collect()
-    assert [row.text for row in results] == [rows[0][1], "Before.\n\nAfter \xa0 it.", rows[2][1], ""]
+    remainder = "Before.\n\nAfter \xa0 it."
+    assert [row.text for row in results] == [rows[0][1], remainder, rows[2][1], ""]
     assert [row.spans for row in results] == [[], [(1, 51)], [], []]
 
 
