@@ -11,6 +11,8 @@ from flowsurge.settings import BUCKET_MINUTES, BUCKET_SECONDS
 
 DAY_SECONDS = 86_400
 HOUR_SECONDS = 3_600
+# The first microsecond of the year 1 and the last of the year 9999, counted from the epoch.
+CALENDAR_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:
@@ -36,6 +38,13 @@ def add_minutes(instant: Column | str, minutes: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + minutes * 60_000_000)
 
 
+def within_calendar(instant: Column | str) -> Column:
+    """The instant; beyond the years 1 to 9999, which Python can hold, the nearest within them."""
+    micros, (first, last) = F.unix_micros(instant), CALENDAR_MICROS
+    nearest = F.when(micros < first, first).when(micros > last, last).otherwise(micros)
+    return F.timestamp_micros(nearest)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of the instant."""
     return F.date_from_unix_date(period_number(instant, DAY_SECONDS).cast("int"))

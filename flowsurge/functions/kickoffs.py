@@ -11,7 +11,7 @@ from flowsurge.settings import BUCKET_MINUTES, DEFAULT_RULE, DEFAULT_WINDOW, Mat
 
 CLOCK_TIME = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 # Address lists are named ips_YYYYMMDD_HHMM_ZONE.csv; ZONE is UTC, Z or an offset such as +0100.
-LIST_NAME = r"\Aips_(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)_(UTC|Z|[+-]\d{4})\.csv\z"
+LIST_NAME = r"ips_(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)_(UTC|Z|[+-]\d{4})\.csv"
 
 BASELINE, MATCH, NEITHER = "baseline", "match", "neither"
 
@@ -24,9 +24,9 @@ def fixture_kickoff(day: Column, ko_time: Column) -> Column:
 def kickoff_from_name(file_name: Column, pattern: str = LIST_NAME) -> Column:
     """The kick-off that a list's file name carries; null without a real time and a zone.
 
-    The groups of ``pattern`` are the year, month, day, hour, minute and zone.
+    ``pattern`` must match the whole name. Its groups are year, month, day, hour, minute and zone.
     """
-    return clock.parse_instant(file_name, pattern, "$1-$2-$3T$4:$5:00$6")
+    return clock.parse_instant(file_name, rf"\A(?:{pattern})\z", "$1-$2-$3T$4:$5:00$6")
 
 
 def ip_list_name(kickoff: Column | str) -> Column:

@@ -6,10 +6,10 @@ is *rising* if that difference is large, and enough rising slots near a kick-off
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsurge.functions.clock import minute_of_day, slot_of_clock, slot_start
+from flowsurge.functions.clock import minute_of_day, slot_start
 from flowsurge.functions.kickoffs import kickoff_slot_bounds
 from flowsurge.functions.vectors import (
     count_above,
@@ -21,9 +21,7 @@ from flowsurge.functions.vectors import (
     shift_series,
 )
 from flowsurge.operators.fixtures import kickoffs_by_date, on_match_days
-from flowsurge.operators.ranking import number_rows
-from flowsurge.operators.rollup import heavy_hitters
-from flowsurge.operators.series import IP_DAY, RATE_DECIMALS, day_vectors, top_talkers
+from flowsurge.operators.series import IP_DAY, RATE_DECIMALS, day_vectors, heavy_vectors
 from flowsurge.session import materialise
 from flowsurge.settings import DEFAULT_RULE, SurgeRule
 
@@ -97,28 +95,50 @@ def examine(
 
     Dates without a kick-off are dropped before anything is shuffled.
     """
+    vectors = heavy_vectors(on_match_days(traffic, F.col("bf_date"), kickoffs), rule)
+    return examine_vectors(vectors, kickoffs, rule, grid)
+
+
+def examine_vectors(
+    vectors: DataFrame, kickoffs: DataFrame, rule: SurgeRule = DEFAULT_RULE, grid: Grid = "dense"
+) -> DataFrame:
+    """:func:`examine` for traffic that is already in the form of day vectors."""
     if grid not in ("dense", "observed"):
         raise ValueError(f"Unknown grid {grid!r}; use 'dense' or 'observed'")
-    traffic = on_match_days(traffic, F.col("bf_date"), kickoffs)
-    vectors = top_talkers(traffic, rule)
     if grid == "observed":
-        vectors = _on_observed_times(vectors, heavy_hitters(traffic, rule.min_gbps_day))
-    pairs = vectors.join(kickoffs_by_date(kickoffs), "bf_date")
+        vectors = _on_observed_times(vectors)
+    talkers = vectors.where(F.col("peak_gbps") > rule.min_peak_gbps)
+    pairs = talkers.join(kickoffs_by_date(kickoffs), "bf_date")
     return count_rising_slots(slots_in_match_window(pairs, rule, grid), rule)
 
 
+def flagged_only(examined: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:
+    """The ``ko_timestamp``, ``ip`` and ``rising_slots`` of the examined pairs that surged."""
+    surged = examined.where(is_flagged(F.col("rising_slots"), rule))
+    return surged.select("ko_timestamp", "ip", "rising_slots")
+
+
 def rank_detections(flagged: DataFrame) -> DataFrame:
-    """Add ``rank`` within each kick-off: most rising slots first, ties by address."""
-    return number_rows(flagged, [F.desc("rising_slots"), "ip"], "rank", within=["ko_timestamp"])
+    """Add ``rank`` within each kick-off: most rising slots first, ties by address.
+
+    No task sorts a whole kick-off. Addresses are numbered within pieces that share their count and
+    their first two octets, and only the sizes of the pieces are brought together. ``flagged`` is
+    read twice, so materialise it first if it is costly to compute.
+    """
+    piece = ["ko_timestamp", "rising_slots", "octets"]
+    pieces = flagged.withColumn("octets", F.regexp_extract("ip", r"\A(?:[^.]*\.?){2}", 0))
+    up_to_piece = Window.partitionBy("ko_timestamp").orderBy(F.desc("rising_slots"), "octets")
+    ahead = (F.sum("count").over(up_to_piece) - F.col("count")).alias("ahead")
+    offsets = pieces.groupBy(*piece).count().select(*piece, ahead)
+    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(*piece).orderBy("ip"))
+    return pieces.join(offsets, piece).select(*flagged.columns, rank.alias("rank"))
 
 
 def detect_ips(
     traffic: DataFrame, kickoffs: DataFrame, rule: SurgeRule = DEFAULT_RULE, grid: Grid = "dense"
 ) -> DataFrame:
     """The flagged addresses of every kick-off, with their ``rising_slots`` and ``rank``."""
-    flagged = examine(traffic, kickoffs, rule, grid).where(is_flagged(F.col("rising_slots"), rule))
-    # A sort reads its input twice, once to sample it, so the few flagged rows are stored first.
-    return rank_detections(materialise(flagged.select("ko_timestamp", "ip", "rising_slots")))
+    return rank_detections(materialise(flagged_only(examine(traffic, kickoffs, rule, grid), rule)))
 
 
 def window_scores(examined: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:
@@ -141,9 +161,11 @@ def window_scores(examined: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFr
     )
 
 
-def _on_observed_times(vectors: DataFrame, traffic: DataFrame) -> DataFrame:
-    axes = traffic.groupBy("bf_date").agg(
-        F.sort_array(F.collect_set(slot_of_clock("bf_time"))).alias("axis")
+def _on_observed_times(vectors: DataFrame) -> DataFrame:
+    axes = (
+        vectors.select("bf_date", F.explode("slots").alias("slot"))
+        .groupBy("bf_date")
+        .agg(F.sort_array(F.collect_set("slot")).alias("axis"))
     )
     observed = once(F.col("gbps"), lambda day: F.transform("axis", lambda slot: F.get(day, slot)))
     return vectors.join(axes, "bf_date").withColumn("gbps", observed).drop("axis")

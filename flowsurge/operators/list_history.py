@@ -20,7 +20,7 @@ KICKOFF_SEQUENCE = schema(place=LONG, ko_timestamp=TIMESTAMP, previous_ko=TIMEST
 
 def kickoff_sequence(kickoffs: DataFrame) -> DataFrame:
     """Each kick-off with its ``place`` in time order and the ``previous_ko``."""
-    instants = control_values(kickoffs, "ko_timestamp")
+    instants = control_values(kickoffs, F.unix_micros("ko_timestamp"))
     rows = zip(range(len(instants)), instants, [None, *instants], strict=False)
     return control_frame(kickoffs.sparkSession, rows, KICKOFF_SEQUENCE)
 

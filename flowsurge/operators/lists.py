@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions.addresses import is_ipv4
-from flowsurge.functions.kickoffs import kickoff_from_name
+from flowsurge.functions.kickoffs import LIST_NAME, kickoff_from_name
 from flowsurge.functions.volumes import or_zero
 
 UPLOAD = ["file_name", "uploaded_at"]
@@ -23,9 +23,9 @@ def holds_address(line: Column) -> Column:
     return (line != LIST_HEADER) & (F.trim(line) != "")
 
 
-def with_kickoff(uploads: DataFrame) -> DataFrame:
+def with_kickoff(uploads: DataFrame, name_pattern: str = LIST_NAME) -> DataFrame:
     """Add the ``ko_timestamp`` that ``file_name`` carries; null if the name is not valid."""
-    return uploads.withColumn("ko_timestamp", kickoff_from_name(F.col("file_name")))
+    return uploads.withColumn("ko_timestamp", kickoff_from_name(F.col("file_name"), name_pattern))
 
 
 def valid_uploads(lines: DataFrame) -> DataFrame:

@@ -7,47 +7,52 @@ ingestion days that a kick-off's window touches.
 times, so materialise it first if it is costly to compute.
 """
 
-from collections.abc import Collection
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsurge import schemas
 from flowsurge.functions.addresses import recode_analyse, vpn_flag
-from flowsurge.functions.clock import HOUR_SECONDS, floor_to_bucket, period_number, utc_date
+from flowsurge.functions.clock import (
+    DAY_SECONDS,
+    HOUR_SECONDS,
+    floor_to_bucket,
+    period_number,
+    utc_date,
+)
 from flowsurge.functions.kickoffs import analysis_bounds, phase_of
 from flowsurge.functions.volumes import sampled_gigabits, summed_bytes
 from flowsurge.operators.flows import Lookups, flagged_routers, flagged_routers_only, join_scale
 from flowsurge.operators.joins import keep_matches, mark_matches, prefilter
-from flowsurge.periods import DayRange, as_utc
 from flowsurge.session import control_values
-from flowsurge.settings import DEFAULT_WINDOW, MatchWindow
+from flowsurge.settings import BUCKET_SECONDS, DEFAULT_WINDOW, MatchWindow
 
 LISTING = ["ko_timestamp", "ip"]
 
 
 def flows_near_kickoffs(
-    flows: DataFrame, kickoffs: Collection[datetime], window: MatchWindow = DEFAULT_WINDOW
+    flows: DataFrame, kickoffs: DataFrame, window: MatchWindow = DEFAULT_WINDOW, late: bool = False
 ) -> DataFrame:
-    """The flows of the hours and ingestion days that the kick-offs' windows touch.
+    """The flows of the hours that the buckets of the kick-offs' windows touch.
 
-    The bounds are literals, so other partitions and row groups are not read at all.
+    Unless ``late`` flows are wanted, they must also have been ingested on a day of such a window.
+    The bounds are literals, so other partitions and row groups are not read at all. They are worked
+    out in epoch seconds, because a list's name may hold any date.
     """
-    if not kickoffs:
+    seconds = control_values(kickoffs, F.unix_seconds("ko_timestamp"))
+    if not seconds:
         return flows.where(F.lit(False))
-    before, after = timedelta(minutes=window.baseline_start), timedelta(minutes=window.match_end)
-    periods = sorted((as_utc(kickoff) + before, as_utc(kickoff) + after) for kickoff in kickoffs)
-    days, hours = set(), set()
-    for start, end in periods:
-        days.update(DayRange(start.date(), end.date()).days())
-        first, last = (int(bound.timestamp() // HOUR_SECONDS) for bound in (start, end))
-        hours.update(range(first, last + 1))
-    return flows.where(
-        F.col("partition_date").isin(sorted(days))
-        & F.col("first_switched").between(periods[0][0], periods[-1][1])
-        & _flow_hour().isin(sorted(hours))
-    )
+    before, after = 60 * window.baseline_start, 60 * window.match_end + BUCKET_SECONDS
+
+    def touched(length: int) -> list[int]:
+        spans = (range((at + before) // length, (at + after) // length + 1) for at in seconds)
+        return sorted(set().union(*spans))
+
+    bounds = (F.timestamp_seconds(F.lit(at)) for at in (seconds[0] + before, seconds[-1] + after))
+    near = F.col("first_switched").between(*bounds) & _flow_hour().isin(touched(HOUR_SECONDS))
+    if late:
+        return flows.where(near)
+    days = [F.date_from_unix_date(F.lit(number)) for number in touched(DAY_SECONDS)]
+    return flows.where(F.col("partition_date").isin(days) & near)
 
 
 def likely_listed(flows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -133,7 +138,8 @@ def order_match_traffic(match_traffic: DataFrame) -> DataFrame:
 
 def missing_ips(listed: DataFrame, match_traffic: DataFrame) -> DataFrame:
     """The listings that have no row in ``match_traffic``."""
-    return listed.select(*LISTING).join(match_traffic, LISTING, "left_anti")
+    seen = match_traffic.select(*LISTING).distinct()
+    return listed.select(*LISTING).join(seen, LISTING, "left_anti")
 
 
 def explain_missing_ips(
@@ -178,8 +184,7 @@ def _flow_hour() -> Column:
 
 def _candidates(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:
     """Thin the flows by hour and address while they are being scanned."""
-    kickoffs = control_values(listed, "ko_timestamp")
-    return likely_listed(flows_near_kickoffs(flows, kickoffs, window), listed)
+    return likely_listed(flows_near_kickoffs(flows, listed, window), listed)
 
 
 def _join_windows(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:

@@ -44,10 +44,10 @@ def split_phases(buckets: DataFrame, window: MatchWindow = DEFAULT_WINDOW) -> Da
     return buckets.withColumn("phase", phase_of("timestamp", "ko_timestamp", window))
 
 
-def attach_noise(
+def measure_excess(
     buckets: DataFrame, source: str = "ip", window: MatchWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """The in-match buckets with their source's noise, and ``piracy_gigabits`` above that.
+    """Add each bucket's ``phase``, its source's noise, and ``piracy_gigabits`` above that.
 
     Noise is the mean over all buckets of the baseline, so those without traffic count as 0.
     """
@@ -56,12 +56,27 @@ def attach_noise(
     return (
         split_phases(buckets, window)
         .withColumn("noise_gigabits", or_zero(baseline) / window.baseline_buckets)
-        .where(F.col("phase") == MATCH)
         .withColumn("piracy_gigabits", excess)
-        .drop("phase")
     )
 
 
+def during_match(measures: DataFrame) -> DataFrame:
+    """The buckets that start during the match."""
+    return measures.where(F.col("phase") == MATCH).drop("phase")
+
+
+def attach_noise(
+    buckets: DataFrame, source: str = "ip", window: MatchWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The in-match buckets with their source's noise, and ``piracy_gigabits`` above that."""
+    return during_match(measure_excess(buckets, source, window))
+
+
+def listing_measures(match_traffic: DataFrame, window: MatchWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Every observed bucket of every listing, with the listing's attributes, noise and excess."""
+    return measure_excess(best_ip_attributes(merge_split_buckets(match_traffic)), window=window)
+
+
 def assemble_report(measures: DataFrame, weeks: DataFrame) -> DataFrame:
     """Add rates, season and game week. Kick-offs that ``weeks`` lacks drop out."""
     return (
@@ -76,12 +91,8 @@ def excess_traffic_report(
     match_traffic: DataFrame, calendar: DataFrame, window: MatchWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """One row per listing and observed in-match bucket, for kick-offs with one game week."""
-    return (
-        merge_split_buckets(match_traffic)
-        .transform(best_ip_attributes)
-        .transform(attach_noise, window=window)
-        .transform(assemble_report, game_weeks(calendar))
-    )
+    measures = listing_measures(match_traffic, window)
+    return assemble_report(during_match(measures), game_weeks(calendar))
 
 
 def excess_per_match(

@@ -33,19 +33,29 @@ def ip_series(traffic: DataFrame) -> DataFrame:
 
 
 def densify(series: DataFrame) -> DataFrame:
-    """One row per date and address: the zero-filled vector ``gbps`` and the observed peak."""
+    """One row per date and address: the zero-filled ``gbps``, its peak, and the ``slots`` seen."""
     points = F.collect_list(F.struct("slot", F.col("gbps").alias("value")))
+    gbps, slots = zero_filled(F.col("points")).alias("gbps"), F.col("points.slot").alias("slots")
     return (
         series.groupBy("ip", "bf_date")
         .agg(points.alias("points"), F.max("gbps").alias("peak_gbps"))
-        .select(*IP_DAY, zero_filled(F.col("points")).alias("gbps"), "peak_gbps")
+        .select(*IP_DAY, gbps, "peak_gbps", slots)
     )
 
 
+def heavy_vectors(traffic: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:
+    """The day vectors of all high-volume addresses.
+
+    Rates come one per slot and network, so summing them before the shuffle would save next to
+    nothing. One shuffle by date and address serves both steps.
+    """
+    rates = heavy_hitters(traffic, rule.min_gbps_day).dropna(subset=IP_DAY)
+    return densify(ip_series(rates.repartition(*IP_DAY)))
+
+
 def top_talkers(traffic: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:
     """The day vectors of the addresses that are busy enough for the detector to examine."""
-    vectors = densify(ip_series(heavy_hitters(traffic, rule.min_gbps_day)))
-    return vectors.where(F.col("peak_gbps") > rule.min_peak_gbps)
+    return heavy_vectors(traffic, rule).where(F.col("peak_gbps") > rule.min_peak_gbps)
 
 
 def day_vectors(traffic: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:

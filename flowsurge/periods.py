@@ -6,6 +6,8 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class DayRange:
@@ -51,6 +53,15 @@ def as_utc(instant: datetime) -> datetime:
     return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def from_micros(micros: int) -> datetime:
+    """The instant so long after the epoch; beyond the years 1 to 9999, the nearest within them."""
+    try:
+        return EPOCH + timedelta(microseconds=micros)
+    except OverflowError:
+        return as_utc(datetime.min if micros < 0 else datetime.max)
+
+
 def stamp(instant: datetime) -> str:
     """An instant as text that is safe in a path, like ``20210412T180000Z``."""
-    return f"{as_utc(instant):%Y%m%dT%H%M%S.%f}".removesuffix(".000000") + "Z"
+    utc = as_utc(instant)
+    return f"{utc.year:04}{utc:%m%dT%H%M%S.%f}".removesuffix(".000000") + "Z"

@@ -2,30 +2,35 @@
 
 import logging
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsurge.operators.detection import detect_ips
 from flowsurge.operators.fixtures import kickoffs_by_date, season_kickoffs
 from flowsurge.periods import DayRange
 from flowsurge.plans.match_day import traffic_of_days
 from flowsurge.schemas import DATE, LONG, STRING, schema
-from flowsurge.session import control_values
-from flowsurge.settings import DEFAULT_RULE, DEFAULT_SEASON, SurgeRule
+from flowsurge.session import control_rows, control_values
+from flowsurge.settings import DEFAULT_RULE, DEFAULT_SEASON, LATE_DAYS, SurgeRule
 from flowsurge.sources.tables import Journal, PartitionedTable, detection_table, traffic_table
 from flowsurge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FINISHED_DATES = schema(run_date=DATE, status=STRING, kickoffs=LONG)
+DONE, SKIPPED = "done", "skipped"
+DATE_STATUS = schema(run_date=DATE, status=STRING, kickoffs=LONG)
+# With the numbers of flows that had been ingested on the date, and on the days that it waits for.
+FINISHED_DATES = schema(DATE_STATUS, on_day=LONG, after_day=LONG)
 
 
 class Backfill:
     """The tables ``traffic`` and ``detections`` in a folder, and a journal of ``finished`` dates.
 
     A date enters the journal only after both tables hold its rows. Whatever an interrupted run
-    stored for other dates is replaced when they are done again.
+    stored for other dates is replaced when they are done again. A match day counts as unfinished
+    again when more flows have since been ingested for it, unless some of its flows have expired.
     """
 
     def __init__(
@@ -49,19 +54,22 @@ class Backfill:
         failure can cost. Dates without a kick-off are recorded as skipped.
         """
         days = DayRange(first, last)
-        finished = set(control_values(self.finished.read(), "run_date"))
-        pending = [day for day in days.days() if day not in finished]
+        ingested = self._ingested(days)
+        pending = self._unfinished(days, ingested)
         kickoffs = season_kickoffs(self.warehouse.season_fixtures, self.season, days)
         counts = Counter(kickoff.date() for kickoff in control_values(kickoffs, "ko_timestamp"))
 
-        self.finished.append([(day, "skipped", 0) for day in pending if not counts[day]])
+        def finish(dates: list[date], status: str) -> None:
+            self.finished.append([(day, status, counts[day], *ingested[day]) for day in dates])
+
+        finish([day for day in pending if not counts[day]], SKIPPED)
         match_days = [day for day in pending if counts[day]]
         for start in range(0, len(match_days), days_per_step):
             step = match_days[start : start + days_per_step]
             self.traffic.replace(traffic_of_days(self.warehouse, set(step), self.rule), step)
             detections = detect_ips(self.traffic.read(step), kickoffs, self.rule)
             self.detections.replace(kickoffs_by_date(detections), step)
-            self.finished.append([(day, "done", counts[day]) for day in step])
+            finish(step, DONE)
             log.info("Finished the match days from %s to %s", step[0], step[-1])
         return pending
 
@@ -72,8 +80,29 @@ class Backfill:
             return table.read().groupBy("bf_date").count().toDF("run_date", name)
 
         return (
-            self.finished.read()
+            self._last_entries()
+            .select(*DATE_STATUS.names)
             .join(stored(self.traffic, "traffic_rows"), "run_date", "left")
             .join(stored(self.detections, "detections"), "run_date", "left")
             .fillna(0)
         )
+
+    def _last_entries(self) -> DataFrame:
+        last = F.max(F.struct("on_day", "after_day", "status", "kickoffs")).alias("last")
+        return self.finished.read().groupBy("run_date").agg(last).select("run_date", "last.*")
+
+    def _ingested(self, days: DayRange) -> dict[date, tuple[int, int]]:
+        """For each date, the flows ingested on it, and on the days that it waits for."""
+        flows = self.warehouse.flows.where(days.extended(LATE_DAYS).covers(F.col("partition_date")))
+        sizes = Counter(dict(control_rows(flows.groupBy("partition_date").count())))
+        lags = [timedelta(lag + 1) for lag in range(LATE_DAYS)]
+        return {day: (sizes[day], sum(sizes[day + lag] for lag in lags)) for day in days.days()}
+
+    def _unfinished(self, days: DayRange, ingested: dict[date, tuple[int, int]]) -> list[date]:
+        finished = set()
+        for entry in control_rows(self._last_entries().where(days.covers(F.col("run_date")))):
+            on_day, after_day = ingested[entry.run_date]
+            gains = on_day - entry.on_day, after_day - entry.after_day
+            if entry.status == SKIPPED or min(gains) < 0 or max(gains) == 0:
+                finished.add(entry.run_date)
+        return [day for day in days.days() if day not in finished]

@@ -1,6 +1,7 @@
 """Jobs that turn ingested flows into tables divided by day."""
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ def ingestion_days(flows: DataFrame) -> DayRange | None:
     return DayRange(first, last) if first else None
 
 
-def close_range(days: DayRange, flows: DataFrame, table: PartitionedTable) -> DayRange | None:
+def close_range(days: DayRange, flows: DataFrame, done: Collection[date]) -> DayRange | None:
     """Narrow the open ends of ``days`` to what the flows cover; ``None`` if nothing is left.
 
-    This keeps a run over "all days" from emptying days of ``table`` whose flows have since expired.
-    Of the day before the first ingestion day only late flows remain, so it is not redone either.
+    This keeps a run over "all days" from emptying days whose flows have since expired. Of the day
+    before the first ingestion day only late flows remain, so once ``done`` it is not redone either.
     """
     if days.first and days.last:
         return days
@@ -35,7 +36,7 @@ def close_range(days: DayRange, flows: DataFrame, table: PartitionedTable) -> Da
     if ingested is None:
         return None
     partial = DayRange(ingested.first - timedelta(LATE_DAYS), ingested.first - timedelta(1))
-    first = days.first or (ingested.first if table.keys_on(partial) else partial.first)
+    first = days.first or (ingested.first if any(day in partial for day in done) else partial.first)
     last = days.last or ingested.last
     return DayRange(first, last) if first <= last else None
 
@@ -52,7 +53,7 @@ def run_rollup(warehouse: Warehouse, path: str, days: DayRange = ALL_DAYS) -> Pa
     table = traffic_table(warehouse.spark, path)
     if not table.keys_on(days):
         table.overwrite(daily_ip_traffic(warehouse.flows, warehouse, days))
-    elif span := close_range(days, warehouse.flows, table):
+    elif span := close_range(days, warehouse.flows, table.keys()):
         table.replace(daily_ip_traffic(warehouse.flows, warehouse, span), table.keys_on(span))
     return table
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsurge.functions.clock import utc_date
-from flowsurge.operators.detection import detect_ips
+from flowsurge.operators.detection import examine, flagged_only, rank_detections
 from flowsurge.operators.fixtures import GAME_WEEK_PROBLEMS, season_and_game_week, season_kickoffs
 from flowsurge.operators.rollup import daily_ip_traffic
 from flowsurge.periods import ALL_DAYS, DayRange
 from flowsurge.plans.daily import close_range
-from flowsurge.plans.report import store_report
-from flowsurge.session import control_rows
+from flowsurge.plans.report import StoredReport
+from flowsurge.session import control_frame, control_rows, materialise
 from flowsurge.settings import (
     DEFAULT_RULE,
     DEFAULT_SEASON,
@@ -23,8 +23,8 @@ from flowsurge.settings import (
     MatchWindow,
     SurgeRule,
 )
-from flowsurge.sources.ip_lists import write_ip_lists
-from flowsurge.sources.tables import PartitionedTable, report_table
+from flowsurge.sources.ip_lists import kickoffs_with_lists, write_ip_lists
+from flowsurge.sources.tables import PartitionedTable
 from flowsurge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,20 +70,22 @@ def run_match_days(
     """Go from flows to address lists and the stored report for the season's fixtures on ``days``.
 
     An open range reaches as far as the flows do. Dates without a fixture are skipped. Every
-    kick-off with one game week has its stored rows replaced, also if no address surged.
+    kick-off has its stored rows replaced, also if no address surged or it has no single game week.
     """
-    table = report_table(warehouse.spark, report_path)
-    span = close_range(days, warehouse.flows, table)
+    report = StoredReport(warehouse.spark, report_path)
+    done = [*report.table.keys(), *kickoffs_with_lists(warehouse.spark, lists_folder)]
+    span = close_range(days, warehouse.flows, {kickoff.date() for kickoff in done})
     in_span = span.covers(F.col("date")) if span else F.lit(False)
-    kickoffs = season_kickoffs(warehouse.season_fixtures.where(in_span), season)
-    resolved = control_rows(season_and_game_week(kickoffs, warehouse.match_calendar))
+    scheduled = season_kickoffs(warehouse.season_fixtures.where(in_span), season)
+    resolved = control_rows(season_and_game_week(scheduled, warehouse.match_calendar))
     problems = {row.ko_timestamp: GAME_WEEK_PROBLEMS.get(row.status) for row in resolved}
     rejected = {kickoff: problem for kickoff, problem in sorted(problems.items()) if problem}
     for kickoff, problem in rejected.items():
         log.warning("No report for %s: %s", kickoff, problem)
 
+    kickoffs = control_frame(warehouse.spark, zip(problems), scheduled.schema)
     traffic = traffic_of_days(warehouse, {kickoff.date() for kickoff in problems}, rule)
-    detections = detect_ips(traffic, kickoffs, rule)
-    names = write_ip_lists(detections, kickoffs, lists_folder)
-    missing = store_report(warehouse, detections, problems.keys() - rejected.keys(), table, window)
-    return MatchDayRun(names, rejected, table, missing)
+    flagged = materialise(flagged_only(examine(traffic, kickoffs, rule), rule))
+    names = write_ip_lists(rank_detections(flagged), kickoffs, lists_folder)
+    report.replace(warehouse, flagged, problems.keys(), window)
+    return MatchDayRun(names, rejected, report.table, report.missing.read(problems.keys()))

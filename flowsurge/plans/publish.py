@@ -2,17 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowsurge.functions.clock import utc_date
-from flowsurge.operators.detection import Grid, detect_ips
-from flowsurge.operators.fixtures import on_match_days, season_kickoffs
+from flowsurge.operators.detection import Grid, examine_vectors, flagged_only, rank_detections
+from flowsurge.operators.fixtures import season_kickoffs
 from flowsurge.operators.joins import keep_matches
+from flowsurge.operators.series import heavy_vectors
 from flowsurge.periods import ALL_DAYS, DayRange
-from flowsurge.session import materialise
+from flowsurge.session import control_frame, control_values, materialise
 from flowsurge.settings import DEFAULT_RULE, DEFAULT_SEASON, SurgeRule
-from flowsurge.sources.csv_files import read_fixtures_csv, read_traffic_csv
+from flowsurge.sources.csv_files import (
+    read_fixtures_csv,
+    report_bad_lines,
+    scan_traffic_csv,
+    warn_of_bad_lines,
+)
 from flowsurge.sources.ip_lists import write_ip_lists
 
 
@@ -31,13 +37,28 @@ def publish_ip_lists(
     """Detect surges in CSV traffic exports and write each kick-off's addresses as a file.
 
     A date gets lists only if it has both a fixture and traffic, so an empty list always means that
-    nothing surged and never that the export was missing.
+    nothing surged and never that the export was missing. Bad lines are counted in the log, and
+    appended to the table at ``rejects_path`` if there is one.
 
     Returns:
         The names of the files written in ``output_folder``.
     """
-    kickoffs = season_kickoffs(read_fixtures_csv(spark, fixtures_path), season, days)
-    traffic = read_traffic_csv(spark, traffic_paths, rejects_path, rule.min_gbps_day)
-    traffic = materialise(on_match_days(traffic, F.col("bf_date"), kickoffs))
-    covered = keep_matches(kickoffs, utc_date("ko_timestamp"), traffic.select("bf_date").distinct())
-    return write_ip_lists(detect_ips(traffic, kickoffs, rule, grid), covered, output_folder)
+    scheduled = season_kickoffs(read_fixtures_csv(spark, fixtures_path), season, days)
+    instants = control_values(scheduled, "ko_timestamp")
+    if not instants:
+        return []
+    kickoffs = control_frame(spark, zip(instants), scheduled.schema)
+    dates = sorted({kickoff.date() for kickoff in instants})
+
+    parsed, seen = scan_traffic_csv(spark, traffic_paths), Observation()
+    traffic = parsed.observe(seen, F.count_if(~F.col("good")).alias("bad")).where("good")
+    vectors = materialise(heavy_vectors(traffic.where(F.col("bf_date").isin(dates)), rule))
+    # That pass has counted the bad lines, so only keeping them takes another.
+    if seen.get["bad"] and rejects_path:
+        report_bad_lines(parsed, rejects_path)
+    else:
+        warn_of_bad_lines(seen.get["bad"])
+
+    flagged = materialise(flagged_only(examine_vectors(vectors, kickoffs, rule, grid), rule))
+    covered = keep_matches(kickoffs, utc_date("ko_timestamp"), vectors.select("bf_date").distinct())
+    return write_ip_lists(rank_detections(flagged), covered, output_folder)

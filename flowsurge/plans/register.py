@@ -1,13 +1,13 @@
 """A stored register of listed addresses that follows new uploads and corrections."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsurge.functions.clock import utc_date
+from flowsurge.functions.clock import utc_date, within_calendar
 from flowsurge.operators import lists
 from flowsurge.operators.list_history import repeat_offenders
 from flowsurge.schemas import BOOLEAN, DATE, LISTED, LONG, STRING, TIMESTAMP, UPLOADS, schema
-from flowsurge.session import control_frame, control_rows
+from flowsurge.session import control_values, materialise
 from flowsurge.sources.tables import Journal, PartitionedTable
 
 REGISTER = schema(
@@ -38,20 +38,17 @@ class OffenderRegister:
         anew from the stored lists, which inserts, updates and deletes rows: a kick-off that falls
         between two known ones can end the streak of any address, even one that it does not list.
         """
-        arrived = control_rows(lists.valid_uploads(lines))
-        known = self._as_frame({*control_rows(self.uploads.read()), *arrived})
-        effective = set(control_rows(lists.current_uploads(known))).intersection(arrived)
-        kickoffs = [upload.ko_timestamp for upload in effective]
-        self.listed.replace(lists.addresses_of(lines, self._as_frame(effective)), kickoffs)
+        arrived = materialise(lists.valid_uploads(lines))
+        known = self.uploads.read().unionByName(arrived).distinct()
+        effective = lists.current_uploads(known).join(arrived, lists.UPLOAD, "left_semi")
+        kickoffs = control_values(effective, "ko_timestamp")
+        self.listed.replace(lists.addresses_of(lines, effective), kickoffs)
 
         register = repeat_offenders(self.listed.read(), known)
-        first_month = F.trunc(utc_date("first_ko"), "month")
+        first_month = F.trunc(utc_date(within_calendar("first_ko")), "month")
         self.table.replace(register.withColumn("first_month", first_month), self.table.keys())
-        self.uploads.append(arrived)
+        self.uploads.append_frame(arrived)
 
     def read(self) -> DataFrame:
         """One row per address that some current list names."""
         return self.table.read().drop("first_month")
-
-    def _as_frame(self, uploads: set[Row]) -> DataFrame:
-        return control_frame(self.spark, uploads, UPLOADS)

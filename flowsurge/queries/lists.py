@@ -77,8 +77,9 @@ def lists_against_detector(
 ) -> DataFrame:
     """The lists reconciled with what the detector finds in the flows for the same kick-offs."""
     tables = Warehouse(spark, data_dir)
-    uploaded = control_values(lists.listed_kickoffs(tables.ip_list_lines), "ko_timestamp")
     scheduled = fixtures.season_kickoffs(tables.season_fixtures, season)
+    both = scheduled.intersect(lists.listed_kickoffs(tables.ip_list_lines))
+    uploaded = control_values(both, "ko_timestamp")
     kickoffs = scheduled.where(F.col("ko_timestamp").isin(uploaded))
     traffic = traffic_of_days(tables, {kickoff.date() for kickoff in uploaded}, DEFAULT_RULE)
     listed = lists.current_lists(tables.ip_list_lines).join(scheduled, "ko_timestamp", "left_semi")

@@ -4,13 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowsurge.periods import from_micros
 from flowsurge.sources.files import FileStore, literal_pattern
 
 # Settings that cannot be changed once a session has started.
@@ -34,7 +36,7 @@ RUNTIME_DEFAULTS = {
 # Once a work table is written, nothing reads the shuffles behind it again.
 WORK_TABLE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# Days, kick-offs and list files steer the jobs. Decades of them stay far below this.
+# Days and kick-offs steer the jobs. Decades of them stay far below this.
 MAX_CONTROL_ROWS = 100_000
 
 
@@ -57,14 +59,19 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
 
 
 @contextmanager
-def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`apply_defaults`, for the length of a ``with`` block."""
-    applied = apply_defaults(spark, defaults)
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -104,25 +111,31 @@ def work_table(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_work_folder(spark, label)
-    with defaults_applied(spark, WORK_TABLE_SETTINGS):
+    with settings_applied(spark, WORK_TABLE_SETTINGS):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(literal_pattern(path))
 
 
 def control_rows(frame: DataFrame) -> list[Row]:
-    """The rows of a frame that has one per day, kick-off or file. Timestamps come back in UTC.
+    """The rows of a frame that has one per day or kick-off, or per file of one step of a job.
+
+    Timestamps come back in UTC. One that Python cannot hold becomes the nearest that it can, so
+    where such instants must be told apart or calculated with, ask for epoch numbers instead.
 
     Raises:
         ValueError: If there are more than ``MAX_CONTROL_ROWS``.
     """
-    rows = frame.take(MAX_CONTROL_ROWS + 1)
+    is_instant = {f"_{index}": kind == "timestamp" for index, (_, kind) in enumerate(frame.dtypes)}
+    columns = [F.unix_micros(name) if instant else name for name, instant in is_instant.items()]
+    rows = frame.toDF(*is_instant).select(*columns).take(MAX_CONTROL_ROWS + 1)
     if len(rows) > MAX_CONTROL_ROWS:
         raise ValueError(f"More than {MAX_CONTROL_ROWS} rows of {', '.join(frame.columns)}")
+
+    def restored(value: Any, instant: bool) -> Any:
+        return from_micros(value) if instant and value is not None else value
+
     as_row = Row(*frame.columns)
-    return [
-        as_row(*(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row))
-        for row in rows
-    ]
+    return [as_row(*map(restored, row, is_instant.values())) for row in rows]
 
 
 def control_values(frame: DataFrame, column: Column | str) -> list:

@@ -1,17 +1,23 @@
 """Listing and moving files on any file system that Spark can read."""
 
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+from flowsurge.periods import from_micros
+
+# Spark passes over names that begin like this, and Hadoop cannot open those with a colon.
+HIDDEN_PREFIXES = "_", "."
+READABLE_NAME = r"\A[^_.:][^:]*\z"
 
 
 @dataclass(frozen=True)
@@ -24,6 +30,11 @@ class Entry:
     size: int
     modified: datetime
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over it."""
+        return self.name.startswith(HIDDEN_PREFIXES)
+
 
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches only ``path``. Spark's readers treat every path as a pattern."""
@@ -45,18 +56,19 @@ class FileStore:
 
     def glob(self, pattern: str) -> list[Entry]:
         """The matches of a pattern in path order, without the names that Spark treats as hidden."""
-        entries = []
-        for status in self._system(pattern).globStatus(self._path(pattern)) or []:
-            path = status.getPath().toString()
-            name = path.rpartition("/")[2]
-            if not name.startswith(("_", ".")):
-                modified = EPOCH + timedelta(milliseconds=status.getModificationTime())
-                entries.append(Entry(path, name, status.isFile(), status.getLen(), modified))
-        return sorted(entries, key=lambda entry: entry.path)
+        matches = self._system(pattern).globStatus(self._path(pattern)) or []
+        return [entry for entry in self._entries(matches) if not entry.is_hidden]
 
     def children(self, folder: str) -> list[Entry]:
-        """What lies directly in a folder; nothing if the folder does not exist."""
-        return self.glob(f"{literal_pattern(folder)}/*")
+        """All that lies directly in a folder, under any name; nothing if it does not exist."""
+        path = self._path(folder)
+        system = path.getFileSystem(self._conf)
+        return self._entries(system.listStatus(path)) if system.isDirectory(path) else []
+
+    def files_in(self, folders: str) -> list[Entry]:
+        """The files, under any name, that lie directly in the folders which match a pattern."""
+        entries = chain.from_iterable(map(self.children, self._folders(folders)))
+        return [entry for entry in entries if entry.is_file]
 
     def parquet_columns(self, path: str) -> list[str] | None:
         """The columns of the first Parquet file under ``path``; ``None`` if there is none.
@@ -70,7 +82,7 @@ class FileStore:
                 fields = footer.getFileMetaData().getSchema()
                 return [fields.getFieldName(index) for index in range(fields.getFieldCount())]
         for entry in self.children(path):
-            if entry.is_file and entry.size == 0:
+            if entry.is_hidden or (entry.is_file and entry.size == 0):
                 continue
             if columns := self.parquet_columns(entry.path):
                 return columns if entry.is_file else [*columns, entry.name.partition("=")[0]]
@@ -84,7 +96,11 @@ class FileStore:
         """
         if self.exists(target):
             raise FileExistsError(f"Cannot move {source}: {target} exists")
-        self._rename(self._system(source), source, target)
+        system = self._system(source)
+        if system.getScheme() == "file" and ":" in source.rpartition("/")[2]:
+            # Hadoop cannot even spell the name of such a file's local checksum file.
+            system = system.getRawFileSystem()
+        self._rename(system, source, target)
 
     def publish(self, source: str, target: str) -> None:
         """Put a newly written file in place, as the new version of any file of that name."""
@@ -123,6 +139,25 @@ class FileStore:
         finally:
             system.delete(self._path(folder), True)
 
+    def _entries(self, statuses: Iterable) -> list[Entry]:
+        entries = []
+        for status in statuses:
+            path = status.getPath().toString()
+            modified = from_micros(1_000 * status.getModificationTime())
+            name = path.rpartition("/")[2]
+            entries.append(Entry(path, name, status.isFile(), status.getLen(), modified))
+        return sorted(entries, key=lambda entry: entry.path)
+
+    def _folders(self, pattern: str) -> list[str]:
+        """Like Hadoop's own matching, which however fails on meeting a name with a colon."""
+        compiled = self._java("org.apache.hadoop.fs.GlobPattern")
+        if not compiled(pattern).hasWildcard():
+            return [re.sub(r"\\(.)", r"\1", pattern)]
+        parent, name = posixpath.split(pattern.rstrip("/"))
+        entries = chain.from_iterable(map(self.children, self._folders(parent or ".")))
+        folders = [entry for entry in entries if not entry.is_file and not entry.is_hidden]
+        return [folder.path for folder in folders if compiled(name).matches(folder.name)]
+
     def _system(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsurge import schemas
-from flowsurge.functions.clock import stamp_of
+from flowsurge.functions.clock import stamp_of, within_calendar
 from flowsurge.periods import ALL_DAYS, DayRange, as_utc, stamp
 from flowsurge.session import control_frame, control_values, materialise
 from flowsurge.sources.files import FileStore, literal_pattern
 
 Key = date | datetime
+# The files that Spark leaves in a partition.
+OWN_FILES = "part-*.parquet", "_SUCCESS", ".*.crc"
 
 
 class SchemaError(ValueError):
@@ -46,6 +48,16 @@ def read_parquet(
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
+def overwrite_parquet(rows: DataFrame, path: str, schema: StructType) -> None:
+    """Write the declared columns as the new version of a table.
+
+    Raises:
+        SchemaError: If the path holds some other table.
+    """
+    _require_stored_columns(FileStore(rows.sparkSession), path, schema)
+    rows.select(*schema.names).write.mode("overwrite").parquet(path)
+
+
 class PartitionedTable:
     """A Parquet table with one folder per value of ``key``, a date or a kick-off column.
 
@@ -78,10 +90,7 @@ class PartitionedTable:
     def read(self, keys: Collection[Key] | None = None) -> DataFrame:
         """All rows, or those of the given keys; other partitions are then not even listed."""
         stored = self.keys() if keys is None else self._stored(keys)
-        if not stored:
-            return control_frame(self.spark, [], self.schema)
-        folders = [self._folder(key) for key in stored]
-        return read_parquet(self.spark, self.path, self.schema, folders)
+        return self._read_folders([self._folder(key) for key in stored])
 
     def read_days(self, days: DayRange) -> DataFrame:
         """The rows whose key falls on the given days."""
@@ -122,18 +131,23 @@ class PartitionedTable:
         """
         folders = [self._folder(key) for key in self._stored(keys)]
         for entry in chain.from_iterable(map(self._store.children, folders)):
-            if not (entry.is_file and fnmatch(entry.name, "part-*.parquet")):
+            if not (entry.is_file and any(fnmatch(entry.name, own) for own in OWN_FILES)):
                 raise FileExistsError(f"{entry.path} is not part of the table; move it away first")
         _require_stored_columns(self._store, self.path, self.schema)
         nothing = control_frame(self.spark, [], self.schema).drop(*self._folder_columns)
         for folder in folders:
             nothing.write.mode("overwrite").parquet(folder)
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return control_frame(self.spark, [], self.schema)
+        return read_parquet(self.spark, self.path, self.schema, folders)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         _require_stored_columns(self._store, self.path, self.schema)
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self._stamped:
-            rows = rows.withColumn(self._folder_columns[0], stamp_of(self.key))
+            rows = rows.withColumn(self._folder_columns[0], stamp_of(within_calendar(self.key)))
         if self.rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", self._folder_columns[0])
         return rows.write.partitionBy(*self._folder_columns)
@@ -150,7 +164,7 @@ class PartitionedTable:
 
 
 class Journal:
-    """A small, append-only Parquet table in which a job records what it has finished."""
+    """An append-only Parquet table in which a job records what it has finished."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
@@ -160,8 +174,11 @@ class Journal:
     def append(self, entries: Collection[Sequence]) -> None:
         """Record the entries. They go into one file, so either all of them are recorded or none."""
         if entries:
-            rows = control_frame(self.spark, entries, self.schema)
-            rows.coalesce(1).write.mode("append").parquet(self.path)
+            self.append_frame(control_frame(self.spark, entries, self.schema).coalesce(1))
+
+    def append_frame(self, entries: DataFrame) -> None:
+        """Record any number of entries. After a failure only some of them may be recorded."""
+        entries.select(*self.schema.names).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The entries so far. One that a retry recorded again appears once."""

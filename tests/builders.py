@@ -16,6 +16,14 @@ NETWORK, OTHER_NETWORK, UNANALYSED_NETWORK = 64512, 64513, 64520
 A, B, C, D = (f"198.51.100.{host}" for host in (1, 2, 3, 4))
 # At scale 1 these sampled bytes stand for 300 gigabits, which is 1 Gbps for one bucket.
 ONE_GBPS = 3_750_000
+# Valid list names whose kick-offs or windows lie beyond the years that Python can hold.
+EDGE_NAMES = [
+    "ips_00010101_0000_+0100.csv",
+    "ips_99991231_2359_UTC.csv",
+    "ips_99991231_2359_-0100.csv",
+]
+BAD_NAMES = ["ips_20210412_1900_+01:00.csv", "_draft.csv", ".partial", "a {b,c} [1]*%20.gz"]
+AWKWARD_NAMES = EDGE_NAMES + BAD_NAMES
 
 
 def day(offset: int = 0) -> date:

@@ -64,10 +64,17 @@ def as_if_large(settings):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def data_dir(samples):
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(samples):
+    return os.path.join(samples, "sf0.1")

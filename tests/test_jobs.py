@@ -1,13 +1,17 @@
+import os
+
 import pytest
 
-from flowsurge import schemas
+from flowsurge import schemas, session
 from flowsurge.periods import DayRange
 from flowsurge.plans.backfill import Backfill
 from flowsurge.plans.match_day import run_match_days
 from flowsurge.plans.publish import publish_ip_lists
-from flowsurge.plans.report import run_report
+from flowsurge.plans.report import StoredReport, run_report
+from flowsurge.sources import ip_lists
 from flowsurge.sources.tables import PartitionedTable
 from tests.builders import (
+    AWKWARD_NAMES,
     DAY,
     KICKOFF,
     SEASON,
@@ -47,9 +51,9 @@ def report(tables, inbox, names=None):
     return run_report(tables, str(inbox), str(folder / "processed"), str(folder / "report"), names)
 
 
-def test_lists_are_published_for_dates_with_both_a_fixture_and_traffic(spark, tmp_path):
+def test_lists_are_published_for_dates_with_both_a_fixture_and_traffic(spark, tmp_path, caplog):
     rows = [row for offset in (0, 1, 3) for row in rates(A, range(216, 238), offset)]
-    lines = [schemas.IP_TRAFFIC.names, *rows]
+    lines = [schemas.IP_TRAFFIC.names, *rows, ["no record"]]
     (tmp_path / "traffic.csv").write_text("\n".join(",".join(map(str, line)) for line in lines))
     matches = [(0, "18:00:00"), (0, "18:00:00"), (0, "12:00:00"), (0, "TBC")]
     matches += [(2, "18:00:00"), (3, "18:00:00")]
@@ -61,7 +65,7 @@ def test_lists_are_published_for_dates_with_both_a_fixture_and_traffic(spark, tm
 
     written = {path.name: path.read_text() for path in (tmp_path / "lists").iterdir()}
     assert written == {list_name(at("12:00")): "ip\n", list_name(KICKOFF): f"ip\n{A}\n"}
-    assert names == sorted(written)
+    assert names == sorted(written) and "Bad traffic lines: 1," in caplog.text
 
 
 def test_the_report_job_stores_warns_rejects_and_files_away(inbox, caplog):
@@ -73,15 +77,41 @@ def test_the_report_job_stores_warns_rejects_and_files_away(inbox, caplog):
 
     assert reported(run.table) == [(KICKOFF, A)]
     assert rows_of(run.missing) == [(KICKOFF, B)] and B in caplog.text
+    stored_missing = StoredReport(tables.spark, run.table.path).missing
+    assert rows_of(stored_missing.read()) == [(KICKOFF, B)]
     reasons = {upload.file_name: upload.reason for upload in run.rejected}
     assert "no league match" in reasons[list_name(at("12:00"))] and "name" in reasons["notes.txt"]
     assert {path.name for path in inbox.iterdir()} == set(reasons)
 
     (inbox / list_name(KICKOFF)).write_text("ip\n")
     assert reported(report(tables, inbox, [list_name(KICKOFF)]).table) == []
+    assert stored_missing.read().isEmpty()
     assert len(list(inbox.parent.glob(f"processed/*/{list_name(KICKOFF)}"))) == 2
 
 
+def test_no_file_name_stops_the_report_job_however_small_its_steps(inbox, monkeypatch):
+    monkeypatch.setattr(ip_lists, "FILES_PER_STEP", 3)
+    monkeypatch.setattr(session, "MAX_CONTROL_ROWS", 3)
+    for name in (*AWKWARD_NAMES, list_name(KICKOFF)):
+        (inbox / name).write_text(f"ip\n{A}\n")
+    run = report(warehouse([flow(KICKOFF)]), inbox)
+    assert reported(run.table) == [(KICKOFF, A)]
+    assert sorted(upload.file_name for upload in run.rejected) == sorted(AWKWARD_NAMES)
+
+
+def test_an_older_list_never_replaces_its_correction(inbox):
+    tables, older = warehouse([flow(KICKOFF, A), flow(KICKOFF, B)]), "ips_20210412_1900_+0100.csv"
+    (inbox / older).write_text(f"{A}\n")
+    os.utime(inbox / older, (0, 0))
+    (inbox / list_name(KICKOFF)).write_text(f"{B}\n")
+    report(tables, inbox, [list_name(KICKOFF)])
+
+    run = report(tables, inbox)
+
+    assert reported(run.table) == [(KICKOFF, B)]
+    assert [upload.status for upload in run.uploads] == ["superseded"]
+
+
 def test_a_list_stays_in_the_inbox_until_its_rows_are_stored(inbox, monkeypatch):
     (inbox / list_name(KICKOFF)).write_text(f"{A}\n")
     monkeypatch.setattr(PartitionedTable, "overwrite", fail)
@@ -111,6 +141,29 @@ def test_the_whole_chain_and_a_rerun_that_finds_nothing(tmp_path):
     assert reported(rerun.table) == [(NEXT_KICKOFF, C)]
 
 
+def test_a_newly_rejected_kickoff_loses_its_rows_and_an_expired_day_keeps_its_list(tmp_path):
+    paths = str(tmp_path / "lists"), str(tmp_path / "report")
+    assert reported(run_match_days(warehouse(surge()), *paths).table) == [(KICKOFF, A)]
+
+    two_weeks = [(SEASON, week, KICKOFF, "PL") for week in (31, 32)]
+    rerun = run_match_days(warehouse(surge(), match_calendar=two_weeks), *paths)
+    assert list(rerun.rejected) == [KICKOFF] and reported(rerun.table) == []
+
+    run_match_days(warehouse([flow(at("12:00", 1))]), *paths)
+    assert (tmp_path / "lists" / list_name(KICKOFF)).read_text() == f"ip\n{A}\n"
+
+
+def test_a_backfill_redoes_a_date_when_its_late_flows_arrive_but_not_when_flows_expire(tmp_path):
+    def backfill(rows):
+        job = Backfill(warehouse(rows), str(tmp_path))
+        return job.run(DAY, DAY), rows_of(job.status())
+
+    late = surge(ip=B, late=1)
+    assert backfill(surge()) == ([DAY], [(DAY, "done", 1, 22, 1)])
+    assert backfill(surge() + late) == ([DAY], [(DAY, "done", 1, 44, 2)])
+    assert backfill(late * 3) == ([], [(DAY, "done", 1, 44, 2)])
+
+
 def test_a_backfill_redoes_only_the_unfinished_dates(tmp_path, monkeypatch):
     tables = warehouse([*surge(), *surge(NEXT_KICKOFF)], [KICKOFF, NEXT_KICKOFF, at("18:00", 3)])
     first_run = Backfill(tables, str(tmp_path))

@@ -12,7 +12,9 @@ from flowsurge.sources.files import FileStore
 from flowsurge.sources.tables import PartitionedTable, SchemaError, report_table, scan_flows
 from flowsurge.sources.warehouse import Warehouse
 from tests.builders import (
+    BAD_NAMES,
     DAY,
+    EDGE_NAMES,
     KICKOFF,
     SEASON,
     A,
@@ -177,6 +179,24 @@ def test_bad_traffic_lines_are_set_aside_with_their_file(spark, tmp_path):
     assert rows_of(rejects, "file_name", "line") == sorted((export.name, line) for line in bad)
 
 
+def test_traffic_columns_are_taken_by_each_files_header(spark, tmp_path, caplog):
+    swapped = "bf_date,bf_time,asn,ip,gbps_day,gbps"
+    exports = {
+        "swapped.csv": [swapped, "2021-04-12,00:00:00,7,a,9,0.5", swapped],
+        "indexed.csv": [
+            ',ip,"a,note",gbps,"gbps_day",asn,bf_time,bf_date',
+            '0,"b,$1",,0.5,9,7,00:00:00,2021-04-12',
+            "2021-04-12,00:00:00,7,x,0.5,9",
+        ],
+        "headless.csv": ["2021-04-12,00:00:00,7,c,0.5,9", "gbps_day"],
+    }
+    for name, lines in exports.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    rows = csv_files.read_traffic_csv(spark, str(tmp_path))
+    assert rows_of(rows) == [(DAY, "00:00:00", 7, ip, 0.5, 9.0) for ip in ("a", "b,$1", "c")]
+    assert "Bad traffic lines: 2," in caplog.text
+
+
 def test_fixture_columns_are_taken_by_name(spark, tmp_path):
     path = tmp_path / "fixtures.csv"
     records = [f"TBC,x,{DAY},{SEASON}", f'"",x,{DAY},{SEASON}']
@@ -237,13 +257,17 @@ def test_lists_are_read_from_the_folder_itself_and_the_newest_counts(spark, tmp_
     older.write_text(f"{C}\n")
     os.utime(older, (0, 0))
     (tmp_path / list_name(KICKOFF)).write_bytes(f"ip\r\n{A}\r\n\r\n{A}\r\n {B}".encode())
-    (tmp_path / "notes [1].txt").write_text(f"{C}\n")
+    for name in ("notes [1].txt", *BAD_NAMES):
+        (tmp_path / name).write_text(f"{C}\n")
+    for name in EDGE_NAMES:
+        (tmp_path / name).write_text("ip\n")
     (tmp_path / "nested").mkdir()
     (tmp_path / "nested" / list_name(LATER)).write_text(f"{C}\n")
 
     everything = ip_lists.read_ip_lists(spark, str(tmp_path))
     assert rows_of(everything, "ko_timestamp", "ip") == [(KICKOFF, f" {B}"), (KICKOFF, A)]
-    assert "notes [1].txt" in caplog.text
+    assert all(name in caplog.text for name in ("notes [1].txt", *BAD_NAMES))
+    assert rows_of(ip_lists.read_ip_lists(spark, f"{tmp_path}/*"), "ip") == [(C,)]
     chosen = ip_lists.read_ip_lists(spark, str(tmp_path), [older.name])
     assert rows_of(chosen) == [(KICKOFF, C, older.name)]
 
