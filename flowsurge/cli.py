@@ -11,6 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsurge import schemas
+from flowsurge.functions.kickoffs import LIST_NAME
+from flowsurge.operators import summaries
 from flowsurge.operators.fixtures import season_kickoffs
 from flowsurge.periods import DayRange
 from flowsurge.plans import daily, late_flows
@@ -37,7 +39,7 @@ from flowsurge.sources.warehouse import Warehouse
 from flowsurge.streaming.dedup import FlowDedup
 from flowsurge.streaming.detection import DailyDetection, LiveSurgeAlerts
 from flowsurge.streaming.inbox import ReportInbox
-from flowsurge.streaming.job import read_arrivals
+from flowsurge.streaming.job import STATE_PARTITIONS, read_arrivals, watch
 from flowsurge.streaming.match_excess import MatchExcess
 from flowsurge.streaming.rates import BucketRates, HeavyHitterAlerts, ScaledNetworkTraffic
 from flowsurge.streaming.sessions import SourceSessions
@@ -46,6 +48,14 @@ QUERY_MODULES = [rollup, detection, report, lists, quality, networks, sketches,
 # The exit code of a job that stored what it could but had to reject some of its input.
 PARTLY_REJECTED = 3
 
+SUMMARIES = {
+    "totals": summaries.excess_totals,
+    "networks": summaries.excess_by_network,
+    "vpn-services": summaries.excess_by_vpn_service,
+    "top-offenders": summaries.top_offenders,
+    "curves": summaries.match_curves,
+    "overlap-free": summaries.overlap_free_excess,
+}
 # Each streaming job with the schemas of the streams that it reads.
 STREAM_INPUTS = {
     "rates": [schemas.FLOWS],
@@ -118,13 +128,21 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> int:
     """Report the excess traffic of the address lists in an inbox."""
     tables = Warehouse(spark, args.data)
-    run = run_report(tables, args.inbox, args.processed, args.table, args.names or None)
+    paths = args.inbox, args.processed, args.table
+    run = run_report(tables, *paths, args.names or None, name_pattern=args.name_pattern)
     return PARTLY_REJECTED if run.rejected else 0
 
 
 def _sweep_inbox(spark: SparkSession, args: Namespace) -> None:
     """Report on new address lists as a stream that remembers what it has handled."""
-    ReportInbox(Warehouse(spark, args.data), args.folder, args.inbox, args.processed).sweep()
+    paths = args.folder, args.inbox, args.processed
+    ReportInbox(Warehouse(spark, args.data), *paths, name_pattern=args.name_pattern).sweep()
+
+
+def _summarise(spark: SparkSession, args: Namespace) -> None:
+    """Summarise a stored report; store the result, or show the first rows."""
+    rows = report_table(spark, args.table).read_days(_days(args))
+    _deliver(SUMMARIES[args.summary](rows), args)
 
 
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +163,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     job.run(args.first, args.last)
 
 
-def _stream(spark: SparkSession, args: Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> int:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     tables, folder = Warehouse(spark, args.data), args.folder
 
@@ -166,12 +184,20 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if len(args.arrivals) != len(inputs):
         raise SystemExit(f"{args.stream} reads {len(inputs)} folder(s) of arrivals")
     streams = [read_arrivals(spark, *source) for source in zip(args.arrivals, inputs, strict=True)]
-    build[args.stream]().start(*streams, interval=args.interval).awaitTermination()
+    job = build[args.stream]()
+    query = job.start(*streams, interval=args.interval, state_partitions=args.state_partitions)
+    too_late = watch(query)
+    if args.close_day:
+        job.close_day()
+    return PARTLY_REJECTED if too_late else 0
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made analysis; store its result, or show the first rows."""
-    result = named_queries()[args.name](spark, args.data)
+    _deliver(named_queries()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -211,6 +237,16 @@ def _parser() -> argparse.ArgumentParser:
         "--rejects": {"help": "where to store bad CSV lines"},
         "--output": {"help": "new Parquet folder for the result"},
         "--interval": {"help": "keep running with a batch this often, like '1 minute'"},
+        "--state-partitions": {
+            "type": int,
+            "default": STATE_PARTITIONS,
+            "help": "fixed for good by a stream's first run (default: %(default)s)",
+        },
+        "--close-day": {"action": "store_true", "help": "the feed has ended; finish its last days"},
+        "--name-pattern": {
+            "default": LIST_NAME,
+            "help": "regex of list names, with groups for year, month, day, hour, minute and zone",
+        },
         "--season": {"default": DEFAULT_SEASON, "help": "default: %(default)s"},
         "--grid": {"choices": ["dense", "observed"], "default": "dense", "help": "time axis"},
         "--first-day": {**day, "help": "first UTC day, as YYYY-MM-DD (default: open)"},
@@ -220,10 +256,13 @@ def _parser() -> argparse.ArgumentParser:
         "ingestion_days": {**day, "nargs": "+", "help": "days as YYYY-MM-DD"},
         "kickoffs": {"type": datetime.fromisoformat, "nargs": "+", "help": "ISO instants"},
         "names": {"nargs": "*", "help": "file names of the lists (default: all)"},
+        "summary": {"choices": list(SUMMARIES)},
         "stream": {"choices": list(STREAM_INPUTS)},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
     }
     days, detector = ["--first-day", "--last-day"], ["--season", *thresholds]
+    inbox = ["--data", "--inbox", "--processed", "--name-pattern"]
+    running = ["--interval", "--state-partitions", "--close-day"]
     commands = {
         "load-flows": (_load_flows, ["--source", "--table"]),
         "rollup": (_rollup, ["--data", "--table", *days]),
@@ -233,15 +272,13 @@ def _parser() -> argparse.ArgumentParser:
             _detect,
             ["--traffic", "--fixtures", "--lists", "--rejects", "--grid", *days, *detector],
         ),
-        "report": (_report, ["--data", "--inbox", "--processed", "--table", "names"]),
-        "sweep-inbox": (_sweep_inbox, ["--data", "--inbox", "--processed", "--folder"]),
+        "report": (_report, [*inbox, "--table", "names"]),
+        "sweep-inbox": (_sweep_inbox, [*inbox, "--folder"]),
+        "summarise": (_summarise, ["summary", "--table", "--output", *days]),
         "withdraw": (_withdraw, ["--table", "kickoffs"]),
         "match-days": (_match_days, ["--data", "--lists", "--table", *days, *detector]),
         "backfill": (_backfill, ["--data", "--folder", "first", "last", *detector]),
-        "stream": (
-            _stream,
-            ["stream", "--data", "--arrivals", "--folder", "--interval", "--season"],
-        ),
+        "stream": (_stream, ["stream", "--data", "--arrivals", "--folder", "--season", *running]),
         "query": (_query, ["name", "--data", "--output"]),
     }
     parser = argparse.ArgumentParser(prog="flowsurge", description=__doc__)

@@ -40,6 +40,15 @@ def zero_filled(points: Column, length: int = SLOTS_PER_DAY) -> Column:
     return once(F.sort_array(points), fill)
 
 
+def sums_by_slot(value: str) -> Column:
+    """An aggregate: the vector of a column's sums for each ``slot``, with 0 where there is none.
+
+    Unlike a collected list it has a fixed size, so a stream can keep it for any number of rows.
+    """
+    sums = (f"coalesce(sum(if(slot = {slot}, {value}, NULL)), 0)" for slot in range(SLOTS_PER_DAY))
+    return F.expr(f"array({', '.join(sums)})")
+
+
 def segment(vector: Column, start: Column, end: Column) -> Column:
     """The elements at positions ``[start, end)``, counted from 0, as far as they exist."""
     first = F.greatest(start, F.lit(0))

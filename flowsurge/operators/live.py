@@ -1,14 +1,31 @@
-"""A form of the detector that needs no hindsight, for alerting while a match is on."""
+"""A form of the detector that needs no hindsight, for alerting while a match is on.
+
+The moving average trails instead of being centred, so the window lies later, and each slot is
+scaled by the range seen up to it. All that matters of an address's day so far fits in its *track*:
+the newest ``slot``, the ``recent`` rates up to it, the ``low`` and ``high`` before it, and for each
+kick-off the rising slots counted in its window.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from flowsurge.functions.clock import slot_of, slot_start
-from flowsurge.functions.vectors import segment, trailing_sum
+from flowsurge.functions.vectors import trailing_sum
+from flowsurge.functions.volumes import or_zero
 from flowsurge.operators.detection import is_flagged
-from flowsurge.operators.fixtures import kickoffs_by_date, on_match_days
-from flowsurge.operators.series import densify
-from flowsurge.settings import DEFAULT_RULE, SurgeRule
+from flowsurge.operators.fixtures import kickoffs_by_date
+from flowsurge.operators.series import IP_DAY
+from flowsurge.schemas import DATE, DOUBLE, INTEGER, STRING, TIMESTAMP, schema
+from flowsurge.session import control_frame
+from flowsurge.settings import DEFAULT_RULE, SLOTS_PER_DAY, SurgeRule
+
+# With the last slot that was counted, and the highest rate by then.
+WINDOW = schema(ko_timestamp=TIMESTAMP, rising=INTEGER, slot=INTEGER, high=DOUBLE)
+TRACK = schema(
+    slot=INTEGER, recent=ArrayType(DOUBLE), low=DOUBLE, high=DOUBLE, windows=ArrayType(WINDOW)
+)
+TRACKS = schema(bf_date=DATE, ip=STRING, track=TRACK)
 
 
 def live_surge_alerts(
@@ -16,41 +33,96 @@ def live_surge_alerts(
 ) -> DataFrame:
     """When each address has shown enough rising slots around a kick-off, and its peak by then.
 
-    ``series`` is a result of :func:`flowsurge.operators.series.ip_series`. The moving average
-    trails instead of being centred, so the window lies later, and each slot is scaled by the range
-    seen up to it. An alert therefore depends only on the traffic before ``alert_at``.
+    ``series`` is a result of :func:`flowsurge.operators.series.ip_series` for whole days. An alert
+    depends only on the traffic before ``alert_at``.
     """
-    gbps = F.col("gbps")
-    opens = slot_of("ko_timestamp") - rule.slots_before + rule.look_ahead
+    tracks = follow(control_frame(series.sparkSession, [], TRACKS), series, kickoffs, rule)
+    return alerts_before(tracks, F.lit(SLOTS_PER_DAY), rule)
 
-    def state(high: Column, low: Column, rising: Column, slot: Column) -> Column:
-        return F.struct(
-            high.alias("high"), low.alias("low"), rising.alias("rising"), slot.alias("slot")
-        )
 
-    def advance(seen: Column, slot: Column) -> Column:
-        rate = F.get(gbps, slot)
-        high, low = F.greatest(seen["high"], rate), F.least(seen["low"], rate)
-        gained = trailing_sum(gbps, slot, rule.lag_slots)
-        lost = trailing_sum(gbps, slot - rule.smoothing_slots, rule.lag_slots)
-        rise = F.try_divide((gained - lost) / rule.smoothing_slots, high - low)
-        rising = F.when((high > rule.min_peak_gbps) & (rise > rule.min_rise), 1).otherwise(0)
-        following = state(high, low, seen["rising"] + rising, slot)
-        return F.when(is_flagged(seen["rising"], rule), seen).otherwise(following)
-
-    earlier = segment(gbps, F.lit(0), opens)
-    initial = state(F.array_max(earlier), F.array_min(earlier), F.lit(0), opens)
-    final = F.aggregate(F.sequence(opens, opens + rule.window_slots - 1), initial, advance)
+def follow(
+    tracks: DataFrame, series: DataFrame, kickoffs: DataFrame, rule: SurgeRule = DEFAULT_RULE
+) -> DataFrame:
+    """The ``tracks`` after taking in more of the ``series`` of match days.
+
+    Rates for slots before an address's newest can no longer count, and are given back as ``late``.
+    """
+    unopened = _struct(WINDOW, F.col("ko_timestamp"), F.lit(0), F.lit(None), F.lit(None))
+    by_date = kickoffs_by_date(kickoffs).groupBy("bf_date")
+    windows = by_date.agg(F.collect_set(unopened).alias("new"))
+    no_rates = F.array_repeat(F.lit(None), _memory(rule))
+    untracked = _struct(TRACK, F.lit(-1), no_rates, F.lit(None), F.lit(None), F.col("new"))
+    points = F.map_from_entries(F.collect_list(F.struct("slot", "gbps"))).alias("points")
+    arrived = series.groupBy(*IP_DAY).agg(points, F.max("slot").alias("newest"))
+
+    def rate_in(slot: Column) -> Column:
+        return or_zero(F.try_element_at("points", slot))
+
+    track = F.col("so_far")
+    newest_rate = F.element_at(track.recent, -1) + rate_in(track.slot)
+    topped_up = F.array_append(F.slice(track.recent, 1, _memory(rule) - 1), newest_rate)
+    followed = F.aggregate(
+        _slots_after(track, F.col("newest")),
+        track.withField("recent", topped_up).cast(TRACK),
+        lambda seen, slot: _complete_slot(seen, rate_in(slot), rule),
+    )
+    late = F.map_filter("points", lambda slot, _: slot < track.slot)
     return (
-        densify(on_match_days(series, F.col("bf_date"), kickoffs))
-        .where(F.col("peak_gbps") > rule.min_peak_gbps)
-        .join(kickoffs_by_date(kickoffs), "bf_date")
-        .select("bf_date", "ko_timestamp", "ip", F.inline(F.array(final)))
-        .where(is_flagged(F.col("rising"), rule))
+        tracks.join(arrived, IP_DAY, "full")
+        .join(windows, "bf_date")
+        .withColumn("so_far", F.coalesce("track", untracked))
+        .select(*IP_DAY, followed.alias("track"), late.alias("late"))
+    )
+
+
+def alerts_before(tracks: DataFrame, slot: Column, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:
+    """The alerts that the tracks raise before ``slot``, taking slots without a rate as silent."""
+    track, window = F.col("track"), F.col("window")
+    # Once silence fills its memory, nothing more can happen to a track.
+    silent = _slots_after(track, F.least(slot, track.slot + _memory(rule)))
+    final = F.aggregate(silent, track, lambda seen, _: _complete_slot(seen, F.lit(0.0), rule))
+    return (
+        tracks.select(*IP_DAY, F.explode(final.windows).alias("window"))
+        .where(is_flagged(window.rising, rule))
         .select(
-            "ko_timestamp",
+            "window.ko_timestamp",
             "ip",
-            slot_start("bf_date", F.col("slot") + 1).alias("alert_at"),
-            F.col("high").alias("peak_gbps"),
+            slot_start("bf_date", window.slot + 1).alias("alert_at"),
+            window.high.alias("peak_gbps"),
         )
     )
+
+
+def _complete_slot(track: Column, next_rate: Column, rule: SurgeRule) -> Column:
+    """Judge a track's newest slot, and open the next one."""
+    last = F.lit(_memory(rule) - 1)
+    rate = F.get(track.recent, last)
+    high, low = F.greatest(track.high, rate), F.least(track.low, rate)
+    gained = trailing_sum(track.recent, last, rule.lag_slots)
+    lost = trailing_sum(track.recent, last - rule.smoothing_slots, rule.lag_slots)
+    rise = F.try_divide((gained - lost) / rule.smoothing_slots, high - low)
+
+    def counted(window: Column) -> Column:
+        opens = slot_of(window.ko_timestamp) - rule.slots_before + rule.look_ahead
+        inside = track.slot.between(opens, opens + rule.window_slots - 1)
+        one_more = _struct(WINDOW, window.ko_timestamp, window.rising + 1, track.slot, high)
+        return F.when(inside & ~is_flagged(window.rising, rule), one_more).otherwise(window)
+
+    is_rising = (high > rule.min_peak_gbps) & (rise > rule.min_rise)
+    windows = F.when(is_rising, F.transform(track.windows, counted)).otherwise(track.windows)
+    recent = F.array_append(F.slice(track.recent, 2, last), next_rate)
+    return _struct(TRACK, track.slot + 1, recent, low, high, windows)
+
+
+def _slots_after(track: Column, last: Column) -> Column:
+    slots = F.when(last > track.slot, F.sequence(track.slot + 1, last))
+    return slots.otherwise(F.array().cast("array<int>"))
+
+
+def _memory(rule: SurgeRule) -> int:
+    """How many slots the rise of the newest depends on."""
+    return rule.smoothing_slots + rule.lag_slots
+
+
+def _struct(fields: StructType, *values: Column) -> Column:
+    return F.struct(*values).cast(fields)

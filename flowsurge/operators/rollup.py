@@ -1,9 +1,9 @@
 """The daily rollup: sampled flows become a five-minute rate per network and source address."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowsurge.functions.clock import bucket_date_time, floor_to_bucket, utc_date
+from flowsurge.functions.clock import bucket_date_time, floor_to_bucket, slot_start
 from flowsurge.functions.volumes import sampled_gbps, summed_bytes
 from flowsurge.operators.flows import (
     Lookups,
@@ -91,21 +91,20 @@ def day_total(rates: DataFrame, min_gbps_day: float = MIN_GBPS_DAY) -> DataFrame
     )
 
 
-def first_crossings(buckets: DataFrame, min_gbps_day: float = MIN_GBPS_DAY) -> DataFrame:
-    """The bucket in which each source's running total of the day first passes the cut.
+def first_crossings(vectors: DataFrame, min_gbps_day: float = MIN_GBPS_DAY) -> DataFrame:
+    """For each source's day vector ``gbps``, where its running total first passes the cut.
 
-    ``buckets`` is a result of :func:`bucket_gbps`.
+    ``crossed_at`` is that bucket, or null if there is none, and ``gbps_so_far`` the total by then.
     """
-    so_far = _source_day().orderBy("bucket_start")
-    return (
-        buckets.withColumn("bf_date", utc_date("bucket_start"))
-        .withColumn("gbps_so_far", F.sum("gbps").over(so_far))
-        .where(F.col("gbps_so_far") > min_gbps_day)
-        .groupBy(*SOURCE_DAY)
-        .agg(
-            F.min("bucket_start").alias("crossed_at"),
-            F.min_by("gbps_so_far", "bucket_start").alias("gbps_so_far"),
-        )
+
+    def add(run: Column, rate: Column) -> Column:
+        longer = F.struct((run.slot + 1).alias("slot"), (run.total + rate).alias("total"))
+        return F.when(run.total > min_gbps_day, run).otherwise(longer)
+
+    start = F.struct(F.lit(-1).alias("slot"), F.lit(0.0).alias("total"))
+    crossed_at = F.when(F.col("total") > min_gbps_day, slot_start("bf_date", F.col("slot")))
+    return vectors.select(*SOURCE_DAY, F.inline(F.array(F.aggregate("gbps", start, add)))).select(
+        *SOURCE_DAY, crossed_at.alias("crossed_at"), F.col("total").alias("gbps_so_far")
     )
 
 

@@ -1,50 +1,43 @@
 """Remove redelivered flow records on arrival, so that they are not extrapolated twice."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsurge import schemas
 from flowsurge.operators.flows import flows_on_day
-from flowsurge.operators.joins import prefilter
-from flowsurge.session import control_values
-from flowsurge.settings import LATE_DAYS
-from flowsurge.streaming.job import BatchLog, StreamJob
+from flowsurge.streaming.job import FLOW_DELAY, StreamJob
+from flowsurge.streaming.logs import BatchLog
 
 
 class FlowDedup(StreamJob):
     """Each flow record once, under the first ingestion day on which it came in time.
 
-    ``dropDuplicates`` would hold two days of raw flows as state, send all copies of a record to one
-    task, and keep an arbitrary copy when a batch spans two ingestion days. Instead a batch is
-    checked against the table itself, on the few ingestion days that can hold its originals. Older
-    records can no longer be repeated: nothing is kept for them and they are never read again.
+    The state holds the records that can still be repeated, and the table is never read back. This
+    is an aggregate because ``dropDuplicates`` would send all copies of a record to one task, and
+    keep an arbitrary copy when a batch spans two ingestion days.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         path = f"{folder}/flows"
         self.log = BatchLog(spark, path, schemas.FLOWS, "partition_date", rebalance=False)
 
     def prepare(self, flows: DataFrame) -> DataFrame:
-        return flows_on_day(flows)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = control_values(batch, "partition_date")
-        in_reach = {day - timedelta(lag) for day in days for lag in range(LATE_DAYS + 1)}
-        stored = self.log.read(in_reach, before_batch=batch_id)
-        suspects = prefilter(stored, F.col("first_switched"), batch.select("first_switched"))
-        new_records = (
-            suspects.unionByName(batch, allowMissingColumns=True)
+        # In a stream the current time is that of the batch, and the same when it is repeated.
+        is_new = F.min("batch_time") == F.max("batch_time")
+        return (
+            flows_on_day(flows)
+            .withWatermark("first_switched", FLOW_DELAY)
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*schemas.FLOW_RECORD)
-            .agg(
-                F.min("partition_date").alias("partition_date"),
-                F.count("batch_id").alias("times_stored"),
-            )
-            .where(F.col("times_stored") == 0)
+            .agg(F.min("partition_date").alias("partition_date"), is_new.alias("is_new"))
+            .where("is_new")
         )
-        self.log.add(new_records, batch_id)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.add(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("batch_id")

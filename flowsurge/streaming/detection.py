@@ -1,52 +1,89 @@
 """Detection on a stream of five-minute rates: exact once a day is whole, or live during a match."""
 
-from datetime import datetime
+import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsurge.functions.clock import add_minutes, slot_start
-from flowsurge.operators.detection import detect_ips
+from flowsurge.functions.clock import slot_of_clock, slot_start, utc_date
+from flowsurge.functions.vectors import sums_by_slot
+from flowsurge.operators import live
+from flowsurge.operators.detection import examine_vectors, flagged_only, rank_detections
 from flowsurge.operators.fixtures import kickoffs_by_date, on_match_days
-from flowsurge.operators.live import live_surge_alerts
 from flowsurge.operators.rollup import heavy_hitters
 from flowsurge.operators.series import IP_DAY, ip_series
-from flowsurge.periods import ALL_DAYS, DayRange
-from flowsurge.schemas import DATE, DOUBLE, INTEGER, IP_TRAFFIC, LISTED, STRING, TIMESTAMP, schema
-from flowsurge.session import control_rows
-from flowsurge.settings import BUCKET_MINUTES, DEFAULT_RULE, SurgeRule
+from flowsurge.periods import DayRange
+from flowsurge.schemas import DATE, DOUBLE, INTEGER, LISTED, LONG, STRING, TIMESTAMP, schema
+from flowsurge.session import control_frame, control_rows, control_values, materialise
+from flowsurge.settings import DEFAULT_RULE, SLOTS_PER_DAY, SurgeRule
 from flowsurge.sources.tables import PartitionedTable, detection_table
-from flowsurge.streaming.job import BatchLog, StreamJob
+from flowsurge.streaming.job import StreamJob
+from flowsurge.streaming.logs import BatchLog, CarriedState
 
+log = logging.getLogger(__name__)
+
+# A day is over once the feed has brought this many buckets of later days and nothing more of it.
+GRACE_BUCKETS = 6
+
+FLAGGED = schema(LISTED, rising_slots=LONG, bf_date=DATE)
 SLOT_TOTALS = schema(bf_date=DATE, ip=STRING, slot=INTEGER, gbps=DOUBLE)
+DAY_PROGRESS = schema(bf_date=DATE, later_buckets=LONG)
 LIVE_ALERTS = schema(LISTED, alert_at=TIMESTAMP, peak_gbps=DOUBLE)
 
 
 class DailyDetection(StreamJob):
-    """The exact detector over exports that arrive in pieces, in any order.
+    """The exact detector over exports that arrive date by date, in pieces of any order.
 
-    Normalisation depends on the whole day, so every date that a batch adds to is judged again on
-    all its pieces. Its stored detections are replaced, which withdraws those that no longer hold.
+    The state holds each address's day as a vector, until rates that are ``wait_days`` newer arrive.
+    Only the addresses that a batch adds to are judged again, which withdraws the detections that no
+    longer hold. Then the few flagged addresses of their dates are ranked anew.
     """
 
+    output_mode = "update"
+
     def __init__(
-        self, spark: SparkSession, folder: str, kickoffs: DataFrame, rule: SurgeRule = DEFAULT_RULE
+        self,
+        spark: SparkSession,
+        folder: str,
+        kickoffs: DataFrame,
+        rule: SurgeRule = DEFAULT_RULE,
+        wait_days: int = 3,
     ) -> None:
         super().__init__(spark, folder)
         self.kickoffs = kickoffs
         self.rule = rule
-        self.log = BatchLog(spark, f"{folder}/pieces", IP_TRAFFIC, "bf_date")
+        self.wait_days = wait_days
+        self.log = BatchLog(spark, f"{folder}/flagged", FLAGGED, "bf_date")
         self.table = detection_table(spark, f"{folder}/detections")
 
     def prepare(self, traffic: DataFrame) -> DataFrame:
-        heavy = heavy_hitters(traffic, self.rule.min_gbps_day)
-        return on_match_days(heavy, F.col("bf_date"), self.kickoffs)
+        heavy = heavy_hitters(traffic, self.rule.min_gbps_day).dropna(subset=["ip", "bf_time"])
+        return (
+            on_match_days(heavy, F.col("bf_date"), self.kickoffs)
+            .withColumns({"day": slot_start("bf_date", F.lit(0)), "slot": slot_of_clock("bf_time")})
+            .withWatermark("day", f"{self.wait_days} days")
+            .groupBy("day", "ip")
+            .agg(sums_by_slot("gbps").alias("gbps"))
+            .withColumns({"bf_date": utc_date("day"), "peak_gbps": F.array_max("gbps")})
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.log.add(batch, batch_id)
-        if days:
-            detections = detect_ips(self.log.read(days), self.kickoffs, self.rule)
-            self.table.replace(kickoffs_by_date(detections), days)
+        touched = materialise(batch)
+        days = control_values(touched, "bf_date")
+        if not days:
+            return
+        examined = examine_vectors(touched, self.kickoffs, self.rule)
+        flagged = (
+            self.log.last_added(days, before_batch=batch_id)
+            .join(touched.select(*IP_DAY), IP_DAY, "left_anti")
+            .unionByName(kickoffs_by_date(flagged_only(examined, self.rule)))
+            # A row without an address gives a date its new version even if nobody is flagged.
+            .unionByName(touched.select("bf_date").distinct(), allowMissingColumns=True)
+        )
+        self.log.add(flagged, batch_id)
+        stored = self.log.last_added(days, before_batch=batch_id + 1).dropna(subset="ip")
+        self.table.replace(rank_detections(stored), days)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("bf_date")
@@ -55,54 +92,73 @@ class DailyDetection(StreamJob):
 class LiveSurgeAlerts(StreamJob):
     """Alerts during the match, from rates that arrive in time order.
 
-    A slot is complete once a later one has begun to arrive, and only complete slots raise alerts.
-    Rows for a slot that is already complete are ignored, so an alert is never withdrawn.
+    A slot is complete once a later one has begun to arrive, and only complete slots raise alerts,
+    so an alert is never withdrawn. The state is one short track per address and open day.
 
-    Nothing is held in memory between batches. Each logs its slot totals and reads back those of the
-    day in progress; a finished day is never opened again, so its log may be expired at any time.
+    Progress is kept by date and address, so a stray row from the future silences nobody; it would
+    move a watermark past everything. Rates that come after a later one of their address, or after
+    their day is over, are stored in the table ``late`` and warned about.
     """
 
+    has_state = False
+
     def __init__(
         self, spark: SparkSession, folder: str, kickoffs: DataFrame, rule: SurgeRule = DEFAULT_RULE
     ) -> None:
         super().__init__(spark, folder)
         self.kickoffs = kickoffs
         self.rule = rule
-        self.log = BatchLog(spark, f"{folder}/series", SLOT_TOTALS, "bf_date")
+        self.tracks = CarriedState(spark, f"{folder}/tracks", live.TRACKS)
+        self.progress = CarriedState(spark, f"{folder}/progress", DAY_PROGRESS)
+        self.late = BatchLog(spark, f"{folder}/late", SLOT_TOTALS, "bf_date")
         self.table = PartitionedTable(spark, f"{folder}/alerts", LIVE_ALERTS, "ko_timestamp")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        resumes_at = self._newest_bucket(before_batch=batch_id)
-        series = ip_series(batch)
-        if self.log.add(series.where(_bucket() >= resumes_at) if resumes_at else series, batch_id):
-            alerts = self._alerts_since(resumes_at)
-            self.table.overwrite(alerts.where(F.col("alert_at") <= self._newest_bucket()))
+        series = materialise(ip_series(batch))
+        were_over, reached = self._advance_days(series, batch_id)
+        too_old = F.col("bf_date").isin(were_over)
+        tracks = self.tracks.before(batch_id)
+        tracks = materialise(live.follow(tracks, series.where(~too_old), self.kickoffs, self.rule))
+        self._raise_alerts(tracks, reached)
+
+        late = tracks.select(*IP_DAY, F.explode("late").alias("slot", "gbps")).unionByName(
+            on_match_days(series.where(too_old), F.col("bf_date"), self.kickoffs)
+        )
+        for day in self.late.add(late, batch_id):
+            log.warning("Batch %d has late rates of %s; see %s", batch_id, day, self.late.path)
+        ended = [day for day, slot in reached.items() if slot == SLOTS_PER_DAY]
+        self.tracks.hand_on(tracks.where(~F.col("bf_date").isin(ended)), batch_id)
 
     def close_day(self) -> None:
-        """Declare the day in progress over, as when the feed ends, and raise its last alerts."""
-        self.table.overwrite(self._alerts_since(self._newest_bucket()))
+        tracks = self.tracks.before(self.next_batch())
+        self._raise_alerts(tracks, dict.fromkeys(control_values(tracks, "bf_date"), SLOTS_PER_DAY))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _alerts_since(self, instant: datetime | None) -> DataFrame:
-        """All alerts of the kick-offs whose window was not yet over, if silence were to follow."""
-        kickoffs, days = self.kickoffs, ALL_DAYS
-        if instant:
-            window_minutes = (self.rule.slots_after + self.rule.look_ahead) * BUCKET_MINUTES
-            kickoffs = kickoffs.where(add_minutes("ko_timestamp", window_minutes) > instant)
-            days = DayRange(first=instant.date())
-        pieces = self.log.read_days(days)
-        series = pieces.groupBy(*IP_DAY, "slot").agg(F.sum("gbps").alias("gbps"))
-        return live_surge_alerts(series, kickoffs, self.rule)
-
-    def _newest_bucket(self, before_batch: int | None = None) -> datetime | None:
-        for day in reversed(self.log.keys()):
-            ((newest,),) = control_rows(self.log.read([day], before_batch).agg(F.max(_bucket())))
-            if newest:
-                return newest
-        return None
-
-
-def _bucket() -> Column:
-    return slot_start("bf_date", F.col("slot"))
+    def _advance_days(self, series: DataFrame, batch_id: int) -> tuple[list[date], dict[date, int]]:
+        """The days that were over already, and the slot that the batch brings each other day to."""
+        fed = control_rows(series.groupBy("bf_date").agg(F.collect_set("slot")))
+        waited = dict(control_rows(self.progress.before(batch_id)))
+        were_over = [day for day, buckets in waited.items() if buckets >= GRACE_BUCKETS]
+        reached = {day: max(slots) for day, slots in fed if day not in were_over}
+        waited |= dict.fromkeys(reached, 0)
+        for day in waited.keys() - were_over:
+            waited[day] += sum(len(slots) for other, slots in fed if other > day)
+            if waited[day] >= GRACE_BUCKETS:
+                reached[day] = SLOTS_PER_DAY
+        progress = control_frame(self.spark, waited.items(), DAY_PROGRESS)
+        self.progress.hand_on(progress.coalesce(1), batch_id)
+        return were_over, reached
+
+    def _raise_alerts(self, tracks: DataFrame, reached: dict[date, int]) -> None:
+        """Add the alerts before each day's ``reached`` slot that the table does not have yet."""
+        if reached:
+            slot = _lookup(reached, F.col("bf_date"))
+            alerts = live.alerts_before(tracks.where(slot.isNotNull()), slot, self.rule)
+            raised = self.table.read_days(DayRange(min(reached), max(reached)))
+            self.table.append(alerts.join(raised, LISTED.names, "left_anti"))
+
+
+def _lookup(values: dict, key: Column) -> Column:
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[key]

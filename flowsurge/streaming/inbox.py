@@ -1,15 +1,18 @@
 """The report job as a stream: handle each address list as it arrives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from flowsurge.functions.kickoffs import LIST_NAME
 from flowsurge.operators.lists import UPLOAD
-from flowsurge.plans.report import report_on_uploads, triage_uploads
+from flowsurge.plans.report import StoredReport, report_on_uploads, triage_uploads
 from flowsurge.schemas import BINARY, LONG, STRING, TIMESTAMP, UPLOADS, schema
 from flowsurge.session import control_rows
 from flowsurge.settings import DEFAULT_WINDOW, MatchWindow
 from flowsurge.sources import ip_lists
-from flowsurge.sources.files import FileStore, literal_pattern
-from flowsurge.sources.tables import Journal, report_table
+from flowsurge.sources.files import HIDDEN_PREFIXES, Entry, FileStore, literal_pattern
+from flowsurge.sources.tables import Journal
 from flowsurge.sources.warehouse import Warehouse
 from flowsurge.streaming.job import ANY_FILE_AGE, StreamJob
 
@@ -28,6 +31,8 @@ class ReportInbox(StreamJob):
     also keeps an upload that turns up late from undoing a newer one.
     """
 
+    has_state = False
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -35,6 +40,7 @@ class ReportInbox(StreamJob):
         inbox: str,
         archive: str,
         window: MatchWindow = DEFAULT_WINDOW,
+        name_pattern: str = LIST_NAME,
     ) -> None:
         if inbox.rstrip("/") == archive.rstrip("/"):
             raise ValueError("The archive must not be the inbox itself")
@@ -43,7 +49,8 @@ class ReportInbox(StreamJob):
         self.inbox = inbox
         self.archive = archive
         self.window = window
-        self.table = report_table(self.spark, f"{folder}/report")
+        self.name_pattern = name_pattern
+        self.report = StoredReport(self.spark, f"{folder}/report")
         self.handled = Journal(self.spark, f"{folder}/handled", HANDLED_UPLOADS)
         self._store = FileStore(self.spark)
 
@@ -53,46 +60,57 @@ class ReportInbox(StreamJob):
             self.spark.readStream.format("binaryFile")
             .schema(BINARY_FILE)
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-            .load(self._waiting_pattern)
+            .load(f"{self._waiting_folders}/*")
             .select("path", "modificationTime")
             .toDF(*ip_lists.LISTED_FILES.names)
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._handle(ip_lists.as_uploads(batch))
+        self._handle(ip_lists.as_uploads(batch, self.name_pattern))
 
     def sweep(self, files_per_batch: int = 100) -> None:
         """Handle all that is in the inbox and move it to the archive.
 
         Files move only once the stream has committed their batches, so a batch that is repeated
-        after a failure still finds them.
+        after a failure still finds them. Badly named files go before the stream starts, because it
+        could not even list some of them. Hidden ones may be uploads in progress, and stay.
         """
-        for entry in self._store.children(self.inbox):
-            if entry.is_file:
+        loose = self._store.files_in(literal_pattern(self.inbox))
+        for files in ip_lists.in_steps([*loose, *self._store.files_in(self._waiting_folders)]):
+            badly_named = self._describe(files).where("ko_timestamp IS NULL")
+            if not badly_named.isEmpty():
+                self._handle(badly_named)
+                self._archive(badly_named)
+        for entry in loose:
+            if not entry.is_hidden and self._store.exists(entry.path):
                 ip_lists.file_away(self._store, entry.path, entry.modified, self.inbox)
         self.run(self.arrivals(files_per_batch))
 
-        files = [entry for entry in self._store.glob(self._waiting_pattern) if entry.is_file]
-        # A file stream passes over files of no bytes, but they are lists too: empty ones.
-        if unannounced := [entry for entry in files if entry.size == 0]:
-            self._handle(ip_lists.describe_uploads(self.spark, unannounced))
-        waiting = ip_lists.describe_uploads(self.spark, files)
-        for upload in control_rows(waiting.join(self.handled.read(), UPLOAD, "left_semi")):
-            ip_lists.file_away(self._store, upload.path, upload.uploaded_at, self.archive)
+        for files in ip_lists.in_steps(self._store.files_in(self._waiting_folders)):
+            # A file stream passes over files of no bytes, but they are lists too: empty ones.
+            if unannounced := [entry for entry in files if entry.size == 0]:
+                self._handle(self._describe(unannounced))
+            self._archive(self._describe(files))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.report.table.read()
+
+    def _describe(self, files: Sequence[Entry]) -> DataFrame:
+        return ip_lists.describe_uploads(self.spark, files, self.name_pattern)
 
     def _handle(self, arrived: DataFrame) -> None:
-        earlier = self.handled.read().select(*UPLOADS.names)
+        earlier = self.handled.read()
         new = arrived.join(earlier, UPLOAD, "left_anti")
-        known = new.unionByName(earlier, allowMissingColumns=True)
-        uploads = triage_uploads(known, self.warehouse.match_calendar)
-        report_on_uploads(self.warehouse, uploads, self.table, self.window)
-        self.handled.append(
-            [[getattr(upload, name) for name in HANDLED_UPLOADS.names] for upload in uploads]
-        )
+        uploads = triage_uploads(new, earlier, self.warehouse.match_calendar)
+        report_on_uploads(self.warehouse, uploads, self.report, self.window, self.name_pattern)
+        self.handled.append([upload.entry(self.handled) for upload in uploads])
+
+    def _archive(self, uploads: DataFrame) -> None:
+        """Move those of the uploads that the journal has."""
+        for upload in control_rows(uploads.join(self.handled.read(), UPLOAD, "left_semi")):
+            if not upload.file_name.startswith(HIDDEN_PREFIXES):
+                ip_lists.file_away(self._store, upload.path, upload.uploaded_at, self.archive)
 
     @property
-    def _waiting_pattern(self) -> str:
-        return f"{literal_pattern(self.inbox)}/*/*"
+    def _waiting_folders(self) -> str:
+        return f"{literal_pattern(self.inbox)}/*"

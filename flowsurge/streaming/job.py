@@ -1,20 +1,29 @@
-"""What all streaming jobs share: a file source, a life cycle and an exactly-once log."""
+"""What all streaming jobs share: a file source and a life cycle."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowsurge import schemas
-from flowsurge.session import apply_defaults
-from flowsurge.sources.files import literal_pattern
-from flowsurge.sources.tables import Key, PartitionedTable
+from flowsurge.session import settings_applied
+from flowsurge.settings import LATE_DAYS
+from flowsurge.sources.files import FileStore
+from flowsurge.sources.tables import PartitionedTable
+from flowsurge.streaming.logs import BatchLog
+
+log = logging.getLogger(__name__)
 
 # By default a file stream ignores files a week older than the newest. A late file must not be lost.
 ANY_FILE_AGE = "36500d"
+# A flow from a day's first instant may be ingested at the very end of the last day it is awaited.
+FLOW_DELAY = f"{LATE_DAYS + 1} days"
+# A stream's first run fixes this number for good, so the default suits a large cluster.
+STATE_PARTITIONS = 1_024
+WATCH_SECONDS = 5
 
 
 def read_arrivals(
@@ -27,6 +36,24 @@ def read_arrivals(
     return reader.parquet(path)
 
 
+def watch(query: StreamingQuery) -> int:
+    """Wait for a query to end, with a warning for each batch that came too late for its state.
+
+    Returns:
+        The number of keys, such as a source's bucket, whose rows could no longer be counted.
+    """
+    total, next_batch, ended = 0, 0, False
+    while not ended:
+        ended = query.awaitTermination(WATCH_SECONDS)
+        for progress in query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if late and progress.batchId >= next_batch:
+                message = "Batch %d had rows for %d keys that were released at the watermark %s"
+                log.warning(message, progress.batchId, late, progress.eventTime.get("watermark"))
+                total, next_batch = total + late, progress.batchId + 1
+    return total
+
+
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables live in one shared ``folder``.
 
@@ -35,10 +62,19 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether it uses Spark's state store, and the settings that it then starts with.
+    has_state = True
+    settings = {
+        # No result waits for the watermark, so old state may as well go with the next batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # A batch then saves only the state that it changed.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job. By default its single input passes through."""
@@ -53,72 +89,78 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last batch."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an ``interval`` such as ``"1 minute"``, stop once caught up."""
+    def close_day(self) -> None:
+        """Declare the days in progress over, as when the feed ends, and store what was waiting."""
+
+    def start(
+        self,
+        *streams: DataFrame,
+        interval: str | None = None,
+        state_partitions: int = STATE_PARTITIONS,
+    ) -> StreamingQuery:
+        """Start or resume. Without an ``interval`` such as ``"1 minute"``, stop once caught up.
+
+        ``state_partitions`` counts only in the first run, and nothing ever merges or splits them.
+        """
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.store)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         # A stream copies the session's settings as it starts, so they can be taken back at once.
-        borrowed = apply_defaults(self.spark, self.settings())
-        try:
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
+        with settings_applied(self.spark, self.settings | partitions if self.has_state else {}):
             return writer.start()
-        finally:
-            for name in borrowed:
-                self.spark.conf.unset(name)
 
-    def run(self, *streams: DataFrame) -> None:
-        """Handle everything that has arrived since the last run, then return."""
-        self.start(*streams).awaitTermination()
+    def run(self, *streams: DataFrame, state_partitions: int = STATE_PARTITIONS) -> int:
+        """Handle everything that has arrived since the last run; return as :func:`watch` does."""
+        return watch(self.start(*streams, state_partitions=state_partitions))
 
-    def settings(self) -> dict[str, str]:
-        """Settings that the stream starts with unless the session has its own."""
-        return {
-            # The first run fixes the number of state partitions for good, and nothing merges them.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            # No output waits for the watermark, so old state may as well go with the next batch.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
+    def next_batch(self) -> int:
+        """The id of the first batch that is not yet committed."""
+        commits = FileStore(self.spark).children(f"{self.checkpoint}/commits")
+        return max((int(entry.name) + 1 for entry in commits if entry.name.isdigit()), default=0)
 
 
-class BatchLog(PartitionedTable):
-    """A partitioned table in which every micro-batch has folders of its own.
+class DayTableJob(StreamJob):
+    """A job that logs each batch's changes, and writes a day into its ``table`` once it is over.
 
-    A repeated batch overwrites only what it wrote before, which makes adding rows exactly-once, and
-    a batch costs as much as its own rows rather than as much as the partitions it touches.
+    The table has one row per key, so any Parquet reader can use it. The ``log`` of a closed day is
+    not read again unless that day still changes.
     """
 
+    output_mode = "update"
+    # A day is over when there are changes for one that is this much later.
+    open_days = LATE_DAYS + 1
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, rebalance: bool = True
+        self, spark: SparkSession, folder: str, name: str, rows: StructType, changes: StructType
     ) -> None:
-        super().__init__(spark, path, schemas.schema(schema, batch_id=schemas.LONG), key, rebalance)
-        self._folder_columns.append("batch_id")
-
-    def add(self, rows: DataFrame, batch_id: int) -> list[Key]:
-        """Store a batch's rows and return the keys of the partitions that got any."""
-        self.overwrite(rows.withColumn("batch_id", F.lit(batch_id)))
-        pattern = f"{literal_pattern(self.path)}/{self._folder_columns[0]}=*/batch_id={batch_id}"
-        return [self._key_of(folder.path.split("/")[-2]) for folder in self._store.glob(pattern)]
-
-    def read(
-        self, keys: Collection[Key] | None = None, before_batch: int | None = None
-    ) -> DataFrame:
-        """The rows of the given keys. ``before_batch`` hides from a batch its own earlier try."""
-        rows = super().read(keys)
-        return rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
-
-    def latest(
-        self,
-        identity: Sequence[str],
-        keys: Collection[Key] | None = None,
-        before_batch: int | None = None,
-    ) -> DataFrame:
-        """The newest version of each row, where ``identity`` tells rows of a partition apart."""
-        columns = [name for name in self.schema.names if name != "batch_id"]
-        values = [name for name in columns if name not in (self.key, *identity)]
-        newest = [F.max_by(name, "batch_id").alias(name) for name in values]
-        versions = self.read(keys, before_batch)
-        return versions.groupBy(self.key, *identity).agg(*newest).select(*columns)
+        super().__init__(spark, folder)
+        self.log = BatchLog(spark, f"{folder}/changes", changes, "bf_date")
+        self.table = PartitionedTable(spark, f"{folder}/{name}", rows, "bf_date")
+
+    @abstractmethod
+    def from_log(self, days: Collection[date]) -> DataFrame:
+        """The table's rows for some days, as their logged changes give them."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        changed = self.log.add(batch, batch_id)
+        days, closed = self.log.keys(), set(self.table.keys())
+        over = {day for day in days if (days[-1] - day).days >= self.open_days}
+        self._close((over - closed) | closed.intersection(changed))
+
+    def close_day(self) -> None:
+        self._close(self._open())
+
+    def result(self) -> DataFrame:
+        return self.table.read().unionByName(self.from_log(self._open()))
+
+    def _open(self) -> set[date]:
+        return set(self.log.keys()) - set(self.table.keys())
+
+    def _close(self, days: Collection[date]) -> None:
+        if days:
+            self.table.replace(self.from_log(days), days)

@@ -10,7 +10,8 @@ from flowsurge.operators.report import excess_per_match
 from flowsurge.schemas import DOUBLE, LISTED, LONG, TIMESTAMP, schema
 from flowsurge.settings import DEFAULT_WINDOW, MatchWindow
 from flowsurge.sources.tables import PartitionedTable
-from flowsurge.streaming.job import BatchLog, StreamJob
+from flowsurge.streaming.job import StreamJob
+from flowsurge.streaming.logs import BatchLog
 
 VOLUMES = schema(LISTED, timestamp=TIMESTAMP, gigabits=DOUBLE)
 EXCESS = schema(
@@ -25,6 +26,8 @@ class MatchExcess(StreamJob):
     bucket contributes. So each batch logs its volumes, and the kick-offs it touches are redone.
     """
 
+    has_state = False
+
     def __init__(
         self,
         spark: SparkSession,

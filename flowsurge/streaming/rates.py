@@ -6,17 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsurge.functions.clock import floor_to_bucket, utc_date
-from flowsurge.functions.volumes import sampled_gigabits
-from flowsurge.operators.flows import Lookups, flows_on_day
+from flowsurge.functions.clock import DAY_SECONDS, floor_to_bucket, slot_of, utc_date
+from flowsurge.functions.vectors import sums_by_slot
+from flowsurge.functions.volumes import sampled_gbps, sampled_gigabits
+from flowsurge.operators.flows import Lookups, flows_on_day, join_scale
 from flowsurge.operators.rollup import admit_flows, bucket_gbps, first_crossings
 from flowsurge.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
-from flowsurge.settings import LATE_DAYS, MIN_GBPS_DAY
-from flowsurge.sources.tables import PartitionedTable
-from flowsurge.streaming.job import BatchLog, StreamJob
+from flowsurge.settings import MIN_GBPS_DAY
+from flowsurge.streaming.job import FLOW_DELAY, DayTableJob
 
-# A flow from a day's first instant may be ingested at the very end of the last day it is awaited.
-FLOW_DELAY = f"{LATE_DAYS + 1} days"
 # Scale factors come day by day, in any order within a day.
 FACTOR_DELAY = "1 day"
 
@@ -30,19 +28,16 @@ NETWORK_TRAFFIC = schema(
 )
 
 
-class BucketRates(StreamJob):
+class BucketRates(DayTableJob):
     """The rollup's rates, before its daily cut, from a stream of flows.
 
-    A bucket is stored as soon as it has a flow and again whenever a late one changes it, so the
+    A bucket is logged as soon as it has a flow and again whenever a late one changes it, so the
     newest buckets do not wait for the watermark, which only releases their state.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "rates", RATES, changes=RATES)
         self.lookups = lookups
-        self.log = BatchLog(spark, f"{folder}/rates", RATES, "bf_date")
 
     def prepare(self, flows: DataFrame) -> DataFrame:
         # Admission comes first, so that a flow dated in the future cannot advance the watermark.
@@ -50,54 +45,61 @@ class BucketRates(StreamJob):
         rates = bucket_gbps(admitted, self.lookups.bucket_scale)
         return rates.withColumn("bf_date", utc_date("bucket_start"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.add(batch, batch_id)
-
-    def rates(self, days: Collection[date] | None = None) -> DataFrame:
-        """The current ``gbps`` per ``bucket_start``, ``asn`` and ``ip``, on all or some days."""
-        return self.log.latest(["bucket_start", "asn", "ip"], days).drop("bf_date")
+    def from_log(self, days: Collection[date]) -> DataFrame:
+        return self.log.latest(["bucket_start", "asn", "ip"], days)
 
     def result(self) -> DataFrame:
-        return self.rates()
+        return super().result().drop("bf_date")
 
 
-class HeavyHitterAlerts(BucketRates):
+class HeavyHitterAlerts(DayTableJob):
     """One alert per source and day, at the bucket in which its running total passes the cut.
 
-    The days that a batch touches are judged again in flow time, so a late flow can move an alert
-    earlier but never adds a second one.
+    The state holds each source's day as a vector. Only the sources in a batch are judged, in flow
+    time, so a late flow can move an alert earlier but never adds a second one.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, lookups: Lookups, min_gbps_day: float = MIN_GBPS_DAY
     ) -> None:
-        super().__init__(spark, folder, lookups)
+        super().__init__(spark, folder, "alerts", ALERTS, changes=ALERTS)
+        self.lookups = lookups
         self.min_gbps_day = min_gbps_day
-        self.table = PartitionedTable(spark, f"{folder}/alerts", ALERTS, "bf_date")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.log.add(batch, batch_id)
-        self.table.replace(first_crossings(self.rates(days), self.min_gbps_day), days)
+    def prepare(self, flows: DataFrame) -> DataFrame:
+        day, slot = floor_to_bucket("bucket_start", DAY_SECONDS), slot_of("bucket_start")
+        scaled, unit = F.col("in_bytes") * F.col("scale"), F.lit(1.0)
+        return (
+            join_scale(admit_flows(flows, self.lookups), self.lookups.bucket_scale)
+            .withColumns({"day": day, "slot": slot, "scaled": scaled})
+            .withWatermark("day", FLOW_DELAY)
+            .groupBy("day", "asn", "ip")
+            .agg(sums_by_slot("scaled").alias("sums"), F.sum(F.abs("scaled")).alias("turnover"))
+            # A source below half of the cut has no alert, and never had one to withdraw.
+            .where(sampled_gbps(F.col("turnover"), unit) > self.min_gbps_day / 2)
+            .withColumn("gbps", F.transform("sums", lambda total: sampled_gbps(total, unit)))
+            .withColumn("bf_date", utc_date("day"))
+            .transform(first_crossings, self.min_gbps_day)
+        )
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def from_log(self, days: Collection[date]) -> DataFrame:
+        return self.log.latest(["asn", "ip"], days).dropna(subset="crossed_at")
 
 
-class ScaledNetworkTraffic(StreamJob):
+class ScaledNetworkTraffic(DayTableJob):
     """Extrapolated traffic per network, from a stream of flows and a stream of scale factors.
 
     Every flow pairs with every factor of its bucket, whichever comes first. A sum over such pairs
     is the product of the two sides' sums, so only those are kept: the state holds a row per bucket
-    and network, where a stream-stream join would hold two days of raw flows. A bucket's state is
-    released once both streams have moved past it.
+    and network, where a stream-stream join would hold two days of raw flows. A batch logs just the
+    sums that it changed. A bucket's state is released once both streams have moved past it.
     """
 
-    output_mode = "update"
+    # The factors may be a day ahead of the flows.
+    open_days = DayTableJob.open_days + 1
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.log = BatchLog(spark, f"{folder}/totals", SIDE_TOTALS, "bf_date")
-        self.table = PartitionedTable(spark, f"{folder}/traffic", NETWORK_TRAFFIC, "bf_date")
+        super().__init__(spark, folder, "traffic", NETWORK_TRAFFIC, changes=SIDE_TOTALS)
 
     def prepare(self, flows: DataFrame, bucket_scale: DataFrame) -> DataFrame:
         sent = flows_on_day(flows).select(
@@ -120,18 +122,18 @@ class ScaledNetworkTraffic(StreamJob):
             .withColumn("bf_date", utc_date("bucket_start"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.log.add(batch, batch_id)
+    def from_log(self, days: Collection[date]) -> DataFrame:
         totals = self.log.latest(["bucket_start", "is_factor", "asn"], days)
         factors = totals.where("is_factor").select(
             "bucket_start", F.col("rows").alias("factors"), F.col("total").alias("scale")
         )
-        self.table.overwrite(
+        return (
             totals.where(~F.col("is_factor"))
             .join(factors, "bucket_start")
             .withColumn("pairs", F.col("rows") * F.col("factors"))
             .withColumn("gigabits", sampled_gigabits(F.col("total"), F.col("scale")))
+            .select(*NETWORK_TRAFFIC.names)
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bf_date")
+        return super().result().drop("bf_date")

@@ -1,94 +1,59 @@
 """Sessions of continuous activity per source, showing when servers switch on and off."""
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsurge.functions.clock import add_minutes, period_number, utc_date
-from flowsurge.functions.volumes import flow_totals
+from flowsurge.functions.clock import utc_date
+from flowsurge.functions.volumes import flow_totals, or_zero
 from flowsurge.operators.flows import flows_on_day, with_source_ip
-from flowsurge.operators.intervals import label_runs
-from flowsurge.periods import DayRange
-from flowsurge.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema
-from flowsurge.session import materialise
-from flowsurge.streaming.job import BatchLog, StreamJob
+from flowsurge.schemas import DATE, LONG, STRING, TIMESTAMP, schema
+from flowsurge.streaming.job import FLOW_DELAY, StreamJob
+from flowsurge.streaming.logs import BatchLog
 
-SESSION_KEY = schema(ip=STRING, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
-SESSIONS = schema(SESSION_KEY, flow_count=LONG, sampled_bytes=LONG)
-SESSION_CHANGES = schema(SESSIONS, absorbed=BOOLEAN, end_date=DATE)
+SESSIONS = schema(
+    ip=STRING, first_seen=TIMESTAMP, last_seen=TIMESTAMP, flow_count=LONG, sampled_bytes=LONG
+)
 
 
 class SourceSessions(StreamJob):
     """An address's flows share a session until two neighbours are over ``gap_minutes`` apart.
 
-    Spark's session windows would show a session only two days after its end, when no late flow can
-    extend it. Here each batch is merged with the recently ended sessions in the table, so open ones
-    are visible at once. A session that has grown is logged anew and its old form marked absorbed.
+    A batch is merged only with the sessions of its own addresses. A session stays in the stream's
+    state while a late flow can still extend it, and is then retired to the table. :meth:`result`
+    reads both, so open sessions are visible at once.
     """
 
+    # Each task joins its flows into sessions before the shuffle, so a busy address overloads none.
+    settings = StreamJob.settings | {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+    }
+
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self.log = BatchLog(spark, f"{folder}/sessions", SESSION_CHANGES, "end_date")
+        retired = schema(SESSIONS, end_date=DATE)
+        self.log = BatchLog(spark, f"{folder}/sessions", retired, "end_date")
 
     def prepare(self, flows: DataFrame) -> DataFrame:
-        return with_source_ip(flows_on_day(flows)).select("ip", "first_switched", "in_bytes")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        fragments = materialise(self._fragments(batch))
-        earliest_end = add_minutes(F.min("first_seen"), -self.gap_minutes)
-        (reach,) = fragments.agg(utc_date(earliest_end)).first()
-        if reach is not None:
-            stored = self._sessions(self.log.keys_on(DayRange(first=reach)), before_batch=batch_id)
-            self.log.add(self._changes(stored, fragments), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._sessions()
-
-    def _sessions(
-        self, days: Collection[date] | None = None, before_batch: int | None = None
-    ) -> DataFrame:
-        latest = self.log.latest(SESSION_KEY.names, days, before_batch)
-        return latest.where(~F.col("absorbed")).select(*SESSIONS.names)
-
-    def _fragments(self, flows: DataFrame) -> DataFrame:
-        """Flows within one gap-long period always share a session, so they shrink to one row."""
         return (
-            flows.groupBy("ip", period_number("first_switched", self.gap_minutes * 60))
+            with_source_ip(flows_on_day(flows))
+            .withWatermark("first_switched", FLOW_DELAY)
+            .groupBy("ip", F.session_window("first_switched", f"{self.gap_minutes} minutes"))
             .agg(
                 F.min("first_switched").alias("first_seen"),
                 F.max("first_switched").alias("last_seen"),
                 *flow_totals(),
             )
-            .select(*SESSIONS.names)
         )
 
-    def _changes(self, stored: DataFrame, fragments: DataFrame) -> DataFrame:
-        """The sessions that gain a fragment, and the stored sessions that they absorb."""
-        pieces = stored.withColumn("stored", F.lit(True)).unionByName(
-            fragments.withColumn("stored", F.lit(False))
-        )
-        start, end = F.unix_micros("first_seen"), F.unix_micros("last_seen")
-
-        def span(first: Column, last: Column) -> Column:
-            return F.struct(first.alias("first_seen"), last.alias("last_seen"))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.add(batch.withColumn("end_date", utc_date("last_seen")), batch_id)
 
-        former = F.when(F.col("stored"), span(F.col("first_seen"), F.col("last_seen")))
-        return (
-            label_runs(pieces, ["ip"], start, end, max_gap=self.gap_minutes * 60_000_000)
-            .groupBy("ip", "run")
-            .agg(
-                span(F.min("first_seen"), F.max("last_seen")).alias("whole"),
-                F.collect_list(former).alias("former"),
-                F.sum("flow_count").alias("flow_count"),
-                F.sum("sampled_bytes").alias("sampled_bytes"),
-                F.bool_and("stored").alias("unchanged"),
-            )
-            .where(~F.col("unchanged"))
-            .withColumn("span", F.explode(F.array_union(F.array("whole"), "former")))
-            .withColumn("absorbed", F.col("span") != F.col("whole"))
-            .select("ip", "span.*", "flow_count", "sampled_bytes", "absorbed")
-            .withColumn("end_date", utc_date("last_seen"))
-        )
+    def result(self) -> DataFrame:
+        retired, batches = self.log.read(), self.next_batch()
+        sessions = retired.where(F.col("batch_id") < batches).select(*SESSIONS.names)
+        if not batches:
+            return sessions
+        state = self.spark.read.format("statestore").load(self.checkpoint, batchId=batches - 1)
+        totals = ["value.ip", "value.min", "value.max", "value.count", or_zero("value.sum")]
+        return sessions.union(state.select(*totals))

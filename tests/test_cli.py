@@ -2,9 +2,21 @@ import pytest
 
 from flowsurge.cli import PARTLY_REJECTED, main
 from flowsurge.sources.tables import report_table
-from tests.builders import DAY, KICKOFF, SEASON, A, list_name, rows_of, surge, warehouse
+from tests.builders import (
+    DAY,
+    KICKOFF,
+    SEASON,
+    A,
+    list_name,
+    rates,
+    rows_of,
+    surge,
+    traffic,
+    warehouse,
+)
 
 LOOKUPS = ["bucket_scale", "suspect_asn", "routers", "vpn_ips", "season_fixtures", "match_calendar"]
+STREAM = "stream --data {data} --folder {out} --state-partitions 2"
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +50,28 @@ def test_each_job_hands_its_output_to_the_next(spark, run, tmp_path, capsys):
     assert code == PARTLY_REJECTED
     assert rows_of(report.read(), "ip", "piracy_gbps") == [(A, 1.0)] * 22
 
+    run("summarise top-offenders --table {out}/report --output {out}/top")
+    assert rows_of(spark.read.parquet(str(tmp_path / "top")), "rank", "ip") == [(1, A)]
+
     run("withdraw --table {out}/report 2021-04-12T19:00+01:00")
     assert report.read().isEmpty()
 
 
+def test_lists_may_be_named_another_way(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "2021-04-12T19h00+0100.txt").write_text(A)
+    pattern = r"(\d+)-(\d+)-(\d+)T(\d+)h(\d+)(.+)\.txt"
+    paths = "--data {data} --inbox {out}/inbox --processed {out}/done --table {out}/report"
+    assert run(f"report {paths} --name-pattern {pattern}") == 0
+    assert report_table(spark, str(tmp_path / "report")).keys() == [KICKOFF]
+
+
+def test_the_last_live_alerts_come_when_the_day_is_closed(spark, run, tmp_path):
+    traffic(rates(A, range(216, 227))).write.parquet(str(tmp_path / "new"))
+    assert run(f"{STREAM} live-alerts --close-day --arrivals {{out}}/new") == 0
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() == 1
+
+
 def test_thresholds_can_be_set(run, tmp_path):
     command = "match-days --data {data} --lists {out}/lists --table {out}/report --min-rise 0.2"
     assert run(command) == 0
@@ -54,8 +84,8 @@ def test_thresholds_can_be_set(run, tmp_path):
         ("query source_day_totals --data {data} --output {out}/totals", "totals", 1),
         ("merge-late --data {data} --table {out}/rates 2021-04-12", "rates", 22),
         ("backfill --data {data} --folder {out} 2021-04-11 2021-04-12", "detections", 1),
-        ("stream rates --data {data} --folder {out} --arrivals {data}/new", "rates", 22),
-        ("stream dedup --data {data} --folder {out} --arrivals {data}/flows.parquet", "flows", 22),
+        (f"{STREAM} rates --close-day --arrivals {{data}}/new", "rates", 22),
+        (f"{STREAM} dedup --arrivals {{data}}/flows.parquet", "flows", 22),
     ],
 )
 def test_command_writes_its_table(spark, run, tmp_path, command, table, rows):

@@ -4,14 +4,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowsurge import schemas
+from flowsurge.operators.live import live_surge_alerts
+from flowsurge.operators.series import ip_series
 from flowsurge.streaming.dedup import FlowDedup
 from flowsurge.streaming.detection import DailyDetection, LiveSurgeAlerts
 from flowsurge.streaming.inbox import ReportInbox
-from flowsurge.streaming.job import read_arrivals
+from flowsurge.streaming.job import read_arrivals, watch
 from flowsurge.streaming.match_excess import MatchExcess
 from flowsurge.streaming.rates import BucketRates, HeavyHitterAlerts, ScaledNetworkTraffic
 from flowsurge.streaming.sessions import SourceSessions
 from tests.builders import (
+    AWKWARD_NAMES,
     DAY,
     KICKOFF,
     NETWORK,
@@ -19,6 +22,7 @@ from tests.builders import (
     A,
     B,
     C,
+    D,
     at,
     day,
     files_in,
@@ -29,10 +33,13 @@ from tests.builders import (
     listed,
     rates,
     rows_of,
+    slot_time,
+    traffic,
     warehouse,
 )
 
 NOON = at("12:00")
+STATE_PARTITIONS = 2
 
 
 class Harness:
@@ -46,9 +53,11 @@ class Harness:
         """Returns the number of rows that the stream holds as state afterwards."""
         for rows, (path, schema) in zip(deliveries, self.inputs.items()):
             frame(rows, schema).coalesce(1).write.mode("append").parquet(path)
-        query = self.job.start(*[read_arrivals(self.job.spark, *i) for i in self.inputs.items()])
-        query.awaitTermination()
-        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+        streams = [read_arrivals(self.job.spark, *source) for source in self.inputs.items()]
+        query = self.job.start(*streams, state_partitions=STATE_PARTITIONS)
+        self.too_late = watch(query)
+        self.states = query.lastProgress.stateOperators
+        return sum(state.numRowsTotal for state in self.states)
 
     def deliver_with_crash(self, *deliveries):
         """The job dies between storing the batch and committing it, so it gets the batch again."""
@@ -69,18 +78,7 @@ def crash_after_storing(job, run):
             run()
 
 
-def days_read_from_now_on(log):
-    read, consulted = log.read, set()
-
-    def recording_read(keys, before_batch=None):
-        consulted.update(keys)
-        return read(keys, before_batch)
-
-    log.read = recording_read
-    return consulted
-
-
-def test_rates_accept_a_flow_almost_two_days_late_and_then_let_go(spark, tmp_path):
+def test_rates_accept_a_flow_almost_two_days_late_and_then_let_go(spark, tmp_path, caplog):
     job = BucketRates(spark, str(tmp_path), warehouse())
     stream = Harness(job, schemas.FLOWS)
     from_the_future = flow(at("12:00", 6), late=-5)
@@ -91,6 +89,12 @@ def test_rates_accept_a_flow_almost_two_days_late_and_then_let_go(spark, tmp_pat
     assert stream.deliver([flow(at("12:00", 5))]) == 3
     assert stream.deliver([flow(at("12:00", 5))]) == 1
     assert job.result().count() == 3
+    closed = spark.read.parquet(job.table.path)
+    assert rows_of(closed, "bucket_start", "gbps") == [(at("00:00"), 2), (at("23:55", 1), 1)]
+    assert [state.numShufflePartitions for state in stream.states] == [STATE_PARTITIONS]
+
+    stream.deliver([flow(at("00:00"))])
+    assert stream.too_late == 1 and "released" in caplog.text
 
 
 def test_a_late_flow_moves_an_alert_earlier_without_adding_one(spark, tmp_path):
@@ -101,6 +105,11 @@ def test_a_late_flow_moves_an_alert_earlier_without_adding_one(spark, tmp_path):
     stream.deliver_with_crash([flow(at("06:00"), size=ONE_GBPS // 2, late=1)])
     assert rows_of(job.result()) == [(DAY, NETWORK, A, NOON, 1.5)]
 
+    assert stream.deliver([flow(at("12:00", 5), C)]) == 3
+    assert [state.numRowsUpdated for state in stream.states] == [1]
+    assert rows_of(job.table.read()) == [(DAY, NETWORK, A, NOON, 1.5)]
+    assert stream.deliver([flow(at("12:00", 5), C)]) == 1
+
 
 def test_flows_meet_their_factors_whichever_comes_first(spark, tmp_path):
     job = ScaledNetworkTraffic(spark, str(tmp_path))
@@ -115,6 +124,7 @@ def test_flows_meet_their_factors_whichever_comes_first(spark, tmp_path):
     later = [flow(at("12:00", 5))], [(at("12:00", 5), 1.0)]
     stream.deliver(*later)
     assert stream.deliver(*later) == 2
+    assert rows_of(spark.read.parquet(job.table.path), "pairs") == [(1,), (4,)]
 
 
 def test_a_late_baseline_flow_revises_the_excess(spark, tmp_path):
@@ -136,9 +146,9 @@ def test_redelivered_records_are_stored_once_and_later_forgotten(spark, tmp_path
     assert rows_of(job.result()) == [midnight, nearly_same, flow(NOON), newest]
     assert job.log.keys() == [DAY, day(1)]
 
-    consulted = days_read_from_now_on(job.log)
-    assert stream.deliver([flow(at("12:00", 5))]) == 0
-    assert consulted == {day(4), day(5)}
+    stream.deliver([flow(at("12:00", 5))])
+    assert stream.deliver([flow(at("12:00", 5))]) == 1
+    assert job.result().count() == 5
 
 
 def test_a_late_flow_joins_two_sessions_across_midnight(spark, tmp_path):
@@ -150,16 +160,18 @@ def test_a_late_flow_joins_two_sessions_across_midnight(spark, tmp_path):
     assert job.result().count() == 4
     stream.deliver_with_crash([flow(at("00:00", 1), size=None), flow(at("12:10"), B, 1, late=1)])
     stream.deliver([flow(None)])
-    assert rows_of(job.result()) == [
-        (A, evening, night, 3, 2),
-        (A, apart, apart, 1, 1),
-        (B, NOON, at("12:20"), 3, 3),
-    ]
+    sessions = [(A, evening, night, 3, 2), (A, apart, apart, 1, 1), (B, NOON, at("12:20"), 3, 3)]
+    assert rows_of(job.result()) == sessions
+
+    later = at("12:00", 5)
+    stream.deliver([flow(later, C, None)])
+    assert stream.deliver([flow(later, C, None)]) == 1
+    assert rows_of(job.result()) == [*sessions, (C, later, later, 2, 0)]
 
 
 def test_a_detection_is_withdrawn_when_the_rest_of_its_day_arrives(spark, tmp_path):
     tomorrow = at("18:00", 1)
-    job = DailyDetection(spark, str(tmp_path), kickoffs(KICKOFF, tomorrow))
+    job = DailyDetection(spark, str(tmp_path), kickoffs(KICKOFF, tomorrow, at("18:00", 7)))
     stream = Harness(job, schemas.IP_TRAFFIC)
     stream.deliver(rates(A, range(216, 238)) + rates(B, range(216, 238), offset=1))
     assert rows_of(job.result()) == [(KICKOFF, A, 11, 1), (tomorrow, B, 11, 1)]
@@ -169,6 +181,11 @@ def test_a_detection_is_withdrawn_when_the_rest_of_its_day_arrives(spark, tmp_pa
     assert rows_of(job.result()) == [(KICKOFF, A, 11, 1)]
     assert files_in(tmp_path / "detections" / f"bf_date={DAY}") == untouched
 
+    stream.deliver(rates(C, range(216, 238)) + rates(C, [0], offset=7))
+    assert rows_of(job.result()) == [(KICKOFF, A, 11, 1), (KICKOFF, C, 11, 2)]
+    assert [state.numRowsUpdated for state in stream.states] == [2]
+    assert stream.deliver(rates(C, [1], offset=7)) == 1
+
 
 def test_live_alerts_come_during_the_match_but_wait_for_complete_slots(spark, tmp_path):
     tomorrow = at("18:00", 1)
@@ -183,15 +200,46 @@ def test_live_alerts_come_during_the_match_but_wait_for_complete_slots(spark, tm
 
     stale_and_new = rates(A, {10: 99.0, 280: 99.0}) + rates(B, range(216, 220), offset=1)
     stream.deliver_with_crash(stale_and_new)
-    consulted = days_read_from_now_on(job.log)
     stream.deliver(rates(B, range(220, 227), offset=1))
+    stream.deliver(rates(C, [216]))
     assert rows_of(job.result()) == [alert]
-    assert consulted == {day(1)}
+    assert rows_of(job.tracks.before(job.next_batch()), "bf_date", "ip") == [(day(1), B)]
+    assert rows_of(job.late.read(), "ip", "slot", "gbps") == [(A, 10, 99.0), (C, 216, 1.0)]
 
     job.close_day()
     assert rows_of(job.result()) == [alert, (tomorrow, B, at("18:55", 1), 1.0)]
 
 
+def test_a_day_in_a_dozen_batches_among_stray_rows_raises_the_same_live_alerts(spark, tmp_path):
+    matches = kickoffs(KICKOFF, at("18:00", 30))
+    job = LiveSurgeAlerts(spark, str(tmp_path), matches)
+    # The second address falls silent before its last rising slots.
+    doubling = {slot: 2.0 ** (slot - 214) for slot in range(214, 222)}
+    rows = rates(A, range(216, 238)) + rates(B, doubling) + rates(C, range(214, 238))
+    strays = rates(A, [100], offset=30) + rates(A, [100], offset=31) + rates(D, [287])
+    for batch_id, first in enumerate(range(214, 238, 2)):
+        batch = [row for row in rows if slot_time(first) <= row[1] < slot_time(first + 2)]
+        job.store(traffic(batch + strays * (batch_id == 0)), batch_id)
+    at_once = live_surge_alerts(ip_series(traffic(rows)), matches)
+    assert rows_of(job.result()) == rows_of(at_once) and at_once.count() == 3
+    assert job.tracks.before(12).count() == 5 and job.late.read().isEmpty()
+
+
+def test_the_inbox_records_each_bad_name_as_it_is_and_handles_the_good_list(tmp_path):
+    inbox, archive = tmp_path / "inbox", tmp_path / "archive"
+    for folder in (inbox, inbox / "20210413T080000Z"):
+        folder.mkdir()
+        for name in (*AWKWARD_NAMES, list_name(KICKOFF)):
+            (folder / name).write_text(f"ip\n{A}\n")
+    job = ReportInbox(warehouse([flow(KICKOFF)]), str(tmp_path), str(inbox), str(archive))
+    for _ in range(2):
+        job.sweep()
+    assert rows_of(job.result(), "ko_timestamp", "ip") == [(KICKOFF, A)]
+    rejected = job.handled.read().where("status = 'rejected'")
+    assert rows_of(rejected, "file_name") == sorted(zip(AWKWARD_NAMES * 2))
+    assert {path.name for path in inbox.rglob("*") if path.is_file()} == {"_draft.csv", ".partial"}
+
+
 def test_the_inbox_follows_corrections_and_survives_a_crash(tmp_path):
     inbox, archive = tmp_path / "inbox", tmp_path / "archive"
     inbox.mkdir()
