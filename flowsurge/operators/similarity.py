@@ -1,24 +1,15 @@
 """Addresses whose days of traffic resemble each other."""
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions.addresses import is_dotted, subnet_of
+from flowsurge.operators.cells import divide_into_cells
 from flowsurge.operators.series import IP_DAY, RATE_DECIMALS
-from flowsurge.operators.tiles import TILE_SIZE, Matches, compare_in_tiles
+from flowsurge.operators.tiles import TILE_SIZE, Matches, compare_in_tiles, nearest
 from flowsurge.session import materialise
 
-# The pivots of all dates together, which bounds their broadcast at about 75 MB.
-MAX_PIVOTS = 32_768
-# This many vectors are measured against their date's pivots at a time.
-ROUTING_BATCH = 512
-
 
 def mirrored_server_pairs(
     vectors: DataFrame, min_correlation: float = 0.9, tile_size: int = TILE_SIZE
@@ -51,55 +42,41 @@ def lookalike_series(
     vectors: DataFrame,
     probes: DataFrame,
     count: int = 5,
-    reach: float = 0.5,
-    cell_size: int = 256,
+    visits: int = 8,
+    cell_size: int = 64,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """For each probe, the ``count`` other addresses of its date with the nearest vectors.
 
-    A date's vectors are divided into cells around pivots. A probe first searches its own cell,
-    which tells how far away its neighbours can be at most, and then every cell that begins within
-    that radius, however many those are.
+    Each date's vectors are divided into cells, and a probe is compared exactly with the members of
+    the cells nearest to it. So its work does not grow with the date, and its answer does not depend
+    on other dates.
 
     Args:
         vectors: Rows of ``bf_date``, ``ip`` and the vector ``normalised``.
         probes: The ``bf_date`` and ``ip`` pairs to find neighbours for.
         count: Neighbours per probe.
-        reach: The share of the radius that is searched. At 1 the result is exact. Neighbours rarely
-            lie straight across a border, so 0.5 finds nearly all with about half the work.
-        cell_size: The number of vectors per cell to aim for.
+        visits: The cells that a probe searches, at least one more than ``count``. The default finds
+            about 99% of the true neighbours; with as many as there are cells the result is exact.
+        cell_size: The most vectors that a cell should hold.
         tile_size: The number of vectors per side that a task compares at once.
     """
-
-    def nearest(left: np.ndarray, right: np.ndarray) -> Matches:
-        # One more than wanted, because a probe may meet itself. Rounding lets addresses break ties.
-        remoteness = np.round((right**2).sum(axis=1) - 2 * left @ right.T, 12)
-        columns = np.argsort(remoteness, axis=1, kind="stable")[:, : count + 1]
-        rows, columns = np.repeat(np.arange(len(left)), columns.shape[1]), columns.ravel()
-        return rows, columns, np.linalg.norm(left[rows] - right[columns], axis=1)
-
     vectors = materialise(vectors.select(*IP_DAY, F.col("normalised").alias("vector")))
-    pivots = _choose_pivots(vectors, cell_size)
-    candidates = materialise(_route(_without_surplus_copies(vectors, count + 1), pivots))
-    at_home = materialise(_route(vectors.join(probes, IP_DAY, "left_semi"), pivots))
-
-    def search(visits: DataFrame) -> DataFrame:
-        return (
-            compare_in_tiles(visits, candidates, ["bf_date", "cell"], nearest, tile_size)
-            .where(F.col("left_ip") != F.col("right_ip"))
-            .select("bf_date", "left_ip", "right_ip", F.round("measure", RATE_DECIMALS))
-            .toDF(*IP_DAY, "neighbour_ip", "distance")
-        )
-
-    found = materialise(search(at_home))
-    radii = (
-        _rank_neighbours(found, count)
-        .where(F.col("rank") == count)
-        .select(*IP_DAY, (F.col("distance") * reach).alias("radius"))
+    # One more than wanted, because a probe may meet itself.
+    members, searches = divide_into_cells(
+        _without_surplus_copies(vectors, count + 1),
+        vectors.join(probes, IP_DAY, "left_semi"),
+        max(visits, count + 1),
+        cell_size,
     )
-    with_radius = at_home.join(radii, IP_DAY, "left").fillna({"radius": math.inf})
-    abroad = materialise(_route(with_radius, pivots, to_home=False))
-    return _rank_neighbours(found.union(search(abroad)), count)
+    sides = (side.join(vectors, IP_DAY) for side in (searches, members))
+    found = (
+        compare_in_tiles(*sides, ["bf_date", "cell"], nearest(count + 1), tile_size)
+        .where(F.col("left_ip") != F.col("right_ip"))
+        .select("bf_date", "left_ip", "right_ip", F.round("measure", RATE_DECIMALS))
+        .toDF(*IP_DAY, "neighbour_ip", "distance")
+    )
+    return _rank_neighbours(found, count)
 
 
 def _rank_neighbours(found: DataFrame, count: int) -> DataFrame:
@@ -115,46 +92,3 @@ def _without_surplus_copies(vectors: DataFrame, needed: int) -> DataFrame:
     """
     copies = Window.partitionBy("bf_date", F.xxhash64("vector"), "vector").orderBy("ip")
     return vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= needed)
-
-
-def _choose_pivots(vectors: DataFrame, cell_size: int) -> Broadcast:
-    """A reproducible draw of each date's vectors, as a matrix per date."""
-    dates, largest = vectors.groupBy("bf_date").count().agg(F.count("*"), F.max("count")).first()
-    if dates > MAX_PIVOTS:
-        raise ValueError(f"Cannot search more than {MAX_PIVOTS} dates at once")
-    quota = min(math.ceil(largest / cell_size), MAX_PIVOTS // dates) if dates else 1
-    # One draw per hash class is an aggregate, so no task has to sort a whole date.
-    draw = F.xxhash64("ip")
-    drawn = vectors.groupBy("bf_date", F.pmod(draw, quota)).agg(
-        F.min_by("vector", draw).alias("vector")
-    )
-    by_date = drawn.toArrow().to_pandas().groupby("bf_date")["vector"]
-    pivots = {day: np.unique(np.stack(rows), axis=0) for day, rows in by_date}
-    return vectors.sparkSession.sparkContext.broadcast(pivots)
-
-
-def _route(vectors: DataFrame, pivots: Broadcast, to_home: bool = True) -> DataFrame:
-    """Each vector with its home ``cell``, or else once for each other cell in its ``radius``."""
-
-    def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-
-    def cells(rows: pd.DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        squared = squared_distances(np.stack(rows["vector"]), centres)
-        everyone, home = np.arange(len(rows)), squared.argmin(axis=1)
-        if to_home:
-            return everyone, home
-        # Another cell lies wholly beyond the plane halfway between its pivot and the home pivot.
-        apart = np.sqrt(np.maximum(squared_distances(centres[home], centres), 1e-18))
-        to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart)
-        in_reach = to_border <= rows["radius"].to_numpy()[:, None] + 1e-9
-        in_reach[everyone, home] = False
-        return np.nonzero(in_reach)
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (day, _), rows in batch.groupby(["bf_date", batch.index // ROUTING_BATCH]):
-                positions, cell = cells(rows, pivots.value[day])
-                yield rows.iloc[positions][["bf_date", "ip", "vector"]].assign(cell=cell)
-
-    return vectors.mapInPandas(route, "bf_date date, ip string, vector array<double>, cell long")

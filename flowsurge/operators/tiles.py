@@ -23,6 +23,19 @@ TILE_SIZE = 2_048
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def nearest(count: int) -> Callable[[np.ndarray, np.ndarray], Matches]:
+    """A comparison that matches each left vector with the ``count`` nearest right ones."""
+
+    def compare(left: np.ndarray, right: np.ndarray) -> Matches:
+        # Rounding lets the order of the right side break ties.
+        remoteness = np.round((right**2).sum(axis=1) - 2 * left @ right.T, 12)
+        columns = np.argsort(remoteness, axis=1, kind="stable")[:, :count]
+        rows, columns = np.repeat(np.arange(len(left)), columns.shape[1]), columns.ravel()
+        return rows, columns, np.linalg.norm(left[rows] - right[columns], axis=1)
+
+    return compare
+
+
 def compare_in_tiles(
     left: DataFrame,
     right: DataFrame,

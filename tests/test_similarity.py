@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from flowsurge.operators import similarity
+from flowsurge.operators.cells import CELL, divide_into_cells
 from flowsurge.operators.fixtures import kickoffs_by_date
 from flowsurge.queries.detection import ip_day_vectors
 from flowsurge.sources.warehouse import Warehouse
@@ -36,7 +37,7 @@ def test_mirrored_pairs_agree_with_all_pairs_however_subnets_are_tiled():
     assert {(row.ip_a, row.ip_b): row.correlation for row in found} == pytest.approx(expected)
 
 
-def test_a_search_with_full_reach_is_exact():
+def test_a_search_of_all_cells_is_exact():
     rows = [(DAY, f"10.0.0.{n}", vector) for n, vector in enumerate(noisy_copies(90, seed=7))]
     rows += [(DAY, f"10.0.1.{n}", [0.0] * 12) for n in range(45)]
     rows += [(day(1), "10.0.0.1", [0.0] * 12), (day(1), "10.0.0.2", [1.0] * 12)]
@@ -51,12 +52,30 @@ def test_a_search_with_full_reach_is_exact():
         expected += [(when, ip, n + 1, other, far) for n, (far, other) in enumerate(others[:5])]
     vectors = frame(rows, "bf_date date, ip string, normalised array<double>")
 
-    found = similarity.lookalike_series(vectors, vectors, reach=1.0, cell_size=8, tile_size=10)
+    found = similarity.lookalike_series(vectors, vectors, visits=1_000, cell_size=8, tile_size=10)
 
     assert rows_of(found) == sorted(expected)
 
 
-def test_the_default_reach_finds_nearly_all_true_neighbours(spark, large_data_dir):
+def test_work_per_probe_and_cells_depend_neither_on_the_size_of_a_date_nor_on_other_dates():
+    def index(sizes):
+        rows = [
+            (day(offset), f"10.0.{n // 256}.{n % 256}", vector)
+            for offset, size in enumerate(sizes)
+            for n, vector in enumerate(noisy_copies(size, seed=offset))
+        ]
+        vectors = frame(rows, "bf_date date, ip string, vector array<double>")
+        return divide_into_cells(vectors, vectors.where("ip LIKE '%0'"), visits=8, cell_size=32)
+
+    members, probes = index([600, 6_000])
+    comparisons = probes.join(members.drop("ip"), CELL).groupBy("bf_date", "ip").count()
+    (_, few), (_, many) = rows_of(comparisons.groupBy("bf_date").avg("count"))
+    assert many < 1.3 * few and max(rows_of(members.groupBy(CELL).count(), "count")) <= (32,)
+    for together, alone in zip((members, probes), index([600])):
+        assert rows_of(together.where(together.bf_date == DAY)) == rows_of(alone)
+
+
+def test_the_default_visits_find_nearly_all_true_neighbours(spark, large_data_dir):
     vectors = ip_day_vectors(spark, large_data_dir)
     probes = kickoffs_by_date(Warehouse(spark, large_data_dir).ip_verdicts.where("is_restream"))
     found = similarity.lookalike_series(vectors, probes, cell_size=16).toPandas()
