@@ -1,15 +1,18 @@
 """Which network an address belongs to, flow by flow and over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions.addresses import source_ip
-from flowsurge.functions.clock import period_number, utc_date
+from flowsurge.functions.clock import utc_date
 from flowsurge.operators.flows import with_source_ip
-from flowsurge.operators.joins import prefilter
+from flowsurge.operators.joins import prefilter, premark
+from flowsurge.session import materialise
 
-# The search for a donor is split into stretches of this length, which bounds what a task sorts.
-STRETCH_SECONDS = 300
+# Microseconds are searched by second and seconds by hour, which bounds what a task sorts.
+STRETCHES = 1_000_000, 3_600
 
 
 def fill_missing_asn(flows: DataFrame) -> DataFrame:
@@ -18,26 +21,26 @@ def fill_missing_asn(flows: DataFrame) -> DataFrame:
     The donor is the latest flow at or before it (``filled_from`` is ``earlier``), or else the first
     one after it (``later``). Of simultaneous donors the greatest network wins.
 
-    Donors are found once per address and instant, not per flow. Should one such pair have very many
-    flows, Spark splits them across tasks in the final join.
+    The flows are scanned twice: for those that lack a network, and for their donors. Donors are
+    found once per address and instant. Should one such pair have very many flows, Spark splits them
+    across tasks in the final join, which flows without an address or a time bypass.
     """
-    flows = flows.withColumn("ip", source_ip())
-    earlier, later = F.col("earlier"), F.col("later")
+    flows = flows.withColumns({"ip": source_ip(), "at": F.unix_micros("first_switched")})
+    kept = ["first_switched", "ip", "in_bytes", "exporter_ipv4_address", "partition_date"]
+    lacking = materialise(flows.where(F.col("src_asn").isNull()).select(*kept, "at"))
+    is_located = F.col("ip").isNotNull() & F.col("at").isNotNull()
+    points = materialise(_donor_points(flows.where(is_located), lacking.where(is_located)))
+    donors = _look_around(points, STRETCHES).where("lacks_network")
+
+    earlier, later = F.coalesce("last_asn", "earlier"), F.col("later")
     origin = (
         F.when(earlier.isNotNull(), "earlier").when(later.isNotNull(), "later").otherwise("none")
     )
     return (
-        flows.where(F.col("src_asn").isNull())
-        .join(_nearest_donors(flows), ["ip", "first_switched"], "left")
-        .select(
-            "first_switched",
-            "ip",
-            "in_bytes",
-            "exporter_ipv4_address",
-            "partition_date",
-            F.coalesce(earlier, later).alias("filled_asn"),
-            origin.alias("filled_from"),
-        )
+        lacking.where(is_located)
+        .join(donors, ["ip", "at"], "left")
+        .unionByName(lacking.where(~is_located), allowMissingColumns=True)
+        .select(*kept, F.coalesce(earlier, later).alias("filled_asn"), origin.alias("filled_from"))
     )
 
 
@@ -65,48 +68,53 @@ def address_network_history(flows: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_donors(flows: DataFrame) -> DataFrame:
-    """For each address and instant that lacks a network, the ``earlier`` and ``later`` candidates.
+def _donor_points(flows: DataFrame, lacking: DataFrame) -> DataFrame:
+    """The flows of the addresses in question as points ``at`` an instant, with their networks.
 
-    This is an as-of join in two levels, since one address may hold too many flows for one window.
-    Instants look back within their stretch of time, and stretches look back within their address.
-    A later donor matters only when there is no earlier one, so it is the address's very first.
+    Only the seconds in which a flow lacks its network keep their instants; others are one point.
     """
-    located = flows.dropna(subset=["ip", "first_switched"]).withColumn(
-        "stretch", period_number("first_switched", STRETCH_SECONDS)
-    )
-    lacking = located.where(F.col("src_asn").isNull())
-    lacks_network = F.bool_or(F.col("src_asn").isNull()).alias("lacks_network")
-
-    def latest(column: str, window: Window) -> Column:
-        return F.last(column, ignorenulls=True).over(window)
-
-    stretch_key = F.xxhash64("ip", "stretch")
-    up_to_instant = Window.partitionBy("ip", "stretch").orderBy("first_switched")
-    instants = (
-        prefilter(located, stretch_key, lacking.select(stretch_key))
-        .groupBy("ip", "stretch", "first_switched")
-        .agg(F.max("src_asn").alias("asn"), lacks_network)
-        .withColumn("in_stretch", latest("asn", up_to_instant))
-        .where("lacks_network")
+    second = F.floor(F.col("at") / STRETCHES[0])
+    address_second = F.xxhash64("ip", second)
+    networks = {"first_asn": F.col("src_asn"), "last_asn": F.col("src_asn")}
+    point = F.when(F.col("is_close"), F.col("at")).otherwise(second * STRETCHES[0])
+    return (
+        prefilter(flows, F.col("ip"), lacking.select("ip"))
+        .transform(premark, address_second, lacking.select(address_second), "is_close")
+        .withColumns({**networks, "lacks_network": F.col("src_asn").isNull()})
+        .transform(_shrink, point)
     )
 
-    micros = F.when(F.col("src_asn").isNotNull(), F.unix_micros("first_switched"))
-    by_stretch = Window.partitionBy("ip").orderBy("stretch")
-    before_stretch = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
-    whole_address = by_stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stretches = (
-        prefilter(located, F.col("ip"), lacking.select("ip"))
-        .groupBy("ip", "stretch")
-        .agg(
-            F.max(F.struct(-micros, "src_asn"))["src_asn"].alias("first_asn"),
-            F.max(F.struct(micros, "src_asn"))["src_asn"].alias("last_asn"),
-            lacks_network,
-        )
-        .withColumn("carried", latest("last_asn", before_stretch))
-        .withColumn("later", F.first("first_asn", ignorenulls=True).over(whole_address))
-        .where("lacks_network")
+
+def _shrink(points: DataFrame, at: Column) -> DataFrame:
+    """One point per address and value of ``at``, with the first and the last network in it."""
+    when = F.when(F.col("first_asn").isNotNull(), F.col("at"))
+    return points.groupBy("ip", at.alias("at")).agg(
+        F.max(F.struct(-when, "first_asn"))["first_asn"].alias("first_asn"),
+        F.max(F.struct(when, "last_asn"))["last_asn"].alias("last_asn"),
+        F.bool_or("lacks_network").alias("lacks_network"),
     )
-    return instants.join(stretches, ["ip", "stretch"]).select(
-        "ip", "first_switched", F.coalesce("in_stretch", "carried").alias("earlier"), "later"
+
+
+def _look_around(points: DataFrame, stretches: Sequence[int]) -> DataFrame:
+    """Add the last network before each point as ``earlier``, and its address's first as ``later``.
+
+    This is an as-of join in levels, since one address may hold too many flows for one window.
+    Points look back within their stretch, and the stretches do the same one level up. A later donor
+    matters only when there is no earlier one, so it is the address's very first.
+    """
+
+    def last_before(*group: str) -> Column:
+        before = Window.partitionBy(*group).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("last_asn", ignorenulls=True).over(before)
+
+    if not stretches:
+        first = F.min_by("first_asn", F.when(F.col("first_asn").isNotNull(), F.col("at")))
+        later = first.over(Window.partitionBy("ip"))
+        return points.withColumns({"earlier": last_before("ip"), "later": later})
+    stretch = F.floor(F.col("at") / stretches[0])
+    above = _look_around(_shrink(points, stretch), stretches[1:]).where("lacks_network")
+    return (
+        points.withColumn("stretch", stretch)
+        .join(above.selectExpr("ip", "at AS stretch", "earlier", "later"), ["ip", "stretch"])
+        .withColumn("earlier", F.coalesce(last_before("ip", "stretch"), "earlier"))
     )

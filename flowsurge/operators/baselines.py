@@ -8,7 +8,7 @@ from flowsurge.functions.kickoffs import analysis_bounds, match_buckets
 from flowsurge.functions.volumes import excess_over_noise, or_zero
 from flowsurge.operators.flows import Lookups, analysed_networks, bucket_volumes
 from flowsurge.operators.joins import drop_matches
-from flowsurge.operators.match_traffic import LISTING, likely_listed
+from flowsurge.operators.match_traffic import LISTING, flows_near_kickoffs, likely_listed
 from flowsurge.operators.report import excess_per_match
 from flowsurge.session import control_values, materialise
 from flowsurge.settings import DEFAULT_WINDOW, MatchWindow
@@ -20,7 +20,8 @@ def unanalysed_network_uplift(
     """Match volume, noise and excess per kick-off for the networks that are not under analysis."""
     buckets = buckets_between(*analysis_bounds("ko_timestamp", window))
     return (
-        flows.dropna(subset="src_asn")
+        flows_near_kickoffs(flows, kickoffs, window, late=True)
+        .dropna(subset="src_asn")
         .transform(drop_matches, F.col("src_asn"), analysed_networks(lookups.suspect_asn))
         .transform(bucket_volumes, lookups, F.col("src_asn").alias("asn"))
         .join(kickoffs.withColumn("timestamp", F.explode(buckets)), "timestamp")

@@ -14,12 +14,13 @@ def prefilter(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     Only the occupied hash cells are broadcast: however long ``wanted`` grows, the filter merely
     gets less selective.
     """
+    return frame.join(_cells(wanted), _cell(key) == F.col("wanted_cell"), "left_semi")
 
-    def cell(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), FILTER_CELLS)
 
-    cells = wanted.toDF("key").select(cell(F.col("key")).alias("wanted_cell")).distinct()
-    return frame.join(F.broadcast(cells), cell(key) == F.col("wanted_cell"), "left_semi")
+def premark(frame: DataFrame, key: Column, wanted: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean column ``flag``: whether :func:`prefilter` would keep the row."""
+    marked = frame.join(_cells(wanted), _cell(key) == F.col("wanted_cell"), "left")
+    return marked.withColumn(flag, F.col("wanted_cell").isNotNull()).drop("wanted_cell")
 
 
 def keep_matches(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
@@ -39,3 +40,12 @@ def mark_matches(frame: DataFrame, key: Column, known: DataFrame, flag: str) ->
         .withColumn(flag, F.col("known_key").isNotNull())
         .drop("known_key")
     )
+
+
+def _cell(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), FILTER_CELLS)
+
+
+def _cells(wanted: DataFrame) -> DataFrame:
+    cells = wanted.toDF("key").select(_cell(F.col("key")).alias("wanted_cell"))
+    return F.broadcast(cells.distinct())

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowsurge import session
-from flowsurge.operators import joins, match_traffic
+from flowsurge.operators import attribution, joins, match_traffic
 from flowsurge.operators.attribution import fill_missing_asn
 from flowsurge.operators.detection import examine
 from flowsurge.operators.fixtures import season_kickoffs
@@ -15,8 +15,9 @@ from flowsurge.operators.ranking import number_rows
 from flowsurge.operators.rollup import daily_ip_traffic
 from flowsurge.operators.salting import with_group_totals
 from flowsurge.periods import DayRange
+from flowsurge.plans import report as report_job
 from flowsurge.plans.daily import load_flows
-from flowsurge.queries import report, report_sql
+from flowsurge.queries import networks, report, report_sql
 from flowsurge.sources.warehouse import Warehouse
 from tests.builders import DAY, KICKOFF, A, B, flow, flows, listed, warehouse
 from tests.comparing import assert_matches_sql, assert_same_frame
@@ -119,6 +120,45 @@ def test_rollup_and_detector_share_two_shuffles_of_the_traffic(spark, data_dir,
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_the_detector_shuffles_stored_rates_once(spark, data_dir, capsys):
+    tables = Warehouse(spark, data_dir)
+    plan = plan_of(examine(tables.traffic_export, season_kickoffs(tables.season_fixtures)), capsys)
+    assert len(re.findall(r"hashpartitioning\(.*\bip#", plan)) == 1
+
+
+def test_the_stored_report_shuffles_its_traffic_by_listing_once(
+    spark, data_dir, tmp_path, monkeypatch, capsys
+):
+    plans = []
+
+    def recorded(frame):
+        plans.append(plan_of(frame, capsys))
+        return session.materialise(frame)
+
+    stored = report_job.StoredReport(spark, str(tmp_path / "report"))
+    monkeypatch.setattr(report_job, "materialise", recorded)
+    monkeypatch.setattr(stored.table, "overwrite", recorded)
+    stored.replace(Warehouse(spark, data_dir), listed({KICKOFF: [A]}), [KICKOFF])
+    by_listing = r"hashpartitioning\((?=.*\bip#)(?=.*\bko_timestamp#)"
+    assert [len(re.findall(by_listing, plan)) for plan in plans] == [1, 0]
+
+
+def test_filling_networks_scans_the_flows_twice(spark, data_dir, monkeypatch, capsys):
+    def recorded(frame):
+        frame.explain("formatted")
+        return session.materialise(frame)
+
+    monkeypatch.setattr(attribution, "materialise", recorded)
+    plans = plan_of(fill_missing_asn(Warehouse(spark, data_dir).flows), capsys)
+    assert plans.count("flows.parquet") == 2
+
+
+def test_network_uplift_pushes_its_windows_to_the_scan(spark, data_dir, capsys):
+    plan = plan_of(networks.unanalysed_network_uplift(spark, data_dir), capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(first_switched", plan)
+    assert "partition_date" not in plan
+
+
 def test_the_report_scans_the_flows_once_and_stays_in_the_jvm(spark, data_dir, capsys):
     plan = plan_of(report.excess_totals(spark, data_dir), capsys)
     assert plan.count("flows.parquet") == 1 and "ipv6_src_addr" not in plan
