@@ -53,8 +53,11 @@ def overwrite_parquet(rows: DataFrame, path: str, schema: StructType) -> None:
 
     Raises:
         SchemaError: If the path holds some other table.
+        FileExistsError: If it holds anything but the table's own files.
     """
-    _require_stored_columns(FileStore(rows.sparkSession), path, schema)
+    store = FileStore(rows.sparkSession)
+    _require_own_files(store, [path])
+    _require_stored_columns(store, path, schema)
     rows.select(*schema.names).write.mode("overwrite").parquet(path)
 
 
@@ -130,9 +133,7 @@ class PartitionedTable:
             FileExistsError: If such a partition holds anything but the table's own files.
         """
         folders = [self._folder(key) for key in self._stored(keys)]
-        for entry in chain.from_iterable(map(self._store.children, folders)):
-            if not (entry.is_file and any(fnmatch(entry.name, own) for own in OWN_FILES)):
-                raise FileExistsError(f"{entry.path} is not part of the table; move it away first")
+        _require_own_files(self._store, folders)
         _require_stored_columns(self._store, self.path, self.schema)
         nothing = control_frame(self.spark, [], self.schema).drop(*self._folder_columns)
         for folder in folders:
@@ -213,6 +214,12 @@ def scan_flows(spark: SparkSession, path: str, days: DayRange = ALL_DAYS) -> Dat
     return flow_table(spark, path).read_days(days)
 
 
+def _require_own_files(store: FileStore, folders: Sequence[str]) -> None:
+    for entry in chain.from_iterable(map(store.children, folders)):
+        if not (entry.is_file and any(fnmatch(entry.name, own) for own in OWN_FILES)):
+            raise FileExistsError(f"{entry.path} is not part of the table; move it away first")
+
+
 def _require_stored_columns(store: FileStore, path: str, schema: StructType) -> None:
     if store.exists(path) and (columns := store.parquet_columns(path)):
         require_columns(columns, schema, path)
