@@ -46,6 +46,7 @@ PAGES = {
         ARTICLE,
     ),
     "wrapper named after its sidebar": (f'<div class="has-sidebar">{BODY}</div>', ARTICLE),
+    "article named by its topics": (f'<article class="tag-social-ads">{BODY}</article>', ARTICLE),
     "equal paths": ("<div class=a>Same.</div><div class=b>Same.</div>", "Same.\nSame."),
     "only furniture": (f'<nav>{MENU}</nav><div class="ad">Buy, now.</div>{MENU}', ""),
     "very long": (BODY * 20_000, "\n".join([ARTICLE] * 20_000)),
