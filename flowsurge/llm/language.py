@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsurge.functions.vectors import once, vector_sum
 from flowsurge.llm.batches import Columns, batch_column, map_partitions
 from flowsurge.llm.documents import row_key, whole_text, without_rows
 from flowsurge.llm.words import character_class, code_points, lower_case
@@ -203,46 +204,53 @@ def _judge(
     countries = [(code, name) for name, codes in COUNTRY_SUFFIXES.items() for code in codes.split()]
     spoken = F.create_map(*(F.lit(value) for country in countries for value in country))
 
-    def fused(likelihood: Column, index: Column) -> Column:
+    def fused(prior: Column, index: Column) -> Column:
         name = languages[index]
         declares = F.when(name == F.col("declared"), rule.declared_odds).otherwise(1)
         suggests = F.when(name == spoken[F.col("suffix")], rule.suffix_odds).otherwise(1)
-        return likelihood * declares * suggests * F.col("prior")[index]
+        return prior * F.col("votes")[index] * declares * suggests
 
+    # As the output of a generator, the posterior is computed once however often it is used.
+    posterior = F.explode(F.array(_normalised(F.transform("prior", fused))))
     best, is_sure = F.array_max("posterior"), F.col("confidence") >= rule.min_confidence
     winner = F.get(languages, F.array_position("posterior", best).cast("int") - 1)
     wanted = [name for name in model.languages[1:] if rule.wanted is None or name in rule.wanted]
     return (
-        weighed.withColumn("posterior", F.transform("votes", fused))
+        weighed.select("row", posterior.alias("posterior"))
         .withColumn("language", F.coalesce(winner, F.lit(UNDETERMINED)))
-        .withColumn("confidence", F.coalesce(best / _total(F.col("posterior")), F.lit(0.0)))
+        .withColumn("confidence", F.coalesce(best, F.lit(0.0)))
         .withColumn("accepted", F.col("language").isin(wanted) & is_sure)
     )
 
 
 def _with_prior(evidence: DataFrame, languages: int, smoothing: float) -> DataFrame:
-    """Add each document's ``prior``, up to a factor, from the ``votes`` of the other documents."""
+    """Add each document's ``prior``, from the ``votes`` of the other documents."""
     votes = {f"votes_{index}": F.col("votes")[index] for index in range(languages)}
     corpus = [total or 0.0 for total in evidence.agg(*map(F.sum, votes.values())).first()]
-    parts = salted(evidence, "row")
-    weighed = parts.withColumns({"prior": F.lit([1.0] * languages), "in_corpus": F.lit(corpus)})
+    weighed = parts = salted(evidence, "row")
     for level in LEVELS:
         totals = totals_per_salt(parts, [level], F.sum, **votes)
         totals = totals.select(level, "salt", F.array(*votes).alias(f"in_{level}"))
         weighed = weighed.join(totals, [level, "salt"])
 
+    def smoothed(above: Column, counts: Column) -> Column:
+        return _normalised(F.zip_with(counts, above, lambda seen, prior: seen + smoothing * prior))
+
     # Each level leaves out the one below, so that no vote counts twice and none for its own text.
-    tallies = ["in_corpus", *(f"in_{level}" for level in LEVELS), "votes"]
-    for above, below in zip(tallies, tallies[1:]):
-        others = F.zip_with(above, below, lambda both, own: F.greatest(both - own, F.lit(0.0)))
-        weighed = weighed.withColumn("scale", smoothing / _total(F.col("prior"))).withColumn(
-            "prior", F.zip_with(others, "prior", lambda seen, prior: seen + prior * F.col("scale"))
-        )
-    return weighed
+    tallies = [F.lit(corpus), *(f"in_{level}" for level in LEVELS), "votes"]
+    others = [
+        F.zip_with(above, below, lambda both, own: F.greatest(both - own, F.lit(0.0)))
+        for above, below in zip(tallies, tallies[1:])
+    ]
+    uniform = F.lit([1 / languages] * languages).cast("array<double>")
+    return weighed.withColumn("prior", F.aggregate(F.array(*others), uniform, smoothed))
+
 
+def _normalised(weights: Column) -> Column:
+    def divided(values: Column) -> Column:
+        return once(vector_sum(values), lambda total: F.transform(values, lambda one: one / total))
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return once(weights, divided)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
