@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge.functions.clock import slot_of_clock, slot_text
-from flowsurge.functions.vectors import (
-    count_above,
-    minmax_normalise,
-    vector_sum,
-    zero_filled,
-    zeros,
-)
+from flowsurge.functions.vectors import minmax_normalise, zero_filled, zeros
 from flowsurge.functions.volumes import or_zero
 from flowsurge.operators.rollup import heavy_hitters
 from flowsurge.settings import BUCKET_SECONDS, DEFAULT_RULE, SLOTS_PER_DAY, SurgeRule
@@ -44,13 +38,8 @@ def densify(series: DataFrame) -> DataFrame:
 
 
 def heavy_vectors(traffic: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:
-    """The day vectors of all high-volume addresses.
-
-    Rates come one per slot and network, so summing them before the shuffle would save next to
-    nothing. One shuffle by date and address serves both steps.
-    """
-    rates = heavy_hitters(traffic, rule.min_gbps_day).dropna(subset=IP_DAY)
-    return densify(ip_series(rates.repartition(*IP_DAY)))
+    """The day vectors of all high-volume addresses."""
+    return densify(ip_series(_heavy_by_address(traffic, rule)))
 
 
 def top_talkers(traffic: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:
@@ -66,23 +55,22 @@ def day_vectors(traffic: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame
 
 def describe_top_talkers(traffic: DataFrame, rule: SurgeRule = DEFAULT_RULE) -> DataFrame:
     """Each top talker's peak and its time, its active slots, its volume and its network count."""
-    networks = (
-        heavy_hitters(traffic, rule.min_gbps_day)
-        .groupBy(*IP_DAY)
-        .agg(F.count_distinct("asn").alias("networks"))
-    )
-    gbps = F.col("gbps")
-    at_peak = F.transform(gbps, lambda rate: rate >= F.col("peak_gbps") - 10.0**-RATE_DECIMALS)
+    gbps, peak = F.col("gbps"), F.col("peak_gbps")
+    at_peak = F.when(gbps >= peak - 10.0**-RATE_DECIMALS, F.col("bf_time"))
+    networks = F.size(F.array_distinct(F.flatten(F.collect_set("asns"))))
     return (
-        top_talkers(traffic, rule)
-        .select(
-            *IP_DAY,
-            "peak_gbps",
-            slot_text(F.array_position(at_peak, True) - 1).alias("peak_time"),
-            count_above(gbps, 0.0).alias("active_slots"),
-            (vector_sum(gbps) * BUCKET_SECONDS).alias("gigabits"),
+        _heavy_by_address(traffic, rule)
+        .groupBy(*IP_DAY, "bf_time")
+        .agg(or_zero(F.sum(gbps)).alias("gbps"), F.collect_set("asn").alias("asns"))
+        .withColumn("peak_gbps", F.max(gbps).over(Window.partitionBy(*IP_DAY)))
+        .where(peak > rule.min_peak_gbps)
+        .groupBy(*IP_DAY, peak)
+        .agg(
+            F.min(at_peak).alias("peak_time"),
+            F.count_if(gbps > 0).alias("active_slots"),
+            (F.sum(gbps) * BUCKET_SECONDS).alias("gigabits"),
+            networks.cast("long").alias("networks"),
         )
-        .join(networks, IP_DAY)
     )
 
 
@@ -112,6 +100,15 @@ def traffic_matrix(
     )
 
 
+def _heavy_by_address(traffic: DataFrame, rule: SurgeRule) -> DataFrame:
+    """The high-volume rates, partitioned so that slots and then days need no further shuffle.
+
+    Rates come one per slot and network, so summing them before the shuffle would save little.
+    """
+    rates = heavy_hitters(traffic, rule.min_gbps_day)
+    return rates.dropna(subset=[*IP_DAY, "bf_time"]).repartition(*IP_DAY)
+
+
 def _busiest_columns(vectors: DataFrame, count: int) -> DataFrame:
     # Spark applies a limit on row_number in every task before it shuffles by date.
     peak = F.round("peak_gbps", RATE_DECIMALS)

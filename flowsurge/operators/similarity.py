@@ -30,11 +30,11 @@ def mirrored_server_pairs(
     varying = dotted.where(F.array_max("vector") > F.array_min("vector"))
     shared = varying.groupBy(*group).count().where(F.col("count") > 1)
     members = varying.join(materialise(shared), group, "left_semi")
+    pair = "left_ip", "right_ip"
     return (
-        compare_in_tiles(members, members, group, correlated, tile_size)
-        .toDF(*group, "ip_a", "ip_b", "correlation")
-        .where(F.col("ip_a") < F.col("ip_b"))
-        .select("bf_date", "ip_a", "ip_b", "subnet", "correlation")
+        compare_in_tiles(members, None, group, correlated, tile_size)
+        .select("bf_date", F.least(*pair), F.greatest(*pair), "subnet", "measure")
+        .toDF("bf_date", "ip_a", "ip_b", "subnet", "correlation")
     )
 
 

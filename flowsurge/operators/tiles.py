@@ -38,7 +38,7 @@ def nearest(count: int) -> Callable[[np.ndarray, np.ndarray], Matches]:
 
 def compare_in_tiles(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | None,
     group: Sequence[str],
     compare: Callable[[np.ndarray, np.ndarray], Matches],
     tile_size: int = TILE_SIZE,
@@ -46,20 +46,24 @@ def compare_in_tiles(
     """Apply ``compare`` to the rows of ``left`` and ``right`` that share a group.
 
     Both have the group columns, an ``ip`` and a ``vector``. ``compare`` gets one tile at a time, as
-    two matrices whose rows are vectors in the order of their addresses.
+    two matrices whose rows are vectors in the order of their addresses. If ``right`` is ``None``,
+    the rows of ``left`` are compared with each other, and each pair comes once, in either order.
 
     Returns:
         The group columns, ``left_ip``, ``right_ip`` and ``measure`` of every match.
     """
+    one_sided = right is None
 
     def compare_bundle(bundle: pd.DataFrame) -> pd.DataFrame:
         bundle = bundle.sort_values("ip", ignore_index=True)
         vectors, on_left = np.stack(bundle["vector"]), bundle["is_left"].to_numpy()
         matches = []
-        for tile in bundle.groupby([*group, "left_block", "right_block"]).indices.values():
+        tiles = bundle.groupby([*group, "left_block", "right_block"]).indices
+        for (*_, left_block, right_block), tile in tiles.items():
             lefts, rights = tile[on_left[tile]], tile[~on_left[tile]]
             in_lefts, in_rights, measures = compare(vectors[lefts], vectors[rights])
-            matches.append((lefts[in_lefts], rights[in_rights], measures))
+            new = in_lefts < in_rights if one_sided and left_block == right_block else slice(None)
+            matches.append((lefts[in_lefts[new]], rights[in_rights[new]], measures[new]))
         lefts, rights, measures = map(np.concatenate, zip(*matches, strict=True))
         found = bundle.loc[lefts, [*group, "ip"]].rename(columns={"ip": "left_ip"})
         return found.assign(right_ip=bundle["ip"].to_numpy()[rights], measure=measures)
@@ -67,7 +71,10 @@ def compare_in_tiles(
     def side(rows: DataFrame, is_left: bool) -> DataFrame:
         return rows.select(*group, "ip", "vector", F.lit(is_left).alias("is_left"))
 
-    tiled = _cut_into_tiles(side(left, True).union(side(right, False)), group, tile_size)
+    sides = side(left, True).union(side(left if one_sided else right, False))
+    tiled = _cut_into_tiles(sides, group, tile_size)
+    if one_sided:
+        tiled = tiled.where(F.col("left_block") <= F.col("right_block"))
     result = schema(left.select(*group).schema, left_ip=STRING, right_ip=STRING, measure=DOUBLE)
     return tiled.groupBy("bundle").applyInPandas(compare_bundle, result)
 
