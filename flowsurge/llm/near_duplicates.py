@@ -61,7 +61,15 @@ def remove_near_duplicates(docs: DataFrame, rule: NearRule = NearRule()) -> Data
     """The first document of each group, with all its columns. Of repeated rows one stays."""
     groups = _groups(docs, rule, TILE_SHINGLES)
     copies = work_table(groups.where("not kept").select("row"), "copies")
-    return packed(docs).dropDuplicates(["row"]).join(copies, "row", "left_anti").select("doc.*")
+    # One aggregate drops both copies and repeats; with a join the texts would be shuffled twice.
+    return (
+        packed(docs)
+        .unionByName(copies, allowMissingColumns=True)
+        .groupBy("row")
+        .agg(F.first("doc").alias("doc"), F.every(F.col("doc").isNotNull()).alias("kept"))
+        .where("kept")
+        .select("doc.*")
+    )
 
 
 def _groups(docs: DataFrame, rule: NearRule, tile_shingles: int) -> DataFrame:
