@@ -29,6 +29,8 @@ class Part(NamedTuple):
         pattern: A Java regular expression. The span is the whole match.
         value_group: The group at the end of the match that holds the value to redact.
         min_length: Matches with a shorter value are dropped.
+        clue: A pattern that every match contains. It begins with a rare character, so it rules out
+            most texts much faster than ``pattern`` would.
     """
 
     kind: str
@@ -36,6 +38,7 @@ class Part(NamedTuple):
     pattern: str
     value_group: int = 0
     min_length: int = 1
+    clue: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -44,10 +47,19 @@ _BASE64 = "[A-Za-z0-9+/_-]"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{1,252}[A-Za-z0-9](?::[0-9]{2,5})?"
 _SERVICES = "amqps?|ftps?|ldaps?|mongodb|mysql|postgres(?:ql)?|rediss?|smtps?|ssh"
 _MIXED = "".join(f"(?={_BASE64}*?[{letters}])" for letters in ("A-Z", "a-z", "0-9"))
+_NAMED_SIGN = r"""[:=](?<=(?:(?i:pass|wd|word|secret|token|key)["']?\x20{0,7}|\x20{8})[:=])"""
+_DIGIT_IN_RUN = f"[0-9](?:{_BASE64}{{12}}|(?<={_BASE64}{{12}}))"
 
 # Reported wherever they occur.
 STRONG_PARTS = (
-    Part("assign", SECRET, f"(?i)(password|passwd|secret|token|api_?key){_IS}({_VALUE}+)", 2, 12),
+    Part(
+        "assign",
+        SECRET,
+        f"(?i)(password|passwd|secret|token|api_?key){_IS}({_VALUE}+)",
+        value_group=2,
+        min_length=12,
+        clue=_NAMED_SIGN,
+    ),
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}"),
     Part("hex", SECRET, "[0-9a-f]{16,}"),
 )
@@ -58,16 +70,22 @@ WEAK_PARTS = (
         SECRET,
         rf"(?i)(?:(?:password|passwd|secret|token|api_?key){_IS}+(?!{_VALUE}{{12}})"
         rf"""|(?:pwd|pass(?<![a-z]pass)){_IS})([^\s"',;]{{4,}})""",
-        1,
+        value_group=1,
+        clue=_NAMED_SIGN,
+    ),
+    Part("login", SECRET, r"://([^\s:/@]{1,128}:[^\s/@]{1,128})(?=@)", value_group=1),
+    Part(
+        "opaque",
+        SECRET,
+        f"(?<!{_BASE64})(?={_BASE64}{{24}}){_MIXED}{_BASE64}++={{0,2}}",
+        clue=_DIGIT_IN_RUN,
     ),
-    Part("login", SECRET, r"://([^\s:/@]{1,128}:[^\s/@]{1,128})(?=@)", 1),
-    Part("opaque", SECRET, f"(?<!{_BASE64})(?={_BASE64}{{24}}){_MIXED}{_BASE64}++={{0,2}}"),
     Part(
         "user",
         IDENTIFIER,
         r"(?i)(?:user(?:_?name|_?id)?|login|(?:client|account|app|key)_?id)"
         rf"""{_IS}([^\s"',;]{{2,}})""",
-        1,
+        value_group=1,
     ),
     Part(
         "endpoint",
@@ -76,7 +94,7 @@ WEAK_PARTS = (
         rf"|(?:{_SERVICES})://(?![^\s/@]*+@)"
         r"|https?://(?=api[.-])"
         rf"|@(?<=://[^\s/@]{{1,257}}@))({_HOST})",
-        1,
+        value_group=1,
     ),
 )
 SCOPE_DIVIDER = Part("divider", DIVIDER, r"\n[\x20\t\r]*+(?:\n|\[[^\]\n]{1,80}\](?=\r?\n))")
@@ -213,7 +231,8 @@ def _locate(searched: DataFrame) -> DataFrame:
 def _matches(parts: Sequence[Part]) -> Column:
     def described(part: Part) -> Column:
         fields = [F.lit(value).alias(name) for name, value in part._asdict().items()]
-        matches = F.regexp_extract_all("text", F.lit(part.pattern), 0)
+        text = F.when(F.col("text").rlike(part.clue), F.col("text")).otherwise("")
+        matches = F.regexp_extract_all(text if part.clue else "text", F.lit(part.pattern), 0)
         return F.struct(*fields, matches.alias("matches"))
 
     return F.array(*map(described, parts))

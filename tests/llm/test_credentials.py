@@ -12,6 +12,14 @@ OPAQUE = "MadeUp/For+TheTests0" * 2
 
 LINKS = {
     "key pair": (f"id {ACCESS}\nkey {OPAQUE}", [("access", ACCESS), ("opaque", OPAQUE)]),
+    "one digit in the middle": (
+        f"{ACCESS} {'A' * 11}1{'z' * 12} {'A' * 12}1{'z' * 11}",
+        [
+            ("access", ACCESS),
+            ("opaque", f"{'A' * 11}1{'z' * 12}"),
+            ("opaque", f"{'A' * 12}1{'z' * 11}"),
+        ],
+    ),
     "lone string": (f"key {OPAQUE}", []),
     "login": (
         "host: db.example.test:5432\nuser = ann\npassword = 'pw#1'",
@@ -72,6 +80,7 @@ def test_strong_spans_equal_a_plain_search():
     pieces = ["Token", "api_key", "PASSWD", "ſecret", "AKIA", "X0Y1Z2W", "01234abc", *"=: \"'\n😀é"]
     texts = ["".join(draw.choices(pieces, k=60)) for _ in range(1_500)]
     texts += [None, "", HEX, f"token=password: {HEX}", f"é {HEX} " * 5_000 + "x" * 10**6 + ACCESS]
+    texts += [f"APIKEY'{' ' * gap}={'z' * 12}" for gap in range(12)]
     found = find_credentials(documents(enumerate(texts))).orderBy("doc_id").collect()
     strong = [[span for span in row.spans if span.kind in STRONG_KINDS] for row in found]
     assert strong == list(map(strong_spans, texts))
