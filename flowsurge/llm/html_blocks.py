@@ -56,7 +56,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
-# Names like "has-sidebar" or "tag-cookies" do not say what an element is, so they stay in one piece.
+# Names like "has-sidebar" or "tag-cookies" do not say what an element is, so they stay whole.
 NAME_WORD = re.compile(r"(?:category|has|no|tag|with)[-_][a-z_-]*|[a-z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
