@@ -8,12 +8,14 @@ headers like ``[default]`` separate scopes.
 Everything here is built-in Spark functions. Only the parts are shuffled to find credentials.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsurge.functions.vectors import once
 from flowsurge.llm.documents import keyed_texts, packed, row_key, whole_text
 from flowsurge.session import work_table
 
@@ -102,6 +104,7 @@ SCOPE_DIVIDER = Part("divider", DIVIDER, r"\n[\x20\t\r]*+(?:\n|\[[^\]\n]{1,80}\]
 KINDS = [part.kind for part in (*STRONG_PARTS, *WEAK_PARTS)]
 STRONG_KINDS = KINDS[: len(STRONG_PARTS)]
 SPANS = "array<struct<kind: string, start: long, end: long>>"
+UTF32_BYTES = 4
 
 
 def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
@@ -145,12 +148,9 @@ def redact_credentials(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED
         .toDF("row", "kept", "rest")
     )
     text = whole_text("doc.text")
-
-    def piece(start: Column, end: Column) -> Column:
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-
-    pieces = F.transform("kept", lambda kept: piece(kept.start, kept.end))
-    redacted = F.array_join(F.array_append(pieces, piece(F.col("rest"), F.length(text))), mask)
+    tail = F.struct(F.col("rest").alias("start"), F.length(text).cast("long").alias("end"))
+    pieces = _pieces(text, F.array_append("kept", tail))
+    redacted = F.when(F.col("rest").isNotNull(), F.array_join(pieces, mask))
     return (
         packed(docs)
         .join(work_table(cuts, "cuts"), "row", "left")
@@ -159,6 +159,24 @@ def redact_credentials(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED
     )
 
 
+def _pieces(text: Column, ranges: Column) -> Column:
+    """The parts of a text from each ``start`` to its ``end``, in time linear in its length.
+
+    ``substring`` walks a UTF-8 text from its beginning for every part, so this cuts UTF-32 instead.
+    """
+
+    def piece(units: Column, start: Column, end: Column) -> Column:
+        first, length = start * UTF32_BYTES + 1, (end - start) * UTF32_BYTES
+        cut = F.substring(units, first.cast("int"), length.cast("int"))
+        # The decoder swallows a leading byte order mark, which must not be one of the text's own.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
+
+    def pieces(units: Column) -> Column:
+        return F.transform(ranges, lambda wanted: piece(units, wanted.start, wanted.end))
+
+    return once(F.encode(text, "UTF-32"), pieces)
+
+
 def _reported(docs: DataFrame, reach: int) -> DataFrame:
     """The strong parts, and the weak ones that have a complement."""
     if reach < 1:

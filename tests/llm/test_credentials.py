@@ -106,5 +106,11 @@ def test_redaction_masks_values_once_and_leaves_all_else():
     assert bag(redacted) == bag(documents(row[::2] for row in rows))
 
 
+def test_redaction_of_a_long_text_with_many_secrets_keeps_every_other_character():
+    between = ["\ufeff é ", "😀\n", "\ufffe\0 "] * 3_000
+    redacted = redact_credentials(documents([(1, HEX.join(between))]), mask="#")
+    assert redacted.first().text.split("#") == between
+
+
 def test_no_documents_have_no_credentials():
     assert find_credentials(documents([])).isEmpty() and redact_credentials(documents([])).isEmpty()
