@@ -80,11 +80,11 @@ def nearest_neighbours(
         while part := list(islice(ranked, RESULT_BATCH)):
             yield dict(zip(("query_id", "rank", "vec_id", "score"), zip(*part)))
 
-    tile = ["tile_row", "tile_column", "dimensions"]
+    tile, rankable = ["tile_row", "tile_column", "dimensions"], _needed_repeats(offered, count)
     winners = (
         _deal(asked, "tile_row", rows, "tile_column", columns)
         .groupBy(*tile)
-        .cogroup(_deal(offered, "tile_column", columns, "tile_row", rows).groupBy(*tile))
+        .cogroup(_deal(rankable, "tile_column", columns, "tile_row", rows).groupBy(*tile))
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     by_query = winners.repartition("query_id").sortWithinPartitions("query_id")
@@ -102,6 +102,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _needed_repeats(vectors: DataFrame, count: int) -> DataFrame:
+    """Each row as often as it can take a rank. All its repeats would fall into one block."""
+    repeats = F.least(F.count("*"), F.lit(count)).cast("int").alias("repeats")
+    repeated = F.explode(F.array_repeat("vector", F.col("repeats"))).alias("vector")
+    return vectors.groupBy("vec_id", "vector").agg(repeats).select("vec_id", repeated)
+
+
 def _block_count(vectors: DataFrame, block_values: int) -> int:
     return math.ceil((vectors.agg(F.sum(F.size("vector"))).first()[0] or 1) / block_values)
 
@@ -130,6 +137,7 @@ def _block(table: pa.Table) -> _Block:
 
 def _search_tile(queries: _Block, candidates: _Block, count: int) -> Iterator[list[np.ndarray]]:
     """The ids and exact cosines of each query's best ``count`` candidates, strip by strip."""
+    candidates = _needed_copies(candidates, count)
     exact_type = np.float32 if queries.codes.shape[1] <= EXACT_SINGLE_DIMENSIONS else np.float64
     candidate_codes = candidates.codes.T.astype(exact_type)
     height = max(1, WORK_VALUES // len(candidates.ids))
@@ -143,6 +151,18 @@ def _search_tile(queries: _Block, candidates: _Block, count: int) -> Iterator[li
         yield [strip.ids[rows[best]], candidates.ids[columns[best]], scores[best]]
 
 
+def _needed_copies(candidates: _Block, count: int) -> _Block:
+    """Those copies of each vector that can take a rank. No error bound could rule out the others.
+
+    Copies rank by id, and a query passes over at most ``count`` of them for having its own.
+    """
+    as_bytes = candidates.vectors.view(f"V{candidates.vectors[0].nbytes}")[:, 0]
+    kinds = np.unique(as_bytes, return_inverse=True)[1]
+    order = np.lexsort((candidates.ids, kinds))
+    places = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
+    return _Block(*(part[order[places < 2 * count]] for part in candidates))
+
+
 def _survivors(
     queries: _Block, candidates: _Block, products: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -50,5 +50,17 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id():
     assert ranked(queries, rows) == [(0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 3, -0.8), (0, 4, 3, -0.8)]
 
 
+def test_a_large_group_of_equal_vectors_ranks_by_id_also_for_a_repeated_query():
+    vector = [1.0] * 64
+    rows = [(vec_id, vector) for vec_id in [*[0] * 3_000, 1, *range(1, 12_000)]]
+    queries = [(vec_id, vector) for vec_id in range(0, 12_000, 6)]
+    wanted = [
+        (query, rank, vec_id, 1)
+        for query, _ in queries
+        for rank, vec_id in enumerate([0] * 5 if query else [1, 1, 2, 3, 4], 1)
+    ]
+    assert ranked(queries, rows) == wanted
+
+
 def test_an_empty_side_gives_no_rows():
     assert ranked([], [(1, [1.0])]) == ranked([(1, [1.0])], []) == []
