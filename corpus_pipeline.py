@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of the documents.
+
+Every stage reads whole texts of any length, gives an empty table for an empty one, and hands on
+extra columns unchanged, whatever their names, unless it adds a column of that name itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +22,47 @@ from flowsurge.session import work_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in any of the languages named in ``lang``."""
+    """Drop the documents that are not clearly in any of the languages named in ``lang``.
+
+    ``lang`` only teaches the model, so a row without one is judged like any other; if no row has
+    one, none is kept. Null and empty texts go, and so does a tie between two languages. Null
+    sources count as one host. Rows with null or repeated ids are judged by their own texts.
+    """
     return keep_identified(docs, train_language_model(docs), address="source")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies: the one with the smallest id.
+
+    A pair exactly at the threshold is linked, and of rows with the same id and text one stays. Null
+    ids, null texts and empty texts are linked with nothing, so they stay.
+    """
     return remove_near_duplicates(docs, NearRule(shingle_words=5, min_percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item."""
+    """Drop the documents that hold a copy of a benchmark item.
+
+    Null and empty texts stay, and null and empty items match nothing. Each row is judged by its own
+    text, also if its id is null or repeated, so repeated rows stay or go together.
+    """
     return remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials in the texts, and bring ``n_chars`` up to date."""
+    """Mask credentials in the texts, and bring ``n_chars`` up to date.
+
+    Every row stays. A null text stays null and gets a null ``n_chars``. Values that overlap get one
+    mask.
+    """
     return redact_credentials(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids``, their number, and the text that they decode to."""
+    """Add each document's ``token_ids``, their number, and the text that they decode to.
+
+    Every row stays, repeats included. Null and empty texts have no tokens and decode to no text.
+    """
     encoded = BpeCodec(spark, tokenizer_path(WORD_TOKENIZER)).round_trip(docs)
     return encoded.drop("token_bytes").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
