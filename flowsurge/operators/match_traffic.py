@@ -74,7 +74,7 @@ def flows_around_kickoff(
     A flow inside the windows of two kick-offs appears for both.
     """
     phase = phase_of(floor_to_bucket("first_switched"), "ko_timestamp", window)
-    return _join_windows(_candidates(flows, listed, window), listed, window).select(
+    return join_windows(candidate_flows(flows, listed, window), listed, window).select(
         "ko_timestamp", phase.alias("phase"), *schemas.FLOWS.names
     )
 
@@ -90,10 +90,10 @@ def bucket_gigabits(
     """
     gigabits = sampled_gigabits(F.col("in_bytes"), F.col("scale"))
     return (
-        flagged_routers_only(_candidates(flows, listed, window), lookups.routers)
-        .groupBy("ip", "src_asn", "partition_date", _flow_minute())
+        flagged_routers_only(candidate_flows(flows, listed, window), lookups.routers)
+        .groupBy("ip", "src_asn", "partition_date", flow_minute())
         .agg(summed_bytes())
-        .transform(_join_windows, listed, window)
+        .transform(join_windows, listed, window)
         .repartition(*LISTING)
         .groupBy(*LISTING, floor_to_bucket("first_switched").alias("timestamp"), "src_asn")
         .agg(summed_bytes())
@@ -152,12 +152,12 @@ def explain_missing_ips(
     """
     exporter, bucket = F.col("exporter_ipv4_address"), floor_to_bucket("first_switched")
     in_window = (
-        _candidates(flows, listed, window)
+        candidate_flows(flows, listed, window)
         .transform(mark_matches, exporter, flagged_routers(lookups.routers), "flagged")
-        .groupBy("ip", "partition_date", _flow_minute())
+        .groupBy("ip", "partition_date", flow_minute())
         .agg(F.bool_or("flagged").alias("flagged"))
         .transform(mark_matches, bucket, lookups.bucket_scale.select("time"), "scaled")
-        .transform(_join_windows, listed, window)
+        .transform(join_windows, listed, window)
         .groupBy(*LISTING)
         .agg(F.bool_or(F.col("flagged") & F.col("scaled")).alias("counted"))
     )
@@ -174,20 +174,17 @@ def explain_missing_ips(
     )
 
 
-def _flow_minute() -> Column:
+def flow_minute() -> Column:
+    """``first_switched`` cut to the minute, which is all that a kick-off's window depends on."""
     return floor_to_bucket("first_switched", 60).alias("first_switched")
 
 
-def _flow_hour() -> Column:
-    return period_number("first_switched", HOUR_SECONDS)
-
-
-def _candidates(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:
+def candidate_flows(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:
     """Thin the flows by hour and address while they are being scanned."""
     return likely_listed(flows_near_kickoffs(flows, listed, window), listed)
 
 
-def _join_windows(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:
+def join_windows(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:
     """Pair flows with the listings of their address whose window holds them.
 
     The hour is part of the join key. It spreads a busy address over many tasks and keeps its flows
@@ -204,6 +201,10 @@ def _join_windows(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> D
     )
 
 
+def _flow_hour() -> Column:
+    return period_number("first_switched", HOUR_SECONDS)
+
+
 def _enrich(volumes: DataFrame, attributes: DataFrame, key: str) -> DataFrame:
     """Left-join attributes so that traffic counts once per matching row.
 

@@ -12,6 +12,8 @@ SLOTS_PER_DAY = 24 * 60 // BUCKET_MINUTES
 LATE_DAYS = 1
 # A source is high-volume if its five-minute rates add up to more than this in a day.
 MIN_GBPS_DAY = 1.0
+# An excess of at most this many gigabits is rounding noise.
+NEGLIGIBLE_GIGABITS = 1e-6
 
 # The season analysed unless another is named, and the calendar's code for league matches.
 DEFAULT_SEASON = "2020-2021"
