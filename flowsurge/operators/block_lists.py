@@ -10,8 +10,8 @@ ADDRESS_BITS = 32
 ZONE_SIZE = 1 << 16
 
 
-def address_ranges(listed: DataFrame) -> DataFrame:
-    """Each kick-off's maximal ranges ``[low, high]`` of consecutive well-formed IPv4 addresses.
+def address_ranges(listed: DataFrame, group: str = "ko_timestamp") -> DataFrame:
+    """Each group's maximal ranges ``[low, high]`` of consecutive well-formed IPv4 addresses.
 
     Ranges are first formed inside each /16 zone. Only those that touch a zone's border can grow
     further, so neither step sorts more than 2**17 rows in one task, however long a list is.
@@ -21,14 +21,19 @@ def address_ranges(listed: DataFrame) -> DataFrame:
     on_border = (low % ZONE_SIZE == 0) | ((high + 1) % ZONE_SIZE == 0)
     return (
         listed.where(is_ipv4(F.col("ip")))
-        .select("ko_timestamp", number.alias("low"), number.alias("high"))
-        .transform(_join_adjacent, zone)
-        .transform(_join_adjacent, F.when(on_border, -1).otherwise(zone))
+        .select(group, number.alias("low"), number.alias("high"))
+        .transform(_join_adjacent, group, zone)
+        .transform(_join_adjacent, group, F.when(on_border, -1).otherwise(zone))
     )
 
 
 def block_list_ranges(listed: DataFrame) -> DataFrame:
-    """One row per kick-off and ``cidr`` block, with the number of ``addresses`` in it.
+    """One row per kick-off and ``cidr`` block, with the number of ``addresses`` in it."""
+    return cidr_blocks(listed, "ko_timestamp").drop("first")
+
+
+def cidr_blocks(listed: DataFrame, group: str) -> DataFrame:
+    """Each group's ``cidr`` blocks, with their size in ``addresses`` and their ``first`` number.
 
     The smallest cover of a range is its aligned blocks whose doubles do not fit. Of each size, only
     the first and the last block in the range can be one of those.
@@ -46,19 +51,29 @@ def block_list_ranges(listed: DataFrame) -> DataFrame:
     outermost = F.array_distinct(F.array(align(low + size - 1, size), align(end, size) - size))
     cidr = F.concat_ws("/", ipv4_text(first), (ADDRESS_BITS - F.col("bits")).cast("string"))
     return (
-        address_ranges(listed)
+        address_ranges(listed, group)
         .select("*", F.posexplode(sizes).alias("bits", "addresses"))
         .withColumn("first", F.explode(outermost))
         .where(fits(first, size) & ~fits(align(first, size * 2), size * 2))
-        .select("ko_timestamp", cidr.alias("cidr"), size)
+        .select(group, cidr.alias("cidr"), size, first)
+    )
+
+
+def block_members(blocks: DataFrame) -> DataFrame:
+    """Each block once per address ``number`` in it. Going by zones keeps the arrays small."""
+    last, start = F.col("first") + F.col("addresses") - 1, F.col("zone_start")
+    return (
+        blocks.withColumn("zone_start", F.explode(F.sequence("first", last, F.lit(ZONE_SIZE))))
+        .withColumn("number", F.explode(F.sequence(start, F.least(start + ZONE_SIZE - 1, last))))
+        .drop("zone_start")
     )
 
 
-def _join_adjacent(ranges: DataFrame, zone: Column) -> DataFrame:
-    within = ["ko_timestamp", "zone"]
+def _join_adjacent(ranges: DataFrame, group: str, zone: Column) -> DataFrame:
+    within = [group, "zone"]
     return (
         label_runs(ranges.withColumn("zone", zone), within, F.col("low"), F.col("high"), max_gap=1)
         .groupBy(*within, "run")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .select("ko_timestamp", "low", "high")
+        .select(group, "low", "high")
     )

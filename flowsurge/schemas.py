@@ -56,3 +56,16 @@ REPORT = schema(
     gbps=DOUBLE,
     piracy_gbps=DOUBLE,
 )
+NOTICE_BLOCKS = schema(
+    season=STRING,
+    game_week=LONG,
+    asn=LONG,
+    as_name=STRING,
+    block_no=LONG,
+    cidr=STRING,
+    addresses=LONG,
+    first_evidence=TIMESTAMP,
+    last_evidence=TIMESTAMP,
+    kickoffs=LONG,
+    piracy_gigabits=DOUBLE,
+)
