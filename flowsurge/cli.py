@@ -17,11 +17,15 @@ from flowsurge.operators.fixtures import season_kickoffs
 from flowsurge.periods import DayRange
 from flowsurge.plans import daily, late_flows
 from flowsurge.plans.backfill import Backfill
+from flowsurge.plans.imports import TrafficImport
+from flowsurge.plans.ledger import AuditedReport
 from flowsurge.plans.match_day import run_match_days
+from flowsurge.plans.notices import Notices
 from flowsurge.plans.publish import publish_ip_lists
-from flowsurge.plans.report import run_report
+from flowsurge.plans.report import StoredReport
 from flowsurge.queries import (
     detection,
+    enforcement,
     lists,
     models,
     networks,
@@ -44,7 +48,18 @@ from flowsurge.streaming.match_excess import MatchExcess
 from flowsurge.streaming.rates import BucketRates, HeavyHitterAlerts, ScaledNetworkTraffic
 from flowsurge.streaming.sessions import SourceSessions
 
-QUERY_MODULES = [rollup, detection, report, lists, quality, networks, sketches, models, steps]
+QUERY_MODULES = [
+    rollup,
+    detection,
+    report,
+    lists,
+    enforcement,
+    quality,
+    networks,
+    sketches,
+    models,
+    steps,
+]
 # The exit code of a job that stored what it could but had to reject some of its input.
 PARTLY_REJECTED = 3
 
@@ -102,6 +117,13 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     write_traffic_export(traffic_table(spark, args.table).read_days(_days(args)), args.folder)
 
 
+def _import(spark: SparkSession, args: Namespace) -> int:
+    """Load CSV traffic exports into one table; store the account of the files, or show it."""
+    account = TrafficImport(spark, args.table).run(args.traffic)
+    _deliver(account, args)
+    return 0 if account.where("not accepted").isEmpty() else PARTLY_REJECTED
+
+
 def _merge_late(spark: SparkSession, args: Namespace) -> None:
     """Merge ingestion days into a rate table, revising the day before for late flows."""
     tables, table = Warehouse(spark, args.data), late_flows.rate_table(spark, args.table)
@@ -128,11 +150,23 @@ def _detect(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> int:
     """Report the excess traffic of the address lists in an inbox."""
     tables = Warehouse(spark, args.data)
-    paths = args.inbox, args.processed, args.table
-    run = run_report(tables, *paths, args.names or None, name_pattern=args.name_pattern)
+    stored = (AuditedReport if args.audit else StoredReport)(spark, args.table)
+    paths = args.inbox, args.processed
+    run = stored.process_inbox(tables, *paths, args.names or None, name_pattern=args.name_pattern)
     return PARTLY_REJECTED if run.rejected else 0
 
 
+def _account(spark: SparkSession, args: Namespace) -> None:
+    """Tell what became of every list of an audited report; store the result, or show it."""
+    _deliver(AuditedReport(spark, args.table).account(), args)
+
+
+def _notices(spark: SparkSession, args: Namespace) -> None:
+    """Write one notice per network and game week of a stored report, and print their folder."""
+    weeks = [(args.season, week) for week in args.game_weeks] or None
+    print(Notices(spark, args.folder).write(report_table(spark, args.table).read(), weeks))
+
+
 def _sweep_inbox(spark: SparkSession, args: Namespace) -> None:
     """Report on new address lists as a stream that remembers what it has handled."""
     paths = args.folder, args.inbox, args.processed
@@ -243,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "fixed for good by a stream's first run (default: %(default)s)",
         },
         "--close-day": {"action": "store_true", "help": "the feed has ended; finish its last days"},
+        "--audit": {"action": "store_true", "help": "keep an account of every list"},
         "--name-pattern": {
             "default": LIST_NAME,
             "help": "regex of list names, with groups for year, month, day, hour, minute and zone",
@@ -255,6 +290,7 @@ def _parser() -> argparse.ArgumentParser:
         "last": {**day, "help": "last UTC day, inclusive"},
         "ingestion_days": {**day, "nargs": "+", "help": "days as YYYY-MM-DD"},
         "kickoffs": {"type": datetime.fromisoformat, "nargs": "+", "help": "ISO instants"},
+        "game_weeks": {"type": int, "nargs": "*", "help": "of the season (default: all of any)"},
         "names": {"nargs": "*", "help": "file names of the lists (default: all)"},
         "summary": {"choices": list(SUMMARIES)},
         "stream": {"choices": list(STREAM_INPUTS)},
@@ -267,12 +303,15 @@ def _parser() -> argparse.ArgumentParser:
         "load-flows": (_load_flows, ["--source", "--table"]),
         "rollup": (_rollup, ["--data", "--table", *days]),
         "export": (_export, ["--table", "--folder", *days]),
+        "import": (_import, ["--traffic", "--table", "--output"]),
         "merge-late": (_merge_late, ["--data", "--table", "ingestion_days"]),
         "detect": (
             _detect,
             ["--traffic", "--fixtures", "--lists", "--rejects", "--grid", *days, *detector],
         ),
-        "report": (_report, [*inbox, "--table", "names"]),
+        "report": (_report, [*inbox, "--table", "--audit", "names"]),
+        "account": (_account, ["--table", "--output"]),
+        "notices": (_notices, ["--table", "--folder", "--season", "game_weeks"]),
         "sweep-inbox": (_sweep_inbox, [*inbox, "--folder"]),
         "summarise": (_summarise, ["summary", "--table", "--output", *days]),
         "withdraw": (_withdraw, ["--table", "kickoffs"]),
