@@ -30,7 +30,7 @@ TRANSPARENT = _names(
 )
 RAW_TEXT = _names("iframe noscript script style textarea title")
 FURNITURE = _names(
-    "aside audio button canvas dialog footer form label menu nav object select svg template video"
+    "aside audio button canvas dialog footer label menu nav object select svg template video"
 )
 # The open elements that a start tag ends.
 IMPLIED_ENDS = {
@@ -127,6 +127,7 @@ class _Element(NamedTuple):
     tag: str
     path: TagPath
     skipped: bool
+    in_form: bool
     in_link: bool
 
 
@@ -135,7 +136,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", TagPath(), False, False)]
+        self._open = [_Element("", TagPath(), False, False, False)]
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -151,11 +152,12 @@ class _Reader:
         values = dict(ATTRIBUTE.findall(attributes.lower()))
         names = NAME_WORD.findall(" ".join(values.get(key, "") for key in ("class", "id", "role")))
         # Whole pages are often wrapped in a form, or in an element named after its sidebar.
+        in_form = tag == "form" or (around.in_form and tag not in ("body", "main", "article"))
         skipped = tag not in ("html", "body", "main") and (
             around.skipped or _is_furniture(tag, names, around.path) or _is_hidden(values)
         )
         path = around.path.child(tag, names) if is_block else around.path
-        self._open.append(_Element(tag, path, skipped, around.in_link or "href" in values))
+        self._open.append(_Element(tag, path, skipped, in_form, around.in_link or "href" in values))
         self._depths[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -166,7 +168,7 @@ class _Reader:
             self._depths[self._open.pop().tag] -= 1
 
     def add_text(self, source: str) -> None:
-        if not self._open[-1].skipped:
+        if not (self._open[-1].skipped or self._open[-1].in_form):
             text = html.unescape(OVERLONG_REFERENCE.sub("�", source))
             self._pieces.append(text)
             self._linked += len(text.strip()) if self._open[-1].in_link else 0

@@ -46,6 +46,11 @@ PAGES = {
         ARTICLE,
     ),
     "wrapper named after its sidebar": (f'<div class="has-sidebar">{BODY}</div>', ARTICLE),
+    "page wrapped in a form": (
+        f"<form><p>Search, here.</p><div><article>{BODY}<form>{CHATTER}</form></article>"
+        f"<div id=comments><article>{CHATTER}</article></div></div></form>",
+        ARTICLE,
+    ),
     "article named by its topics": (f'<article class="tag-social-ads">{BODY}</article>', ARTICLE),
     "equal paths": ("<div class=a>Same.</div><div class=b>Same.</div>", "Same.\nSame."),
     "only furniture": (f'<nav>{MENU}</nav><div class="ad">Buy, now.</div>{MENU}', ""),
