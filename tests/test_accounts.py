@@ -85,3 +85,17 @@ def test_the_account_follows_corrections_in_whatever_order_they_come(spark, tmp_
     assert spark.read.parquet(output).count() == 4 + len(awkward)
     assert rows_of(report.missing.read([at("12:00"), KICKOFF])) == [(at("12:00"), B), (KICKOFF, C)]
     assert rows_of(report.table.read(), "ip") == [(A,), (A,)]
+
+
+def test_the_audited_command_takes_a_pattern_for_names(spark, data_dir, tmp_path):
+    inbox, table = tmp_path / "inbox", str(tmp_path / "report")
+    inbox.mkdir()
+    (inbox / "tip-203001010100+0100.txt").write_text(f"{A}\n")
+    pattern = r"tip-(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)([+-]\d{4})\.txt"
+    folders = ["--data", data_dir, "--inbox", str(inbox), "--processed", str(tmp_path / "done")]
+
+    code = main(["report", "--audit", "--table", table, "--name-pattern", pattern, *folders], spark)
+
+    assert code == PARTLY_REJECTED
+    account = AuditedReport(spark, table).account()
+    assert rows_of(account, "outcome", *COUNTS) == [("no_game_week", 1, 1, 0, 0)]
