@@ -23,9 +23,6 @@ from flowsurge.session import work_table
 # Alignment points for an equal word, a replaced word, and an inserted or deleted word.
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SEED_HITS = 2
-# Copying makes n-grams common too. So of this many in a row only the commonest can cease to be a
-# seed; otherwise the most widely leaked passages would be the ones that are missed.
-SEED_RUN = 4
 # An n-gram that more items than this have is part of their template. It is a seed only if it is
 # among this rarest share of an item's n-grams.
 TEMPLATE_ITEMS, RAREST_SHARE = 20, 0.25
@@ -42,14 +39,12 @@ class LeakRule:
 
     Attributes:
         seed_words: The length of a seed. Items with no more words than this match nothing.
-        common_share: An n-gram in a larger share of the documents is too common for a seed.
         min_similarity: The share of an item's length that an alignment must score.
         min_score: No lower score counts, unless it is the whole item.
         sure_score: This score counts however long the item is.
     """
 
     seed_words: int = 3
-    common_share: float = 0.001
     min_similarity: float = 0.6
     min_score: float = 8
     sure_score: float = 13
@@ -151,7 +146,7 @@ def _split_items(items: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """The ``gram`` and ``item`` pairs that are rare in the whole corpus and in the benchmark."""
+    """The ``gram`` and ``item`` pairs that occur in the corpus and are rare in the benchmark."""
     grams = items.select("item", F.posexplode(F.array_distinct("grams")).alias("place", "gram"))
     known = BloomFilter(grams.select("gram"))
 
@@ -167,15 +162,12 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame
         .agg(F.count("item").alias("items"), F.count_if(F.col("item").isNull()).alias("docs"))
     )
     of_item = Window.partitionBy("item")
-    of_run = Window.partitionBy("item", F.floor(F.col("place") / SEED_RUN))
-    is_commonest = F.row_number().over(of_run.orderBy("docs", "gram")) == SEED_RUN
-    is_common = is_commonest & (F.col("docs") > 1 + rule.common_share * texts.count())
     quota = F.greatest(F.ceil(RAREST_SHARE * F.count("*").over(of_item)), F.lit(MIN_SEED_HITS))
     is_spare = F.row_number().over(of_item.orderBy("items", "docs", "gram")) > quota
     is_template = is_spare & (F.col("items") > TEMPLATE_ITEMS)
     return (
         grams.join(work_table(holders, "holders"), "gram")
-        .withColumn("is_rare", ~is_common & ~is_template)
+        .withColumn("is_rare", ~is_template)
         .where(F.col("is_rare") & (F.col("docs") > 0))
         .select("gram", "item")
     )
@@ -224,12 +216,30 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule, longest
 
 def _alignments(*columns: pa.Array) -> list[tuple[float, int, int]]:
     """The score and the span in code points of each item's best alignment near its seed hits."""
-    results = []
+    results, aligned = [], {}
     for item, passage, starts, ends, first_hit, last_hit in zip(*columns):
         margin = 2 * len(item)
         first = max(0, first_hit.as_py() - margin)
         near = passage.values.to_numpy()[first : last_hit.as_py() + margin]
-        points, start, end = align(item.values.to_numpy(), near)
+        points, start, end = _align_once(item.values.to_numpy(), near, aligned)
         span = starts[first + start].as_py(), ends[first + end - 1].as_py()
         results.append((points / MATCH, *span))
     return results
+
+
+def _align_once(item: np.ndarray, passage: np.ndarray, aligned: dict) -> tuple[int, int, int]:
+    """Like :func:`align`, but pairs that differ only in unshared words reuse one result."""
+    _, item_part = _shared_part(item, passage, blank=0)
+    first, passage_part = _shared_part(passage, item, blank=1)
+    key = item_part.tobytes(), passage_part.tobytes()
+    if key not in aligned:
+        aligned[key] = align(item_part, passage_part)
+    points, start, end = aligned[key]
+    return points, first + start, first + end
+
+
+def _shared_part(words: np.ndarray, others: np.ndarray, blank: int) -> tuple[int, np.ndarray]:
+    """Where the words that ``others`` has too begin, and those words with blanks between them."""
+    shared = np.isin(words, others)
+    first, end = int(shared.argmax()), len(words) - int(shared[::-1].argmax())
+    return first, np.where(shared, words, blank)[first:end]

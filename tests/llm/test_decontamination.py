@@ -78,6 +78,15 @@ def test_an_edited_item_in_a_third_of_the_corpus_and_templated_items_are_removed
     assert bag(kept) == bag(docs.where("doc_id % 3 != 0"))
 
 
+def test_a_copy_with_every_fourth_word_replaced_is_found_however_many_documents_hold_it():
+    # The edited copies are made up for the test.
+    copy = edited(ITEM, range(3, 30, 4))
+    texts = [amid_prose(index, copy, before=index) for index in range(12)]
+    leaks = find_leaks(documents(enumerate(texts)), benchmark((0, ITEM))).collect()
+    found = {row.doc_id: (row.score, texts[row.doc_id][row.start : row.end]) for row in leaks}
+    assert found == dict.fromkeys(range(12), (23 - 7 / 2, " ".join(copy)))
+
+
 def test_empty_tables_have_no_leaks():
     docs = documents([(1, " ".join(ITEM))])
     assert find_leaks(docs, benchmark()).isEmpty()
