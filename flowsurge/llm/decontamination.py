@@ -1,9 +1,9 @@
 """Find benchmark items in training documents, also where the copy was edited.
 
-Rare word n-grams of the items are seeds. The passages around their occurrences are joined to the
-items on those seeds, and each passage that shares two with an item is aligned with it by the
-algorithm of Smith and Waterman (1981). Only passages are shuffled, never the corpus, and the
-benchmark may be of any size.
+The word n-grams of the items are seeds, however many documents or items have them. The passages
+around their occurrences are joined to the items on those seeds, and each passage that shares two
+with an item is aligned with it by the algorithm of Smith and Waterman (1981). Only passages are
+shuffled, never the corpus, and the benchmark may be of any size.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsurge.llm.batches import Columns, batch_column, map_batches
@@ -23,9 +23,6 @@ from flowsurge.session import work_table
 # Alignment points for an equal word, a replaced word, and an inserted or deleted word.
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SEED_HITS = 2
-# An n-gram that more items than this have is part of their template. It is a seed only if it is
-# among this rarest share of an item's n-grams.
-TEMPLATE_ITEMS, RAREST_SHARE = 20, 0.25
 
 PASSAGE = (
     "struct<words: array<long>, starts: array<int>, ends: array<int>, "
@@ -99,7 +96,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     names = benchmark.select("item_id", whole_text().alias("text"))
     names = names.withColumn("item", F.md5("text"))
     items = work_table(_split_items(names.select("item", "text").distinct(), rule), "items")
-    seeds = work_table(_rare_seeds(texts, items, rule), "seeds")
+    seeds, holders = _stretches(items)
     longest = items.agg(F.max("length")).first()[0] or 0
     passages = work_table(_seeded_passages(texts, seeds, rule, longest), "passages")
 
@@ -107,24 +104,32 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     candidates = (
         hits.toDF("passage", "gram", "position")
         .join(seeds, "gram")
-        .groupBy("passage", "item")
+        .groupBy("passage", "stretch")
         .agg(F.min("position"), F.max("position"), F.count("*"))
+        .toDF("passage", "stretch", "first_hit", "last_hit", "hits")
+        .join(holders, "stretch")
+        .groupBy("passage", "item")
+        .agg(F.min("first_hit"), F.max("last_hit"), F.sum("hits"))
         .toDF("passage", "item", "first_hit", "last_hit", "hits")
         .where(F.col("hits") >= MIN_SEED_HITS)
     )
     inputs = ["item_words", "words", "starts", "ends", "first_hit", "last_hit"]
     alignment = batch_column(_alignments, "struct<score: double, start: long, end: long>", *inputs)
     wanted = F.greatest(F.col("length") * rule.min_similarity, F.lit(rule.min_score))
+    needed = F.least(wanted, F.lit(rule.sure_score), "length")
+    # Words that the passage lacks cannot score, so a short template alone needs no alignment.
+    reachable = F.col("length") - F.size(F.array_except("item_words", "words"))
     first_of_best = F.struct(-F.col("alignment.score"), "alignment")
     best = F.min_by(F.struct("alignment.*", "length"), first_of_best)
     return (
-        candidates.join(passages, "passage")
-        .join(items, "item")
+        candidates.join(items, "item")
+        .join(passages, "passage")
+        .where(reachable >= needed)
         .select("row", "item", "length", alignment.alias("alignment"))
         .groupBy("row", "item")
         .agg(best.alias("best"))
         .select("row", "item", "best.*")
-        .where(F.col("score") >= F.least(wanted, F.lit(rule.sure_score), "length"))
+        .where(F.col("score") >= needed)
         .withColumn("similarity", F.col("score") / F.col("length"))
         .join(work_table(names.select("item", "item_id").distinct(), "names"), "item")
     )
@@ -145,32 +150,17 @@ def _split_items(items: DataFrame, rule: LeakRule) -> DataFrame:
     return map_batches(items, split, schema)
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """The ``gram`` and ``item`` pairs that occur in the corpus and are rare in the benchmark."""
-    grams = items.select("item", F.posexplode(F.array_distinct("grams")).alias("place", "gram"))
-    known = BloomFilter(grams.select("gram"))
+def _stretches(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``stretch`` of each ``gram``, and each ``item`` that has a ``stretch``.
 
-    def occurrences(batch: pa.RecordBatch) -> Columns:
-        words, positions, found = _hits(batch["text"], known, rule)
-        pairs = pa.table({"text": words.owners[positions], "gram": found})
-        return {"gram": pairs.group_by(["text", "gram"]).aggregate([])["gram"].to_numpy()}
-
-    in_corpus = map_batches(texts.select("text"), occurrences, "gram long")
-    holders = (
-        grams.unionByName(in_corpus, allowMissingColumns=True)
-        .groupBy("gram")
-        .agg(F.count("item").alias("items"), F.count_if(F.col("item").isNull()).alias("docs"))
-    )
-    of_item = Window.partitionBy("item")
-    quota = F.greatest(F.ceil(RAREST_SHARE * F.count("*").over(of_item)), F.lit(MIN_SEED_HITS))
-    is_spare = F.row_number().over(of_item.orderBy("items", "docs", "gram")) > quota
-    is_template = is_spare & (F.col("items") > TEMPLATE_ITEMS)
-    return (
-        grams.join(work_table(holders, "holders"), "gram")
-        .withColumn("is_rare", ~is_template)
-        .where(F.col("is_rare") & (F.col("docs") > 0))
-        .select("gram", "item")
-    )
+    A stretch is all the seeds that the same items have. Hits are counted per stretch, so text that
+    many items share is looked up once, and joined to each of them once.
+    """
+    grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
+    stretch = F.bit_xor(F.xxhash64("item")).alias("stretch")
+    seeds = work_table(grams.groupBy("gram").agg(stretch), "seeds")
+    holders = grams.join(seeds, "gram").select("stretch", "item").distinct()
+    return seeds, work_table(holders, "holders")
 
 
 def _hits(

@@ -87,6 +87,15 @@ def test_a_copy_with_every_fourth_word_replaced_is_found_however_many_documents_
     assert found == dict.fromkeys(range(12), (23 - 7 / 2, " ".join(copy)))
 
 
+def test_a_passage_that_many_items_share_is_reported_for_each_of_them():
+    questions = [(index, ITEM + random_words(900 + index, 12)) for index in range(21)]
+    contents = [ITEM, questions[3][1], ITEM[:12]]
+    docs = documents((index, amid_prose(index, words)) for index, words in enumerate(contents))
+    leaks = find_leaks(docs, benchmark(*questions)).collect()
+    wanted = {(doc_id, item_id): 30 for doc_id in (0, 1) for item_id in range(21)} | {(1, 3): 42}
+    assert {(row.doc_id, row.item_id): row.score for row in leaks} == wanted
+
+
 def test_empty_tables_have_no_leaks():
     docs = documents([(1, " ".join(ITEM))])
     assert find_leaks(docs, benchmark()).isEmpty()
