@@ -4,10 +4,14 @@ The word n-grams of the items are seeds, however many documents or items have th
 around their occurrences are joined to the items on those seeds, and each passage that shares two
 with an item is aligned with it by the algorithm of Smith and Waterman (1981). Only passages are
 shuffled, never the corpus, and the benchmark may be of any size.
+
+Further seeds bridge single edited words, so that a copy is found even if every second word is
+edited. An item that is too short for two seeds is looked for as a whole.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +21,30 @@ from pyspark.sql import functions as F
 from flowsurge.llm.batches import Columns, batch_column, map_batches
 from flowsurge.llm.bloom import BloomFilter
 from flowsurge.llm.documents import keyed_texts, whole_text, without_rows
-from flowsurge.llm.words import Words, plain_words
+from flowsurge.llm.words import GOLDEN, Words, segmented_words
 from flowsurge.session import work_table
 
 # Alignment points for an equal word, a replaced word, and an inserted or deleted word.
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SEED_HITS = 2
+# The distances from word to word in a seed that bridges edits. Longer seeds repeat them.
+SEED_STEPS = tuple(product((1, 2), repeat=3))
 
 PASSAGE = (
     "struct<words: array<long>, starts: array<int>, ends: array<int>, "
     "hit_grams: array<long>, hit_positions: array<int>>"
 )
 
+# The first word and the signed hash of each seed.
+Seeds = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a copy. Scores are in words: an exact copy of ten words scores 10.
 
     Attributes:
-        seed_words: The length of a seed. Items with no more words than this match nothing.
+        seed_words: The length of a seed. Items with no more words than this must be copied whole.
         min_similarity: The share of an item's length that an alignment must score.
         min_score: No lower score counts, unless it is the whole item.
         sure_score: This score counts however long the item is.
@@ -50,9 +59,9 @@ class LeakRule:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and each benchmark item that it holds a copy of.
 
-    Words are runs of letters and digits; case, punctuation and spacing do not matter. Null and
-    empty texts match nothing, null ids are passed on, and repeated rows count once. Of equally good
-    copies in one document the first is given.
+    Words are runs of letters and digits, or single Chinese or Japanese characters; case,
+    punctuation and spacing do not matter. Null and empty texts match nothing, null ids are passed
+    on, and repeated rows count once. Of equally good copies in one document the first is given.
 
     Args:
         docs: Rows of ``doc_id`` and ``text``.
@@ -97,8 +106,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     names = names.withColumn("item", F.md5("text"))
     items = work_table(_split_items(names.select("item", "text").distinct(), rule), "items")
     seeds, holders = _stretches(items)
-    longest = items.agg(F.max("length")).first()[0] or 0
-    passages = work_table(_seeded_passages(texts, seeds, rule, longest), "passages")
+    passages = work_table(_seeded_passages(texts, seeds, items, rule), "passages")
 
     hits = passages.select("passage", F.inline(F.arrays_zip("hit_grams", "hit_positions")))
     candidates = (
@@ -137,11 +145,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _split_items(items: DataFrame, rule: LeakRule) -> DataFrame:
     def split(batch: pa.RecordBatch) -> Columns:
-        words = plain_words(batch["text"])
-        starts, grams = words.ngrams(rule.seed_words)
+        words = segmented_words(batch["text"])
+        lengths, seeds = np.diff(words.bounds), list(_seeds(words, rule))
+        for size in range(1, rule.seed_words + 1):
+            starts, grams = _whole_seeds(words, size)
+            is_item = lengths[words.owners[starts]] == size
+            seeds.append((starts[is_item], grams[is_item]))
+        starts, grams = _in_order(seeds)
         return {
             "item": batch["item"],
-            "length": np.diff(words.bounds),
+            "length": lengths,
             "item_words": pa.ListArray.from_arrays(words.bounds, words.hashes.view(np.int64)),
             "grams": pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), grams),
         }
@@ -163,19 +176,51 @@ def _stretches(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return seeds, work_table(holders, "holders")
 
 
-def _hits(
-    texts: pa.Array, known: BloomFilter, rule: LeakRule
-) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of the texts, and the position and hash of each n-gram that may be ``known``."""
-    words = plain_words(texts)
-    positions, grams = words.ngrams(rule.seed_words)
-    found = known.may_hold(grams)
-    return words, positions[found], grams[found]
+def _seeds(words: Words, rule: LeakRule) -> Iterator[Seeds]:
+    """The n-grams, and the sequences of one word more that may skip single words.
+
+    Skips do not enter the hash, so these match across replaced, inserted and deleted words.
+    """
+    yield words.ngrams(rule.seed_words)
+    for places in {tuple(np.resize(steps, rule.seed_words).cumsum()) for steps in SEED_STEPS}:
+        starts = words.ngram_starts(places[-1] + 1)
+        grams = words.hashes[: -places[-1]]
+        for place in places:
+            grams = grams * GOLDEN + words.hashes[place : place + len(grams)]
+        yield starts, grams[starts].view(np.int64)
+
+
+def _whole_seeds(words: Words, size: int) -> Seeds:
+    """The n-grams of ``size`` words, hashed so that they match whole items only."""
+    starts, grams = words.ngrams(size)
+    return starts, ~grams
+
+
+def _in_order(seeds: list[Seeds]) -> Seeds:
+    starts, grams = map(np.concatenate, zip(*seeds))
+    order = np.argsort(starts, kind="stable")
+    return starts[order], grams[order]
+
+
+def _hits(words: Words, known: BloomFilter, rule: LeakRule, short_lengths: list[int]) -> Seeds:
+    """The seeds that may be ``known``. A whole item counts as all the hits that a pair needs."""
+
+    def held(starts: np.ndarray, grams: np.ndarray, times: int) -> Seeds:
+        found = np.flatnonzero(known.may_hold(grams)).repeat(times)
+        return starts[found], grams[found]
+
+    parts = [held(*seeds, 1) for seeds in _seeds(words, rule)]
+    wholes = [held(*_whole_seeds(words, size), MIN_SEED_HITS) for size in short_lengths]
+    return _in_order(parts + wholes)
 
 
-def _seeded_passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule, longest: int) -> DataFrame:
+def _seeded_passages(
+    texts: DataFrame, seeds: DataFrame, items: DataFrame, rule: LeakRule
+) -> DataFrame:
     """Each cluster of seed hits, with enough words around it to hold a copy of any item."""
-    known, margin = BloomFilter(seeds.select("gram")), 2 * longest
+    short_length = F.when(F.col("length").between(1, rule.seed_words), F.col("length"))
+    longest, short_lengths = items.agg(F.max("length"), F.collect_set(short_length)).first()
+    known, margin = BloomFilter(seeds.select("gram")), 2 * (longest or 0)
 
     def clusters(words: Words, own: slice, hits: np.ndarray, grams: np.ndarray) -> Iterator[dict]:
         cuts = np.flatnonzero(np.diff(hits) > margin) + 1
@@ -192,7 +237,8 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, rule: LeakRule, longest
                 }
 
     def cut(batch: pa.Array) -> list[list[dict]]:
-        words, positions, grams = _hits(batch, known, rule)
+        words = segmented_words(batch)
+        positions, grams = _hits(words, known, rule, short_lengths)
         bounds = np.searchsorted(positions, words.bounds)
         passages = [[] for _ in range(len(batch))]
         for text in np.flatnonzero(np.diff(bounds) >= MIN_SEED_HITS):

@@ -12,6 +12,16 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The first and last code points of the blocks of Chinese and Japanese characters.
+UNSPACED_BLOCKS = (
+    (0x3000, 0x312F),
+    (0x31A0, 0x31FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x1AFF0, 0x1B16F),
+    (0x20000, 0x3FFFF),
+)
 
 
 @dataclass(frozen=True)
@@ -52,13 +62,23 @@ def spaced_words(texts: pa.Array) -> Words:
     encoded = texts.cast(pa.large_binary()).to_pylist()
     data = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    return _words(data, in_word, offsets_of([len(text) + 1 for text in encoded]))
+    return _words(data, *runs_of(in_word), offsets_of([len(text) + 1 for text in encoded]))
 
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case. Positions count code points."""
     codes, offsets = code_points(lower_case(texts))
-    return _words(codes, character_class("isalnum")[codes], offsets)
+    return _words(codes, *runs_of(character_class("isalnum")[codes]), offsets)
+
+
+def segmented_words(texts: pa.Array) -> Words:
+    """Like :func:`plain_words`, but each Chinese or Japanese character is a word of its own."""
+    codes, offsets = code_points(lower_case(texts))
+    in_word, alone = character_class("isalnum")[codes], _unspaced_class()[codes]
+    joins = in_word & ~alone
+    starts = np.flatnonzero(in_word & ~(joins & np.roll(joins, 1)))
+    ends = np.flatnonzero(in_word & ~(joins & np.roll(joins, -1))) + 1
+    return _words(codes, starts, ends, offsets)
 
 
 def lower_case(texts: pa.Array) -> list[str]:
@@ -108,8 +128,15 @@ def doubling_steps(size: int) -> list[int]:
     return [min(1 << power, size - (1 << power)) for power in range((size - 1).bit_length())]
 
 
-def _words(units: np.ndarray, in_word: np.ndarray, offsets: np.ndarray) -> Words:
-    starts, ends = runs_of(in_word)
+@cache
+def _unspaced_class() -> np.ndarray:
+    unspaced = np.zeros(sys.maxunicode + 1, bool)
+    for first, last in UNSPACED_BLOCKS:
+        unspaced[first : last + 1] = True
+    return unspaced
+
+
+def _words(units: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> Words:
     bounds = np.searchsorted(starts, offsets)
     owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     hashes = _hash_spans(units.tobytes(), starts * units.itemsize, ends * units.itemsize)

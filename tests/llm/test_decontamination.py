@@ -96,6 +96,37 @@ def test_a_passage_that_many_items_share_is_reported_for_each_of_them():
     assert {(row.doc_id, row.item_id): row.score for row in leaks} == wanted
 
 
+def test_items_too_short_for_two_seeds_are_found_whole():
+    items = [(1, ITEM[:1]), (2, ITEM[1:3]), (3, ITEM[3:6])]
+    texts = [(size, amid_prose(size, words)) for size, words in items]
+    docs = documents([*texts, (4, ITEM[0]), (5, ITEM[1]), (6, " ".join(ITEM[2:5]))])
+    found = bag(find_leaks(docs, benchmark(*items)), "doc_id", "item_id", "score")
+    assert found == dict.fromkeys([(1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 1, 1)], 1)
+
+
+def test_unspaced_scripts_are_compared_by_character():
+    # The questions and their edited copy are made up for the test.
+    chinese, japanese = "河水在2021年涨了多少米，哪座桥被关闭了", "どの橋がいつまで通れませんか"
+    changed = chinese.replace("米", "尺")
+    texts = [f"请问{chinese}呢", f"请问{changed}呢", f"では{japanese}と聞いた", "河水在夜里涨了"]
+    leaks = find_leaks(documents(enumerate(texts)), benchmark((0, [chinese]), (1, [japanese])))
+    found = {row[:2]: texts[row.doc_id][row.start : row.end] for row in leaks.collect()}
+    assert found == {(0, 0): chinese, (1, 0): changed, (2, 1): japanese}
+
+
+def test_copies_without_an_intact_trigram_are_found():
+    # The edited copies are made up for the test.
+    replaced = edited(ITEM, range(2, 30, 3))
+    deleted = [word for place, word in enumerate(ITEM) if place % 3 != 2]
+    inserted = [word for place in range(0, 30, 2) for word in (*ITEM[place : place + 2], "and")]
+    halved = edited(OTHER_ITEM, range(1, 60, 2))
+    uneven = edited(OTHER_ITEM, [*range(2, 60, 5), *range(4, 60, 5)])
+    contents = [replaced, deleted, inserted, halved, uneven]
+    docs = documents((index, amid_prose(index, words)) for index, words in enumerate(contents))
+    leaks = find_leaks(docs, benchmark((0, ITEM), (1, OTHER_ITEM))).collect()
+    assert {row.doc_id: row.score for row in leaks} == {0: 15.5, 1: 15.5, 2: 23, 3: 15.5, 4: 24.5}
+
+
 def test_empty_tables_have_no_leaks():
     docs = documents([(1, " ".join(ITEM))])
     assert find_leaks(docs, benchmark()).isEmpty()
