@@ -22,6 +22,8 @@ MAX_LINK_SHARE = 0.6
 # The share of its score that a region lends to the regions directly around and inside it.
 NEIGHBOUR_WEIGHT = 0.18
 # Where a page declares its main part, paths outside that part keep this share of their score.
+OUTSIDE_PRIOR = 0.25
+# They keep only this share if the main part then has the best region, which bears the page out.
 OUTSIDE_WEIGHT = 0.001
 
 
@@ -48,7 +50,8 @@ def _content(blocks: list[Block], threshold: float) -> list[str]:
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    scores = _smooth({path: ratio for path, own in by_path.items() if (ratio := _fuse(own))})
+    ratios = {path: ratio for path, own in by_path.items() if (ratio := _fuse(own))}
+    scores = _smooth(ratios, _outside_weight({path: by_path[path] for path in ratios}))
     needed = threshold * max(scores.values(), default=0)
     kept, keep = [], False
     for path, text, _ in reversed(blocks):
@@ -69,9 +72,22 @@ def _fuse(blocks: list[Block]) -> float:
     return text_ratio * mark_ratio * len(blocks)
 
 
-def _smooth(scores: dict[TagPath, float]) -> dict[TagPath, float]:
+def _outside_weight(by_path: dict[TagPath, list[Block]]) -> float:
+    """The weight of the paths outside the declared main part, which may be a mere teaser.
+
+    A story does not repeat itself, so equal blocks count once when the two sides are compared.
+    """
+    if not any(path.declared_main for path in by_path):
+        return 1.0
+    regions = defaultdict(float)
+    for path, blocks in by_path.items():
+        prior = 1.0 if path.declared_main else OUTSIDE_PRIOR
+        regions[path.region] += prior * _fuse(list(set(blocks)))
+    return OUTSIDE_WEIGHT if max(regions, key=regions.get).declared_main else OUTSIDE_PRIOR
+
+
+def _smooth(scores: dict[TagPath, float], outside: float) -> dict[TagPath, float]:
     """Let paths near each other share their scores, so that short lists in an article stay."""
-    outside = OUTSIDE_WEIGHT if any(path.declared_main for path in scores) else 1.0
     weights = {path: 1.0 if path.declared_main else outside for path in scores}
     own, inner = defaultdict(float), defaultdict(float)
     for path, score in scores.items():

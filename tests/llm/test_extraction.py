@@ -27,6 +27,14 @@ PAGES = {
         f"<article><p>{FIRST}</p></article><div>{CHATTER}</div>",
         FIRST,
     ),
+    "story beside an article that is a teaser": (
+        f"<div>{BODY}</div><article><p>Next week at the fair</p></article>",
+        ARTICLE,
+    ),
+    "story that goes on outside the article": (
+        f"<article><p>The town woke up to water in its streets.</p></article><div>{BODY}</div>",
+        f"The town woke up to water in its streets.\n{ARTICLE}",
+    ),
     "heading outside the body": (
         f"<article><header><h1><a href=/>Flood</a></h1></header><div><div>{BODY}</div></div>",
         f"Flood\n{ARTICLE}",
