@@ -40,6 +40,7 @@ from tests.builders import (
 
 NOON = at("12:00")
 STATE_PARTITIONS = 2
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 class Harness:
@@ -151,6 +152,19 @@ def test_redelivered_records_are_stored_once_and_later_forgotten(spark, tmp_path
     assert job.result().count() == 5
 
 
+def test_catching_up_holds_no_state_in_memory_between_batches(spark, tmp_path, settings):
+    settings({"spark.sql.streaming.stateStore.providerClass": HEAP_STORE})
+    for rows in ([flow(NOON)], [flow(NOON), flow(NOON, B)]):
+        frame(rows, schemas.FLOWS).coalesce(1).write.parquet(f"{tmp_path}/input", mode="append")
+    job = FlowDedup(spark, str(tmp_path))
+    arrivals = read_arrivals(spark, f"{tmp_path}/input", schemas.FLOWS, files_per_batch=1)
+    query = job.start(arrivals, state_partitions=STATE_PARTITIONS)
+    watch(query)
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["loadedMapCacheMissCount"] == STATE_PARTITIONS
+    assert rows_of(job.result()) == [flow(NOON), flow(NOON, B)]
+
+
 def test_a_late_flow_joins_two_sessions_across_midnight(spark, tmp_path):
     job = SourceSessions(spark, str(tmp_path))
     stream = Harness(job, schemas.FLOWS)
