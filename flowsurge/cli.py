@@ -43,7 +43,7 @@ from flowsurge.sources.warehouse import Warehouse
 from flowsurge.streaming.dedup import FlowDedup
 from flowsurge.streaming.detection import DailyDetection, LiveSurgeAlerts
 from flowsurge.streaming.inbox import ReportInbox
-from flowsurge.streaming.job import STATE_PARTITIONS, read_arrivals, watch
+from flowsurge.streaming.job import STATE_PARTITIONS, read_arrivals
 from flowsurge.streaming.match_excess import MatchExcess
 from flowsurge.streaming.rates import BucketRates, HeavyHitterAlerts, ScaledNetworkTraffic
 from flowsurge.streaming.sessions import SourceSessions
@@ -219,8 +219,7 @@ def _stream(spark: SparkSession, args: Namespace) -> int:
         raise SystemExit(f"{args.stream} reads {len(inputs)} folder(s) of arrivals")
     streams = [read_arrivals(spark, *source) for source in zip(args.arrivals, inputs, strict=True)]
     job = build[args.stream]()
-    query = job.start(*streams, interval=args.interval, state_partitions=args.state_partitions)
-    too_late = watch(query)
+    too_late = job.run(*streams, interval=args.interval, state_partitions=args.state_partitions)
     if args.close_day:
         job.close_day()
     return PARTLY_REJECTED if too_late else 0

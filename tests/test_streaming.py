@@ -2,6 +2,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flowsurge import schemas
 from flowsurge.operators.live import live_surge_alerts
@@ -112,6 +113,27 @@ def test_a_late_flow_moves_an_alert_earlier_without_adding_one(spark, tmp_path):
     assert stream.deliver([flow(at("12:00", 5), C)]) == 1
 
 
+def test_a_large_batch_is_read_in_pieces_however_few_the_cores(spark, tmp_path, settings):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    # An undeclared column of made-up bytes gives each of the three files about 5 MB.
+    padded = frame([flow(NOON)], schemas.FLOWS).withColumn("pad", F.repeat(F.lit("x"), 5_000_000))
+    for _ in range(3):
+        padded.write.parquet(f"{tmp_path}/input", mode="append", compression="none")
+    seen = tmp_path / "tasks"
+    seen.mkdir()
+
+    @F.udf("boolean")
+    def noted(task):
+        (seen / str(task)).touch()
+        return True
+
+    arrivals = read_arrivals(spark, f"{tmp_path}/input", schemas.FLOWS)
+    job = HeavyHitterAlerts(spark, str(tmp_path), warehouse())
+    job.run(arrivals.where(noted(F.spark_partition_id())), state_partitions=STATE_PARTITIONS)
+    assert len(list(seen.iterdir())) == 3
+    assert rows_of(job.result()) == [(DAY, NETWORK, A, NOON, 3.0)]
+
+
 def test_flows_meet_their_factors_whichever_comes_first(spark, tmp_path):
     job = ScaledNetworkTraffic(spark, str(tmp_path))
     stream = Harness(job, schemas.FLOWS, schemas.BUCKET_SCALE)
