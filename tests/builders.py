@@ -1,6 +1,7 @@
 """Small inputs built by hand. Every address, network and name here is made up for the tests."""
 
 from datetime import UTC, date, datetime, time, timedelta
+from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -124,6 +125,23 @@ def warehouse(flow_rows=(), matches=(KICKOFF,), **tables) -> Warehouse:
     return built
 
 
+def awaiting_files(rows: DataFrame, folder, count: int) -> DataFrame:
+    """The rows from one task, which fails unless ``count`` files are begun before its input ends.
+
+    It takes some ten thousand rows to push the first ones through the buffers on the way.
+    """
+
+    def pass_on(batches):
+        yield from batches
+        for _ in range(300):
+            if len(list(folder.rglob("*.parquet"))) >= count:
+                return
+            sleep(0.1)
+        raise TimeoutError("The rows are being held back")
+
+    return rows.coalesce(1).mapInArrow(pass_on, rows.schema)
+
+
 def files_in(folder) -> set:
     """Every Parquet file below a folder. Spark never reuses a name, so a rewrite shows."""
     return set(folder.rglob("*.parquet"))
