@@ -19,7 +19,7 @@ from flowsurge.plans import report as report_job
 from flowsurge.plans.daily import load_flows
 from flowsurge.queries import networks, report, report_sql
 from flowsurge.sources.warehouse import Warehouse
-from tests.builders import DAY, KICKOFF, A, B, flow, flows, listed, warehouse
+from tests.builders import DAY, KICKOFF, A, B, awaiting_files, flow, flows, listed, warehouse
 from tests.comparing import assert_matches_sql, assert_same_frame
 
 
@@ -167,3 +167,9 @@ def test_the_report_scans_the_flows_once_and_stays_in_the_jvm(spark, data_dir, c
 
 def test_the_report_is_the_same_when_no_lookup_is_small(spark, data_dir, as_if_large):
     assert_matches_sql(report.current_report(spark, data_dir), data_dir, report_sql.CURRENT_REPORT)
+
+
+def test_flows_of_mixed_days_are_stored_while_they_are_read(tmp_path):
+    mixed = flows([flow(KICKOFF, late=late) for late in range(3)] * 10_000)
+    table = load_flows(awaiting_files(mixed, tmp_path, 3), str(tmp_path))
+    assert_same_frame(table.read(), mixed)
