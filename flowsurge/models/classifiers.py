@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsurge.functions.vectors import squared_distance
+from flowsurge.functions.vectors import dot, squared_distance
 from flowsurge.functions.volumes import or_zero
 from flowsurge.models.features import labelled, shape_features, surge_features, training_set
 from flowsurge.operators.match_traffic import LISTING
@@ -75,8 +75,11 @@ def logistic_surge_probabilities(
         regression = LogisticRegression(
             regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-12
         )
-        scored = regression.fit(_as_vectors(training)).transform(_as_vectors(features))
-        scored = scored.withColumn("probability", _chance_of_restream())
+        model = regression.fit(_as_vectors(training))
+        # Only the weights go to the tasks. The model refers to its session, which Spark cannot
+        # serialise once a query has been observed in it.
+        margin = dot(F.col("features"), F.lit(model.coefficients.toArray())) + model.intercept
+        scored = features.withColumn("probability", 1 / (1 + F.exp(-margin)))
     reviews = verdicts.groupBy(*LISTING).agg(F.count("is_restream").alias("reviews"))
     return scored.join(reviews, LISTING, "left").select(
         *LISTING, or_zero("reviews").alias("reviews"), "probability"
