@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsurge.functions.clock import utc_date
+from flowsurge.functions.clock import HOUR_SECONDS, period_number, utc_date
 from flowsurge.functions.volumes import flow_totals, or_zero
 from flowsurge.operators.flows import flows_on_day, with_source_ip
 from flowsurge.schemas import DATE, LONG, STRING, TIMESTAMP, schema
@@ -21,11 +21,16 @@ class SourceSessions(StreamJob):
     A batch is merged only with the sessions of its own addresses. A session stays in the stream's
     state while a late flow can still extend it, and is then retired to the table. :meth:`result`
     reads both, so open sessions are visible at once.
+
+    A batch is first dealt by address and hour over as many tasks as there are state partitions.
+    That number, not the size of the files, therefore decides how many flows a task has to sort.
     """
 
-    # Each task joins its flows into sessions before the shuffle, so a busy address overloads none.
     settings = StreamJob.settings | {
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+        # Flows become sessions before an address's hours meet, so a busy address overloads no task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Once a batch is stored, nothing reads its shuffled flows again.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     }
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30) -> None:
@@ -37,6 +42,8 @@ class SourceSessions(StreamJob):
     def prepare(self, flows: DataFrame) -> DataFrame:
         return (
             with_source_ip(flows_on_day(flows))
+            .select("ip", "first_switched", "in_bytes")
+            .repartition("ip", period_number("first_switched", HOUR_SECONDS))
             .withWatermark("first_switched", FLOW_DELAY)
             .groupBy("ip", F.session_window("first_switched", f"{self.gap_minutes} minutes"))
             .agg(

@@ -205,6 +205,21 @@ def test_a_late_flow_joins_two_sessions_across_midnight(spark, tmp_path):
     assert rows_of(job.result()) == [*sessions, (C, later, later, 2, 0)]
 
 
+def test_one_file_of_one_busy_address_is_sorted_by_many_tasks(spark, tmp_path, capsys):
+    minutes = [at(f"{hour:02}:{minute:02}") for hour in range(24) for minute in range(60)]
+    records = frame([flow(when, size=2) for when in minutes * 2], schemas.FLOWS)
+    records.coalesce(1).write.parquet(f"{tmp_path}/input")
+    job = SourceSessions(spark, str(tmp_path))
+    query = job.start(read_arrivals(spark, f"{tmp_path}/input", schemas.FLOWS), state_partitions=8)
+    watch(query)
+    assert rows_of(job.result()) == [(A, minutes[0], minutes[-1], 2_880, 5_760)]
+
+    query.explain()
+    shuffle, _, reading = capsys.readouterr().out.rpartition("Exchange")[2].partition("\n")
+    assert "Sort" not in reading and "Aggregate" not in reading
+    assert "first_switched" in shuffle
+
+
 def test_a_detection_is_withdrawn_when_the_rest_of_its_day_arrives(spark, tmp_path):
     tomorrow = at("18:00", 1)
     job = DailyDetection(spark, str(tmp_path), kickoffs(KICKOFF, tomorrow, at("18:00", 7)))
