fill_missing_asn: search only the days with several networks

Symptom: Repairing 237,521 of 5 million flows shuffled 590 MB for 69 MB of input.
Evidence: Nearly every flow of an address with a gap entered the nearest-flow search, and five exchanges each moved 4.2 million of them.
Fix: Sum up each address's days first, which settles a day with at most one network. Only the flows of the other days go through the search.
Effect: at 1 GB of input CPU 1106 -> 414 s, shuffle 7.57 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 541 -> 101 MB; at 6 GB of input CPU 5433 -> 1476 s, shuffle 52.95 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 6.93 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 577 -> 470 MB; with hot keys, at 1 GB of input CPU 900 -> 977 s, shuffle 6.70 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -21,24 +21,43 @@ def fill_missing_asn(flows: DataFrame) -> DataFrame:
     The donor is the latest flow at or before it (``filled_from`` is ``earlier``), or else the first
     one after it (``later``). Of simultaneous donors the greatest network wins.
 
-    The flows are scanned twice: for those that lack a network, and for their donors. Donors are
-    found once per address and instant. Should one such pair have very many flows, Spark splits them
-    across tasks in the final join, which flows without an address or a time bypass.
+    The flows are scanned twice. The first scan sums up each address's days, which settles every day
+    with at most one network. The second takes the flows to repair, and donors only from the other
+    days, to be searched instant by instant. If one address has very many flows to repair, Spark
+    splits them across tasks in the final joins, which flows without an address or a time bypass.
     """
-    flows = flows.withColumns({"ip": source_ip(), "at": F.unix_micros("first_switched")})
+    times = {"at": F.unix_micros("first_switched"), "day": utc_date("first_switched")}
+    flows = flows.withColumns({"ip": source_ip(), **times})
     kept = ["first_switched", "ip", "in_bytes", "exporter_ipv4_address", "partition_date"]
-    lacking = materialise(flows.where(F.col("src_asn").isNull()).select(*kept, "at"))
+    is_lacking, is_searched = F.col("src_asn").isNull(), F.col("is_searched")
     is_located = F.col("ip").isNotNull() & F.col("at").isNotNull()
-    points = materialise(_donor_points(flows.where(is_located), lacking.where(is_located)))
-    donors = _look_around(points, STRETCHES).where("lacks_network")
+    address_day = F.xxhash64("ip", "day")
+
+    days = materialise(_days_to_repair(flows.where(is_located)))
+    needed = materialise(
+        premark(flows, address_day, days.where("is_mixed").select(address_day), "is_searched")
+        .where(is_lacking | is_searched)
+        .select(*kept, "src_asn", "is_searched")
+    ).withColumns(times)
+    lacking, searched = needed.where(is_lacking), needed.where(is_located & is_searched)
+    points = materialise(_donor_points(searched, searched.where(is_lacking)))
+    donors = (
+        _look_around(points, STRETCHES)
+        .where("lacks_network")
+        .select("ip", "at", F.coalesce("last_asn", "earlier").alias("found_asn"))
+    )
 
-    earlier, later = F.coalesce("last_asn", "earlier"), F.col("later")
+    # The search skips days, so what it finds holds only from the first donor of the flow's day on.
+    same_day = F.when(F.col("at") >= F.col("first_donor_at"), F.coalesce("found_asn", "last_asn"))
+    earlier, later = F.coalesce(same_day, "earlier"), F.col("later")
     origin = (
         F.when(earlier.isNotNull(), "earlier").when(later.isNotNull(), "later").otherwise("none")
     )
     return (
-        lacking.where(is_located)
+        searched.where(is_lacking)
         .join(donors, ["ip", "at"], "left")
+        .unionByName(lacking.where(is_located & ~is_searched), allowMissingColumns=True)
+        .join(days, ["ip", "day"], "left")
         .unionByName(lacking.where(~is_located), allowMissingColumns=True)
         .select(*kept, F.coalesce(earlier, later).alias("filled_asn"), origin.alias("filled_from"))
     )
@@ -68,6 +87,36 @@ def address_network_history(flows: DataFrame) -> DataFrame:
     )
 
 
+def _days_to_repair(flows: DataFrame) -> DataFrame:
+    """The days on which an address has a flow without a network, with what its other flows tell.
+
+    A day ``is_mixed`` if it has several networks. ``earlier`` is the last network of the days
+    before it, and ``later`` the address's very first.
+    """
+    is_donor = F.col("src_asn").isNotNull()
+    donor_at = F.when(is_donor, F.col("at"))
+    bounds = F.min(donor_at).alias("first_at"), F.max(donor_at).alias("last_at")
+    spans = materialise(flows.groupBy("ip", "day", "src_asn").agg(*bounds))
+    days = (
+        prefilter(spans, F.col("ip"), spans.where(~is_donor).select("ip"))
+        .repartition("ip")
+        .groupBy("ip", F.col("day").alias("at"))
+        .agg(
+            F.max(F.struct(-F.col("first_at"), "src_asn"))["src_asn"].alias("first_asn"),
+            F.max(F.struct("last_at", "src_asn"))["src_asn"].alias("last_asn"),
+            F.min("first_at").alias("first_donor_at"),
+            (F.count("src_asn") > 1).alias("is_mixed"),
+            F.bool_or(~is_donor).alias("lacks_network"),
+        )
+    )
+    return (
+        _look_around(days, stretches=())
+        .where("lacks_network")
+        .drop("first_asn", "lacks_network")
+        .withColumnRenamed("at", "day")
+    )
+
+
 def _donor_points(flows: DataFrame, lacking: DataFrame) -> DataFrame:
     """The flows of the addresses in question as points ``at`` an instant, with their networks.
 

@@ -1,8 +1,11 @@
 import random
 from datetime import timedelta
+from itertools import product
 from statistics import fmean, pstdev
 
-from flowsurge.operators import attribution, networks, quality
+import pytest
+
+from flowsurge.operators import attribution, joins, networks, quality
 from tests.builders import (
     DAY,
     NETWORK,
@@ -71,6 +74,19 @@ def test_a_silence_may_cross_midnight_and_counts_each_kickoff_once():
     ]
 
 
+def assert_filled_as_by_a_plain_search(rows):
+    def search(when, ip):
+        own = [(t, asn) for t, other, _, asn, *_ in rows if when and ip and other == ip]
+        donors = [(t, asn) for t, asn in own if t and asn]
+        if earlier := [donor for donor in donors if donor[0] <= when]:
+            return max(earlier)[1], "earlier"
+        return (min(donors, key=lambda d: (d[0], -d[1]))[1], "later") if donors else (None, "none")
+
+    expected = [(size, *search(when, ip)) for when, ip, _, asn, size, *_ in rows if asn is None]
+    filled = attribution.fill_missing_asn(flows(rows))
+    assert rows_of(filled, "in_bytes", "filled_asn", "filled_from") == sorted(expected)
+
+
 def test_filled_networks_agree_with_a_plain_search(as_if_large):
     draw = random.Random(3)
     rows = [
@@ -84,17 +100,27 @@ def test_filled_networks_agree_with_a_plain_search(as_if_large):
     ]
     rows += [flow(at("09:00"), A, 200, None), flow(NOON, C, 201, None), flow(None, A, 202, None)]
     rows += [flow(NOON, None, 203, None), flow(NOON, None, 204, 9), flow(None, C, 205, 9)]
-
-    def search(when, ip):
-        own = [(t, asn) for t, other, _, asn, *_ in rows if when and ip and other == ip]
-        donors = [(t, asn) for t, asn in own if t and asn]
-        if earlier := [donor for donor in donors if donor[0] <= when]:
-            return max(earlier)[1], "earlier"
-        return (min(donors, key=lambda d: (d[0], -d[1]))[1], "later") if donors else (None, "none")
-
-    expected = [(size, *search(when, ip)) for when, ip, _, asn, size, *_ in rows if asn is None]
-    filled = attribution.fill_missing_asn(flows(rows))
-    assert rows_of(filled, "in_bytes", "filled_asn", "filled_from") == expected
+    assert_filled_as_by_a_plain_search(rows)
+
+
+@pytest.mark.parametrize("cells", [joins.FILTER_CELLS, 64, 1])
+def test_networks_are_filled_across_days_with_any_number_of_networks(monkeypatch, cells):
+    monkeypatch.setattr(joins, "FILTER_CELLS", cells)
+    draw, rows = random.Random(5), []
+    clocks = ["00:00", "00:00:00.000001", "09:30", "09:30:00.5", "09:45", "23:59:59.999999"]
+    for host, offset in product(range(40), range(5)):
+        asns = draw.choice([[None], [None, 1], [None, -2], [None, 1, -2, 3], [3], [1, -2]])
+        for _ in range(draw.randrange(7)):
+            when, asn = at(draw.choice(clocks), offset), draw.choice(asns)
+            rows.append(flow(when, f"198.51.100.{host}", len(rows), asn, late=draw.randrange(3)))
+    for when, ip, asn in product([NOON, None], [A, None], [9, None]):
+        rows.append(flow(when, ip, len(rows), asn))
+    assert_filled_as_by_a_plain_search(rows + rows[::3])
+
+
+@pytest.mark.parametrize("asns", [[], [None], [1, 2]])
+def test_filling_networks_needs_neither_donors_nor_flows_to_repair(asns):
+    assert_filled_as_by_a_plain_search([flow(NOON, asn=asn) for asn in asns])
 
 
 def test_network_periods_bridge_silent_days_and_may_return():

@@ -1,6 +1,7 @@
 """The helpers that keep large groups off single tasks, and the plans of the main stages."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -19,7 +20,18 @@ from flowsurge.plans import report as report_job
 from flowsurge.plans.daily import load_flows
 from flowsurge.queries import networks, report, report_sql
 from flowsurge.sources.warehouse import Warehouse
-from tests.builders import DAY, KICKOFF, A, B, awaiting_files, flow, flows, listed, warehouse
+from tests.builders import (
+    DAY,
+    KICKOFF,
+    A,
+    B,
+    awaiting_files,
+    flow,
+    flows,
+    listed,
+    rows_of,
+    warehouse,
+)
 from tests.comparing import assert_matches_sql, assert_same_frame
 
 
@@ -153,6 +165,21 @@ def test_filling_networks_scans_the_flows_twice(spark, data_dir, monkeypatch, ca
     assert plans.count("flows.parquet") == 2
 
 
+def test_filling_networks_keeps_no_donors_of_a_day_with_one_network(monkeypatch):
+    sizes = []
+
+    def counted(frame):
+        stored = session.materialise(frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(attribution, "materialise", counted)
+    moved = [flow(KICKOFF + timedelta(days, n), asn=days) for days in (1, 2) for n in range(500)]
+    lacking = [flow(KICKOFF + timedelta(days, 250), asn=None) for days in (1, 2)]
+    assert rows_of(fill_missing_asn(flows(moved + lacking)), "filled_asn") == [(1,), (2,)]
+    assert max(sizes) <= 4
+
+
 def test_network_uplift_pushes_its_windows_to_the_scan(spark, data_dir, capsys):
     plan = plan_of(networks.unanalysed_network_uplift(spark, data_dir), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(first_switched", plan)
