@@ -4,15 +4,17 @@ Both analyses have one row per listing of the report. As in the report, flows ar
 before they meet the lists, so the busiest address overloads no task.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge import schemas
-from flowsurge.functions.clock import floor_to_bucket, utc_date
+from flowsurge.functions.clock import DAY_SECONDS, floor_to_bucket, utc_date
 from flowsurge.functions.kickoffs import BASELINE, MATCH, analysis_bounds
 from flowsurge.functions.volumes import excess_over_noise, or_zero, sampled_gigabits, summed_bytes
 from flowsurge.operators.fixtures import game_weeks
-from flowsurge.operators.flows import Lookups, flagged_routers_only, join_scale
+from flowsurge.operators.flows import Lookups, flagged_routers_only, ingestion_lag, join_scale
 from flowsurge.operators.match_traffic import LISTING, candidate_flows, flow_minute, join_windows
 from flowsurge.operators.report import during_match, split_phases
 from flowsurge.settings import DEFAULT_WINDOW, NEGLIGIBLE_GIGABITS, SAMPLE_RATE, MatchWindow
@@ -99,7 +101,7 @@ def report_without_redeliveries(
     figures["due_to_lookups"] = deduplicated - clean
     return (
         flagged_routers_only(candidate_flows(flows, listed, window), lookups.routers)
-        .transform(_deliveries_per_minute)
+        .transform(_deliveries_per_minute, window)
         .transform(_weighed_by_listing, listed, lookups, window)
         .join(mean_scales, "timestamp")
         .groupBy(*LISTING, "timestamp", "phase")
@@ -114,23 +116,42 @@ def report_without_redeliveries(
     )
 
 
-def _deliveries_per_minute(flows: DataFrame) -> DataFrame:
+def _deliveries_per_minute(flows: DataFrame, window: MatchWindow) -> DataFrame:
     """An ingestion day's ``delivered_bytes``, and as ``in_bytes`` those of its distinct records.
 
     ``delivered_before`` is the last earlier day that had these records, if there is one.
     """
-    day_by_day = Window.partitionBy(*schemas.FLOW_RECORD).orderBy("partition_date")
-    delivered = F.sum(F.col("in_bytes").cast("double") * F.col("count")).alias("delivered_bytes")
+    delivered = F.sum(F.col("in_bytes").cast("double") * F.col("copies")).alias("delivered_bytes")
     return (
-        flows.groupBy(*schemas.FLOWS.names)
-        .count()
-        .withColumn("delivered_before", F.lag("partition_date").over(day_by_day))
+        _copies_per_day(flows, window)
         .withColumnRenamed("ipv4_src_addr", "ip")
         .groupBy("ip", "src_asn", "partition_date", "delivered_before", flow_minute())
         .agg(summed_bytes(), delivered)
     )
 
 
+def _copies_per_day(flows: DataFrame, window: MatchWindow) -> DataFrame:
+    """Each record's ``copies`` per ingestion day, and the day it was last ``delivered_before``.
+
+    A window that holds a record reads no day further from it than the window is long. These few
+    days are counted side by side, so comparing them needs no second shuffle of the records.
+    """
+    reach = math.ceil(60 * (window.match_end - window.baseline_start) / DAY_SECONDS)
+    counts = {lag: f"copies_{lag + reach}" for lag in range(-reach, reach + 1)}
+    cells, before = [], F.lit(None).cast("date")
+    for lag, name in counts.items():
+        day = F.date_add(utc_date("first_switched"), lag)
+        cells += [day, F.col(name), before]
+        before = F.when(F.col(name) > 0, day).otherwise(before)
+    days = F.stack(F.lit(len(counts)), *cells).alias("partition_date", "copies", "delivered_before")
+    return (
+        flows.groupBy(*schemas.FLOW_RECORD)
+        .agg(*[F.count_if(ingestion_lag() == lag).alias(name) for lag, name in counts.items()])
+        .select(*schemas.FLOW_RECORD, days)
+        .where(F.col("copies") > 0)
+    )
+
+
 def _weighed_by_listing(
     minutes: DataFrame, listed: DataFrame, lookups: Lookups, window: MatchWindow
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 import json
 import math
+import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -12,6 +14,7 @@ from flowsurge.operators.notices import notice_blocks
 from flowsurge.operators.outages import detections_after_silence
 from flowsurge.operators.reliability import excess_sampling_error, report_without_redeliveries
 from flowsurge.plans.notices import Notices
+from flowsurge.settings import DEFAULT_WINDOW, MatchWindow
 from flowsurge.sources.tables import report_table
 from tests.builders import (
     EDGE_NAMES,
@@ -86,6 +89,50 @@ def test_excess_is_split_into_redeliveries_and_repeated_lookups():
     ]
 
 
+@pytest.mark.parametrize("window", [DEFAULT_WINDOW, MatchWindow(-1_440, -30, 1_500)])
+def test_redeliveries_agree_with_a_plain_count_on_every_day_that_a_window_reads(window):
+    draw, rows = random.Random(7), [flow(None)] * 2
+    for _ in range(600):
+        when = at("20:00", draw.randrange(3)) + timedelta(minutes=7 * draw.randrange(60))
+        ip, size = draw.choice([A, A, B, C, None]), draw.choice([ONE_GBPS, 3 * ONE_GBPS, None])
+        asn, ipv6 = draw.choice([NETWORK, None]), draw.choice(["::", "", None])
+        for late in draw.choices(range(-4, 5), k=draw.randrange(1, 9)):
+            rows.append(flow(when, ip, size, asn, late=late, ipv6=ipv6))
+    lists = {at("21:30", 1): [A, B], at("23:03", 1): [A, C, None], at("01:30", 2): [A, B]}
+    tables = warehouse(rows, lists)
+
+    def summed_excess(records, kickoff):
+        gigabits = Counter()
+        for when, _, _, _, size, _ in records:
+            bucket = when - timedelta(minutes=when.minute % 5)
+            gigabits[(bucket - kickoff) / timedelta(minutes=1)] += 300 * (size or 0) / ONE_GBPS
+        baseline = range(window.baseline_start, window.baseline_end)
+        noise = sum(gigabits[minute] for minute in baseline) / window.baseline_buckets
+        return pytest.approx(sum(max(gigabits[m] - noise, 0) for m in range(window.match_end)))
+
+    def restate(kickoff, ip):
+        start = kickoff + timedelta(minutes=window.baseline_start)
+        end = kickoff + timedelta(minutes=window.match_end)
+        own = [row for row in rows if row[1] == ip and row[0] and start <= row[0] < end]
+        taken = [row[:-1] for row in own if start.date() <= row[-1] <= end.date()]
+        return kickoff, ip, summed_excess(taken, kickoff), summed_excess(set(taken), kickoff)
+
+    restated = report_without_redeliveries(
+        tables.flows, listed(lists), tables, tables.match_calendar, window
+    )
+
+    assert rows_of(restated, "ko_timestamp", "ip", "reported_excess", "deduplicated_excess") == [
+        restate(kickoff, ip) for kickoff, ips in lists.items() for ip in ips if ip
+    ]
+
+
+@pytest.mark.parametrize(("rows", "lists"), [([], {KICKOFF: [A]}), (surge(), {})])
+def test_nothing_is_restated_without_flows_or_without_lists(rows, lists):
+    tables = warehouse(rows)
+    calendar = tables.match_calendar
+    assert report_without_redeliveries(tables.flows, listed(lists), tables, calendar).isEmpty()
+
+
 def test_a_detection_is_doubted_only_for_a_router_that_returns_with_its_traffic():
     steady, early = "192.0.2.3", "192.0.2.4"
     rows = [flow(at("12:00"), D), *surge(size=3 * ONE_GBPS), *surge(router=steady)]

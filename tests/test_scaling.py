@@ -18,7 +18,7 @@ from flowsurge.operators.salting import with_group_totals
 from flowsurge.periods import DayRange
 from flowsurge.plans import report as report_job
 from flowsurge.plans.daily import load_flows
-from flowsurge.queries import networks, report, report_sql
+from flowsurge.queries import enforcement, networks, report, report_sql
 from flowsurge.sources.warehouse import Warehouse
 from tests.builders import (
     DAY,
@@ -180,6 +180,12 @@ def test_filling_networks_keeps_no_donors_of_a_day_with_one_network(monkeypatch)
     assert max(sizes) <= 4
 
 
+def test_the_restated_report_shuffles_whole_records_once(spark, data_dir, capsys):
+    plan = plan_of(enforcement.report_without_redeliveries(spark, data_dir), capsys)
+    assert len(re.findall(r"hashpartitioning\(.*\bipv6_src_addr#", plan)) == 1
+    assert plan.count("flows.parquet") == 1
+
+
 def test_network_uplift_pushes_its_windows_to_the_scan(spark, data_dir, capsys):
     plan = plan_of(networks.unanalysed_network_uplift(spark, data_dir), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(first_switched", plan)
