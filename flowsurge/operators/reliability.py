@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsurge import schemas
-from flowsurge.functions.clock import DAY_SECONDS, floor_to_bucket, utc_date
+from flowsurge.functions.clock import DAY_SECONDS, dates_between, floor_to_bucket, utc_date
 from flowsurge.functions.kickoffs import BASELINE, MATCH, analysis_bounds
 from flowsurge.functions.volumes import excess_over_noise, or_zero, sampled_gigabits, summed_bytes
 from flowsurge.operators.fixtures import game_weeks
 from flowsurge.operators.flows import Lookups, flagged_routers_only, ingestion_lag, join_scale
+from flowsurge.operators.joins import prefilter
 from flowsurge.operators.match_traffic import LISTING, candidate_flows, flow_minute, join_windows
 from flowsurge.operators.report import during_match, split_phases
 from flowsurge.settings import DEFAULT_WINDOW, NEGLIGIBLE_GIGABITS, SAMPLE_RATE, MatchWindow
@@ -101,6 +102,7 @@ def report_without_redeliveries(
     figures["due_to_lookups"] = deduplicated - clean
     return (
         flagged_routers_only(candidate_flows(flows, listed, window), lookups.routers)
+        .transform(_on_listed_days, listed, window)
         .transform(_deliveries_per_minute, window)
         .transform(_weighed_by_listing, listed, lookups, window)
         .join(mean_scales, "timestamp")
@@ -116,6 +118,13 @@ def report_without_redeliveries(
     )
 
 
+def _on_listed_days(flows: DataFrame, listed: DataFrame, window: MatchWindow) -> DataFrame:
+    """Drop, without a shuffle, most flows of the days that no window of their address touches."""
+    days = F.explode(dates_between(*analysis_bounds("ko_timestamp", window)))
+    wanted = listed.select("ip", days.alias("day")).select(F.xxhash64("ip", "day"))
+    return prefilter(flows, F.xxhash64("ip", utc_date("first_switched")), wanted)
+
+
 def _deliveries_per_minute(flows: DataFrame, window: MatchWindow) -> DataFrame:
     """An ingestion day's ``delivered_bytes``, and as ``in_bytes`` those of its distinct records.
 

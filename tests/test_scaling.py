@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowsurge import session
-from flowsurge.operators import attribution, joins, match_traffic
+from flowsurge.operators import attribution, joins, match_traffic, reliability
 from flowsurge.operators.attribution import fill_missing_asn
 from flowsurge.operators.detection import examine
 from flowsurge.operators.fixtures import season_kickoffs
@@ -25,6 +25,7 @@ from tests.builders import (
     KICKOFF,
     A,
     B,
+    at,
     awaiting_files,
     flow,
     flows,
@@ -186,6 +187,23 @@ def test_the_restated_report_shuffles_whole_records_once(spark, data_dir, capsys
     assert plan.count("flows.parquet") == 1
 
 
+def test_the_restated_report_shuffles_an_address_only_on_its_listed_days(monkeypatch):
+    shuffled, sum_up = [], reliability._deliveries_per_minute
+
+    def recorded(rows, *args):
+        shuffled.extend(rows_of(rows, "ip", "first_switched"))
+        return sum_up(rows, *args)
+
+    monkeypatch.setattr(reliability, "_deliveries_per_minute", recorded)
+    late, past_midnight = at("23:00", 1), at("00:30", 2)
+    rows = [flow(when, ip) for when in (KICKOFF, late, past_midnight, None) for ip in (A, B, None)]
+    tables, lists = warehouse(rows, [KICKOFF, late]), listed({KICKOFF: [A], late: [B]})
+    calendar = tables.match_calendar
+    restated = reliability.report_without_redeliveries(tables.flows, lists, tables, calendar)
+    assert rows_of(restated, "ip", "reported_excess") == [(A, 300), (B, 600)]
+    assert shuffled == [(A, KICKOFF), (B, late), (B, past_midnight)]
+
+
 def test_network_uplift_pushes_its_windows_to_the_scan(spark, data_dir, capsys):
     plan = plan_of(networks.unanalysed_network_uplift(spark, data_dir), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(first_switched", plan)
